@@ -26,9 +26,13 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def is_sound(vector: Column, size: int) -> Column:
-    """True for exactly `size` non-null, finite values; never null."""
-    sound = (F.size(vector) == size) & F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return F.coalesce(sound, F.lit(False))
+    """True for exactly `size` non-null, finite values; never null.
+
+    It needs no lambda, which would leave generated code: NaN is the largest of all values to Spark, and a
+    search that finds nothing gives null if an element is null.
+    """
+    finite = ~F.array_contains(vector, -math.inf) & (F.array_max(vector) < math.inf)
+    return F.coalesce((F.size(vector) == size) & finite, F.lit(False))
 
 
 def array_sum(vector: Column) -> Column:

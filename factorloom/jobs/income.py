@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from factorloom.functions.arrays import constant
 from factorloom.jobs.census import NOT_FIELDS, NUMERIC_FIRST, labelled_holdout, read_census
 from factorloom.models.descent import Schedule
-from factorloom.models.embeddings import Compute, TableLearner, TableModel, fit_table
+from factorloom.models.embeddings import Compute, TableLearner, TableModel
+from factorloom.models.exchange import fit_table
 from factorloom.models.field_machines import AttentionMachine, DeepMachine, PlainMachine
 from factorloom.operators.fields import FieldEncoder
 from factorloom.operators.metrics import exact_auc, split_report

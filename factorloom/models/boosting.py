@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,28 +19,16 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.draws import integer_below
 from factorloom.models.layers import sigmoid, softplus
+from factorloom.models.tree_growth import Binning, BinNodes, Boosting, GrowingTree
 from factorloom.models.trees import Forest, Nodes, join_trees
 from factorloom.operators.statistics import as_vector, cells
-from factorloom.plans.batches import Arrays, Batch, map_batches, matrix, scalars
+from factorloom.plans.batches import Arrays, Batch, map_batches, matrix, pack_rows, scalars, unpack_rows
 from factorloom.plans.lineage import pin
 from factorloom.plans.shards import SHARD, Shards, shard_count
 
 # Completed trees are added to the rows' stored margins once this many have gathered.
-_TREES_PER_CHECKPOINT = 25
+_TREES_PER_CHECKPOINT = 20
 _CARRIED = (SHARD, "label", "held_out", "bins")
-_MISSING_BIN = 0
-
-
-class Boosting(NamedTuple):
-    max_rounds: int = 200
-    patience: int = 50
-    rate: float = 0.1
-    max_leaves: int = 30
-    max_depth: int = 6
-    min_leaf_rows: int = 20
-    l2: float = 1.0
-    bins: int = 32
-    rows_per_shard: int = 100_000
 
 
 class Boosted(NamedTuple):
@@ -51,176 +38,88 @@ class Boosted(NamedTuple):
     valid_losses: list[float]
 
 
-class _Binning:
-    """Every feature's bins, laid end to end as histogram cells. Bin 0 is for missing values, and bin b > 0
-    holds the values above edge b - 2 and up to edge b - 1."""
-
-    def __init__(self, edges: Sequence[np.ndarray]):
-        self.edges = edges
-        sizes = np.array([len(each) + 2 for each in edges])
-        self.starts = np.cumsum(sizes) - sizes
-        self.feature_of = np.repeat(np.arange(len(edges)), sizes)
-        self.upper_edges = np.concatenate([np.r_[-np.finfo(float).max, each, np.finfo(float).max] for each in edges])
-        self.zero_bins = self.bins(np.zeros((1, len(edges))))[0]
-
-    @classmethod
-    def fit(cls, frame: DataFrame, features: Sequence[str], bins: int) -> _Binning:
-        """Zero gets a bin of its own, and the other values are cut at their quantiles."""
-        if not 2 <= bins <= 250:
-            raise ValueError("A feature needs between 2 and 250 bins.")
-        quantiles = F.percentile_approx("value", [i / bins for i in range(1, bins)], 1000)
-        found = dict(cells(frame, features).where(F.col("value") != 0).groupBy("column_no").agg(quantiles).collect())
-        return cls([np.unique([-np.finfo(float).tiny, 0.0, *found.get(i, [])]) for i in range(len(features))])
-
-    def bins(self, x: np.ndarray) -> np.ndarray:
-        above = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(self.edges, x.T)])
-        return np.where(np.isfinite(x), above + 1, _MISSING_BIN).astype(np.uint8)
-
-
-def _stored_bins(batch: Batch) -> np.ndarray:
-    return np.frombuffer(b"".join(scalars(batch, "bins")), np.uint8).reshape(batch.num_rows, -1)
-
-
-class _BinNodes(Nodes):
-    """Trees whose thresholds are bin numbers."""
-
-    def goes_left(self, node, values):
-        return np.where(values == _MISSING_BIN, self.missing_left[node], values <= self.threshold[node])
-
-
-def _shard_sums(
-    trees: _BinNodes, completed: int, slots: np.ndarray, starts: np.ndarray, zero_bins: np.ndarray, n_cells: int, shard: int, rows: pa.Table
-) -> Arrays:
-    """One shard's share of a pass over `trees`, the first `completed` of which are final.
-
-    Sums of gradient, curvature and rows are taken for every leaf of the other trees, and per histogram
-    cell for the leaves that have a slot. Zeros, most of a sparse table, are left out and inferred later.
-    """
-    bins, labels, held_out = _stored_bins(rows), scalars(rows, "label"), scalars(rows, "held_out")
-    leaves = trees.leaves(bins)
-    ahead = np.column_stack([scalars(rows, "margin"), trees.value[leaves]]).cumsum(axis=1)
-    valid_loss = softplus(ahead[held_out, completed] * (1 - 2 * labels[held_out])).sum()
-
-    bins, leaves, chances = bins[~held_out], leaves[~held_out, completed:], sigmoid(ahead[~held_out, completed:-1])
-    amounts = (chances - labels[~held_out, None], chances * (1 - chances), np.ones_like(chances))
-    row, feature = np.divmod(np.flatnonzero(bins != zero_bins), bins.shape[1])
-    # Leaves without a slot count into a spare histogram in front, which is dropped.
-    targets = ((slots[leaves] + 1)[row] * n_cells + (starts[feature] + bins[row, feature])[:, None]).ravel()
-    size = (slots.max() + 2) * n_cells
-    return {
-        "valid_loss": valid_loss,
-        "leaves": np.stack([np.bincount(leaves.ravel(), each.ravel(), len(slots)) for each in amounts]),
-        "cells": np.stack([np.bincount(targets, each[row].ravel(), size)[n_cells:] for each in amounts], dtype=np.float32, casting="unsafe"),
-    }
-
-
-class _Split(NamedTuple):
-    gain: float
-    cell: int
-    missing_left: bool
-    left_sums: np.ndarray
-
-
-def _best_split(histogram: np.ndarray, sums: np.ndarray, binning: _Binning, settings: Boosting) -> _Split:
-    """The best cut of one leaf, trying missing values on either side."""
-    histogram, feature = histogram.astype(np.float64), binning.feature_of
-    histogram[:, binning.starts + binning.zero_bins] = sums[:, None] - np.add.reduceat(histogram, binning.starts, axis=1)
-    # Each feature's cells add up to the leaf's sums, so the features before it are taken off at once.
-    with_missing = histogram.cumsum(axis=1) - sums[:, None] * feature
-    missing = histogram[:, binning.starts][:, feature]
-    left = np.concatenate([with_missing, with_missing - missing], axis=1)
-    right = sums[:, None] - left
-
-    def worth(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (np.maximum(side[1], 1e-9) + settings.l2)
-
-    large_enough = np.minimum(left[2], right[2]) > settings.min_leaf_rows - 0.5 + sums[2] * 1e-6
-    gains = np.where(large_enough, worth(left) + worth(right) - worth(sums), 0.0)
-    best = int(gains.argmax())
-    cell = best % len(feature)
-    missing_left = best < len(feature) if missing[2, cell] else left[2, best] >= right[2, best]
-    return _Split(float(gains[best]), cell, bool(missing_left), left[:, best])
-
-
-class _GrowingTree:
-    def __init__(self, settings: Boosting):
-        self.settings, self.size, self.depth = settings, 1, 0
-        self.open = [0]
-        room = 2 * settings.max_leaves - 1
-        blanks = {name: np.zeros(room) for name in ("value", "cover", "gain")}
-        self.room = Nodes(
-            np.zeros(1, np.intp), np.zeros(room, np.intp), np.zeros(room, np.uint8), np.zeros(room, bool), np.arange(room), np.arange(room), **blanks
-        )
-
-    @property
-    def nodes(self) -> Nodes:
-        return Nodes(*(values[: self.size] for values in self.room))
-
-    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
-        return -self.settings.rate * sums[0] / (np.maximum(sums[1], 1e-9) + self.settings.l2)
-
-    def refresh(self, sums: np.ndarray) -> None:
-        """Set the leaves' values and every node's cover from the sums of the latest pass."""
-        nodes = self.nodes
-        nodes.value[:], nodes.cover[:] = self._newton_step(sums), sums[2]
-        for node in np.flatnonzero(nodes.is_split)[::-1]:
-            nodes.cover[node] = nodes.cover[nodes.left[node]] + nodes.cover[nodes.right[node]]
-
-    def deepen(self, histograms: np.ndarray, sums: np.ndarray, binning: _Binning) -> None:
-        """Split the open leaves, highest gain first, while the tree has room."""
-        splits = {node: _best_split(histograms[:, i], sums[:, node], binning, self.settings) for i, node in enumerate(self.open)}
-        self.open, self.depth, room = [], self.depth + 1, self.room
-        for node, split in sorted(splits.items(), key=lambda item: -item[1].gain):
-            if split.gain <= 1e-6 or self.size == len(room.left):
-                break
-            feature = binning.feature_of[split.cell]
-            room.feature[node], room.threshold[node] = feature, split.cell - binning.starts[feature]
-            room.missing_left[node], room.gain[node] = split.missing_left, split.gain
-            room.left[node], room.right[node] = self.size, self.size + 1
-            for side in (split.left_sums, sums[:, node] - split.left_sums):
-                room.value[self.size] = self._newton_step(side)
-                if side[2] >= 2 * self.settings.min_leaf_rows:
-                    self.open.append(self.size)
-                self.size += 1
-        if self.depth == self.settings.max_depth or self.size == len(room.left):
-            self.open = []
-
-
-def _advance(shards: Shards, completed: Sequence[Nodes], growing: list[_GrowingTree], binning: _Binning) -> tuple[float, Nodes | None]:
+class _Pass(NamedTuple):
+    """What a shard is asked for: sums under `trees`, of which the first `completed` are final."""
+
+    trees: BinNodes
+    completed: int
+    # For each node, the number of its histogram from 1, or 0 if it needs none.
+    slots: np.ndarray
+    starts: np.ndarray
+    zero_bins: np.ndarray
+    n_cells: int
+
+    def sums(self, shard: int, rows: pa.Table) -> Arrays:
+        """Gradient, curvature and rows per unfinished leaf and per histogram cell.
+
+        Zeros, which are most of a sparse table, are left out of the histograms and inferred later.
+        """
+        bins, labels, held_out = unpack_rows(rows, "bins", np.uint8), scalars(rows, "label"), scalars(rows, "held_out")
+        leaves, first, train = self.trees.leaves(bins), self.completed, ~held_out
+        ahead = np.column_stack([scalars(rows, "margin"), self.trees.value[leaves]]).cumsum(axis=1)
+        valid_loss = softplus(ahead[held_out, first] * (1 - 2 * labels[held_out])).sum()
+
+        bins, leaves, chances = bins[train], leaves[train, first:], sigmoid(ahead[train, first:-1])
+        amounts = (chances - labels[train, None], chances * (1 - chances), np.ones_like(chances))
+        row, feature = np.divmod(np.flatnonzero(bins != self.zero_bins), bins.shape[1])
+        cell = self.starts[feature] + bins[row, feature]
+        targets = ((self.slots[leaves] * self.n_cells).take(row, axis=0) + cell[:, None]).ravel()
+        histograms = np.empty((len(amounts), (self.slots.max() + 1) * self.n_cells), np.float32)
+        for histogram, amount in zip(histograms, amounts):
+            histogram[:] = np.bincount(targets, amount.take(row, axis=0).ravel(), len(histogram))
+        return {
+            "valid_loss": valid_loss,
+            "leaves": np.stack([np.bincount(leaves.ravel(), amount.ravel(), len(self.slots)) for amount in amounts]) * 1.0,
+            "cells": histograms.reshape(len(amounts), -1, self.n_cells)[:, 1:],
+        }
+
+
+def _advance(
+    shards: Shards, completed: Sequence[Nodes], growing: list[GrowingTree], binning: Binning
+) -> tuple[float, Nodes | None]:
     """Run one pass. Returns the summed held-out loss of the completed trees, and the tree it completed, if any."""
-    trees = _BinNodes(*join_trees([*completed, *(tree.nodes for tree in growing)]))
+    trees = BinNodes(*join_trees([*completed, *(tree.nodes for tree in growing)]))
     roots = trees.roots[len(completed) :]
     open_nodes = [root + node for tree, root in zip(growing, roots) for node in tree.open]
-    slots, n_cells = np.full(len(trees.left), -1), len(binning.feature_of)
-    slots[open_nodes] = np.arange(len(open_nodes))
-    sums = shards.add_up(partial(_shard_sums, trees, len(completed), slots, binning.starts, binning.zero_bins, n_cells))
-    histograms = sums["cells"].reshape(3, len(open_nodes), n_cells)
+    slots = np.zeros(len(trees.left), np.intp)
+    slots[open_nodes] = np.arange(len(open_nodes)) + 1
+    sums = shards.add_up(_Pass(trees, len(completed), slots, binning.starts, binning.zero_bins, binning.n_cells).sums)
     oldest_is_grown = bool(growing) and not growing[0].open
     for tree, root in zip(growing, roots):
-        leaf_sums = sums["leaves"][:, root : root + tree.size]
-        tree.refresh(leaf_sums)
-        if tree.open:
-            tree.deepen(histograms[:, slots[root + np.array(tree.open)]], leaf_sums, binning)
+        histograms = {node: sums["cells"][:, slots[root + node] - 1] for node in tree.open}
+        tree.advance(sums["leaves"][:, root : root + tree.size], histograms, binning)
     return float(sums["valid_loss"]), growing.pop(0).nodes if oldest_is_grown else None
 
 
-def _binned_shards(rows: DataFrame, key: str, features: Sequence[str], binning: _Binning, prior: float, count: int) -> Shards:
+def _fit_binning(frame: DataFrame, features: Sequence[str], bins: int) -> Binning:
+    """Zero gets a bin of its own, and the other values are cut at their quantiles."""
+    if not 2 <= bins <= 250:
+        raise ValueError("A feature needs between 2 and 250 bins.")
+    quantiles = F.percentile_approx("value", [i / bins for i in range(1, bins)], 1000)
+    found = dict(cells(frame, features).where(F.col("value") != 0).groupBy("column_no").agg(quantiles).collect())
+    return Binning([np.unique([-np.finfo(float).tiny, 0.0, *found.get(i, [])]) for i in range(len(features))])
+
+
+def _binned_shards(
+    rows: DataFrame, key: str, features: Sequence[str], binning: Binning, prior: float, count: int
+) -> Shards:
     """Reduce every feature to one byte before the rows are shuffled into their shards."""
 
     def to_bins(batch: Batch) -> Arrays:
-        return {"bins": pa.array([row.tobytes() for row in binning.bins(matrix(batch, "values"))])}
+        return {"bins": pack_rows(binning.bins(matrix(batch, "values")))}
 
     keep = [key, "label", "held_out"]
-    binned = map_batches(rows.select(*keep, as_vector(features).alias("values")), to_bins, keep, "bins binary", 4096)
+    binned = map_batches(rows.select(*keep, as_vector(features).alias("values")), to_bins, keep, "bins binary")
     dealt = binned.withColumn(SHARD, integer_below(count, "shard", key)).repartitionById(count, SHARD)
     return Shards(pin(dealt.sortWithinPartitions(key).select(*_CARRIED, F.lit(prior).alias("margin"))), count)
 
 
 def _with_trees_added(shards: Shards, completed: Sequence[Nodes]) -> Shards:
-    trees = _BinNodes(*join_trees(completed))
+    trees = BinNodes(*join_trees(completed))
 
     def add(batch: Batch) -> Arrays:
-        return {"margin": scalars(batch, "margin") + trees.value[trees.leaves(_stored_bins(batch))].sum(axis=1)}
+        leaves = trees.leaves(unpack_rows(batch, "bins", np.uint8))
+        return {"margin": scalars(batch, "margin") + trees.value[leaves].sum(axis=1)}
 
     return Shards(pin(map_batches(shards.rows, add, _CARRIED, "margin double")), shards.count)
 
@@ -232,23 +131,21 @@ def fit_boosted(
 
     Null and non-finite features are missing, and each split learns which way they go.
     """
-    rows = frame.withColumns({"label": F.col(label), "held_out": held_out})
-    training = ~F.col("held_out")
-    n, n_train, n_positive = rows.agg(F.count("*"), F.count_if(training), F.count_if(training & (F.col("label") == 1))).first()
+    rows, training = frame.withColumns({"label": F.col(label), "held_out": held_out}), ~F.col("held_out")
+    n, n_train, n_positive = rows.agg(F.count("*"), F.count_if(training), F.sum(F.when(training, F.col("label")))).first()
     if not n_train:
-        stump = _GrowingTree(settings).nodes
-        return Boosted(Forest(stump._replace(threshold=np.zeros(1)), features, infinite_is_missing=True), [])
+        return Boosted(Forest(GrowingTree(settings).nodes._replace(threshold=np.zeros(1)), features, True), [])
     prior = math.log((n_positive + 0.5) / (n_train - n_positive + 0.5))
-    binning = _Binning.fit(rows.where(training), features, settings.bins)
+    binning = _fit_binning(rows.where(training), features, settings.bins)
     shards = _binned_shards(rows, key, features, binning, prior, shard_count(n, settings.rows_per_shard))
 
     completed: list[Nodes] = []
-    growing: list[_GrowingTree] = []
+    growing: list[GrowingTree] = []
     losses: list[float] = []
     in_margins = best_round = 0
     while len(losses) < min(settings.max_rounds, best_round + settings.patience):
         if len(completed) + len(growing) < settings.max_rounds:
-            growing.append(_GrowingTree(settings))
+            growing.append(GrowingTree(settings))
         if growing and len(completed) - in_margins >= _TREES_PER_CHECKPOINT:
             shards, in_margins = _with_trees_added(shards, completed[in_margins:]), len(completed)
         loss, tree = _advance(shards, completed[in_margins:], growing, binning)
@@ -259,5 +156,4 @@ def fit_boosted(
             completed.append(tree)
 
     nodes = join_trees([completed[0]._replace(value=completed[0].value + prior), *completed[1:best_round]])
-    thresholds = np.where(nodes.is_split, binning.upper_edges[binning.starts[nodes.feature] + nodes.threshold], 0.0)
-    return Boosted(Forest(nodes._replace(threshold=thresholds), features, infinite_is_missing=True), losses)
+    return Boosted(Forest(binning.with_real_thresholds(nodes), features, infinite_is_missing=True), losses)

@@ -1,19 +1,13 @@
-"""Training and scoring of models with one parameter row per feature, user or item.
+"""Models with one parameter row per feature, user or item, and how they are applied.
 
 Such a table grows with the data, so it stays a DataFrame of (feature_no, vals). Examples name their rows
-in the array column `feature_nos`, where -1 means none. A task sees only the rows its examples use, as
-`weights["table"]`, and finds them through the column `slots`; slot -1 is a row of zeros.
-
-An epoch is two shuffles. Each shard trains its copies of the rows; then the copies of a row meet, are
-averaged by how often each shard used them, and return to the shards they came from. The examples never
-move, and a feature found in a third of them still travels as one row per shard. Dense weights make the
-same trip, cut into rows that every shard holds.
+in the array column `feature_nos`, where -1 means none. A task sees the rows as `weights["table"]` and finds
+an example's through the column `slots`; slot -1 is a row of zeros.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,36 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.draws import integer_below
-from factorloom.models.descent import Context, Loss, Schedule, binary_loss, binary_measures, descend, summarize
+from factorloom.models.descent import Context, Loss, Schedule, binary_loss, binary_measures, descend
 from factorloom.models.layers import Applied, sigmoid
-from factorloom.plans.batches import Arrays, Batch, Layout, elements, map_batches, matrix, scalars, scatter_rows, slices, to_table
-from factorloom.plans.lineage import cached, pin
+from factorloom.plans.batches import Arrays, Batch, Layout, elements, map_batches, scalars, slices, whole_column
 from factorloom.plans.shards import SHARD, shard_count
 from factorloom.plans.sizing import fits_broadcast
 from factorloom.sources.model_store import StoredModel, to_tensors, to_weights
 
 Compute = Callable[[Arrays, Batch], Arrays]
 TABLE = "table"
-_COPIES = f"feature_no bigint, {SHARD} int, uses bigint, vals array<float>"
-_FIRST_SHARED_ROW = -(2**62)
-_EPOCHS_PER_CHECKPOINT = 5
 _SCORED_ROWS_PER_SHARD = 50_000
-
-
-def keyed_noise(feature_nos: np.ndarray, width: int, seed: int) -> np.ndarray:
-    """Uniform values in (-1, 1) that depend only on the feature, so all shards start a row alike."""
-    streams = np.random.default_rng(seed).integers(2**64, size=width, dtype=np.uint64)
-    state = feature_nos.astype(np.uint64)[:, None] + streams
-    # The shifts and multipliers of the SplitMix64 mixing function.
-    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
-    return state.view(np.int64).astype(np.float32) / 2**63
+_SCORED_ROWS_PER_CALL = 256
 
 
 class TableLearner:
     """A model over table rows of `width` values. Unless overridden, a binary classifier fitted by Adam."""
 
     width: int
+    # The loss adds this weight times the square of each value in the rows that a batch uses.
+    penalties: np.ndarray | None = None
 
     def initial(self, rng: np.random.Generator) -> Arrays:
         """The dense weights."""
@@ -68,7 +51,18 @@ class TableLearner:
         return {"probability": sigmoid(self.margins(weights, batch)[0])}
 
     def loss(self, weights: Arrays, batch: Batch, context: Context) -> Loss:
-        return binary_loss(batch, *self.margins(weights, batch, context.dropout))
+        plain = binary_loss(batch, *self.margins(weights, batch, context.dropout))
+        if self.penalties is None:
+            return plain
+        used = weights[TABLE][np.unique(elements(batch, "slots"))]
+
+        def gradients() -> dict:
+            found = plain.gradients()
+            found[TABLE].values[:] += 2 * self.penalties * used
+            return found
+
+        penalty = batch.num_rows * (self.penalties * used * used).sum()
+        return Loss(plain.measures | {"loss": plain.measures["loss"] + penalty}, gradients)
 
     def blank_measures(self) -> Arrays:
         return binary_measures(np.zeros(0, np.intp), np.zeros(0))
@@ -78,17 +72,15 @@ class TableLearner:
         return descend(self, weights, rows, schedule, epoch, shard)
 
 
-def _with_slots(examples: Batch, feature_nos: np.ndarray) -> Batch:
+def with_slots(examples: Batch, feature_nos: np.ndarray) -> Batch:
     """Add `slots`: where each of an example's features stands in the ascending `feature_nos`, or -1."""
-    wanted = elements(examples, "feature_nos")
+    wanted, offsets = elements(examples, "feature_nos"), whole_column(examples, "feature_nos").offsets.to_numpy()
     places = np.searchsorted(feature_nos, wanted)
-    slots = np.where(np.append(feature_nos, _FIRST_SHARED_ROW)[places] == wanted, places, -1)
-    lists = examples["feature_nos"]
-    offsets = (lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists).offsets.to_numpy()
-    return examples.append_column("slots", pa.ListArray.from_arrays(offsets - offsets[0], slots))
+    is_known = len(feature_nos) and feature_nos.take(places, mode="clip") == wanted
+    return examples.append_column("slots", pa.ListArray.from_arrays(offsets - offsets[0], np.where(is_known, places, -1)))
 
 
-def _with_zero_row(rows: np.ndarray) -> np.ndarray:
+def with_zero_row(rows: np.ndarray) -> np.ndarray:
     return np.pad(rows, ((0, 1), (0, 0)))
 
 
@@ -98,9 +90,7 @@ class TableModel(NamedTuple):
     weights: Arrays
     history: Sequence[dict] = ()
 
-    def apply(
-        self, examples: DataFrame, compute: Compute, keep: Sequence[str], returns: str
-    ) -> DataFrame:
+    def apply(self, examples: DataFrame, compute: Compute, keep: Sequence[str], returns: str) -> DataFrame:
         """Run `compute(weights, batch)` over all examples. The columns in `keep` must identify a row.
 
         A table that measures small is broadcast. Otherwise each shard of examples fetches its own rows.
@@ -110,20 +100,20 @@ class TableModel(NamedTuple):
         def bound_to(table: pa.Table) -> Callable[[Batch], Arrays]:
             ordered = table.sort_by("feature_no")
             feature_nos = scalars(ordered, "feature_no")
-            whole = weights | {TABLE: _with_zero_row(elements(ordered, "vals").astype(np.float64).reshape(-1, width))}
-            return lambda batch: compute(whole, _with_slots(batch, feature_nos))
+            whole = weights | {TABLE: with_zero_row(elements(ordered, "vals").astype(np.float64).reshape(-1, width))}
+            return lambda batch: compute(whole, with_slots(batch, feature_nos))
 
         if fits_broadcast(self.table):
-            return map_batches(examples, bound_to(self.table.toArrow()), keep, returns, rows=256)
+            return map_batches(examples, bound_to(self.table.toArrow()), keep, returns, _SCORED_ROWS_PER_CALL)
 
         layout, count = Layout(examples, keep, returns), shard_count(examples.count(), _SCORED_ROWS_PER_SHARD)
 
         def score_shard(rows: pa.Table, table: pa.Table) -> pa.Table:
             score = bound_to(table)
-            return pa.concat_tables(layout.table(batch, score(batch)) for batch in slices(rows, 256))
+            return pa.concat_tables(layout.table(batch, score(batch)) for batch in slices(rows, _SCORED_ROWS_PER_CALL))
 
         shard = integer_below(count, "shard", *keep)
-        wanted = examples.select(shard.alias("wanted_by"), F.explode("feature_nos").alias("feature_no")).distinct()
+        wanted = examples.select(shard.alias("wanted_by"), F.explode_outer("feature_nos").alias("feature_no")).distinct()
         fetched = wanted.join(self.table, "feature_no").repartitionById(count, "wanted_by").groupBy("wanted_by")
         dealt = examples.withColumn(SHARD, shard).repartitionById(count, SHARD).groupBy(SHARD)
         return dealt.cogroup(fetched).applyInArrow(score_shard, layout.schema)
@@ -138,95 +128,3 @@ class TableModel(NamedTuple):
     def from_stored(cls, model: StoredModel) -> TableModel:
         weights = to_weights(model.tables["tensors"]) if "tensors" in model.tables else {}
         return cls(model.tables["rows"], model.settings["width"], weights, model.settings["history"])
-
-
-def _cut_into_rows(arrays: Arrays, width: int) -> np.ndarray:
-    flat = np.concatenate([values.ravel() for values in arrays.values()])
-    return np.pad(flat, (0, -len(flat) % width)).reshape(-1, width).astype(np.float32)
-
-
-def _rejoin(rows: np.ndarray, like: Arrays) -> Arrays:
-    pieces = np.split(rows.ravel(), np.cumsum([values.size for values in like.values()]))
-    return {name: piece.reshape(values.shape).copy() for (name, values), piece in zip(like.items(), pieces)}
-
-
-def _shared_start(learner: TableLearner, schedule: Schedule) -> Arrays:
-    """The dense weights and a log of each epoch's mean measures, which is averaged along with them."""
-    log = {f"log/{name}": np.zeros((schedule.epochs, *np.shape(blank))) for name, blank in learner.blank_measures().items()}
-    return learner.initial(schedule.rng()) | log
-
-
-def _train_shard(learner: TableLearner, schedule: Schedule, epoch: int, examples: pa.Table, copies: pa.Table | None) -> pa.Table:
-    shard, start = examples[SHARD][0].as_py(), _shared_start(learner, schedule)
-    mentioned = elements(examples, "feature_nos")
-    feature_nos, uses = np.unique(mentioned[mentioned >= 0], return_counts=True)
-    if copies is None:
-        shared = _cut_into_rows(start, learner.width)
-        own = keyed_noise(feature_nos, learner.width, schedule.seed) * learner.initial_spread().astype(np.float32)
-    else:
-        shared, own = np.split(matrix(copies.sort_by("feature_no"), "vals", np.float32), [copies.num_rows - len(feature_nos)])
-    weights = _rejoin(shared, start) | {TABLE: _with_zero_row(own)}
-    for name, total in learner.train(weights, _with_slots(examples, feature_nos), schedule, epoch, shard).items():
-        weights[f"log/{name}"][epoch] = total / examples.num_rows
-    own = weights.pop(TABLE)[:-1]
-    return to_table(
-        {
-            "feature_no": np.concatenate([_FIRST_SHARED_ROW + np.arange(len(shared)), feature_nos]),
-            SHARD: np.full(len(shared) + len(own), shard, np.int32),
-            "uses": np.concatenate([np.full(len(shared), examples.num_rows), uses]),
-            "vals": np.concatenate([_cut_into_rows(weights, learner.width), own]),
-        }
-    )
-
-
-def _average_copies(send_back: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average each row's copies, and give the result once per copy if it is to go back to the shards."""
-    if not (held := list(batches)):
-        return
-    copies = pa.Table.from_batches(held).sort_by([("feature_no", "ascending"), (SHARD, "ascending")])
-    _, firsts, owners = np.unique(scalars(copies, "feature_no"), return_index=True, return_inverse=True)
-    uses = scalars(copies, "uses")
-    shares = (uses / np.bincount(owners, uses)[owners]).astype(np.float32)
-    means = scatter_rows(owners, matrix(copies, "vals", np.float32) * shares[:, None], len(firsts))
-    kept = np.arange(copies.num_rows) if send_back else firsts
-    addresses = {name: scalars(copies, name)[kept] for name in ("feature_no", SHARD, "uses")}
-    yield from to_table(addresses | {"vals": means[owners[kept]]}).to_batches()
-
-
-def fit_table(
-    examples: DataFrame, key: Sequence[str], learner: TableLearner, schedule: Schedule, together: Sequence[str] = ()
-) -> TableModel:
-    """Fit `learner` on examples that `key` identifies. Rows equal in `together`, if given, share a shard."""
-    if schedule.epochs < 1:
-        raise ValueError("Training needs at least one epoch.")
-    count = shard_count(examples.count(), schedule.rows_per_shard)
-    dealt = examples.withColumn(SHARD, integer_below(count, "shard", *(together or key))).repartitionById(count, SHARD)
-    in_order = [(name, "ascending") for name in key]
-
-    def trained(shards: DataFrame, copies: DataFrame | None, epoch: int) -> DataFrame:
-        def train(rows: pa.Table, fetched: pa.Table | None) -> pa.Table:
-            return _train_shard(learner, schedule, epoch, rows.sort_by(in_order), fetched)
-
-        if copies is None:
-            return shards.groupBy(SHARD).applyInArrow(lambda rows: train(rows, None), _COPIES)
-        returned = copies.drop("uses").repartitionById(count, SHARD).groupBy(SHARD)
-        return shards.groupBy(SHARD).cogroup(returned).applyInArrow(train, _COPIES)
-
-    copies = None
-    with cached(dealt) as shards:
-        for epoch in range(schedule.epochs):
-            is_last = epoch + 1 == schedule.epochs
-            met = trained(shards, copies, epoch).repartition(count, "feature_no")
-            copies = met.mapInArrow(partial(_average_copies, not is_last), _COPIES)
-            if is_last or (epoch + 1) % _EPOCHS_PER_CHECKPOINT == 0:
-                copies = pin(copies)
-
-    shared = _shared_start(learner, schedule)
-    if (rows := copies.where(F.col("feature_no") < 0).toArrow()).num_rows:
-        shared = _rejoin(matrix(rows.sort_by("feature_no"), "vals"), shared)
-    log = {name: shared.pop(f"log/{name}") for name in learner.blank_measures()}
-    history = [
-        {"epoch": epoch, **summarize({name: values[epoch] for name, values in log.items()})}
-        for epoch in range(schedule.epochs if rows.num_rows else 0)
-    ]
-    return TableModel(copies.where(F.col("feature_no") >= 0).select("feature_no", "vals"), learner.width, shared, history)

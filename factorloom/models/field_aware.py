@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import unit_length
-from factorloom.models.descent import Context, Loss, Schedule, row_gradient
-from factorloom.models.embeddings import TABLE, TableLearner, TableModel, fit_table
-from factorloom.plans.batches import Arrays, Batch, element_rows, elements, scalars, scatter_rows
+from factorloom.models.descent import Schedule, row_gradient
+from factorloom.models.embeddings import TABLE, TableLearner, TableModel
+from factorloom.models.exchange import fit_table
+from factorloom.plans.batches import element_rows, elements, scalars, scatter_rows
 from factorloom.plans.sizing import collect_bounded
 from factorloom.sources.model_store import StoredModel
 
@@ -27,8 +28,9 @@ class FieldAwareMachine(TableLearner):
     """`members` independent models that share passes over the data; an example's `member` says which is its."""
 
     def __init__(self, fields: int, factors: int = 3, l2: float = 2e-5, members: int = 1):
-        self.fields, self.factors, self.l2, self.members = fields, factors, l2, members
+        self.fields, self.factors, self.members = fields, factors, members
         self.width = 1 + fields * factors
+        self.penalties = np.full(self.width, l2 / 2)
 
     def initial(self, rng):
         return {"w0": np.zeros((self.members, 1))}
@@ -57,18 +59,6 @@ class FieldAwareMachine(TableLearner):
 
         return weights["w0"][member, 0] + singles + np.einsum("nfgk,ngfk->n", sums, sums) / 2, backward
 
-    def loss(self, weights: Arrays, batch: Batch, context: Context) -> Loss:
-        plain = super().loss(weights, batch, context)
-        used = weights[TABLE][np.unique(elements(batch, "slots"))]
-
-        def gradients() -> dict:
-            found = plain.gradients()
-            found[TABLE].values[:] += self.l2 * used
-            return found
-
-        penalized = plain.measures["loss"] + batch.num_rows * self.l2 / 2 * (used * used).sum()
-        return Loss(plain.measures | {"loss": penalized}, gradients)
-
 
 def _examples(lines: DataFrame, keep: Sequence[str], fields: Sequence[int], member: Column, members: int) -> DataFrame:
     """Scale each line's values to unit length and then disable the tokens of unknown fields.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from factorloom.models.descent import Context, Loss, RowGradient, row_gradient
+from factorloom.models.descent import RowGradient, row_gradient
 from factorloom.models.embeddings import TABLE, TableLearner
 from factorloom.models.factorization import pair_term
 from factorloom.models.layers import Dense, Dropout, Relu, Stack, perceptron, sigmoid, softmax
@@ -150,7 +150,8 @@ class AttentionMachine(TableLearner):
     """
 
     def __init__(self, factors: int = 10, units: int = 64, penalty: float = 0.01):
-        self.factors, self.units, self.penalty, self.width = factors, units, penalty, 1 + factors
+        self.factors, self.units, self.width = factors, units, 1 + factors
+        self.penalties = np.r_[penalty, np.zeros(factors)]
         self.scorer = Stack(Dense("att", factors, units), Relu())
 
     def initial(self, rng):
@@ -197,15 +198,3 @@ class AttentionMachine(TableLearner):
             gradients[TABLE] = pairs.gradient(slope, d_products)
 
         return pairs.linear + (attention * projected).sum(axis=1), backward
-
-    def loss(self, weights: Arrays, batch: Batch, context: Context) -> Loss:
-        plain = super().loss(weights, batch, context)
-        linear = weights[TABLE][np.unique(matrix(batch, "slots", np.intp)), 0]
-
-        def gradients() -> dict:
-            found = plain.gradients()
-            found[TABLE].values[:, 0] += 2 * self.penalty * linear
-            return found
-
-        penalized = plain.measures["loss"] + batch.num_rows * self.penalty * (linear @ linear)
-        return Loss(plain.measures | {"loss": penalized}, gradients)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.draws import integer_below, row_hash
 from factorloom.models.descent import Schedule
-from factorloom.models.embeddings import TABLE, TableLearner, TableModel, fit_table, keyed_noise
+from factorloom.models.embeddings import TABLE, TableLearner, TableModel
+from factorloom.models.exchange import fit_table, keyed_noise
 from factorloom.plans.batches import Arrays, Batch, matrix, scalars, scatter_rows
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import pin

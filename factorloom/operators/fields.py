@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import constant
-from factorloom.functions.numeric import finite_or_null, total
+from factorloom.functions.numeric import finite_or_null
 from factorloom.operators.columns import bucketize
 from factorloom.operators.scaling import MinMaxScaler
 from factorloom.plans.joins import attach
@@ -23,7 +23,7 @@ from factorloom.plans.ordering import number_rows
 from factorloom.plans.sizing import fits_broadcast
 from factorloom.sources.model_store import StoredModel
 
-NO_FEATURE = -1
+_INLINE_FEATURES = 500
 
 
 @dataclass(frozen=True)
@@ -118,26 +118,39 @@ class FieldEncoder:
         encoded = attach(cells, self.features.drop("field"), ["field_no", "token"], "inner")
         return encoded.select(*keep, "field_no", "feature_no", "feature_name", "value")
 
+    def _with_feature_nos(self, rows: DataFrame) -> DataFrame:
+        """Look up column `_token<i>` of every field as `_feature<i>`.
+
+        A tiny vocabulary becomes part of the plan. Otherwise each field is joined on its own, so that only
+        one with too many values to broadcast costs a shuffle.
+        """
+        positions, is_small = range(len(self.fields.names)), fits_broadcast(self.features)
+        if is_small and self.n_features <= _INLINE_FEATURES:
+            known = self.features.select("field_no", "token", "feature_no").collect()
+            maps = ({token: number for field_no, token, number in known if field_no == i} for i in positions)
+            lookups = (F.try_element_at(constant(each, "map<string, bigint>"), f"_token{i}") for i, each in enumerate(maps))
+            return rows.withColumns({f"_feature{i}": lookup for i, lookup in enumerate(lookups)})
+        for i in positions:
+            known = self.features.where(f"field_no = {i}").select("token", "feature_no")
+            rows = attach(rows, known.toDF(f"_token{i}", f"_feature{i}"), [f"_token{i}"], small=is_small or None)
+        return rows
+
     def to_rows(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row: `feature_nos` and `feature_values` in field order, and `n_unseen`.
 
         Null fields and unseen values have feature -1 and value 0; `n_unseen` counts only the latter.
-        Each field is looked up on its own, so only one with a huge vocabulary costs a shuffle.
         """
-        positions = range(len(self.fields.names))
-        cells = _cells(self.fields, self.scaler, self.bins)
-        rows = frame.select(
-            *keep, *(cells[i][0].alias(f"_token{i}") for i in positions), *(cells[i][1].alias(f"_value{i}") for i in positions)
-        )
-        all_small = fits_broadcast(self.features) or None
-        for i in positions:
-            known = self.features.where(f"field_no = {i}").selectExpr(f"token AS _token{i}", f"feature_no AS _feature{i}")
-            rows = attach(rows, known, [f"_token{i}"], small=all_small)
-        return rows.select(
+        cells = dict(enumerate(_cells(self.fields, self.scaler, self.bins)))
+        columns = {f"_{part}{i}": value for i, cell in cells.items() for part, value in zip(("token", "value"), cell)}
+
+        def per_field(template: str, separator: str = ", ") -> str:
+            return separator.join(template.format(i=i) for i in cells)
+
+        return self._with_feature_nos(frame.withColumns(columns).select(*keep, *columns)).selectExpr(
             *keep,
-            F.array(*(F.expr(f"coalesce(_feature{i}, {NO_FEATURE})") for i in positions)).alias("feature_nos"),
-            F.array(*(F.expr(f"nvl2(_feature{i}, _value{i}, 0D)") for i in positions)).alias("feature_values"),
-            total(F.expr(f"int(_token{i} IS NOT NULL AND _feature{i} IS NULL)") for i in positions).alias("n_unseen"),
+            f"array({per_field('coalesce(_feature{i}, -1)')}) AS feature_nos",
+            f"array({per_field('nvl2(_feature{i}, _value{i}, 0D)')}) AS feature_values",
+            f"{per_field('int(_token{i} IS NOT NULL AND _feature{i} IS NULL)', ' + ')} AS n_unseen",
         )
 
     def stored(self) -> StoredModel:

@@ -14,8 +14,9 @@ from factorloom.functions.arrays import argmax, is_sound
 from factorloom.functions.draws import integer_below, uniform
 from factorloom.functions.numeric import finite_or_null, is_finite
 from factorloom.operators.cleaning import Screened, screen
+from factorloom.plans.joins import attach
+from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import running_totals
-from factorloom.plans.sizing import task_slots
 
 TERMINAL_REWARD = -200.0
 PENALTY = -10.0
@@ -24,9 +25,7 @@ TRANSITION = ("obs", "action_no", "reward", "next_obs", "done")
 
 
 def distinct_steps(steps: DataFrame) -> DataFrame:
-    """Copies are too rare for combining before the shuffle to pay, and costly work often follows on every core."""
-    dealt = steps if steps.isStreaming else steps.repartition(task_slots(steps.sparkSession), "step_id")
-    return dealt.dropDuplicates(["step_id"])
+    return steps.dropDuplicates(["step_id"])
 
 
 def screen_steps(steps: DataFrame, actions: int, checks: Mapping[str, Column]) -> Screened:
@@ -46,14 +45,12 @@ def build_transitions(steps: DataFrame, readings: int, actions: int) -> Screened
     `done` step without one. Only the steps that need this take part in the join.
     """
     has_obs, has_next = is_sound(F.col("obs"), readings), is_sound(F.col("next_obs"), readings)
-    place = [*EPISODE, "next_step_no"]
-    broken = steps.where(~has_next).drop("next_obs").withColumn("next_step_no", F.col("step_no").cast("bigint") + 1)
-    successors = (
-        steps.where(has_obs)
-        .groupBy(*EPISODE, F.col("step_no").cast("bigint").alias("next_step_no"))
-        .agg(F.min_by("obs", "step_id").alias("next_obs"))
-    )
-    mended = steps.where(has_next).unionByName(broken.join(successors, place, "left").drop("next_step_no"))
+    step_no, place = F.col("step_no").cast("bigint"), [*EPISODE, "wanted_no"]
+    broken = pin(distinct_steps(steps.where(~has_next).drop("next_obs")).withColumn("wanted_no", step_no + 1))
+    observed = steps.where(has_obs).select("step_id", *EPISODE, step_no.alias("wanted_no"), "obs")
+    wanted = attach(observed, broken.select(*place).distinct(), place, "left_semi")
+    successors = wanted.groupBy(*place).agg(F.min_by("obs", "step_id").alias("next_obs"))
+    mended = steps.where(has_next).unionByName(pin(broken.join(successors, place, "left").drop("wanted_no")))
     checks = {"unsound observation": has_obs, "no next observation": F.col("next_obs").isNotNull() | F.col("done")}
     kept, rejected = screen_steps(mended, actions, checks)
     return Screened(with_terminal_reward(kept).select("step_id", "run_id", *TRANSITION), rejected)

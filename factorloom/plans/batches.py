@@ -15,6 +15,11 @@ Arrays = dict[str, np.ndarray]
 Batch = pa.RecordBatch | pa.Table
 
 
+def whole_column(batch: Batch, name: str) -> pa.Array:
+    column = batch[name]
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
 def scalars(batch: Batch, name: str) -> np.ndarray:
     """A scalar column as a vector. Nulls among numbers become NaN."""
     return batch[name].to_numpy(zero_copy_only=False)
@@ -36,6 +41,21 @@ def matrix(batch: Batch, name: str, dtype: np.dtype | type = np.float64) -> np.n
     return elements(batch, name).astype(dtype, copy=False).reshape(batch.num_rows, -1)
 
 
+def pack_rows(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value, which Spark moves far faster than an array."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int64) * rows.shape[1] * rows.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))]
+    return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
+
+
+def unpack_rows(batch: Batch, name: str, dtype: np.dtype | type) -> np.ndarray:
+    """The read-only matrix in a non-empty column that `pack_rows` made."""
+    packed = whole_column(batch, name).cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
+    return np.frombuffer(data[start:stop], dtype).reshape(len(packed), -1)
+
+
 def _to_arrow(values: np.ndarray | pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
     if not isinstance(values, np.ndarray):
         return values

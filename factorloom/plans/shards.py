@@ -8,12 +8,13 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.draws import integer_below
-from factorloom.plans.batches import Arrays
+from factorloom.plans.batches import Arrays, scalars
 from factorloom.plans.lineage import cached
 
 SHARD = "shard"
@@ -31,19 +32,30 @@ def shard_count(rows: int, rows_per_shard: int) -> int:
 
 
 def _packed(shard: int, arrays: Arrays) -> pa.Table:
-    return pa.table({SHARD: pa.array([shard], pa.int32()), "arrays": [pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)]})
+    """One row that holds the arrays. Of one that is mostly zero, only the other values travel."""
 
+    def entry(values: np.ndarray) -> tuple:
+        flat = values.ravel()
+        filled = flat != 0
+        places = np.flatnonzero(filled).astype(np.int32) if 3 * np.count_nonzero(filled) < len(flat) else slice(None)
+        return values.shape, places, flat[places]
 
-def _added(partials: Iterable[bytes]) -> Arrays:
+    payload = pickle.dumps({name: entry(np.asarray(values)) for name, values in arrays.items()}, protocol=5)
+    return pa.table({SHARD: pa.array([shard], pa.int32()), "arrays": [payload]})
+
+
+def _added(partials: pa.Table) -> Arrays:
     sums: Arrays = {}
-    for partial in partials:
-        for name, values in pickle.loads(partial).items():
-            sums[name] = sums[name] + values if name in sums else values
+    for row in np.argsort(scalars(partials, SHARD)):
+        for name, (shape, places, values) in pickle.loads(partials["arrays"][row].as_buffer()).items():
+            if name not in sums:
+                sums[name] = np.zeros(shape, values.dtype)
+            sums[name].reshape(-1)[places] += values
     return sums
 
 
 def _merge(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
-    return _packed(key[0].as_py(), _added(partials.sort_by(SHARD)["arrays"].to_pylist()))
+    return _packed(key[0].as_py(), _added(partials))
 
 
 @dataclass(frozen=True)
@@ -66,7 +78,7 @@ class Shards:
             left = math.ceil(left / FAN_IN)
             parents = partials.withColumn("parent", F.col(SHARD) % left).repartitionById(left, "parent")
             partials = parents.groupBy("parent").applyInArrow(_merge, _PARTIAL_SCHEMA)
-        return _added(row.arrays for row in partials.collect())
+        return _added(partials.toArrow())
 
 
 @contextmanager

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import json
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from factorloom.sources.folders import current_version
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -42,3 +48,46 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name])
+
+
+def records(data_dir: str, sql: str) -> list[dict]:
+    return connect(data_dir).sql(sql).to_arrow_table().to_pylist()
+
+
+def by_key(frame: DataFrame, *key: str) -> dict:
+    """A result's rows by their key, which must be unique."""
+    rows = frame.toArrow().to_pylist()
+    keyed = {itemgetter(*key)(row): row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
+def close(actual, expected, tolerance: float = 1e-9) -> bool:
+    return np.shape(actual) == np.shape(expected) and np.allclose(actual, expected, rtol=tolerance, atol=tolerance)
+
+
+def pair_auc(labels, scores) -> float:
+    """The ROC area by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def sigmoid(x):
+    return 1 / (1 + np.exp(-x))
+
+
+class Delivered:
+    """The current version of a job's output folder."""
+
+    def __init__(self, spark: SparkSession, output_dir: Path):
+        self.folder = Path(current_version(spark, str(output_dir)))
+
+    def report(self, name: str):
+        return json.loads((self.folder / f"{name}.json").read_text())
+
+    def table(self, name: str) -> list[dict]:
+        return pq.read_table(self.folder / name).to_pylist()
+
+    def lines(self, name: str) -> list[str]:
+        files = sorted((self.folder / name).glob("[!._]*"))
+        return [line for file in files for line in file.read_text().splitlines()]
