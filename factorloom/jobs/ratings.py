@@ -14,7 +14,7 @@ from factorloom.operators.interactions import item_features, screen_pairs, weigh
 from factorloom.operators.splits import split_random
 from factorloom.operators.statistics import head_and_tail
 from factorloom.plans.concurrency import concurrently
-from factorloom.plans.joins import attach
+from factorloom.plans.joins import attach_each
 from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import Numbered
 from factorloom.sources.delimited import read_csv, write_csv
@@ -108,7 +108,7 @@ def ratings_matrix_export(spark: SparkSession, data_dir: str, output_dir: str |
             out.write(name, partial(write_matrix, entries.toDF("row_index", "col_index", "value"), shape))
 
         (users, n_users), (books, n_books) = concurrently(spark, index, ["user", "book"])
-        indexed = attach(attach(ratings.select("rating_id", *PAIR), users, ["user_id"]), books, ["book_id"])
+        indexed = attach_each(ratings.select("rating_id", *PAIR), [(users, ["user_id"]), (books, ["book_id"])])
         ones = pin(indexed.select("user_index", "book_index")).withColumn("value", F.lit(1))
         export("interactions", ones, n_users, n_books)
         export("weights", ones, n_users, n_books)
@@ -121,7 +121,7 @@ def ratings_matrix_export(spark: SparkSession, data_dir: str, output_dir: str |
 
     written = read_matrix(spark, out.path("weights"))[0].toDF("user_index", "book_index", "value")
     weights = written.groupBy("user_index", "book_index").agg(F.sum("value").cast("bigint").alias("weight"))
-    return attach(attach(weights, users, ["user_index"]), books, ["book_index"]).select(*PAIR, *weights.columns)
+    return attach_each(weights, [(users, ["user_index"]), (books, ["book_index"])]).select(*PAIR, *weights.columns)
 
 
 def matrix_file_read(

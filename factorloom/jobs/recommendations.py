@@ -12,7 +12,7 @@ from factorloom.functions.numeric import nan_to_null
 from factorloom.jobs.ratings import PAIR, catalogue, complete_ratings
 from factorloom.operators import neighbours
 from factorloom.operators.interactions import as_items, as_queries, mean_parameters
-from factorloom.plans.joins import attach
+from factorloom.plans.joins import attach, attach_each
 from factorloom.plans.lineage import pin
 from factorloom.sources.tables import read_table
 
@@ -70,7 +70,8 @@ def rating_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     books = pin(book_representations(spark, data_dir).drop("n_features"))
     ratings = read_table(spark, data_dir, "ratings").select("rating_id", *PAIR)
     score = dot(F.col("user_factors"), F.col("factors"), SAVED_FACTORS) + F.col("user_bias") + F.col("bias")
-    return attach(attach(ratings, users, ["user_id"]), books, ["book_id"]).select(*ratings.columns, score.alias("score"))
+    joined = attach_each(ratings, [(users, ["user_id"]), (books, ["book_id"])])
+    return joined.select(*ratings.columns, score.alias("score"))
 
 
 def recommend_top_books(spark: SparkSession, data_dir: str, k: int = RECOMMENDED) -> DataFrame:
@@ -114,7 +115,7 @@ def similarity_report(books: DataFrame, entries: DataFrame, k: int, book_ids: Se
     index, queries = _directions(books)
     matches = index.search(queries.where(F.col("query_id").isin(*book_ids)) if book_ids else queries, k)
     labels = entries.selectExpr("book_id AS item_id", "original_title AS title", "authors")
-    return attach(matches, pin(labels), ["item_id"]).selectExpr(
+    return attach(pin(matches), pin(labels), ["item_id"]).selectExpr(
         "query_id AS book_id", "rank", "item_id AS similar_book_id", "title", "authors", "score"
     )
 

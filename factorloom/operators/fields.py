@@ -17,13 +17,12 @@ from factorloom.functions.arrays import constant
 from factorloom.functions.numeric import finite_or_null
 from factorloom.operators.columns import bucketize
 from factorloom.operators.scaling import MinMaxScaler
-from factorloom.plans.joins import attach
+from factorloom.plans.joins import attach, attach_each
 from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import number_rows
-from factorloom.plans.sizing import fits_broadcast
 from factorloom.sources.model_store import StoredModel
 
-_INLINE_FEATURES = 500
+_INLINE_VALUES, _INLINE_BYTES = 128, 2**17
 
 
 @dataclass(frozen=True)
@@ -121,19 +120,24 @@ class FieldEncoder:
     def _with_feature_nos(self, rows: DataFrame) -> DataFrame:
         """Look up column `_token<i>` of every field as `_feature<i>`.
 
-        A tiny vocabulary becomes part of the plan. Otherwise each field is joined on its own, so that only
-        one with too many values to broadcast costs a shuffle.
+        A field's vocabulary becomes part of the plan if it is tiny and is joined otherwise, so only a field
+        with too many values to broadcast costs a shuffle.
         """
-        positions, is_small = range(len(self.fields.names)), fits_broadcast(self.features)
-        if is_small and self.n_features <= _INLINE_FEATURES:
-            known = self.features.select("field_no", "token", "feature_no").collect()
-            maps = ({token: number for field_no, token, number in known if field_no == i} for i in positions)
-            lookups = (F.try_element_at(constant(each, "map<string, bigint>"), f"_token{i}") for i, each in enumerate(maps))
-            return rows.withColumns({f"_feature{i}": lookup for i, lookup in enumerate(lookups)})
-        for i in positions:
-            known = self.features.where(f"field_no = {i}").select("token", "feature_no")
-            rows = attach(rows, known.toDF(f"_token{i}", f"_feature{i}"), [f"_token{i}"], small=is_small or None)
-        return rows
+        is_tiny = (F.count("*") <= _INLINE_VALUES) & (F.sum(F.octet_length("token")) <= _INLINE_BYTES)
+        joined = [number for number, tiny in self.features.groupBy("field_no").agg(is_tiny).collect() if not tiny]
+        entries = self.features.select("field_no", "token", "feature_no")
+        vocabularies = {i: {} for i in range(len(self.fields.names)) if i not in joined}
+        for field_no, token, feature_no in entries.where(~F.col("field_no").isin(joined)).collect():
+            vocabularies[field_no][token] = feature_no
+        inlined = {
+            f"_feature{i}": F.try_element_at(constant(vocabulary, "map<string, bigint>"), f"_token{i}")
+            for i, vocabulary in vocabularies.items()
+        }
+        lookups = [
+            (entries.where(f"field_no = {i}").drop("field_no").toDF(f"_token{i}", f"_feature{i}"), [f"_token{i}"])
+            for i in joined
+        ]
+        return attach_each(rows.withColumns(inlined), lookups)
 
     def to_rows(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row: `feature_nos` and `feature_values` in field order, and `n_unseen`.

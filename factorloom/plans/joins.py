@@ -12,6 +12,8 @@ from factorloom.plans.sizing import fits_broadcast, task_slots
 
 # Keys are counted in this many hash slots, which bounds the table of hot ones.
 _SLOTS = 2**18
+# Hot keys are cut into pieces of which this many make up one task's even share of the rows.
+_SALTS_PER_TASK = 4
 
 
 def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,15 +23,18 @@ def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", counted: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join that deals the rows of each hot key over as many tasks as their number calls for.
 
-    Only the lookup rows of hot keys are replicated. `how` is inner, left, left_semi or left_anti.
+    Only the lookup rows of hot keys are replicated. `how` is inner, left, left_semi or left_anti. The keys
+    are counted in `rows`, or in `counted` if the same keys are cheaper to read there.
     """
     slot = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(_SLOTS))
-    counts = pin(rows.groupBy(slot.alias("_slot")).count())
-    fair_share = (counts.agg(F.sum("count")).first()[0] or 0) // task_slots(rows.sparkSession) + 1
-    hot = counts.where(F.col("count") > fair_share).select("_slot", F.ceil(F.col("count") / fair_share).alias("_ways"))
+    counts = pin((rows if counted is None else counted).groupBy(slot.alias("_slot")).count())
+    share = (counts.agg(F.sum("count")).first()[0] or 0) // (_SALTS_PER_TASK * task_slots(rows.sparkSession)) + 1
+    hot = counts.where(F.col("count") > share).select("_slot", F.ceil(F.col("count") / share).alias("_ways"))
 
     def with_ways(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_slot", slot).join(F.broadcast(hot), "_slot", "left").drop("_slot")
@@ -40,14 +45,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_null_safe(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", small: bool | None = None
-) -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a lookup table to `rows`: by broadcast if it measures small enough, else by a salted shuffle.
 
-    Null keys match each other. The lookup is read twice, so pin it first if it is costly to compute.
-    Pass `small` to reuse the outcome of an earlier `fits_broadcast`.
+    Null keys match each other. Both sides may be read twice, so pin one that is costly to compute.
     """
-    if fits_broadcast(lookup) if small is None else small:
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return attach_each(rows, [(lookup, keys)], how)
+
+
+def attach_each(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
+    """`attach` for several (lookup, keys) at once, so that finding one's hot keys repeats no earlier join."""
+    joined = rows
+    for lookup, keys in lookups:
+        if fits_broadcast(lookup):
+            joined = join_null_safe(joined, F.broadcast(lookup), keys, how)
+        else:
+            joined = salted_join(joined, lookup, keys, how, counted=rows)
+    return joined
