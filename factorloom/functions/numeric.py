@@ -35,6 +35,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def clip(value: Column, low: float, high: float) -> Column:
+    """A non-null value, moved into the range from `low` to `high`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 
@@ -53,9 +58,9 @@ def exceeds(score: Column, threshold: float) -> Column:
     return (score > threshold).cast("int")
 
 
-def log_loss(label: Column, probability: Column, clip: float = PROBABILITY_CLIP) -> Column:
+def log_loss(label: Column, probability: Column) -> Column:
     """Binary cross-entropy of one row, with the probability kept away from 0 and 1."""
-    clipped = F.least(F.greatest(probability, F.lit(clip)), F.lit(1 - clip))
+    clipped = clip(probability, PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)
     return -F.log(F.when(label == 1, clipped).otherwise(1 - clipped))
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import argmax, is_sound
 from factorloom.models import q_tables
-from factorloom.models.averaging import fit_averaged
 from factorloom.models.descent import Schedule
-from factorloom.models.networks import ActionValueNetwork
+from factorloom.models.q_network import ActionValueNetwork
 from factorloom.operators import transitions
 from factorloom.operators.cleaning import Screened
 from factorloom.operators.transitions import EPISODE, TRANSITION
@@ -112,16 +111,16 @@ def td_targets_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pole_q_network_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 6, batch_size: int = 64
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 5, batch_size: int = 128
 ) -> DataFrame:
     """Learn one action-value network from all logged pole steps; returns every step's values and greedy action."""
     with deliver(spark, "pole_q_network_train", output_dir) as out:
         out.write("episode_returns", lambda folder: trailing_reward(spark, data_dir).write.parquet(folder))
         usable = out.quarantine(_whole_pole_steps(spark, data_dir))
         steps = pin(transitions.with_terminal_reward(usable).select("step_id", *TRANSITION))
-        network = ActionValueNetwork(POLE_READINGS, POLE_ACTIONS, scale=abs(transitions.TERMINAL_REWARD) / 2)
-        fitted = fit_averaged(steps, "step_id", network, Schedule(epochs, batch_size, rate=0.003, refresh_every=25))
-        out.model("model", fitted.stored(spark, scale=network.scale))
+        network = ActionValueNetwork(POLE_READINGS, POLE_ACTIONS)
+        fitted = network.fit(steps, Schedule(epochs, batch_size, rate=0.002, refresh_every=25))
+        out.model("model", fitted.stored(spark))
         out.report("training", fitted.history)
     scored = network.score(steps, ["step_id", "action_no", "done"], q_values=(fitted.weights, "obs"))
     return scored.withColumn("greedy_action", argmax(F.col("q_values")))

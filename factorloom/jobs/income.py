@@ -36,7 +36,8 @@ __all__ = [
 ]
 
 N_FIELDS = len(NUMERIC_FIRST.names)
-EPOCHS, BATCH_SIZE, RATE = 5, 64, 0.03
+EPOCHS, BATCH_SIZE = 5, 64
+RATES = {"fm": 0.08, "deepfm": 0.012, "afm": 0.08}
 _LABELLED = ("person_id", "label", "split")
 
 
@@ -74,7 +75,7 @@ def census_deepfm_train(
 ) -> DataFrame:
     """Train, evaluate and save a deep factorization machine; returns each labelled person's probability."""
     with deliver(spark, "census_deepfm_train", output_dir) as out:
-        learner, schedule = DeepMachine(N_FIELDS, factors), Schedule(epochs, batch_size, RATE)
+        learner, schedule = DeepMachine(N_FIELDS, factors), Schedule(epochs, batch_size, RATES["deepfm"])
         return _train(read_census(spark, data_dir), out, learner, schedule, factors=factors)
 
 
@@ -89,7 +90,7 @@ def census_afm_train(
 ) -> DataFrame:
     """Train, evaluate and save an attentional factorization machine; returns each labelled person's probability."""
     with deliver(spark, "census_afm_train", output_dir) as out:
-        learner, schedule = AttentionMachine(factors, attention_units), Schedule(epochs, batch_size, RATE)
+        learner, schedule = AttentionMachine(factors, attention_units), Schedule(epochs, batch_size, RATES["afm"])
         return _train(read_census(spark, data_dir), out, learner, schedule, factors=factors, attention=attention_units)
 
 
@@ -102,7 +103,7 @@ def census_model_comparison(
         examples, _ = _training_examples(read_census(spark, data_dir), out)
 
         def contestant(name: str) -> DataFrame:
-            _, scored = _fit_and_score(examples, learners[name], Schedule(epochs, BATCH_SIZE, RATE))
+            _, scored = _fit_and_score(examples, learners[name], Schedule(epochs, BATCH_SIZE, RATES[name]))
             auc = exact_auc(rows_of(scored, TEST), "label", "probability").first().auc
             out.report(name, {**split_report(scored), "exact_test_auc": auc})
             return scored.select(F.lit(name).alias("model_name"), "*", F.lit(auc).cast("double").alias("test_auc"))

@@ -11,8 +11,11 @@ import pyarrow as pa
 from factorloom.models.layers import sigmoid, softplus
 from factorloom.operators.metrics import ROC_BUCKETS
 from factorloom.plans.batches import Arrays, Batch, scalars, scatter_rows, slices
+from factorloom.plans.shards import shard_count
 
 _MOMENTUM, _SMOOTHING, _EPSILON = 0.9, 0.99, 1e-7
+# Averaging shards that have each made only a step or two would waste most of an epoch.
+_FEWEST_BATCHES = 20
 
 
 class Schedule(NamedTuple):
@@ -27,6 +30,9 @@ class Schedule(NamedTuple):
     refresh_every: int | None = None
     seed: int = 0
 
+    def shards(self, rows: int) -> int:
+        return shard_count(rows, self.rows_per_shard, fewest_rows=_FEWEST_BATCHES * self.batch_size)
+
     def rate_in(self, epoch: int) -> float:
         return self.rate * (1 - (1 - self.final_rate_share) * epoch / max(self.epochs - 1, 1))
 

@@ -22,7 +22,7 @@ from factorloom.models.descent import Schedule, summarize
 from factorloom.models.embeddings import TABLE, TableLearner, TableModel, with_slots, with_zero_row
 from factorloom.plans.batches import Arrays, elements, matrix, pack_rows, scalars, scatter_rows, to_table, unpack_rows
 from factorloom.plans.lineage import cached, pin
-from factorloom.plans.shards import SHARD, shard_count
+from factorloom.plans.shards import SHARD
 
 _TRAINED = f"feature_no bigint, {SHARD} int, uses bigint, vals binary"
 _RETURNED = f"feature_no bigint, {SHARD} int, vals binary"
@@ -124,7 +124,7 @@ def fit_table(
     """Fit `learner` on examples that `key` identifies. Rows equal in `together`, if given, share a shard."""
     if schedule.epochs < 1:
         raise ValueError("Training needs at least one epoch.")
-    count = shard_count(examples.count(), schedule.rows_per_shard)
+    count = schedule.shards(examples.count())
     dealt = examples.withColumn(SHARD, integer_below(count, "shard", *(together or key))).repartitionById(count, SHARD)
     rows = None
     with cached(dealt) as shards:

@@ -1,4 +1,4 @@
-"""Small networks for classification, regression, compression and action values."""
+"""Small networks for classification, regression and compression."""
 
 from __future__ import annotations
 
@@ -153,43 +153,3 @@ class TabularClassifier:
             return {"probability": layers.sigmoid(self._margins(weights, batch)[0])}
 
         return map_batches(frame.select(*keep, "inputs", "category", "cross_bucket"), compute, keep, "probability double")
-
-
-class ActionValueNetwork:
-    """Maps `obs` through tanh layers to one value per action, and learns from logged transitions.
-
-    The target of a transition is its reward, plus the discounted best value of `next_obs` under a frozen
-    copy unless it is `done` (Mnih et al., 2015). Outputs are multiplied by `scale`, the size of the values
-    to expect, which spares the last layer from growing that far step by step.
-    """
-
-    def __init__(
-        self, readings: int, actions: int, hidden: Sequence[int] = (200, 200), discount: float = 0.99, scale: float = 1.0
-    ):
-        self.network = perceptron([readings, *hidden, actions], layers.Tanh())
-        self.actions, self.discount, self.scale = actions, discount, scale
-
-    def initial(self, rng: np.random.Generator) -> Arrays:
-        return self.network.initial(rng)
-
-    def values(self, weights: Arrays, batch: Batch, column: str) -> np.ndarray:
-        return self.network(weights, matrix(batch, column, precision_of(weights)))[0] * self.scale
-
-    def loss(self, weights: Arrays, batch: Batch, context: Context) -> Loss:
-        future = self.values(context.frozen, batch, "next_obs").max(axis=1)
-        targets = scalars(batch, "reward") + np.where(scalars(batch, "done"), 0, self.discount * future)
-        outputs, backward = self.network(weights, matrix(batch, "obs", precision_of(weights)))
-        taken = np.eye(self.actions)[scalars(batch, "action_no")]
-        gap = (outputs * taken).sum(axis=1) * self.scale - targets
-        slope = (2 * self.scale / len(gap) * gap[:, None] * taken).astype(outputs.dtype)
-        return Loss({"loss": gap @ gap}, lambda: gradients_of(backward, slope))
-
-    def score(self, steps: DataFrame, keep: Sequence[str], **outputs: tuple[Arrays, str]) -> DataFrame:
-        """Add, in one pass, an array of action values for each named (weights, observation column)."""
-
-        def compute(batch: Batch) -> Arrays:
-            return {name: self.values(weights, batch, column) for name, (weights, column) in outputs.items()}
-
-        needed = dict.fromkeys([*keep, *(column for _, column in outputs.values())])
-        returns = ", ".join(f"{name} array<double>" for name in outputs)
-        return map_batches(steps.select(*needed), compute, keep, returns, rows=256)

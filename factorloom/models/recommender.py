@@ -7,6 +7,7 @@ index of users or items has to be built or joined first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -31,7 +32,8 @@ _MAX_PAIR_WEIGHT = 10.0
 _START_SPREAD = 0.05
 # A bias has a far larger gradient than a small factor, and would otherwise drown the factors out.
 _BIAS_STEP_SHARE = 0.1
-_FEWEST_BATCHES = 16
+# A large shard takes larger batches, which cost less per pair and still seldom hold a user twice.
+_MOST_BATCHES, _LARGEST_BATCH = 32, 1024
 
 
 class Variant(NamedTuple):
@@ -76,8 +78,8 @@ def _draw_batches(rows: pa.Table, batch_size: int, rng: np.random.Generator) ->
     known = np.sort(users * n_items + rated)
     # Needing t draws to find a violation suggests that about 1/t of the items outrank the rated one.
     rank_weights = np.log(np.maximum(2, (n_items - 1) // np.arange(1, _NEGATIVE_DRAWS + 1)))
-    n_batches = min(len(users), max(_FEWEST_BATCHES, len(users) // batch_size))
-    for batch in np.array_split(rng.permutation(len(users)), n_batches):
+    batch_size = min(max(batch_size, len(users) // _MOST_BATCHES), _LARGEST_BATCH)
+    for batch in np.array_split(rng.permutation(len(users)), math.ceil(len(users) / batch_size)):
         drawn = rng.integers(n_items, size=(len(batch), _NEGATIVE_DRAWS))
         pairs = users[batch, None] * n_items + drawn
         unrated = known.take(np.searchsorted(known, pairs), mode="clip") != pairs
@@ -177,7 +179,7 @@ class Recommender(NamedTuple):
             F.concat(F.array(user_feature(user)), "feature_nos").alias("feature_nos"),
             integer_below(F.coalesce("ways", F.lit(1)), "part", item).alias("part"),
         )
-        schedule = Schedule(epochs, batch_size=1024, rate=0.0, rows_per_shard=rows_per_shard)
+        schedule = Schedule(epochs, batch_size=128, rate=0.0, rows_per_shard=rows_per_shard)
         return cls(fit_table(examples, [user, item], RankLearner(variants), schedule, [user, "part"]), variants)
 
     def users(self, frame: DataFrame, user: str) -> DataFrame:

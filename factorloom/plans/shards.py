@@ -18,17 +18,16 @@ from factorloom.plans.batches import Arrays, scalars
 from factorloom.plans.lineage import cached
 
 SHARD = "shard"
-# Small tables are spread over up to this many shards, as long as each keeps a useful number of rows.
+# Small tables are spread over up to this many shards, as long as each keeps its fewest rows.
 _SMALL_TABLE_SHARDS = 8
-_FEWEST_ROWS = 256
 # No task, and no collect, adds up more partial results than this.
 FAN_IN = 16
 _PARTIAL_SCHEMA = f"{SHARD} int, arrays binary"
 
 
-def shard_count(rows: int, rows_per_shard: int) -> int:
+def shard_count(rows: int, rows_per_shard: int, fewest_rows: int = 256) -> int:
     """Depends on the data alone, so a fit gives the same model on any cluster."""
-    return max(1, min(_SMALL_TABLE_SHARDS, rows // _FEWEST_ROWS), math.ceil(rows / rows_per_shard))
+    return max(1, min(_SMALL_TABLE_SHARDS, rows // fewest_rows), math.ceil(rows / rows_per_shard))
 
 
 def _packed(shard: int, arrays: Arrays) -> pa.Table:
@@ -82,9 +81,8 @@ class Shards:
 
 
 @contextmanager
-def sharded(frame: DataFrame, key: str, rows_per_shard: int) -> Iterator[Shards]:
+def sharded(frame: DataFrame, key: str, count: int) -> Iterator[Shards]:
     """Deal all rows into cached shards by a hash of their unique `key`, in a repeatable order."""
-    count = shard_count(frame.count(), rows_per_shard)
     dealt = frame.withColumn(SHARD, integer_below(count, "shard", key)).repartitionById(count, SHARD)
     with cached(dealt.sortWithinPartitions(SHARD, key)) as rows:
         yield Shards(rows, count)

@@ -12,6 +12,7 @@ from factorloom.models.embeddings import TABLE, TableLearner, with_zero_row
 from factorloom.models.factorization import FactorizationMachine
 from factorloom.models.field_aware import FieldAwareMachine
 from factorloom.models.field_machines import AttentionMachine, DeepMachine, PlainMachine
+from factorloom.models.q_network import ActionValueNetwork
 from factorloom.models.variational import VariationalAutoencoder
 from factorloom.plans.batches import to_table
 from tests.compare import close
@@ -61,7 +62,7 @@ CASES = {
     "autoencoder": (networks.Autoencoder(), DENSE),
     "regressor": (networks.Regressor(4, centre=20, spread=8), DENSE),
     "tabular classifier": (networks.TabularClassifier(4, 3, 8, 5), DENSE),
-    "action values": (networks.ActionValueNetwork(4, 2, scale=100), DENSE),
+    "action values": (ActionValueNetwork(4, 2), DENSE),
     "convolutional variational": (VariationalAutoencoder.convolutional(), DENSE),
     "conditional variational": (VariationalAutoencoder.given_digit(), DENSE),
 }

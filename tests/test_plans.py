@@ -80,8 +80,7 @@ def test_shard_sums_go_through_a_tree_and_survive_failing_tasks(spark):
         ids = scalars(rows, "id")
         return {"total": ids.sum(), "seen": np.bincount(ids, minlength=1000)}
 
-    with sharded(spark.range(1000), "id", rows_per_shard=50) as shards:
-        assert shards.count > FAN_IN
+    with sharded(spark.range(1000), "id", count=FAN_IN + 4) as shards:
         sums = shards.add_up(partial)
     assert sums["total"] == math.comb(1000, 2) and (sums["seen"] == 1).all()
 
