@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.operators.cleaning import Screened, map_labels, with_label
 from factorloom.operators.fields import FieldEncoder, Fields
 from factorloom.operators.splits import shuffle_batches, split_stratified
+from factorloom.plans.sizing import spread
 from factorloom.sources import delimited
 from factorloom.sources.lines import read_lines
 from factorloom.sources.outputs import Delivery, deliver
@@ -93,7 +94,7 @@ def census_shuffle_batches(spark: SparkSession, data_dir: str, epochs: int = 3,
 def _encode_long(census: DataFrame, out: Delivery, bins: int | None) -> DataFrame:
     encoder = FieldEncoder.fit(census, FIELDS, NOT_FIELDS, bins)
     out.table("features", encoder.features)
-    return encoder.to_long(census, ["person_id"])
+    return encoder.to_long(spread(census), ["person_id"])
 
 
 def census_encode_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

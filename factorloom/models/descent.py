@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from factorloom.models.layers import sigmoid, softplus
 from factorloom.operators.metrics import ROC_BUCKETS
-from factorloom.plans.batches import Arrays, Batch, scalars, scatter_rows, slices
+from factorloom.plans.batches import Arrays, Batch, scalars, slices, sum_by_row
 from factorloom.plans.shards import shard_count
 
 _MOMENTUM, _SMOOTHING, _EPSILON = 0.9, 0.99, 1e-7
@@ -72,8 +72,7 @@ class Learner(Protocol):
 
 
 def row_gradient(rows: np.ndarray, values: np.ndarray) -> RowGradient:
-    distinct, places = np.unique(rows, return_inverse=True)
-    return RowGradient(distinct, scatter_rows(places, values, len(distinct)))
+    return RowGradient(*sum_by_row(rows, values))
 
 
 def gradients_of(backward: Callable[[np.ndarray, dict], object], slope: np.ndarray) -> dict:

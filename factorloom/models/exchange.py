@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.draws import integer_below
 from factorloom.models.descent import Schedule, summarize
 from factorloom.models.embeddings import TABLE, TableLearner, TableModel, with_slots, with_zero_row
-from factorloom.plans.batches import Arrays, elements, matrix, pack_rows, scalars, scatter_rows, to_table, unpack_rows
+from factorloom.plans.batches import Arrays, elements, matrix, pack_rows, scalars, sum_by_row, to_table, unpack_rows
 from factorloom.plans.lineage import cached, pin
 from factorloom.plans.shards import SHARD
 
@@ -111,7 +111,7 @@ def _average_copies(is_last: bool, batches: Iterable[pa.RecordBatch]) -> Iterato
     feature_nos, owners = np.unique(scalars(copies, "feature_no"), return_inverse=True)
     uses = scalars(copies, "uses")
     shares = (uses / np.bincount(owners, uses)[owners]).astype(np.float32)
-    means = scatter_rows(owners, unpack_rows(copies, "vals", np.float32) * shares[:, None], len(feature_nos))
+    _, means = sum_by_row(owners, unpack_rows(copies, "vals", np.float32) * shares[:, None])
     if is_last:
         yield from to_table({"feature_no": feature_nos, "vals": means}).to_batches()
     else:

@@ -152,7 +152,7 @@ class AttentionMachine(TableLearner):
     def __init__(self, factors: int = 10, units: int = 64, penalty: float = 0.01):
         self.factors, self.units, self.width = factors, units, 1 + factors
         self.penalties = np.r_[penalty, np.zeros(factors)]
-        self.scorer = Stack(Dense("att", factors, units), Relu())
+        self.scorer = Dense("att", factors, units)
 
     def initial(self, rng):
         # The weights of all pairs sum to 1, so the projection starts large enough for each to matter.
@@ -163,13 +163,17 @@ class AttentionMachine(TableLearner):
         return np.r_[0.0, np.full(self.factors, 0.3)]
 
     def _attend(self, weights: Arrays, products: np.ndarray):
-        hidden, scorer_backward = self.scorer(weights, products.reshape(-1, self.factors))
-        attention = softmax((hidden @ weights["h"][0]).reshape(products.shape[:2]))
+        """The hidden units far outnumber all other values, so the backward pass reads only which were active."""
+        flat, h = products.reshape(-1, self.factors), weights["h"]
+        hidden = self.scorer(weights, flat)[0]
+        attention = softmax((np.maximum(hidden, 0, out=hidden) @ h[0]).reshape(products.shape[:2]))
 
         def backward(d_attention, gradients):
-            d_logits = (attention * (d_attention - (attention * d_attention).sum(axis=1, keepdims=True))).reshape(1, -1)
-            gradients["h"] = d_logits @ hidden
-            return scorer_backward(d_logits.T * weights["h"], gradients).reshape(products.shape)
+            centred = d_attention - (attention * d_attention).sum(axis=1, keepdims=True)
+            d_logits, active = (attention * centred).reshape(-1, 1), (hidden > 0).astype(hidden.dtype)
+            gradients["h"] = d_logits.T @ hidden
+            gradients["att"], gradients["att_b"] = (flat * d_logits).T @ active * h, d_logits.T @ active * h
+            return (d_logits * (active @ (weights["att"] * h).T)).reshape(products.shape)
 
         return attention, backward
 

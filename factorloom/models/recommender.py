@@ -21,13 +21,13 @@ from factorloom.functions.draws import integer_below, row_hash
 from factorloom.models.descent import Schedule
 from factorloom.models.embeddings import TABLE, TableLearner, TableModel
 from factorloom.models.exchange import fit_table, keyed_noise
-from factorloom.plans.batches import Arrays, Batch, matrix, scalars, scatter_rows
+from factorloom.plans.batches import Arrays, Batch, matrix, scalars, sum_by_row
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import pin
 from factorloom.sources.model_store import StoredModel
 
 _FIRST_ITEM_FEATURE = 2**62
-_NEGATIVE_DRAWS = 10
+_NEGATIVE_DRAWS, _GROUP_PAIRS = 10, 16
 _MAX_PAIR_WEIGHT = 10.0
 _START_SPREAD = 0.05
 # A bias has a far larger gradient than a small factor, and would otherwise drown the factors out.
@@ -59,18 +59,21 @@ def item_feature_nos(item: str, tokens: Mapping[str, Column]) -> Column:
     return F.array(*hashed)
 
 
-class _Draws(NamedTuple):
-    """A batch of pairs. `candidates` index `features` and `shares`: the rated item, then the drawn ones."""
+class _Batch(NamedTuple):
+    """Pairs in groups that share their drawn items, so that scoring a group is one small matrix product."""
 
+    # Table slots, by group and pair.
     users: np.ndarray
-    candidates: np.ndarray
+    # Table slots and their shares of the mean, by group, item and feature. The drawn items follow the rated ones.
     features: np.ndarray
     shares: np.ndarray
-    # The loss weight if that draw is the first to break the margin; 0 for an item the user has rated.
+    # By group, pair and drawn item: how early the pair tries it (0 if the user has rated it) and the loss
+    # weight if it is the first to break the margin.
+    priorities: np.ndarray
     stakes: np.ndarray
 
 
-def _draw_batches(rows: pa.Table, batch_size: int, rng: np.random.Generator) -> Iterator[_Draws]:
+def _draw_batches(rows: pa.Table, smallest: int, rng: np.random.Generator) -> Iterator[_Batch]:
     slots, weight = matrix(rows, "slots", np.intp), scalars(rows, "weight")
     _, firsts, rated = np.unique(slots[:, 1], return_index=True, return_inverse=True)
     users, features, n_items = slots[:, 0], slots[firsts, 1:], len(firsts)
@@ -78,39 +81,34 @@ def _draw_batches(rows: pa.Table, batch_size: int, rng: np.random.Generator) ->
     known = np.sort(users * n_items + rated)
     # Needing t draws to find a violation suggests that about 1/t of the items outrank the rated one.
     rank_weights = np.log(np.maximum(2, (n_items - 1) // np.arange(1, _NEGATIVE_DRAWS + 1)))
-    batch_size = min(max(batch_size, len(users) // _MOST_BATCHES), _LARGEST_BATCH)
-    for batch in np.array_split(rng.permutation(len(users)), math.ceil(len(users) / batch_size)):
-        drawn = rng.integers(n_items, size=(len(batch), _NEGATIVE_DRAWS))
-        pairs = users[batch, None] * n_items + drawn
-        unrated = known.take(np.searchsorted(known, pairs), mode="clip") != pairs
-        stakes = (np.minimum(weight[batch, None] * rank_weights, _MAX_PAIR_WEIGHT) * unrated).astype(np.float32)
-        items, candidates = np.unique(np.column_stack([rated[batch], drawn]), return_inverse=True)
-        yield _Draws(users[batch], candidates.reshape(len(batch), -1), features[items], shares[items], stakes)
-
-
-def _rank_step(table: np.ndarray, squares: np.ndarray, draws: _Draws, rate: float) -> float:
-    """One AdaGrad step that lifts each rated item above the first drawn item within a margin of 1 of it."""
-    items = np.einsum("if,ifk->ik", draws.shares, table.take(draws.features, axis=0))
-    users = table.take(draws.users, axis=0)
-    users[:, -1] = 1
-    scores = np.einsum("bck,bk->bc", items.take(draws.candidates, axis=0), users)
-    shortfall = 1 + scores[:, 1:] - scores[:, :1]
-    violating = (shortfall > 0) & (draws.stakes > 0)
-    pairs = np.flatnonzero(violating.any(axis=1))
-    first = violating[pairs].argmax(axis=1)
-    stake = draws.stakes[pairs, first][:, None]
-    rated, drawn = draws.candidates[pairs, 0], draws.candidates[pairs, first + 1]
-
-    for_users = stake * (items[rated] - items[drawn])
-    for_users[:, -1] = 0
-    moved, pull = np.concatenate([rated, drawn]), stake * users[pairs]
-    for_features = draws.shares[moved][:, :, None] * np.concatenate([pull, -pull])[:, None]
-    rows, places = np.unique(np.concatenate([draws.users[pairs], draws.features[moved].ravel()]), return_inverse=True)
-    ascent = scatter_rows(places, np.concatenate([for_users, for_features.reshape(-1, table.shape[1])]), len(rows))
-    squares[rows] += np.einsum("rk,rk->r", ascent[:, :-1], ascent[:, :-1]) / (table.shape[1] - 1)
-    ascent[:, -1] *= _BIAS_STEP_SHARE
-    table[rows] += ascent * (rate / np.sqrt(squares[rows]))[:, None]
-    return float(stake[:, 0] @ shortfall[pairs, first])
+    # The last group is filled up with pair -1, which takes no part.
+    order = np.append(rng.permutation(len(users)), np.full(-len(users) % _GROUP_PAIRS, -1)).reshape(-1, _GROUP_PAIRS)
+    batch_size = min(max(smallest, len(users) // _MOST_BATCHES), _LARGEST_BATCH)
+    for pairs in np.array_split(order, math.ceil(len(users) / batch_size)):
+        drawn = rng.integers(n_items, size=(len(pairs), _NEGATIVE_DRAWS))
+        tries = (rng.integers(_NEGATIVE_DRAWS, size=(*pairs.shape, 1)) + np.arange(_NEGATIVE_DRAWS)) % _NEGATIVE_DRAWS
+        tried = users[pairs, None] * n_items + drawn[:, None]
+        usable = (known.take(np.searchsorted(known, tried), mode="clip") != tried) & (pairs >= 0)[:, :, None]
+        priorities = ((_NEGATIVE_DRAWS - tries) * usable).astype(np.uint8)
+        stakes = np.minimum(weight[pairs, None] * rank_weights[tries], _MAX_PAIR_WEIGHT).astype(np.float32)
+        items = np.column_stack([rated[pairs], drawn])
+        yield _Batch(users[pairs], features[items], shares[items], priorities, stakes)
+
+
+def _ascents(users: np.ndarray, items: np.ndarray, batch: _Batch) -> tuple[np.ndarray, np.ndarray, float]:
+    """For one variant, the directions in which user and item rows lower the loss, and that loss.
+
+    Each rated item is lifted above the first drawn item that scores within a margin of 1 of it.
+    """
+    users, (rated, drawn) = users.copy(), np.split(items, [_GROUP_PAIRS], axis=1)
+    users[..., -1] = 1
+    shortfall = 1 + users @ drawn.mT - np.einsum("gpk,gpk->gp", users, rated)[:, :, None]
+    urgency = batch.priorities * (shortfall > 0)
+    pushes = batch.stakes * (urgency == urgency.max(axis=2, keepdims=True, initial=1))
+    pulls = pushes @ np.ones((_NEGATIVE_DRAWS, 1), pushes.dtype)
+    for_users = pulls * rated - pushes @ drawn
+    for_users[..., -1] = 0
+    return for_users, np.concatenate([pulls * users, -pushes.mT @ users], axis=1), np.vdot(pushes, shortfall)
 
 
 class RankLearner(TableLearner):
@@ -131,12 +129,25 @@ class RankLearner(TableLearner):
         return {"loss": np.zeros(())}
 
     def train(self, weights: Arrays, rows: pa.Table, schedule: Schedule, epoch: int, shard: int) -> Arrays:
-        tables = [weights[TABLE][:, span].copy() for span in self.spans]
-        squares, loss = np.full((len(tables), len(weights[TABLE])), 1e-3, np.float32), 0.0
-        for draws in _draw_batches(rows, schedule.batch_size, schedule.rng(epoch, shard)):
-            for table, history, variant in zip(tables, squares, self.variants):
-                loss += _rank_step(table, history, draws, variant.learning_rate) / len(tables)
-        weights[TABLE][:] = np.hstack(tables)
+        """AdaGrad, with one accumulator per table row and variant."""
+        table, loss = weights[TABLE], 0.0
+        squares = np.full((len(table), len(self.variants)), 1e-3, np.float32)
+        # These turn squared columns into each variant's mean square, and its step size back into columns.
+        to_variants, to_columns = np.zeros((2, len(self.variants), self.width), np.float32)
+        for number, ((dimension, rate), span) in enumerate(zip(self.variants, self.spans)):
+            to_variants[number, span] = [1 / dimension] * dimension + [0]
+            to_columns[number, span] = [rate] * dimension + [rate * _BIAS_STEP_SHARE]
+
+        for batch in _draw_batches(rows, schedule.batch_size, schedule.rng(epoch, shard)):
+            users, items = table[batch.users], (batch.shares[:, :, None] @ table[batch.features])[:, :, 0]
+            for span in self.spans:
+                users[..., span], items[..., span], own_loss = _ascents(users[..., span], items[..., span], batch)
+                loss += float(own_loss) / len(self.spans)
+            kinds = zip(np.unstack(batch.features, axis=2), np.unstack(batch.shares, axis=2))
+            for slots, ascents in [(batch.users, users), *((slots, share[:, :, None] * items) for slots, share in kinds)]:
+                moved, ascent = sum_by_row(slots.ravel(), ascents.reshape(-1, self.width))
+                squares[moved] += (ascent * ascent) @ to_variants.T
+                table[moved] += ascent * (1 / np.sqrt(squares[moved]) @ to_columns)
         return {"loss": np.array(loss)}
 
     def represent(self, weights: Arrays, batch: Batch) -> Arrays:

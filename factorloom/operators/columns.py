@@ -11,11 +11,11 @@ from factorloom.functions.arrays import constant
 from factorloom.functions.draws import integer_below
 
 
-def bucketize(value: Column, boundaries: Sequence[float], right_closed: bool = False) -> Column:
-    """The number of ascending boundaries at or below a value (strictly below if `right_closed`); null for null."""
+def bucketize(value: Column, boundaries: Sequence[float]) -> Column:
+    """The number of ascending boundaries at or below a value; null for null."""
     bucket = F.when(value.isNull(), None)
     for number, boundary in enumerate(boundaries):
-        bucket = bucket.when(value <= boundary if right_closed else value < boundary, number)
+        bucket = bucket.when(value < boundary, number)
     return bucket.otherwise(len(boundaries))
 
 

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import constant
-from factorloom.functions.numeric import finite_or_null
-from factorloom.operators.columns import bucketize
+from factorloom.functions.numeric import clip, finite_or_null
 from factorloom.operators.scaling import MinMaxScaler
 from factorloom.plans.joins import attach, attach_each
 from factorloom.plans.lineage import pin
@@ -47,28 +45,29 @@ def equal_width_bin(value: Column, low: float | None, high: float | None, bins:
     """The bin, from 0, among equal bins that are closed on the right. A constant lies in the middle one."""
     if low is None or low == high:
         return F.when(value.isNotNull(), (bins - 1) // 2)
-    width = (Fraction(high) - Fraction(low)) / bins
-    return bucketize(value, [float(Fraction(low) + i * width) for i in range(1, bins)], right_closed=True)
+    # Multiplying before dividing keeps integers that lie on an edge exactly on it.
+    position = bins * (value.cast("double") - low) / (high - low)
+    return F.when(value.isNotNull(), F.ceil(clip(position, 1, bins)) - 1)
 
 
-def _cells(fields: Fields, scaler: MinMaxScaler, bins: int | None) -> list[tuple[Column, Column]]:
-    """Each field's token and value. A scaled number has the empty token, and a null field a null one."""
+def _with_cells(frame: DataFrame, keep: Sequence[str], fields: Fields, scaler: MinMaxScaler, bins: int | None) -> DataFrame:
+    """`_token<i>` and `_value<i>` of every field. A scaled number has the empty token, and a null field a null one."""
 
     def cell(name: str) -> tuple[Column, Column]:
         if name not in fields.numeric:
-            return F.col(name).cast("string"), F.lit(1.0)
+            return F.expr(f"string(`{name}`)"), F.lit(1.0)
         number = finite_or_null(F.col(name))
         if bins:
             return equal_width_bin(number, *scaler.ranges[name], bins).cast("string"), F.lit(1.0)
         return F.when(number.isNotNull(), ""), scaler.scaled(name)
 
-    return [cell(name) for name in fields.names]
+    names = [f"_{part}{i}" for i in range(len(fields.names)) for part in ("token", "value")]
+    return frame.select(*keep, *(part for name in fields.names for part in cell(name))).toDF(*keep, *names)
 
 
-def _long_form(frame: DataFrame, cells: Sequence[tuple[Column, Column]], keep: Sequence[str]) -> DataFrame:
-    entries = (part for number, cell in enumerate(cells) for part in (F.lit(number), *cell))
-    stacked = F.stack(F.lit(len(cells)), *entries).alias("field_no", "token", "value")
-    return frame.select(*keep, stacked).where(F.col("token").isNotNull())
+def _long_form(cells: DataFrame, keep: Sequence[str], field_nos: Sequence[int]) -> DataFrame:
+    entries = ", ".join(f"{i}, _token{i}, _value{i}" for i in field_nos)
+    return cells.selectExpr(*keep, f"stack({len(field_nos)}, {entries}) AS (field_no, token, value)").dropna(subset="token")
 
 
 @dataclass(frozen=True)
@@ -92,10 +91,12 @@ class FieldEncoder:
         scaler = MinMaxScaler.fit(frame, fields.numeric)
         numeric_nos = [number for number, name in enumerate(fields.names) if name in fields.numeric]
         is_numeric = F.col("field_no").isin(numeric_nos)
-        tokens = _long_form(frame, _cells(fields, scaler, bins), []).drop("value")
-        if not bins:
-            always = frame.sparkSession.range(0, 1, 1, 1).select(F.explode(constant(numeric_nos, "array<int>")), F.lit(""))
-            tokens = tokens.where(~is_numeric).union(always)
+        # A scaled field is a feature whatever the rows hold, so only the other fields are read.
+        scaled = [] if bins else numeric_nos
+        listed = F.explode(constant(scaled, "array<int>")).alias("field_no")
+        tokens = frame.sparkSession.range(0, 1, 1, 1).select(listed, F.lit("").alias("token"))
+        if observed := [number for number in range(len(fields.names)) if number not in scaled]:
+            tokens = tokens.union(_long_form(_with_cells(frame, [], fields, scaler, bins), [], observed).drop("value"))
         order = ["field_no", F.when(is_numeric, F.col("token").try_cast("int")), "token"]
         numbered, n_features = number_rows(tokens.distinct(), order, "feature_no")
         field = constant(list(fields.names), "array<string>")[F.col("field_no")]
@@ -113,8 +114,9 @@ class FieldEncoder:
 
     def to_long(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and field with a known feature: field_no, feature_no, feature_name, value."""
-        cells = _long_form(frame, _cells(self.fields, self.scaler, self.bins), keep)
-        encoded = attach(cells, self.features.drop("field"), ["field_no", "token"], "inner")
+        cells = _with_cells(frame, keep, self.fields, self.scaler, self.bins)
+        long = _long_form(cells, keep, range(len(self.fields.names)))
+        encoded = attach(long, self.features.drop("field"), ["field_no", "token"], "inner")
         return encoded.select(*keep, "field_no", "feature_no", "feature_name", "value")
 
     def _with_feature_nos(self, rows: DataFrame) -> DataFrame:
@@ -144,13 +146,12 @@ class FieldEncoder:
 
         Null fields and unseen values have feature -1 and value 0; `n_unseen` counts only the latter.
         """
-        cells = dict(enumerate(_cells(self.fields, self.scaler, self.bins)))
-        columns = {f"_{part}{i}": value for i, cell in cells.items() for part, value in zip(("token", "value"), cell)}
+        cells = _with_cells(frame, keep, self.fields, self.scaler, self.bins)
 
         def per_field(template: str, separator: str = ", ") -> str:
-            return separator.join(template.format(i=i) for i in cells)
+            return separator.join(template.format(i=i) for i in range(len(self.fields.names)))
 
-        return self._with_feature_nos(frame.withColumns(columns).select(*keep, *columns)).selectExpr(
+        return self._with_feature_nos(cells).selectExpr(
             *keep,
             f"array({per_field('coalesce(_feature{i}, -1)')}) AS feature_nos",
             f"array({per_field('nvl2(_feature{i}, _value{i}, 0D)')}) AS feature_values",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import in_ranges, running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+_COLUMNS_PER_SCAN = 50
 
 
 def null_counts(frame: DataFrame, columns: Sequence[str]) -> dict[str, int]:
@@ -28,9 +30,20 @@ def as_vector(columns: Sequence[str]) -> Column:
 
 
 def cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per cell of a wide table: `column_no`, from 0, and `value`, null unless finite."""
-    exploded = frame.select(F.posexplode(as_vector(columns)).alias("column_no", "value"))
-    return exploded.withColumn("value", finite_or_null(F.col("value")))
+    """One row per cell of a wide table: `column_no`, from 0, and `value`, null unless finite.
+
+    The columns are read in narrow groups. Of a columnar file each scan then reads only its own part, and it
+    stays vectorized and in generated code, which a row of hundreds of columns does not.
+    """
+
+    def group(first: int) -> DataFrame:
+        names = columns[first : first + _COLUMNS_PER_SCAN]
+        column_nos = constant(list(range(first, first + len(names))), "array<int>")
+        exploded = frame.select(F.posexplode(as_vector(names)).alias("place", "value"))
+        return exploded.select(F.get(column_nos, "place").alias("column_no"), "value")
+
+    stacked = reduce(DataFrame.union, map(group, range(0, len(columns), _COLUMNS_PER_SCAN)))
+    return stacked.withColumn("value", finite_or_null(F.col("value")))
 
 
 def summarize_cells(values: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import argmax, is_sound
+from factorloom.functions.arrays import argmax, constant, is_sound
 from factorloom.functions.draws import integer_below, uniform
 from factorloom.functions.numeric import finite_or_null, is_finite
 from factorloom.operators.cleaning import Screened, screen
@@ -22,6 +22,7 @@ TERMINAL_REWARD = -200.0
 PENALTY = -10.0
 EPISODE = ("run_id", "episode_no")
 TRANSITION = ("obs", "action_no", "reward", "next_obs", "done")
+_BLOCK_BITS = 12
 
 
 def distinct_steps(steps: DataFrame) -> DataFrame:
@@ -89,30 +90,35 @@ def td_target(next_values: Column, discount: float) -> Column:
     return F.when(F.col("done"), TERMINAL_REWARD).otherwise(F.col("reward") + discount * F.array_max(next_values))
 
 
-def _newest_ids(steps: DataFrame, capacity: int) -> DataFrame:
-    """(run_id, step_id, age) of each run's newest steps; the newest has age 1. Only the ids are sorted."""
-    aged = running_totals(steps.select("run_id", "step_id").distinct(), ["run_id"], [F.desc("step_id")], age=F.lit(1))
-    return aged.where(F.col("age") <= capacity).select("run_id", "step_id", "age")
+def _sized_buffers(steps: DataFrame, capacity: int) -> DataFrame:
+    """Replay buffers with their `buffer_size`.
 
-
-def _buffer_size() -> Column:
-    """Runs are within their capacity by now, so this window is bounded."""
-    return F.count("*").over(Window.partitionBy("run_id")).cast("int")
+    No run is sorted whole. Its ids are counted in blocks, and only the newest blocks that fill the buffer are
+    read in full, which bounds the window that follows.
+    """
+    blocked = steps.select("step_id", "run_id", *TRANSITION, F.shiftright("step_id", _BLOCK_BITS).alias("block"))
+    sizes = blocked.groupBy("run_id", "block").agg(F.count_distinct("step_id").alias("size"))
+    filled = running_totals(sizes, ["run_id"], [F.desc("block")], filled=F.col("size"))
+    needed = pin(filled.where(F.col("filled") - F.col("size") < capacity).select("run_id", "block"))
+    newest_first = Window.partitionBy("run_id").orderBy(F.desc("step_id"))
+    whole_run = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.least(F.count("*").over(whole_run), F.lit(capacity)).cast("int")
+    candidates = distinct_steps(attach(blocked, needed, ["run_id", "block"], "left_semi"))
+    slotted = candidates.withColumns({"buffer_size": size, "slot": size - F.row_number().over(newest_first)})
+    return with_terminal_reward(slotted.where(F.col("slot") >= 0))
 
 
 def replay_buffers(steps: DataFrame, capacity: int) -> DataFrame:
     """Each run's `capacity` distinct steps of highest id as transitions, with `slot` from 0 by ascending id."""
-    slots = _newest_ids(steps, capacity).select("step_id", "run_id", (_buffer_size() - F.col("age")).cast("int").alias("slot"))
-    return with_terminal_reward(distinct_steps(slots.join(steps.select("step_id", *TRANSITION), "step_id")))
+    return _sized_buffers(steps, capacity).select("step_id", "run_id", "slot", *TRANSITION)
 
 
 def sample_buffers(steps: DataFrame, capacity: int, minimum: int, draws: int, seed: str = "replay") -> DataFrame:
     """`draws` uniform draws with replacement from the replay buffer of each run that has `minimum` steps."""
-    sized = _newest_ids(steps, capacity).withColumn("buffer_size", _buffer_size()).where(F.col("buffer_size") >= minimum)
-    drawn = (
-        sized.withColumn("draw_no", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))))
-        .where(F.col("age") == integer_below(F.col("buffer_size"), seed, "run_id", "draw_no") + 1)
-        .select("run_id", "draw_no", "buffer_size", "step_id")
+    return (
+        _sized_buffers(steps, capacity)
+        .where(F.col("buffer_size") >= minimum)
+        .withColumn("draw_no", F.explode(constant(list(range(draws)), "array<int>")))
+        .where(F.col("slot") == integer_below(F.col("buffer_size"), seed, "run_id", "draw_no"))
+        .select("run_id", "draw_no", "buffer_size", "step_id", *TRANSITION)
     )
-    joined = drawn.join(steps.select("step_id", *TRANSITION), "step_id").dropDuplicates(["step_id", "draw_no"])
-    return with_terminal_reward(joined).select(*drawn.columns, *TRANSITION)

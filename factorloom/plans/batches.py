@@ -74,12 +74,22 @@ def slices(batch: Batch, rows: int) -> Iterator[Batch]:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
+def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    width = values.shape[1]
+    np.add.at(sums.reshape(-1), (rows.astype(np.intp)[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return sums
+
+
 def scatter_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """A matrix of `count` rows, to which each row of `values` is added at its place in `rows`."""
-    width = values.shape[1]
-    sums = np.zeros(count * width, values.dtype)
-    np.add.at(sums, (rows.astype(np.intp)[:, None] * width + np.arange(width)).ravel(), values.ravel())
-    return sums.reshape(count, width)
+    return _add_rows(np.zeros((count, values.shape[1]), values.dtype), rows, values)
+
+
+def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `rows`, ascending, and the sum of the `values` of each."""
+    distinct, firsts, places = np.unique(rows, return_index=True, return_inverse=True)
+    sums, repeats = values.take(firsts, axis=0), np.flatnonzero(firsts[places] != np.arange(len(rows)))
+    return distinct, _add_rows(sums, places[repeats], values.take(repeats, axis=0))
 
 
 class Layout:
