@@ -111,7 +111,12 @@ def td_targets_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pole_q_network_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 5, batch_size: int = 128
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = 5,
+    batch_size: int = 128,
+    rate: float = 0.002,
 ) -> DataFrame:
     """Learn one action-value network from all logged pole steps; returns every step's values and greedy action."""
     with deliver(spark, "pole_q_network_train", output_dir) as out:
@@ -119,7 +124,7 @@ def pole_q_network_train(
         usable = out.quarantine(_whole_pole_steps(spark, data_dir))
         steps = pin(transitions.with_terminal_reward(usable).select("step_id", *TRANSITION))
         network = ActionValueNetwork(POLE_READINGS, POLE_ACTIONS)
-        fitted = network.fit(steps, Schedule(epochs, batch_size, rate=0.002, refresh_every=25))
+        fitted = network.fit(steps, Schedule(epochs, batch_size, rate, refresh_every=25))
         out.model("model", fitted.stored(spark))
         out.report("training", fitted.history)
     scored = network.score(steps, ["step_id", "action_no", "done"], q_values=(fitted.weights, "obs"))

@@ -51,12 +51,13 @@ def banknote_fm_train(
     text_dir: str | None = None,
     epochs: int = 7,
     batch_size: int = 32,
+    rate: float = 0.25,
 ) -> DataFrame:
     """Fit a three-factor machine on a stratified four fifths of the banknotes, and classify all of them."""
     with deliver(spark, "banknote_fm_train", output_dir) as out:
         scaled, scaler = _scaled(out.quarantine(_banknotes(spark, data_dir, text_dir)))
         notes = split_stratified(scaled, "line_id", "label", TEST_SHARE)
-        machine, schedule = FactorizationMachine(len(MEASURES)), Schedule(epochs, batch_size, rate=0.25)
+        machine, schedule = FactorizationMachine(len(MEASURES)), Schedule(epochs, batch_size, rate)
         fitted = fit_averaged(_examples(rows_of(notes, TRAIN)), "line_id", machine, schedule)
         out.model("model", fitted.stored(spark, **asdict(scaler)))
 

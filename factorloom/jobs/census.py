@@ -62,7 +62,7 @@ def labelled_holdout(census: DataFrame) -> Screened:
     return Screened(split_stratified(labelled, "person_id", "label", TEST_SHARE), unlabelled)
 
 
-def _new_people(spark: SparkSession, data_dir: str, text_dir: str | None) -> Screened:
+def read_new_people(spark: SparkSession, data_dir: str, text_dir: str | None) -> Screened:
     columns = dict.fromkeys([*FIELDS.names, "income"], delimited.TEXT)
     columns |= dict.fromkeys(FIELDS.numeric, delimited.INTEGER_OR_EMPTY)
     return delimited.parse_positional(read_lines(spark, data_dir, "census", text_dir), columns)
@@ -73,7 +73,7 @@ def census_csv_ingest(
 ) -> DataFrame:
     """Turn headerless census files into a typed, labelled table, setting malformed lines aside."""
     with deliver(spark, "census_csv_ingest", output_dir) as out:
-        people = out.quarantine(_new_people(spark, data_dir, text_dir))
+        people = out.quarantine(read_new_people(spark, data_dir, text_dir))
         label = map_labels(F.col("income"), INCOME_LABELS).alias("label")
         return out.stored_table("people", people.select("line_id", *FIELDS.names, label))
 
@@ -124,7 +124,7 @@ def census_encode_new_rows(
 ) -> DataFrame:
     """Encode newly delivered lines with the encoder of the census table, and keep that encoder."""
     with deliver(spark, "census_encode_new_rows", output_dir) as out:
-        people = out.quarantine(_new_people(spark, data_dir, text_dir))
+        people = out.quarantine(read_new_people(spark, data_dir, text_dir))
         encoder = FieldEncoder.fit(read_census(spark, data_dir), NUMERIC_FIRST, NOT_FIELDS)
         out.model("encoder", encoder.stored())
         return encoder.to_rows(people, ["line_id"])

@@ -72,6 +72,8 @@ def ffm_cross_validate(
     train_dir: str | None = None,
     folds: int = 3,
     epochs: int = SCHEDULE.epochs,
+    batch_size: int = SCHEDULE.batch_size,
+    rate: float = SCHEDULE.rate,
 ) -> DataFrame:
     """Give each training line the probability from a machine that never saw its fold, and that fold's ROC area."""
     if folds < 2:
@@ -79,7 +81,7 @@ def ffm_cross_validate(
     with deliver(spark, "ffm_cross_validate", output_dir) as out:
         parsed = out.quarantine(_lines(spark, data_dir, "ffm_train", train_dir))
         lines = assign_folds(pin(parsed.select(*_EXAMPLE)), "line_id", folds)
-        model = FieldAwareModel.fit(lines, "line_id", SCHEDULE._replace(epochs=epochs), folds=folds)
+        model = FieldAwareModel.fit(lines, "line_id", Schedule(epochs, batch_size, rate), folds=folds)
         scored = pin(model.score(lines, ["line_id", "label", "fold"]))
         found = dict(exact_auc(scored, "label", "probability", ["fold"]).dropna().select("fold", "auc").collect())
         areas = [found.get(fold) for fold in range(folds)]
@@ -94,12 +96,14 @@ def ffm_train_predict(
     train_dir: str | None = None,
     test_dir: str | None = None,
     epochs: int = SCHEDULE.epochs,
+    batch_size: int = SCHEDULE.batch_size,
+    rate: float = SCHEDULE.rate,
 ) -> DataFrame:
     """Train a field-aware machine, save it, and predict the test lines from the saved copy."""
     with deliver(spark, "ffm_train_predict", output_dir) as out:
         train = out.quarantine(_lines(spark, data_dir, "ffm_train", train_dir), "train_quarantine")
         test = out.quarantine(_lines(spark, data_dir, "ffm_test", test_dir), "test_quarantine")
-        fitted = FieldAwareModel.fit(pin(train.select(*_EXAMPLE)), "line_id", SCHEDULE._replace(epochs=epochs))
+        fitted = FieldAwareModel.fit(pin(train.select(*_EXAMPLE)), "line_id", Schedule(epochs, batch_size, rate))
         save_model(spark, fitted.stored(), out.path("model"))
         scored = _predict(FieldAwareModel.from_stored(load_model(spark, out.path("model"))), test, out)
         out.report("training", fitted.parameters.history)

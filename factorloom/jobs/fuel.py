@@ -103,6 +103,8 @@ def fuel_network_regression(
     text_dir: str | None = None,
     max_epochs: int = 1000,
     patience: int = 10,
+    batch_size: int = 64,
+    rate: float = 0.01,
 ) -> DataFrame:
     """Fit a two-layer network until its validation loss stalls; returns each car's prediction and error."""
     with deliver(spark, "fuel_network_regression", output_dir) as out:
@@ -117,7 +119,7 @@ def fuel_network_regression(
         centre, spread = scaler.moments["mpg"]
         network = Regressor(len(INPUTS), centre=centre or 0.0, spread=spread or 1.0)
         examples = rows_of(cars, TRAIN, VALID).select("line_id", "inputs", "split", F.col("mpg").alias("target"))
-        schedule = Schedule(max_epochs, batch_size=64, rate=0.01, final_rate_share=1.0)
+        schedule = Schedule(max_epochs, batch_size, rate, final_rate_share=1.0)
         fitted = fit_averaged(examples, "line_id", network, schedule, held_out=split == VALID, patience=patience)
         out.model("model", fitted.stored(spark, **asdict(scaler)))
         out.report("training", fitted.history)

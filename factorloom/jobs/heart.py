@@ -88,6 +88,7 @@ def heart_classifier_train(
     text_dir: str | None = None,
     epochs: int = 5,
     batch_size: int = 64,
+    rate: float = 0.003,
 ) -> DataFrame:
     """Train a two-layer network on the patients' feature columns; returns each one's probability and class."""
     with deliver(spark, "heart_classifier_train", output_dir) as out:
@@ -100,7 +101,7 @@ def heart_classifier_train(
 
         width = len(MEASURES) + len(AGE_BOUNDARIES) + 1 + len(THAL_VALUES)
         network = TabularClassifier(width, len(THAL_VALUES), EMBEDDING_SIZE, CROSS_BUCKETS)
-        schedule = Schedule(epochs, batch_size, rate=0.003)
+        schedule = Schedule(epochs, batch_size, rate)
         fitted = fit_averaged(rows_of(examples, TRAIN, VALID), "line_id", network, schedule, F.col("split") == VALID)
         out.model("model", fitted.stored(spark, **asdict(scaler)))
         out.report("training", fitted.history)

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import constant
-from factorloom.jobs.census import NOT_FIELDS, NUMERIC_FIRST, labelled_holdout, read_census
+from factorloom.jobs.census import NOT_FIELDS, NUMERIC_FIRST, labelled_holdout, read_census, read_new_people
 from factorloom.models.descent import Schedule
 from factorloom.models.embeddings import Compute, TableLearner, TableModel
 from factorloom.models.exchange import fit_table
 from factorloom.models.field_machines import AttentionMachine, DeepMachine, PlainMachine
 from factorloom.operators.fields import FieldEncoder
 from factorloom.operators.metrics import exact_auc, split_report
+from factorloom.operators.ranking import unnest_ranked
 from factorloom.operators.scaling import MinMaxScaler
 from factorloom.operators.splits import TEST, TRAIN, rows_of
 from factorloom.plans.concurrency import concurrently
+from factorloom.plans.joins import attach
 from factorloom.plans.lineage import pin
 from factorloom.plans.sizing import spread
 from factorloom.sources.model_store import saved_tensors, to_feature_rows, to_weights
@@ -27,17 +30,21 @@ from factorloom.sources.tables import read_table
 
 __all__ = [
     "afm_attention",
+    "afm_field_vectors",
     "afm_score",
+    "afm_strongest_pairs",
     "census_afm_train",
     "census_deepfm_train",
     "census_model_comparison",
     "deepfm_score",
+    "deepfm_score_new_rows",
     "deepfm_terms",
 ]
 
 N_FIELDS = len(NUMERIC_FIRST.names)
 EPOCHS, BATCH_SIZE = 5, 64
 RATES = {"fm": 0.08, "deepfm": 0.012, "afm": 0.08}
+SAVED_DEEP, SAVED_ATTENTIONAL = DeepMachine(N_FIELDS), AttentionMachine()
 _LABELLED = ("person_id", "label", "split")
 
 
@@ -54,12 +61,16 @@ def _fit_and_score(examples: DataFrame, learner: TableLearner, schedule: Schedul
     return model, pin(model.apply(examples, learner.probabilities, _LABELLED, "probability double"))
 
 
-def _train(census: DataFrame, out: Delivery, learner: TableLearner, schedule: Schedule, **sizes: int) -> DataFrame:
+def _train(
+    census: DataFrame, out: Delivery, machine: Callable[..., TableLearner], schedule: Schedule, **options: object
+) -> DataFrame:
+    """Fit `machine(**options)`, and save it with its encoder under a name that records its sizes."""
     examples, encoder = _training_examples(census, out)
-    model, scored = _fit_and_score(examples, learner, schedule)
-    settings = {"epochs": schedule.epochs, "batch": schedule.batch_size, **sizes}
-    name = "-".join(["weights", *(f"{setting}_{value}" for setting, value in settings.items())])
-    out.model(name, model.stored(**settings).along_with(encoder.stored()))
+    model, scored = _fit_and_score(examples, machine(**options), schedule)
+    sizes = {"epochs": schedule.epochs, "batch": schedule.batch_size}
+    sizes |= {name: options[name] for name in ("factors", "units") if name in options}
+    name = "-".join(["weights", *(f"{size}_{value}" for size, value in sizes.items())])
+    out.model(name, model.stored(options=options, schedule=schedule._asdict()).along_with(encoder.stored()))
     out.report("training", model.history)
     out.report("evaluation", split_report(scored))
     return scored
@@ -71,12 +82,16 @@ def census_deepfm_train(
     output_dir: str | None = None,
     epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
+    rate: float = RATES["deepfm"],
     factors: int = 15,
+    pooled: bool = True,
+    by_feature: bool = False,
+    dropout: float = 0.0,
 ) -> DataFrame:
     """Train, evaluate and save a deep factorization machine; returns each labelled person's probability."""
+    options = {"fields": N_FIELDS, "factors": factors, "pooled": pooled, "by_feature": by_feature, "dropout": dropout}
     with deliver(spark, "census_deepfm_train", output_dir) as out:
-        learner, schedule = DeepMachine(N_FIELDS, factors), Schedule(epochs, batch_size, RATES["deepfm"])
-        return _train(read_census(spark, data_dir), out, learner, schedule, factors=factors)
+        return _train(read_census(spark, data_dir), out, DeepMachine, Schedule(epochs, batch_size, rate), **options)
 
 
 def census_afm_train(
@@ -85,13 +100,15 @@ def census_afm_train(
     output_dir: str | None = None,
     epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
+    rate: float = RATES["afm"],
     factors: int = 10,
     attention_units: int = 64,
+    attend: bool = True,
 ) -> DataFrame:
     """Train, evaluate and save an attentional factorization machine; returns each labelled person's probability."""
+    options, schedule = {"factors": factors, "units": attention_units, "attend": attend}, Schedule(epochs, batch_size, rate)
     with deliver(spark, "census_afm_train", output_dir) as out:
-        learner, schedule = AttentionMachine(factors, attention_units), Schedule(epochs, batch_size, RATES["afm"])
-        return _train(read_census(spark, data_dir), out, learner, schedule, factors=factors, attention=attention_units)
+        return _train(read_census(spark, data_dir), out, AttentionMachine, schedule, **options)
 
 
 def census_model_comparison(
@@ -111,52 +128,90 @@ def census_model_comparison(
         return reduce(DataFrame.unionByName, concurrently(spark, contestant, learners))
 
 
-def _apply_saved(
-    spark: SparkSession, data_dir: str, name: str, per_feature: str, width: int, compute: Compute, returns: str
-) -> DataFrame:
-    """Encode the census for a saved machine, whose tensors `w` and `per_feature` go by feature name, and run it."""
-    tensors, census = saved_tensors(spark, data_dir, name), read_table(spark, data_dir, "census")
-    rows = pin(to_feature_rows(tensors, ["w", per_feature], by="row_name"))
-    encoder = FieldEncoder.from_names(rows.drop("vals"), NUMERIC_FIRST, MinMaxScaler.fit(census, NUMERIC_FIRST.numeric))
-    # A dense tensor with a row per field goes by column name; put its rows in encoding order.
-    field_no = F.nullifzero(F.array_position(F.lit(list(NUMERIC_FIRST.names)), F.col("row_name"))) - 1
-    dense = tensors.where(~F.col("tensor").isin("w", per_feature)).withColumn("row_no", F.coalesce(field_no, "row_no"))
-    model = TableModel(rows.drop("feature_name"), width, to_weights(dense))
-    return model.apply(encoder.to_rows(spread(census), ["person_id"]).drop("n_unseen"), compute, ["person_id"], returns)
+class _SavedMachine:
+    """A machine of table `saved_weights` whose tensors `w` and `per_feature` go by feature name.
+
+    Its encoder knows those names, and scales numbers by their ranges in the census.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, per_feature: str, width: int):
+        tensors, self.census = saved_tensors(spark, data_dir, name), read_table(spark, data_dir, "census")
+        rows = pin(to_feature_rows(tensors, ["w", per_feature], by="row_name"))
+        scaler = MinMaxScaler.fit(self.census, NUMERIC_FIRST.numeric)
+        self.encoder = FieldEncoder.from_names(rows.drop("vals"), NUMERIC_FIRST, scaler)
+        self.table, self._width = rows.drop("feature_name"), width
+        self._dense = tensors.where(~F.col("tensor").isin("w", per_feature))
+
+    def apply(self, compute: Compute, returns: str, people: DataFrame | None = None, key: str = "person_id") -> DataFrame:
+        """Run `compute` over the encoded census, or over other `people`."""
+        # A dense tensor with a row per field goes by column name; put its rows in encoding order.
+        field_no = F.nullifzero(F.array_position(constant(NUMERIC_FIRST.names, "array<string>"), F.col("row_name"))) - 1
+        weights = to_weights(self._dense.withColumn("row_no", F.coalesce(field_no, "row_no")))
+        encoded = self.encoder.to_rows(spread(self.census if people is None else people), [key]).drop("n_unseen")
+        return TableModel(self.table, self._width, weights).apply(encoded, compute, [key], returns)
+
+
+def _saved_deep(spark: SparkSession, data_dir: str) -> _SavedMachine:
+    return _SavedMachine(spark, data_dir, "deepfm", "l1", SAVED_DEEP.width)
+
+
+def _saved_attentional(spark: SparkSession, data_dir: str) -> _SavedMachine:
+    return _SavedMachine(spark, data_dir, "afm", "v", SAVED_ATTENTIONAL.width)
+
+
+def _field_pair() -> list[Column]:
+    pair = constant(list(combinations(NUMERIC_FIRST.names, 2)), "array<array<string>>")[F.col("pair_no")]
+    return [pair[0].alias("field_a"), pair[1].alias("field_b")]
 
 
 def deepfm_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved deep machine's linear term for every person, beside its pooled and per-factor pair terms."""
-    machine, returns = DeepMachine(N_FIELDS), "linear_term double, pooled_term double, per_factor_term double"
-    return _apply_saved(spark, data_dir, "deepfm", "l1", machine.width, machine.terms, returns)
+    returns = "linear_term double, pooled_term double, per_factor_term double"
+    return _saved_deep(spark, data_dir).apply(SAVED_DEEP.terms, returns)
 
 
 def deepfm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every person with the saved deep factorization machine."""
-    machine = DeepMachine(N_FIELDS)
-    return _apply_saved(spark, data_dir, "deepfm", "l1", machine.width, machine.probabilities, "probability double")
+    return _saved_deep(spark, data_dir).apply(SAVED_DEEP.probabilities, "probability double")
+
+
+def deepfm_score_new_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
+) -> DataFrame:
+    """Score the people of newly delivered files with the saved deep machine, under the census's own encoding."""
+    with deliver(spark, "deepfm_score_new_rows", output_dir) as out:
+        people = out.quarantine(read_new_people(spark, data_dir, text_dir))
+        return _saved_deep(spark, data_dir).apply(SAVED_DEEP.probabilities, "probability double", people, "line_id")
 
 
 def afm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every person with the saved attentional machine, with its attention and with all weights at 1."""
-    machine, returns = AttentionMachine(), "probability double, unit_probability double"
-    return _apply_saved(spark, data_dir, "afm", "v", machine.width, machine.with_and_without_attention, returns)
+    returns = "probability double, unit_probability double"
+    return _saved_attentional(spark, data_dir).apply(SAVED_ATTENTIONAL.with_and_without_attention, returns)
+
+
+def afm_field_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's embedding per field under the saved attentional machine: the feature's vector times its value.
+
+    Null fields and values that the machine does not know have no row.
+    """
+    saved = _saved_attentional(spark, data_dir)
+    looked_up = attach(saved.encoder.to_long(spread(saved.census), ["person_id"]), saved.table, ["feature_no"], "inner")
+    vector = F.array(*(F.expr(f"value * vals[{i}]") for i in range(1, SAVED_ATTENTIONAL.width)))
+    return looked_up.select("person_id", "field_no", "feature_name", vector.alias("vector"))
 
 
 def afm_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, least and greatest attention that the saved attentional machine pays to each field pair."""
-    machine = AttentionMachine()
-    people = _apply_saved(spark, data_dir, "afm", "v", machine.width, machine.attention, "attention array<double>")
-    pair = constant(list(combinations(NUMERIC_FIRST.names, 2)), "array<array<string>>")[F.col("pair_no")]
-    return (
-        people.select(F.posexplode("attention").alias("pair_no", "weight"))
-        .groupBy("pair_no")
-        .agg(
-            pair[0].alias("field_a"),
-            pair[1].alias("field_b"),
-            F.avg("weight").alias("mean_weight"),
-            F.min("weight").alias("min_weight"),
-            F.max("weight").alias("max_weight"),
-        )
-        .drop("pair_no")
-    )
+    people = _saved_attentional(spark, data_dir).apply(SAVED_ATTENTIONAL.attention, "attention array<double>")
+    weights = people.select(F.posexplode("attention").alias("pair_no", "weight"))
+    spans = [F.avg("weight").alias("mean_weight"), F.min("weight").alias("min_weight"), F.max("weight").alias("max_weight")]
+    return weights.groupBy("pair_no").agg(*_field_pair(), *spans).drop("pair_no")
+
+
+def afm_strongest_pairs(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Explain each person's attentional score by the `k` field pairs that move its log-odds most."""
+    returns = "pair_no array<int>, attention array<double>, contribution array<double>"
+    people = _saved_attentional(spark, data_dir).apply(partial(SAVED_ATTENTIONAL.strongest_pairs, k=k), returns)
+    ranked = unnest_ranked(people, ["person_id"])
+    return ranked.select("person_id", "rank", *_field_pair(), "attention", "contribution")

@@ -1,8 +1,13 @@
-"""What the factorization terms of the saved deep machine are, in DuckDB's SQL."""
+"""The field vectors and factorization terms of the saved machines, in DuckDB's SQL."""
 
-from factorloom.jobs.census import FIELDS
+from factorloom.jobs.census import FIELDS, NUMERIC_FIRST
 from factorloom.jobs.census_sql import encoded
 
+AFM_FIELD_VECTORS = f"""
+WITH {encoded(NUMERIC_FIRST)}
+SELECT person_id, field_no, feature_name, list_transform(vals, lambda factor: value * factor) AS vector
+FROM encoded JOIN saved_weights ON model_name = 'afm' AND tensor = 'v' AND row_name = feature_name WHERE active"""
+
 DEEPFM_TERMS = f"""
 WITH {encoded(FIELDS)},
 saved AS (FROM saved_weights WHERE model_name = 'deepfm'),

@@ -59,7 +59,12 @@ def loans_ffm_export(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def loans_ffm_predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = SCHEDULE.epochs
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = SCHEDULE.epochs,
+    batch_size: int = SCHEDULE.batch_size,
+    rate: float = SCHEDULE.rate,
 ) -> DataFrame:
     """Export the loans, train a field-aware machine from the written files, and give each loan's chance.
 
@@ -72,7 +77,7 @@ def loans_ffm_predict(
         out.wait()
 
         written = parse_field_aware(read_text_folder(spark, out.path(TRAIN))).kept
-        model = FieldAwareModel.fit(pin(written), "line_id", SCHEDULE._replace(epochs=epochs))
+        model = FieldAwareModel.fit(pin(written), "line_id", Schedule(epochs, batch_size, rate))
         out.model("model", model.stored().along_with(StoredModel(asdict(scaler), {})))
         scored = pin(model.score(encoded, ["loan_id", "label", "split"]))
         out.write("predictions", partial(write_lines, rows_of(scored, TEST), "probability", "loan_id"))

@@ -33,10 +33,12 @@ TREE_DECISIONS = f"{_DECISIONS} WHERE target_class IS NULL GROUP BY id"
 
 SATISFACTION_PROFILE = f"""
 WITH {_CUSTOMERS}
-SELECT 'var' || feature_no AS feature, count(x) AS n, count(*) - count(x) AS n_missing, avg(x) AS mean,
+SELECT 'var' || feature_no AS feature, count(x) AS n, count(id) - count(x) AS n_missing, avg(x) AS mean,
        stddev_samp(x) AS std, min(x) AS minimum, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
        quantile_cont(x, 0.75) AS q3, max(x) AS maximum
-FROM (SELECT feature_no, CASE WHEN isfinite(raw) THEN raw END AS x FROM cells) GROUP BY feature_no"""
+FROM range(1, 370) AS numbers(feature_no)
+LEFT JOIN (SELECT id, feature_no, CASE WHEN isfinite(raw) THEN raw END AS x FROM cells) USING (feature_no)
+GROUP BY feature_no"""
 
 TREE_IMPORTANCE = """
 WITH totals AS (

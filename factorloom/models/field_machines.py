@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from factorloom.functions.numeric import TIE_DECIMALS
 from factorloom.models.descent import RowGradient, row_gradient
 from factorloom.models.embeddings import TABLE, TableLearner
 from factorloom.models.factorization import pair_term
@@ -146,24 +147,29 @@ class _FieldPairs:
 class AttentionMachine(TableLearner):
     """Field pairs weighted by a softmax over `h . ReLU(att(product))` and projected by `p` (Xiao et al., 2017).
 
-    The loss adds `penalty` times the squared linear weights of the batch's features.
+    The loss adds `penalty` times the squared linear weights of the batch's features. Without `attend`, every
+    pair has the weight 1.
     """
 
-    def __init__(self, factors: int = 10, units: int = 64, penalty: float = 0.01):
-        self.factors, self.units, self.width = factors, units, 1 + factors
+    def __init__(self, factors: int = 10, units: int = 64, penalty: float = 0.01, attend: bool = True):
+        self.factors, self.units, self.attend, self.width = factors, units, attend, 1 + factors
         self.penalties = np.r_[penalty, np.zeros(factors)]
         self.scorer = Dense("att", factors, units)
 
     def initial(self, rng):
-        # The weights of all pairs sum to 1, so the projection starts large enough for each to matter.
-        others = {"w0": np.zeros((1, 1)), "h": rng.normal(0, 0.1, (1, self.units)), "p": rng.normal(0, 4, (1, self.factors))}
-        return self.scorer.initial(rng) | others
+        if not self.attend:
+            return {"w0": np.zeros((1, 1)), "p": rng.normal(0, 0.1, (1, self.factors))}
+        # Attention weights sum to 1, so the projection starts large enough for a single pair to matter.
+        h, p = rng.normal(0, 0.1, (1, self.units)), rng.normal(0, 4, (1, self.factors))
+        return self.scorer.initial(rng) | {"w0": np.zeros((1, 1)), "h": h, "p": p}
 
     def initial_spread(self):
         return np.r_[0.0, np.full(self.factors, 0.3)]
 
     def _attend(self, weights: Arrays, products: np.ndarray):
         """The hidden units far outnumber all other values, so the backward pass reads only which were active."""
+        if not self.attend:
+            return np.ones(products.shape[:2], products.dtype), lambda d_attention, gradients: 0
         flat, h = products.reshape(-1, self.factors), weights["h"]
         hidden = self.scorer(weights, flat)[0]
         attention = softmax((np.maximum(hidden, 0, out=hidden) @ h[0]).reshape(products.shape[:2]))
@@ -180,6 +186,15 @@ class AttentionMachine(TableLearner):
     def attention(self, weights: Arrays, batch: Batch) -> Arrays:
         return {"attention": self._attend(weights, _FieldPairs(weights, batch).products)[0]}
 
+    def strongest_pairs(self, weights: Arrays, batch: Batch, k: int) -> Arrays:
+        """The `k` field pairs that move each row's log-odds most: their `pair_no`, `attention` and `contribution`."""
+        products = _FieldPairs(weights, batch).products
+        attention = self._attend(weights, products)[0]
+        contributions = attention * (products @ weights["p"][0])
+        strongest = np.argsort(-np.abs(contributions).round(TIE_DECIMALS), axis=1, kind="stable")[:, :k]
+        chosen = np.arange(len(strongest))[:, None], strongest
+        return {"pair_no": strongest, "attention": attention[chosen], "contribution": contributions[chosen]}
+
     def with_and_without_attention(self, weights: Arrays, batch: Batch) -> Arrays:
         """`probability`, and `unit_probability` with every attention weight set to 1."""
         pairs = _FieldPairs(weights, batch)

@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import constant
 from factorloom.functions.numeric import TIE_DECIMALS, finite_or_null, nan_to_null
 from factorloom.models.trees import Forest, Nodes
-from factorloom.operators.ranking import leaders
+from factorloom.operators.ranking import leaders, unnest_ranked
 from factorloom.operators.statistics import summarize_cells
 from factorloom.plans.batches import Arrays
 from factorloom.plans.lineage import pin
@@ -96,8 +96,8 @@ def _explained(used: Forest, frame: DataFrame, keep: Sequence[str]) -> DataFrame
     )
 
 
-def _feature_name(used: Forest):
-    return constant(list(used.features), "array<string>")[F.col("column_no")].alias("feature")
+def _feature_name(features: Sequence[str]) -> Column:
+    return constant(list(features), "array<string>")[F.col("column_no")].alias("feature")
 
 
 def _per_feature(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -108,9 +108,9 @@ def _per_feature(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
 def explain_long(forest: Forest, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per input row and used `feature`, with `feature_value`, `contribution` and `base_value`."""
     used = forest.pruned()
-    return _per_feature(_explained(used, frame, [*keep, "values"]), keep).select(
-        *keep, _feature_name(used), "feature_value", "contribution", F.lit(base_value(used.nodes)).alias("base_value")
-    )
+    rows = _per_feature(_explained(used, frame, [*keep, "values"]), keep)
+    base = F.lit(base_value(used.nodes)).alias("base_value")
+    return rows.select(*keep, _feature_name(used.features), "feature_value", "contribution", base)
 
 
 def explain_paths(forest: Forest, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -128,13 +128,8 @@ def explain_paths(forest: Forest, frame: DataFrame, keep: Sequence[str]) -> Data
         return {"column_no": order, "contribution": ordered, "running_margin": base + ordered.cumsum(axis=1)}
 
     returns = "column_no array<int>, contribution array<double>, running_margin array<double>"
-    steps = F.posexplode(F.arrays_zip("column_no", "contribution", "running_margin")).alias("position", "step")
-    return (
-        used.map_rows(frame, compute, keep, returns, _ROWS_PER_CALL)
-        .select(*keep, steps)
-        .select(*keep, (F.col("position") + 1).alias("rank"), "step.*")
-        .select(*keep, "rank", _feature_name(used), "contribution", "running_margin")
-    )
+    steps = unnest_ranked(used.map_rows(frame, compute, keep, returns, _ROWS_PER_CALL), keep)
+    return steps.select(*keep, "rank", _feature_name(used.features), "contribution", "running_margin")
 
 
 def dependence(forest: Forest, frame: DataFrame, feature: str) -> DataFrame:
@@ -155,8 +150,8 @@ def influence(explained: DataFrame, features: Sequence[str], k: int) -> DataFram
     """From `explain_wide`: the top `k` features by `mean_abs`, their mean absolute contribution."""
     exploded = explained.select(F.posexplode("contributions").alias("column_no", "contribution"))
     means = exploded.groupBy("column_no").agg(F.avg(F.abs("contribution")).alias("mean_abs"))
-    feature = constant(list(features), "array<string>")[F.col("column_no")].alias("feature")
-    return leaders(means, [F.desc("mean_abs"), F.col("column_no")], k).select("rank", feature, "mean_abs")
+    top = leaders(means, [F.desc("mean_abs"), F.col("column_no")], k)
+    return top.select("rank", _feature_name(features), "mean_abs")
 
 
 def summary(forest: Forest, frame: DataFrame, k: int) -> DataFrame:
@@ -175,5 +170,5 @@ def summary(forest: Forest, frame: DataFrame, k: int) -> DataFrame:
     return (
         summarize_cells(of_top, {"median": 0.5})
         .join(F.broadcast(top), "column_no")
-        .select("rank", _feature_name(used), "mean_abs", "minimum", "median", "maximum", "correlation")
+        .select("rank", _feature_name(used.features), "mean_abs", "minimum", "median", "maximum", "correlation")
     )

@@ -15,6 +15,13 @@ def leaders(frame: DataFrame, order: Sequence[Column], k: int, name: str = "rank
     return frame.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def unnest_ranked(frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Turn the other columns, arrays that are already in order, into one row per `rank`, from 1."""
+    entries = F.arrays_zip(*(name for name in frame.columns if name not in keep))
+    exploded = frame.select(*keep, F.posexplode(entries).alias("position", "entry"))
+    return exploded.select(*keep, (F.col("position") + 1).alias("rank"), "entry.*")
+
+
 def best_per_query(matches: DataFrame, k: int) -> DataFrame:
     """Rank (query_id, item_id, score) rows by descending score, then lower item, and keep `k` per query."""
     best_first = Window.partitionBy("query_id").orderBy(tie_rounded(F.col("score")).desc(), "item_id")

@@ -13,7 +13,7 @@ from factorloom.functions import text
 from factorloom.operators.cleaning import Screened, screen
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import computed_once, pin
-from factorloom.sources.lines import LINE_COLUMNS, first_lines
+from factorloom.sources.lines import LINE_COLUMNS, first_lines, in_file_order
 
 
 class Cell(NamedTuple):
@@ -84,6 +84,15 @@ def parse_with_headers(lines: DataFrame, columns: Mapping[str, Cell]) -> tuple[S
     return parsed, headers.where(~F.col("accepted")).select("file_name", "undeclared", "missing", "repeated")
 
 
+def read_plain_csv(spark: SparkSession, path: str, row_id: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Ordinary CSV files with a header, as other tools write them, with their rows numbered in `row_id`.
+
+    Without a `schema`, the types are inferred in an extra pass.
+    """
+    scan = spark.read.csv(path, schema, header=True, escape='"', inferSchema=schema is None, enforceSchema=False)
+    return in_file_order(scan, row_id).select(row_id, *scan.columns)
+
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',

@@ -13,24 +13,23 @@ from factorloom.sources.tables import read_table
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
 
-def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file of a folder, numbering lines from 1 by file name and position.
+def in_file_order(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1, by file and position, and add their `file_name`.
 
-    The text is not shuffled: only the line counts of the file splits are put in order.
+    The rows are not sorted: only the row counts of the file splits are put in order.
     """
-    lines = pin(
-        spark.read.text(folder).select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_no"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    split = ["file_name", "split_start"]
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
-    ends = running_totals(splits, [], split, last_line_id=F.col("lines"))
-    shifts = ends.select(*split, (F.col("last_line_id") - F.col("last_read_no")).alias("shift"))
-    return attach(lines, shifts, split).withColumn("line_id", F.col("read_no") + F.col("shift")).select(*LINE_COLUMNS)
+    split = ["_file", "_start"]
+    place = {"_file": "_metadata.file_path", "_start": "_metadata.file_block_start", "file_name": "_metadata.file_name"}
+    located = scan.withColumns({column: F.col(source) for column, source in place.items()})
+    rows = pin(located.withColumn(name, F.monotonically_increasing_id()))
+    splits = rows.groupBy(*split).agg(F.count("*").alias("rows"), F.max(name).alias("last_read"))
+    ends = running_totals(splits, [], split, last=F.col("rows"))
+    shifts = pin(ends.select(*split, (F.col("last") - F.col("last_read")).alias("_shift")))
+    return attach(rows, shifts, split).withColumn(name, F.col(name) + F.col("_shift")).drop(*split, "_shift")
+
+
+def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return in_file_order(spark.read.schema("line_text string").text(folder), "line_id").select(*LINE_COLUMNS)
 
 
 def read_lines(spark: SparkSession, data_dir: str, kind: str, text_dir: str | None = None) -> DataFrame:

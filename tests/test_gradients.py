@@ -56,6 +56,7 @@ CASES = {
     "deep machine": (DeepMachine(3), FIELDS),
     "deep machine by feature": (DeepMachine(3, pooled=False, by_feature=True, dropout=0.2), FIELDS),
     "attentional machine": (AttentionMachine(), FIELDS),
+    "machine without attention": (AttentionMachine(attend=False), FIELDS),
     "field-aware machine": (FieldAwareMachine(3, l2=0.1, members=2), TOKENS),
     "dense classifier": (networks.ImageClassifier.dense((16, 16)), DENSE),
     "convolutional classifier": (networks.ImageClassifier.convolutional(), DENSE),

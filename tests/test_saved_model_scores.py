@@ -67,8 +67,18 @@ def test_deep_machine(spark, odd_dir, people):
         assert close(scores[person]["probability"], sigmoid(saved.layers(parts, "l4"))[0])
 
 
+def test_a_delivered_line_scores_like_the_same_person(spark, tiny_dir, tmp_path):
+    [person] = records(tiny_dir, "FROM census ORDER BY person_id LIMIT 1")
+    cells = ["" if value is None else str(value) for value in list(person.values())[1:]]
+    (tmp_path / "people.data").write_text(",".join(cells) + "\ncut, short\n")
+    [line] = income.deepfm_score_new_rows(spark, tiny_dir, text_dir=str(tmp_path)).collect()
+    assert close(line.probability, dict(income.deepfm_score(spark, tiny_dir).collect())[person["person_id"]])
+
+
 def test_attentional_machine(spark, odd_dir, people):
     saved, scores, attentions = Saved(odd_dir, "afm"), by_key(income.afm_score(spark, odd_dir), "person_id"), []
+    strongest = by_key(income.afm_strongest_pairs(spark, odd_dir, k=1), "person_id")
+    pairs = list(combinations(NUMERIC_FIRST.names, 2))
     for person, cells in people.items():
         e = [x * saved.named["v"].get(name, np.zeros(10)) for _, name, x in cells]
         products = np.array([a * b for a, b in combinations(e, 2)])
@@ -76,8 +86,11 @@ def test_attentional_machine(spark, odd_dir, people):
         linear = saved.tensor["w0"].item() + sum(saved.named["w"].get(name, [0])[0] * x for _, name, x in cells)
         assert close(scores[person]["probability"], sigmoid(linear + attentions[-1] @ products @ saved.tensor["p"][0]))
         assert close(scores[person]["unit_probability"], sigmoid(linear + products.sum(axis=0) @ saved.tensor["p"][0]))
+        terms, row = attentions[-1] * (products @ saved.tensor["p"][0]), strongest[person]
+        best = np.abs(terms).argmax()
+        assert (row["field_a"], row["field_b"]) == pairs[best] and close(row["contribution"], terms[best])
     summary = by_key(income.afm_attention(spark, odd_dir), "field_a", "field_b")
-    for pair, weights in zip(combinations(NUMERIC_FIRST.names, 2), np.transpose(attentions), strict=True):
+    for pair, weights in zip(pairs, np.transpose(attentions), strict=True):
         assert close(list(summary[pair].values())[2:], [weights.mean(), weights.min(), weights.max()])
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from factorloom.jobs import census, field_aware, fuel, heart, ratings
 from factorloom.jobs.saved_models import load_models, save_models
-from factorloom.sources.delimited import read_csv, write_csv
+from factorloom.sources.delimited import read_csv, read_plain_csv, write_csv
 from factorloom.sources.folders import current_version
 from factorloom.sources.lines import read_text_folder
 from factorloom.sources.matrices import read_matrix
@@ -58,6 +58,12 @@ def test_patient_files_are_read_by_their_own_headers(spark, tmp_path):
     assert Counter(row["reason"] for row in out.table("quarantine")) == {"refused header": 2, "not 9 cells": 1}
 
 
+def test_plain_csv_gets_inferred_types_and_row_numbers(spark, tmp_path):
+    (tmp_path / "books.csv").write_text('book_id,title,rating\n7,"a ""b"", c",4.5\n3,,\n')
+    rows = sorted(map(tuple, read_plain_csv(spark, str(tmp_path), "entry_id").collect()))
+    assert rows == [(1, 7, 'a "b", c', 4.5), (2, 3, None, None)]
+
+
 def test_csv_restores_awkward_text_in_any_column(spark, tmp_path):
     original = small_table(spark, [(text, i, text) for i, text in enumerate(CSV_TEXTS)], "a string, id int, z string")
     write_csv(original, str(tmp_path / "csv"))
