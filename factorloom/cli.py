@@ -26,7 +26,8 @@ _OPTION_FORMS = {
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    modules = (importlib.import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__))
+    names = (found.name for found in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."))
+    modules = map(importlib.import_module, names)
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 

@@ -24,7 +24,3 @@ def matches(text: Column, pattern: str) -> Column:
 def words(text: Column) -> Column:
     """The non-empty pieces between spaces."""
     return F.array_remove(F.split(text, " "), "")
-
-
-def empty_to_null(text: Column) -> Column:
-    return F.when(text != "", text)

@@ -106,7 +106,8 @@ def census_afm_train(
     attend: bool = True,
 ) -> DataFrame:
     """Train, evaluate and save an attentional factorization machine; returns each labelled person's probability."""
-    options, schedule = {"factors": factors, "units": attention_units, "attend": attend}, Schedule(epochs, batch_size, rate)
+    options = {"factors": factors, "units": attention_units, "attend": attend}
+    schedule = Schedule(epochs, batch_size, rate)
     with deliver(spark, "census_afm_train", output_dir) as out:
         return _train(read_census(spark, data_dir), out, AttentionMachine, schedule, **options)
 
@@ -142,7 +143,9 @@ class _SavedMachine:
         self.table, self._width = rows.drop("feature_name"), width
         self._dense = tensors.where(~F.col("tensor").isin("w", per_feature))
 
-    def apply(self, compute: Compute, returns: str, people: DataFrame | None = None, key: str = "person_id") -> DataFrame:
+    def apply(
+        self, compute: Compute, returns: str, people: DataFrame | None = None, key: str = "person_id"
+    ) -> DataFrame:
         """Run `compute` over the encoded census, or over other `people`."""
         # A dense tensor with a row per field goes by column name; put its rows in encoding order.
         field_no = F.nullifzero(F.array_position(constant(NUMERIC_FIRST.names, "array<string>"), F.col("row_name"))) - 1
@@ -205,7 +208,7 @@ def afm_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, least and greatest attention that the saved attentional machine pays to each field pair."""
     people = _saved_attentional(spark, data_dir).apply(SAVED_ATTENTIONAL.attention, "attention array<double>")
     weights = people.select(F.posexplode("attention").alias("pair_no", "weight"))
-    spans = [F.avg("weight").alias("mean_weight"), F.min("weight").alias("min_weight"), F.max("weight").alias("max_weight")]
+    spans = [measure("weight").alias(f"{measure.__name__}_weight") for measure in (F.mean, F.min, F.max)]
     return weights.groupBy("pair_no").agg(*_field_pair(), *spans).drop("pair_no")
 
 

@@ -67,9 +67,10 @@ class _Pass(NamedTuple):
         histograms = np.empty((len(amounts), (self.slots.max() + 1) * self.n_cells), np.float32)
         for histogram, amount in zip(histograms, amounts):
             histogram[:] = np.bincount(targets, amount.take(row, axis=0).ravel(), len(histogram))
+        per_leaf = [np.bincount(leaves.ravel(), amount.ravel(), len(self.slots)) for amount in amounts]
         return {
             "valid_loss": valid_loss,
-            "leaves": np.stack([np.bincount(leaves.ravel(), amount.ravel(), len(self.slots)) for amount in amounts]) * 1.0,
+            "leaves": np.array(per_leaf, np.float64),
             "cells": histograms.reshape(len(amounts), -1, self.n_cells)[:, 1:],
         }
 
@@ -118,8 +119,7 @@ def _with_trees_added(shards: Shards, completed: Sequence[Nodes]) -> Shards:
     trees = BinNodes(*join_trees(completed))
 
     def add(batch: Batch) -> Arrays:
-        leaves = trees.leaves(unpack_rows(batch, "bins", np.uint8))
-        return {"margin": scalars(batch, "margin") + trees.value[leaves].sum(axis=1)}
+        return {"margin": scalars(batch, "margin") + trees.margins(unpack_rows(batch, "bins", np.uint8))}
 
     return Shards(pin(map_batches(shards.rows, add, _CARRIED, "margin double")), shards.count)
 
@@ -132,7 +132,8 @@ def fit_boosted(
     Null and non-finite features are missing, and each split learns which way they go.
     """
     rows, training = frame.withColumns({"label": F.col(label), "held_out": held_out}), ~F.col("held_out")
-    n, n_train, n_positive = rows.agg(F.count("*"), F.count_if(training), F.sum(F.when(training, F.col("label")))).first()
+    positives = F.sum(F.when(training, F.col("label")))
+    n, n_train, n_positive = rows.agg(F.count("*"), F.count_if(training), positives).first()
     if not n_train:
         return Boosted(Forest(GrowingTree(settings).nodes._replace(threshold=np.zeros(1)), features, True), [])
     prior = math.log((n_positive + 0.5) / (n_train - n_positive + 0.5))

@@ -77,7 +77,8 @@ def with_slots(examples: Batch, feature_nos: np.ndarray) -> Batch:
     wanted, offsets = elements(examples, "feature_nos"), whole_column(examples, "feature_nos").offsets.to_numpy()
     places = np.searchsorted(feature_nos, wanted)
     is_known = len(feature_nos) and feature_nos.take(places, mode="clip") == wanted
-    return examples.append_column("slots", pa.ListArray.from_arrays(offsets - offsets[0], np.where(is_known, places, -1)))
+    slots = pa.ListArray.from_arrays(offsets - offsets[0], np.where(is_known, places, -1))
+    return examples.append_column("slots", slots)
 
 
 def with_zero_row(rows: np.ndarray) -> np.ndarray:
@@ -113,7 +114,7 @@ class TableModel(NamedTuple):
             return pa.concat_tables(layout.table(batch, score(batch)) for batch in slices(rows, _SCORED_ROWS_PER_CALL))
 
         shard = integer_below(count, "shard", *keep)
-        wanted = examples.select(shard.alias("wanted_by"), F.explode_outer("feature_nos").alias("feature_no")).distinct()
+        wanted = examples.select(shard, F.explode_outer("feature_nos")).toDF("wanted_by", "feature_no").distinct()
         fetched = wanted.join(self.table, "feature_no").repartitionById(count, "wanted_by").groupBy("wanted_by")
         dealt = examples.withColumn(SHARD, shard).repartitionById(count, SHARD).groupBy(SHARD)
         return dealt.cogroup(fetched).applyInArrow(score_shard, layout.schema)

@@ -35,7 +35,8 @@ class FactorizationMachine:
         self.inputs, self.factors = inputs, factors
 
     def initial(self, rng: np.random.Generator) -> Arrays:
-        return {"w0": np.zeros((1, 1)), "w": np.zeros((self.inputs, 1)), "v": rng.normal(size=(self.inputs, self.factors))}
+        vectors = rng.normal(size=(self.inputs, self.factors))
+        return {"w0": np.zeros((1, 1)), "w": np.zeros((self.inputs, 1)), "v": vectors}
 
     def loss(self, weights: Arrays, batch: Batch, context: Context) -> Loss:
         x = matrix(batch, "inputs", weights["w"].dtype)

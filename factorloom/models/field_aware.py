@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import unit_length
+from factorloom.functions.arrays import constant, unit_length
 from factorloom.models.descent import Schedule, row_gradient
 from factorloom.models.embeddings import TABLE, TableLearner, TableModel
 from factorloom.models.exchange import fit_table
@@ -65,18 +65,19 @@ def _examples(lines: DataFrame, keep: Sequence[str], fields: Sequence[int], memb
 
     Tokens are sorted, so their order in the line cannot change even the last bit of a result.
     """
-    known = F.lit(list(fields)).cast("array<int>")
-    ordered = lines.select(*keep, member.alias("member"), F.sort_array("tokens").alias("tokens"))
-    return ordered.select(
+    known = constant(list(fields), "array<int>")
+
+    def place(token: Column) -> Column:
+        return (F.array_position(known, token["field_no"]) - 1).cast("int")
+
+    def row_no(token: Column) -> Column:
+        return F.when(place(token) >= 0, token["feature_no"] * members + F.col("member")).otherwise(-1)
+
+    return lines.select(*keep, member.alias("member"), F.sort_array("tokens").alias("tokens")).select(
         *keep,
         "member",
-        F.transform("tokens.field_no", lambda field: (F.array_position(known, field) - 1).cast("int")).alias("field_places"),
-        F.transform(
-            "tokens",
-            lambda token: F.when(
-                F.array_contains(known, token["field_no"]), token["feature_no"] * members + F.col("member")
-            ).otherwise(-1),
-        ).alias("feature_nos"),
+        F.transform("tokens", place).alias("field_places"),
+        F.transform("tokens", row_no).alias("feature_nos"),
         unit_length(F.col("tokens.value")).alias("feature_values"),
     )
 

@@ -70,7 +70,8 @@ class DeepMachine(TableLearner):
         by_feature: bool = False,
         dropout: float = 0.0,
     ):
-        self.fields, self.factors, self.hidden, self.pooled, self.by_feature = fields, factors, hidden, pooled, by_feature
+        self.fields, self.factors, self.hidden = fields, factors, hidden
+        self.pooled, self.by_feature = pooled, by_feature
         self.block_end = 1 + factors * hidden[0]
         self.width = self.block_end + factors * by_feature
         between = Stack(Relu(), Dropout(dropout)) if dropout else Relu()
@@ -139,7 +140,8 @@ class _FieldPairs:
 
     def gradient(self, d_linear: np.ndarray, d_products: np.ndarray) -> RowGradient:
         field_of = np.eye(self.slots.shape[1], dtype=d_products.dtype)
-        d_vectors = field_of[:, self.left] @ (d_products * self.rights) + field_of[:, self.right] @ (d_products * self.lefts)
+        d_vectors = field_of[:, self.left] @ (d_products * self.rights)
+        d_vectors += field_of[:, self.right] @ (d_products * self.lefts)
         d_scaled = np.concatenate([np.broadcast_to(d_linear[:, None, None], self.values.shape), d_vectors], axis=2)
         return row_gradient(self.slots.ravel(), (d_scaled * self.values).reshape(self.slots.size, -1))
 
@@ -213,7 +215,8 @@ class AttentionMachine(TableLearner):
             d_projected = slope[:, None] * attention
             gradients["w0"] = slope.sum().reshape(1, 1)
             gradients["p"] = d_projected.reshape(1, -1) @ pairs.products.reshape(-1, self.factors)
-            d_products = d_projected[:, :, None] * weights["p"] + attention_backward(slope[:, None] * projected, gradients)
+            d_products = d_projected[:, :, None] * weights["p"]
+            d_products += attention_backward(slope[:, None] * projected, gradients)
             gradients[TABLE] = pairs.gradient(slope, d_products)
 
         return pairs.linear + (attention * projected).sum(axis=1), backward

@@ -91,7 +91,8 @@ class Dense(Layer):
 
     def initial(self, rng):
         limit = np.sqrt(6 / (self.inputs + self.outputs))
-        return {self.name: rng.uniform(-limit, limit, (self.inputs, self.outputs)), self.bias: np.zeros((1, self.outputs))}
+        start = rng.uniform(-limit, limit, (self.inputs, self.outputs))
+        return {self.name: start, self.bias: np.zeros((1, self.outputs))}
 
     def __call__(self, weights, x, rng=None):
         flat = x.reshape(-1, self.inputs)

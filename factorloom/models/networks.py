@@ -133,7 +133,8 @@ class TabularClassifier:
     def _margins(self, weights: Arrays, batch: Batch) -> layers.Applied:
         categories, buckets = scalars(batch, "category"), scalars(batch, "cross_bucket")
         known = categories >= 0
-        x = np.column_stack([matrix(batch, "inputs", precision_of(weights)), weights["embedding"][categories] * known[:, None]])
+        embedded = weights["embedding"][categories] * known[:, None]
+        x = np.column_stack([matrix(batch, "inputs", precision_of(weights)), embedded])
         first, first_backward = self.first(weights, x)
         output, rest_backward = self.rest(weights, first + weights["cross"][buckets])
 
@@ -152,4 +153,5 @@ class TabularClassifier:
         def compute(batch: Batch) -> Arrays:
             return {"probability": layers.sigmoid(self._margins(weights, batch)[0])}
 
-        return map_batches(frame.select(*keep, "inputs", "category", "cross_bucket"), compute, keep, "probability double")
+        needed = frame.select(*keep, "inputs", "category", "cross_bucket")
+        return map_batches(needed, compute, keep, "probability double")

@@ -68,7 +68,8 @@ class ActionValueNetwork:
             return clip((value - origin) / unit, -_LARGEST_INPUT, _LARGEST_INPUT)
 
         def standardized(name: str) -> Column:
-            return F.array(*(in_units(F.col(name)[i], centre[i].item(), spread[i].item()) for i in range(self.readings)))
+            scales = enumerate(zip(centre.tolist(), spread.tolist()))
+            return F.array(*(in_units(F.col(name)[i], *scale) for i, scale in scales))
 
         scaled = {name: standardized(name) for name in ("obs", "next_obs")}
         scaled["reward"] = in_units(F.col("reward"), 0.0, reward_unit)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from factorloom.plans.batches import scalars, to_table
@@ -33,17 +33,24 @@ class QLearning(NamedTuple):
     discount: float = 0.6
 
 
+def _states_met(steps: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct states, and the places of each step's state and next state among them."""
+    states, places = np.unique([scalars(steps, "state_no"), scalars(steps, "next_state_no")], return_inverse=True)
+    return states, *places.reshape(2, -1)
+
+
 def _replay_chunk(rule: QLearning, steps: pa.Table, starts: pa.Table | None) -> pa.Table:
     """Apply a chunk's steps in order, and give every pair of the states it meets, before and after."""
-    steps, actions, keep = steps.sort_by("step_id"), rule.actions, 1 - rule.rate
-    states, places = np.unique([scalars(steps, "state_no"), scalars(steps, "next_state_no")], return_inverse=True)
-    here, following = places.reshape(2, -1)
+    steps, (actions, rate, discount) = steps.sort_by("step_id"), rule
+    states, here, following = _states_met(steps)
     start = np.zeros((len(states), actions))
     if starts is not None:
-        start[np.searchsorted(states, scalars(starts, "state_no")), scalars(starts, "action_no")] = scalars(starts, "start")
+        places = np.searchsorted(states, scalars(starts, "state_no")), scalars(starts, "action_no")
+        start[places] = scalars(starts, "start")
     table, taken = start.tolist(), scalars(steps, "action_no")
-    for state, action, reward, next_state in zip(here.tolist(), taken.tolist(), steps["reward"].to_pylist(), following.tolist()):
-        table[state][action] = keep * table[state][action] + rule.rate * (reward + rule.discount * max(table[next_state]))
+    moves = (column.tolist() for column in (here, taken, scalars(steps, "reward"), following))
+    for state, action, reward, next_state in zip(*moves):
+        table[state][action] += rate * (reward + discount * max(table[next_state]) - table[state][action])
     return to_table(
         {
             **{name: np.full(start.size, steps[name][0].as_py()) for name in _CHUNK},
@@ -56,6 +63,10 @@ def _replay_chunk(rule: QLearning, steps: pa.Table, starts: pa.Table | None) ->
     )
 
 
+def _by_chunk(frame: DataFrame) -> GroupedData:
+    return frame.repartition(task_slots(frame.sparkSession), *_CHUNK).groupBy(*_CHUNK)
+
+
 def replay_runs(steps: DataFrame, rule: QLearning, chunk_steps: int = 1_000_000, tolerance: float = 1e-13) -> DataFrame:
     """Each run's own table after taking its distinct steps by ascending `step_id`: `visits` and `q` per pair.
 
@@ -64,26 +75,20 @@ def replay_runs(steps: DataFrame, rule: QLearning, chunk_steps: int = 1_000_000,
     and again whenever those change. The k-th chunk is exact after k passes at the latest, and since every
     update forgets part of the old value, the starts settle far sooner.
     """
-    numbered = running_totals(steps.select("run_id", "step_id", *PAIR, "reward", "next_state_no"), ["run_id"], ["step_id"], chunk=F.lit(1))
-    chunks = numbered.withColumn("chunk", F.expr(f"(chunk - 1) div {chunk_steps:d}")).drop(RANGE)
-    tasks = task_slots(steps.sparkSession)
-    replayed = pin(chunks.repartition(tasks, *_CHUNK).groupBy(*_CHUNK).applyInArrow(lambda rows: _replay_chunk(rule, rows, None), _REPLAYED))
+    needed = steps.select("run_id", "step_id", *PAIR, "reward", "next_state_no")
+    numbered = running_totals(needed, ["run_id"], ["step_id"], position=F.lit(1))
+    chunks = numbered.withColumn("chunk", F.expr(f"(position - 1) div {chunk_steps:d}")).drop(RANGE, "position")
+    replayed = pin(_by_chunk(chunks).applyInArrow(lambda rows: _replay_chunk(rule, rows, None), _REPLAYED))
 
     handed_over = F.lag("q", default=0.0).over(Window.partitionBy("run_id", *PAIR).orderBy("chunk"))
-    moved = F.abs(F.col("handed_over") - F.col("start")) > tolerance * (1 + F.abs("start"))
+    has_moved = F.abs(handed_over - F.col("start")) > tolerance * (1 + F.abs("start"))
     while True:
-        compared = replayed.withColumn("handed_over", handed_over)
-        stale = pin(compared.where(moved).select(*_CHUNK).distinct())
+        starts = pin(replayed.select(*_CHUNK, *PAIR, has_moved.alias("has_moved"), handed_over.alias("start")))
+        stale = starts.where("has_moved").select(*_CHUNK).distinct()
         if stale.isEmpty():
             break
-        starts = compared.join(stale, list(_CHUNK), "left_semi").select(*_CHUNK, *PAIR, F.col("handed_over").alias("start"))
-        again = (
-            chunks.join(stale, list(_CHUNK), "left_semi")
-            .repartition(tasks, *_CHUNK)
-            .groupBy(*_CHUNK)
-            .cogroup(pin(starts).repartition(tasks, *_CHUNK).groupBy(*_CHUNK))
-            .applyInArrow(lambda rows, given: _replay_chunk(rule, rows, given), _REPLAYED)
-        )
+        rows, given = (_by_chunk(frame.join(stale, list(_CHUNK), "left_semi")) for frame in (chunks, starts))
+        again = rows.cogroup(given).applyInArrow(lambda rows, given: _replay_chunk(rule, rows, given), _REPLAYED)
         replayed = pin(replayed.join(stale, list(_CHUNK), "left_anti").unionByName(again))
     visited = replayed.where(F.col("visits") > 0)
     return visited.groupBy("run_id", *PAIR).agg(F.sum("visits").alias("visits"), F.max_by("q", "chunk").alias("q"))
@@ -91,8 +96,7 @@ def replay_runs(steps: DataFrame, rule: QLearning, chunk_steps: int = 1_000_000,
 
 def _sweep_in_memory(outcomes: DataFrame, rule: QLearning, sweeps: int) -> DataFrame:
     rows = outcomes.toArrow().sort_by([(name, "ascending") for name in (*PAIR, "next_state_no")])
-    states, places = np.unique([scalars(rows, "state_no"), scalars(rows, "next_state_no")], return_inverse=True)
-    here, following = places.reshape(2, -1)
+    states, here, following = _states_met(rows)
     pairs, pair_of = np.unique(here * rule.actions + scalars(rows, "action_no"), return_inverse=True)
     counts, rewards = scalars(rows, "visits"), scalars(rows, "rewards")
     visits, table = np.bincount(pair_of, counts), np.zeros((len(states), rule.actions))
@@ -122,7 +126,8 @@ def _sweep_by_joins(outcomes: DataFrame, rule: QLearning, sweeps: int) -> DataFr
 
 def _outcomes(steps: DataFrame) -> DataFrame:
     """One row per distinct transition. The size of this table depends on the game, not on the log."""
-    return pin(steps.groupBy(*PAIR, "next_state_no").agg(F.count("*").alias("visits"), F.sum("reward").alias("rewards")))
+    totals = F.count("*").alias("visits"), F.sum("reward").alias("rewards")
+    return pin(steps.groupBy(*PAIR, "next_state_no").agg(*totals))
 
 
 def _swept(outcomes: DataFrame, rule: QLearning, sweeps: int) -> DataFrame:
@@ -155,7 +160,7 @@ def greedy_policy(table: DataFrame, actions: int, group: Sequence[str] = (), tol
     states = table.groupBy(*group, "state_no").agg(logged.alias("logged"))
     states = states.withColumn("q_values", F.transform("logged", lambda q: F.coalesce(q, F.lit(0.0))))
 
-    def first_best(values: str):
+    def first_best(values: str) -> Column:
         near_best = F.transform(values, lambda q: q >= F.array_max(values) - tolerance)
         return (F.array_position(near_best, True) - 1).cast("int")
 

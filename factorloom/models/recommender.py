@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -140,11 +140,13 @@ class RankLearner(TableLearner):
 
         for batch in _draw_batches(rows, schedule.batch_size, schedule.rng(epoch, shard)):
             users, items = table[batch.users], (batch.shares[:, :, None] @ table[batch.features])[:, :, 0]
+            # From here on, both hold the directions to move in rather than the rows themselves.
             for span in self.spans:
                 users[..., span], items[..., span], own_loss = _ascents(users[..., span], items[..., span], batch)
                 loss += float(own_loss) / len(self.spans)
             kinds = zip(np.unstack(batch.features, axis=2), np.unstack(batch.shares, axis=2))
-            for slots, ascents in [(batch.users, users), *((slots, share[:, :, None] * items) for slots, share in kinds)]:
+            of_features = ((slots, share[:, :, None] * items) for slots, share in kinds)
+            for slots, ascents in chain([(batch.users, users)], of_features):
                 moved, ascent = sum_by_row(slots.ravel(), ascents.reshape(-1, self.width))
                 squares[moved] += (ascent * ascent) @ to_variants.T
                 table[moved] += ascent * (1 / np.sqrt(squares[moved]) @ to_columns)

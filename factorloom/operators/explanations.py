@@ -35,7 +35,8 @@ def _leaf_paths(nodes: Nodes, columns: np.ndarray) -> Iterator[tuple[int, dict[i
         share, passing = path.get(feature, (1.0, True))
         left = nodes.goes_left(node, columns[feature])
         for child, follows in ((nodes.left[node], left), (nodes.right[node], ~left)):
-            pending.append((child, path | {feature: (share * nodes.cover[child] / nodes.cover[node], passing & follows)}))
+            narrowed = share * nodes.cover[child] / nodes.cover[node], passing & follows
+            pending.append((child, path | {feature: narrowed}))
 
 
 def base_value(nodes: Nodes) -> float:
@@ -83,17 +84,15 @@ def explain_wide(forest: Forest, frame: DataFrame, keep: Sequence[str]) -> DataF
     def compute(x: np.ndarray) -> Arrays:
         contributions = np.zeros((len(x), width))
         contributions[:, places] = shapley_matrix(nodes, x)
-        return {"margin": nodes.value[nodes.leaves(x)].sum(axis=1), "contributions": contributions}
+        return {"margin": nodes.margins(x), "contributions": contributions}
 
     explained = used.map_rows(frame, compute, keep, "margin double, contributions array<double>", _ROWS_PER_CALL)
     return explained.select(*keep, "margin", F.lit(base_value(nodes)).alias("base_value"), "contributions")
 
 
 def _explained(used: Forest, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
-    nodes = used.nodes
-    return used.map_rows(
-        frame, lambda x: {"contributions": shapley_matrix(nodes, x)}, keep, "contributions array<double>", _ROWS_PER_CALL
-    )
+    nodes, returns = used.nodes, "contributions array<double>"
+    return used.map_rows(frame, lambda x: {"contributions": shapley_matrix(nodes, x)}, keep, returns, _ROWS_PER_CALL)
 
 
 def _feature_name(features: Sequence[str]) -> Column:
@@ -137,7 +136,8 @@ def dependence(forest: Forest, frame: DataFrame, feature: str) -> DataFrame:
     used, rows = forest.pruned(), frame.withColumn("feature_value", F.col(feature)).dropna(subset="feature_value")
     contribution = F.lit(0.0)
     if feature in used.features:
-        rows, contribution = _explained(used, rows, ["feature_value"]), F.col("contributions")[used.features.index(feature)]
+        rows = _explained(used, rows, ["feature_value"])
+        contribution = F.col("contributions")[used.features.index(feature)]
     return rows.groupBy("feature_value").agg(
         F.count("*").alias("n"),
         F.avg(contribution).alias("mean_contribution"),
@@ -164,9 +164,11 @@ def summary(forest: Forest, frame: DataFrame, k: int) -> DataFrame:
     value = finite_or_null(F.col("feature_value"))
     paired = F.when(value.isNotNull(), F.col("contribution"))
     correlation = F.try_divide(F.covar_pop(value, paired), F.stddev_pop(value) * F.stddev_pop(paired))
-    strengths = rows.groupBy("column_no").agg(F.avg(F.abs("contribution")).alias("mean_abs"), correlation.alias("correlation"))
+    strengths = rows.groupBy("column_no").agg(
+        F.avg(F.abs("contribution")).alias("mean_abs"), correlation.alias("correlation")
+    )
     top = pin(leaders(strengths, [F.desc("mean_abs"), F.col("column_no")], k))
-    of_top = rows.join(F.broadcast(top), "column_no", "left_semi").select("column_no", F.col("contribution").alias("value"))
+    of_top = rows.join(F.broadcast(top), "column_no", "left_semi").withColumnRenamed("contribution", "value")
     return (
         summarize_cells(of_top, {"median": 0.5})
         .join(F.broadcast(top), "column_no")

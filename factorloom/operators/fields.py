@@ -50,7 +50,9 @@ def equal_width_bin(value: Column, low: float | None, high: float | None, bins:
     return F.when(value.isNotNull(), F.ceil(clip(position, 1, bins)) - 1)
 
 
-def _with_cells(frame: DataFrame, keep: Sequence[str], fields: Fields, scaler: MinMaxScaler, bins: int | None) -> DataFrame:
+def _with_cells(
+    frame: DataFrame, keep: Sequence[str], fields: Fields, scaler: MinMaxScaler, bins: int | None
+) -> DataFrame:
     """`_token<i>` and `_value<i>` of every field. A scaled number has the empty token, and a null field a null one."""
 
     def cell(name: str) -> tuple[Column, Column]:
@@ -67,7 +69,8 @@ def _with_cells(frame: DataFrame, keep: Sequence[str], fields: Fields, scaler: M
 
 def _long_form(cells: DataFrame, keep: Sequence[str], field_nos: Sequence[int]) -> DataFrame:
     entries = ", ".join(f"{i}, _token{i}, _value{i}" for i in field_nos)
-    return cells.selectExpr(*keep, f"stack({len(field_nos)}, {entries}) AS (field_no, token, value)").dropna(subset="token")
+    stacked = cells.selectExpr(*keep, f"stack({len(field_nos)}, {entries}) AS (field_no, token, value)")
+    return stacked.dropna(subset="token")
 
 
 @dataclass(frozen=True)
@@ -108,8 +111,10 @@ class FieldEncoder:
         """The encoding of an existing model, from its (feature_no, feature_name) rows."""
         name, field = F.col("feature_name"), F.col("field")
         each_field = F.posexplode(constant(list(fields.names), "array<string>")).alias("field_no", "field")
-        owns = F.when(field.isin(*fields.numeric), name == field).otherwise(name.startswith(F.concat(field, F.lit("-"))))
-        features = pin(named.select("*", each_field).where(owns).withColumn("token", F.substr(name, F.length(field) + 2)))
+        prefix = F.concat(field, F.lit("-"))
+        owns = F.when(field.isin(*fields.numeric), name == field).otherwise(name.startswith(prefix))
+        token = F.substr(name, F.length(prefix) + 1)
+        features = pin(named.select("*", each_field).where(owns).withColumn("token", token))
         return cls(fields, scaler, features, features.count())
 
     def to_long(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -159,8 +164,8 @@ class FieldEncoder:
         )
 
     def stored(self) -> StoredModel:
-        settings = {"fields": asdict(self.fields), **asdict(self.scaler), "n_features": self.n_features, "bins": self.bins}
-        return StoredModel({"encoder": settings}, {"features": self.features})
+        settings = {"fields": asdict(self.fields), "n_features": self.n_features, "bins": self.bins}
+        return StoredModel({"encoder": settings | asdict(self.scaler)}, {"features": self.features})
 
     @classmethod
     def from_stored(cls, model: StoredModel) -> FieldEncoder:

@@ -68,4 +68,5 @@ def best_trials(trials: DataFrame, group: Sequence[str], trial: str, objective:
     """Each group's `n_trials` and its row with the lowest objective, the lower trial on ties."""
     row = F.struct(*(name for name in trials.columns if name not in group))
     winner = F.min_by(row, F.struct(tie_rounded(F.col(objective)), trial))
-    return trials.groupBy(*group).agg(F.count("*").alias("n_trials"), winner.alias("won")).select(*group, "n_trials", "won.*")
+    winners = trials.groupBy(*group).agg(F.count("*").alias("n_trials"), winner.alias("winner"))
+    return winners.select(*group, "n_trials", "winner.*")

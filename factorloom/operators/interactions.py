@@ -68,7 +68,9 @@ def item_features(items: DataFrame, key: str, order: str, tokens: Mapping[str, C
     return ItemFeatures(entries, dictionary, count)
 
 
-def mean_parameters(owners: DataFrame, parameters: DataFrame, key: str, match_on: Sequence[str], size: int) -> DataFrame:
+def mean_parameters(
+    owners: DataFrame, parameters: DataFrame, key: str, match_on: Sequence[str], size: int
+) -> DataFrame:
     """Per owner: `n_features`, mean `bias` and mean `factors` of the parameter rows that match it.
 
     A row matches if it equals the owner in any column of `match_on`; null matches nothing, and a row that

@@ -48,7 +48,8 @@ def split_random(frame: DataFrame, key: str, test_share: float, seed: str = "spl
 
 def split_sample(frame: DataFrame, key: str, train_share: float, seed: str = "split") -> DataFrame:
     """Add `split`: 'train' for a sample of round(train_share * n) rows and 'test' for its complement."""
-    return frame.withColumn("split", _deal(frame, _shuffled(key, seed), [TRAIN, TEST], lambda n: [round(_share(train_share, n))]))
+    part = _deal(frame, _shuffled(key, seed), [TRAIN, TEST], lambda n: [round(_share(train_share, n))])
+    return frame.withColumn("split", part)
 
 
 def split_three_way(
@@ -89,10 +90,12 @@ def split_stratified(
     frame: DataFrame, key: str, label: str, share: float, holdout: str = TEST, seed: str = "split"
 ) -> DataFrame:
     """Add `split`, holding out ceil(share * n) rows in the classes' proportions, and each class's `label_quota`."""
+
+    def quotas(sizes: Mapping[Hashable, int]) -> dict[Hashable, list[int]]:
+        return {value: [quota] for value, quota in class_quotas(sizes, share).items()}
+
     order = _shuffled(key, seed)
-    cuts = order_statistics(
-        frame, order, F.col(label), lambda sizes: {value: [quota] for value, quota in class_quotas(sizes, share).items()}
-    )
+    cuts = order_statistics(frame, order, F.col(label), quotas)
     held = [(F.col(label).eqNullSafe(value), quota, cut) for value, [(quota, cut)] in cuts.items() if quota]
     return frame.withColumns(
         {

@@ -117,7 +117,7 @@ def histogram(frame: DataFrame, value: str, bins: int) -> DataFrame:
         return frame.sparkSession.createDataFrame([], "bin_no int, lower_edge double, upper_edge double, n bigint")
     margin = 0.5 if low == high else 0.0
     edges = np.linspace(low - margin, high + margin, bins + 1).tolist()
-    filled = frame.dropna(subset=value).select(bucketize(F.col(value), edges[1:-1]).alias("bin_no"), F.lit(1).alias("n"))
+    filled = frame.dropna(subset=value).select(bucketize(F.col(value), edges[1:-1]), F.lit(1)).toDF("bin_no", "n")
     every_bin = frame.sparkSession.range(0, bins, 1, 1).select(F.col("id").cast("int"), F.lit(0))
     edge, bin_no = constant(edges, "array<double>"), F.col("bin_no")
     return (

@@ -31,7 +31,10 @@ def distinct_steps(steps: DataFrame) -> DataFrame:
 
 def screen_steps(steps: DataFrame, actions: int, checks: Mapping[str, Column]) -> Screened:
     """The distinct steps that pass `checks` and have a known action and a finite reward, and the other ones."""
-    usual = {"unknown action": F.col("action_no").between(0, actions - 1), "no finite reward": is_finite(F.col("reward"))}
+    usual = {
+        "unknown action": F.col("action_no").between(0, actions - 1),
+        "no finite reward": is_finite(F.col("reward")),
+    }
     return Screened(*map(distinct_steps, screen(steps, {**checks, **usual})))
 
 
@@ -82,7 +85,8 @@ def choose_actions(scored: DataFrame, seed: str = "explore") -> DataFrame:
     greedy, epsilon = argmax(F.col("q_values")), exploration_rate(F.col("episode_no"))
     explored = uniform(f"{seed}/whether", "step_id") < epsilon
     chosen = F.when(explored, integer_below(F.size("q_values"), f"{seed}/which", "step_id")).otherwise(greedy)
-    return scored.withColumns({"greedy_action": greedy, "epsilon": epsilon, "explored": explored, "chosen_action": chosen})
+    choices = {"greedy_action": greedy, "epsilon": epsilon, "explored": explored, "chosen_action": chosen}
+    return scored.withColumns(choices)
 
 
 def td_target(next_values: Column, discount: float) -> Column:

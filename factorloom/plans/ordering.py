@@ -68,7 +68,7 @@ def running_totals(
         .dropna(how="all", subset=list(carries.values()))
     )
     so_far = Window.partitionBy(*group, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(amount).over(so_far) + F.coalesce(carries[name], F.lit(0)) for name, amount in amounts.items()}
+    totals = {name: F.sum(amount).over(so_far) + F.zeroifnull(carries[name]) for name, amount in amounts.items()}
     return join_null_safe(ranges, F.broadcast(carried), [*group, RANGE]).withColumns(totals).drop(*carries.values())
 
 

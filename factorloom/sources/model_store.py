@@ -84,8 +84,8 @@ def to_feature_rows(tensors: DataFrame, names: Sequence[str], by: str) -> DataFr
 def to_weights(tensors: DataFrame) -> Arrays:
     """Collect the tensors of a fixed architecture as matrices, by name."""
     rows = collect_bounded(tensors.select("tensor", "row_no", "vals"), MAX_DENSE_ROWS, "dense tensor rows")
-    rows = rows.sort_by("row_no")
-    return {name: matrix(rows.filter(pc.field("tensor") == name), "vals") for name in rows["tensor"].unique().to_pylist()}
+    names = rows["tensor"].unique().to_pylist()
+    return {name: matrix(rows.filter(pc.field("tensor") == name).sort_by("row_no"), "vals") for name in names}
 
 
 def to_tensors(spark: SparkSession, weights: Arrays) -> DataFrame:

@@ -22,9 +22,9 @@ ALL_SCHEMAS = SCHEMAS | {
     "embeddings": "vec_id bigint, embedding array<float>",
     "part": "p_partkey bigint, p_name string, p_brand string",
 }
-TEXTS = [None, "", " ", " ?", "a", "A", "a ", "á", "a-b", "～", "\U0001f600", "x" * 5000]
+TEXTS = [None, "", " ", " ?", "a", "A", "a ", "\u00e1", "a-b", "\uff5e", "\U0001f600", "x" * 5000]
 CSV_TEXTS = [*TEXTS, "a,b", '"', '""', 'say "hi"', "\\", "\\N", "\\n", '\\"', "a\nb", "a\r\nb", "\r", "\0", "\t", "#"]
-CSV_TEXTS += ["null", "NaN", "﻿a", "a b", "\x01"]
+CSV_TEXTS += ["null", "NaN", "\ufeffa", "a\u2028b", "\x01"]
 
 
 def write_table(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
@@ -119,15 +119,20 @@ def _file_lines(rng: Random) -> Iterator[tuple]:
         return rng.choice([f"{rng.uniform(-9, 99):.2f}", f"{rng.randrange(99)}.", "+2", "1.5e1", "18", "3"])
 
     def tokens() -> str:
-        entries = (f"{rng.randrange(7)}:{rng.choice([0, 3, 3, 77, 99999])}:{rng.choice(['0', number()])}" for _ in range(9))
-        return " ".join(list(entries)[: rng.randint(1, 9)])
+        def token() -> str:
+            return f"{rng.randrange(7)}:{rng.choice([0, 3, 3, 77, 99999])}:{rng.choice(['0', number()])}"
+
+        return " ".join(token() for _ in range(rng.randint(1, 9)))
+
+    def patient() -> str:
+        return ",".join([*(number() for _ in range(7)), rng.choice(["fixed", "normal", "", "1"]), rng.choice("01")])
 
     heart = "age,trestbps,chol,thalach,oldpeak,slope,ca,thal,target"
     makers = {
         "banknote": lambda: f"{number()}, {number()} ,{number()},4,{rng.choice('01')}",
         "census": lambda: f"{rng.randrange(200)}, Firm,,{rng.choice(TEXTS[1:])}, 3 ,new,a,,A, F,1,2,3, ?, >50K",
-        "heart": lambda: ",".join([*(number() for _ in range(7)), rng.choice(["fixed", "normal", "", "1"]), rng.choice("01")]),
-        "fuel": lambda: "   ".join([*(number() for _ in range(6)), rng.choice("7777?"), rng.choice("1234")]) + '\t"a b"',
+        "heart": patient,
+        "fuel": lambda: "  ".join([*(number() for _ in range(6)), rng.choice("7777?"), rng.choice("1234"), "\ta b"]),
         "ffm_train": lambda: f"{rng.choice('01')} {tokens()}",
         "ffm_test": lambda: f" {rng.choice('01')}  {tokens()} ",
         "matrix": lambda: f"{rng.randrange(7)}  {rng.randrange(6)} {number()}",
@@ -137,7 +142,7 @@ def _file_lines(rng: Random) -> Iterator[tuple]:
         "matrix": [["%%MatrixMarket", " ", "5 4 3", "5 4 3"], ["5 4"], [" 6 6 0 ", "% note"]],
         "ffm_test": [["1" + " 1:3:1" * 600]],
     }
-    damages = ["", " ", "{},", "{}\n", "\t{}", "٣{}", "1e100{}", "{} x", "NaN{}", ".{}"]
+    damages = ["", " ", "{},", "{}\n", "\t{}", "\u0663{}", "1e100{}", "{} x", "NaN{}", ".{}"]
     line_id = 0
     for kind, make in makers.items():
         for file_no, opening in enumerate(openings.get(kind, [[], []])):

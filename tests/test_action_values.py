@@ -25,7 +25,8 @@ def long_log():
     rng, n = np.random.default_rng(0), 3000
     states = np.int32(np.where(rng.random((2, n)) < 0.01, rng.integers(4, 30, (2, n)), rng.integers(4, size=(2, n))))
     moves = {"state_no": states[0], "action_no": np.int32(rng.integers(6, size=n)), "next_state_no": states[1]}
-    return to_table({"step_id": rng.permutation(n), "run_id": np.int64(rng.random(n) < 0.1), "reward": rng.normal(size=n), **moves})
+    ids = {"step_id": rng.permutation(n), "run_id": np.int64(rng.random(n) < 0.1)}
+    return to_table({**ids, "reward": rng.normal(size=n), **moves})
 
 
 def test_each_run_replays_its_own_steps_in_order(spark, odd_dir, tmp_path):
@@ -61,5 +62,6 @@ def test_batches_are_drawn_evenly_from_full_enough_buffers(spark, odd_dir):
 
 
 def test_the_trailing_mean_spans_101_episodes(spark, tmp_path):
-    write_table(tmp_path, "agent_steps", [(i, 1, "pole", 2 * i, 0, None, None, 0, float(i), None, None, True) for i in range(151)])
+    steps = [(i, 1, "pole", 2 * i, 0, None, None, 0, float(i), None, None, True) for i in range(151)]
+    write_table(tmp_path, "agent_steps", steps)
     assert max(agents.trailing_reward(spark, str(tmp_path)).collect()).trailing_mean == 100

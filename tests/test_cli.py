@@ -5,7 +5,8 @@ from factorloom.cli import all_jobs, main
 
 
 def test_options_reach_the_job(spark, tiny_dir, tmp_path):
-    main(["similar_items_lookup", tiny_dir, "--item-ids", "3", "4", "--k", "2", "--result-dir", str(tmp_path / "result")])
+    options = ["--item-ids", "3", "4", "--k", "2", "--result-dir", str(tmp_path / "result")]
+    main(["similar_items_lookup", tiny_dir, *options])
     assert sorted(pq.read_table(tmp_path / "result")["query_id"].to_pylist()) == [3, 3, 4, 4]
 
 

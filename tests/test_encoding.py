@@ -31,7 +31,8 @@ def test_the_kept_encoder_encodes_like_the_fitted_one(spark, odd_dir, tmp_path):
     census.census_encode_new_rows(spark, odd_dir, str(tmp_path))
     encoder = FieldEncoder.from_stored(load_model(spark, str(Delivered(spark, tmp_path).folder / "encoder")))
     restored = encoder.to_rows(read_table(spark, odd_dir, "census"), ["person_id"]).drop("n_unseen")
-    assert_same_rows(restored.toArrow(), census.census_encode_continuous_first(spark, odd_dir).drop("n_features").toArrow())
+    fitted = census.census_encode_continuous_first(spark, odd_dir).drop("n_features")
+    assert_same_rows(restored.toArrow(), fitted.toArrow())
 
 
 def test_loan_lines_follow_first_appearance(spark, odd_dir, tmp_path):
@@ -56,7 +57,8 @@ def test_loan_lines_follow_first_appearance(spark, odd_dir, tmp_path):
 
 def test_applying_a_delivery_again_adds_nothing(spark, odd_dir, tmp_path):
     before = sorted(map(tuple, loans.loans_dictionary_extend(spark, odd_dir, str(tmp_path)).collect()))
-    again = loans.merge_delivery(read_table(spark, odd_dir, "loans"), str(Delivered(spark, tmp_path).folder / "dictionary"))
+    stored = str(Delivered(spark, tmp_path).folder / "dictionary")
+    again = loans.merge_delivery(read_table(spark, odd_dir, "loans"), stored)
     assert sorted(map(tuple, again.collect())) == before
 
 
@@ -81,7 +83,8 @@ def test_cars_are_standardized_by_the_training_sample(spark, odd_dir, tmp_path):
 
 def test_patient_features_are_laid_out_by_name(spark, odd_dir):
     rows, patients = by_key(heart.heart_feature_columns(spark, odd_dir), "line_id"), records(odd_dir, HEART_CSV_INGEST)
-    vectors = {row["row_name"]: row["vals"] for row in records(odd_dir, "FROM saved_weights WHERE model_name = 'heart'")}
+    saved = records(odd_dir, "FROM saved_weights WHERE model_name = 'heart'")
+    vectors = {row["row_name"]: row["vals"] for row in saved}
     assert len(rows) == len(patients)
     crosses = {}
     for patient in patients:
@@ -97,7 +100,8 @@ def test_patient_features_are_laid_out_by_name(spark, odd_dir):
             patient["thalach"],
             patient["trestbps"],
         ]
-        assert crosses.setdefault((bucket, thal if thal in vectors else None), row["cross_bucket"]) == row["cross_bucket"]
+        crossed = bucket, thal if thal in vectors else None
+        assert crosses.setdefault(crossed, row["cross_bucket"]) == row["cross_bucket"]
 
 
 def test_images_are_prepared_or_quarantined(spark, odd_dir, tmp_path):

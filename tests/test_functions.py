@@ -59,7 +59,7 @@ def test_pairwise_products_come_in_field_order(evaluate):
 
 
 def test_numbers_must_match_whole(evaluate):
-    good, bad = ["2950.", "-1.5E-3", "+7"], [".5", "1e100", "NaN", "٣", "1\n", "", "1d"]
+    good, bad = ["2950.", "-1.5E-3", "+7"], [".5", "1e100", "NaN", "\u0663", "1\n", "", "1d"]
     assert evaluate(good + bad, "string", lambda x: text.matches(x, text.NUMBER)) == [True] * 3 + [False] * 7
 
 

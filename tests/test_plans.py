@@ -58,7 +58,7 @@ def test_order_statistics_are_exact_for_clustered_extreme_and_repeated_values(sp
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, no_broadcast, how):
     lookup = spark.range(60).selectExpr("int(nullif(id, 0)) AS key", "id * 2 AS found")
-    assert_same_rows(salted_join(skewed, lookup, ["key"], how).toArrow(), join_null_safe(skewed, lookup, ["key"], how).toArrow())
+    assert_same_rows(*(join(skewed, lookup, ["key"], how).toArrow() for join in (salted_join, join_null_safe)))
 
 
 def test_salted_join_spreads_a_hot_key(spark, no_broadcast):
@@ -68,7 +68,8 @@ def test_salted_join_spreads_a_hot_key(spark, no_broadcast):
 
 
 def test_sizes_are_measured_and_bounds_enforced(spark):
-    assert measured_bytes(spark.range(10).selectExpr("repeat('x', 1000) AS text", "array_repeat(1D, 100) AS v")) > 18_000
+    wide = spark.range(10).selectExpr("repeat('x', 1000) AS text", "array_repeat(1D, 100) AS vector")
+    assert measured_bytes(wide) > 18_000
     with pytest.raises(ValueError, match="Too many ids"):
         collect_bounded(spark.range(11), 10, "ids")
 

@@ -101,7 +101,8 @@ def test_whole_table_descent_follows_the_numerical_gradient(spark, odd_dir):
 
     def loss(point):
         v = point[5:].reshape(4, 3)
-        p = sigmoid(point[0] + x @ point[1:5] + sum(v[i] @ v[j] * x[:, i] * x[:, j] for i, j in combinations(range(4), 2)))
+        pairs = sum(v[i] @ v[j] * x[:, i] * x[:, j] for i, j in combinations(range(4), 2))
+        p = sigmoid(point[0] + x @ point[1:5] + pairs)
         return -np.log(np.where(labels, p, 1 - p)).mean()
 
     point = np.concatenate([saved.tensor[name].ravel() for name in ("w0", "w", "v")])
@@ -154,7 +155,8 @@ def test_conditional_variational_autoencoder(spark, odd_dir, images):
     labelled = [image for image in images if image["digit"] in range(10)]
     assert len(latents) == len(rebuilt) == len(labelled)
     for image in labelled:
-        x, digit, latent, row = image["pixels"] > 127, image["digit"], latents[image["image_id"]], rebuilt[image["image_id"]]
+        x, digit = image["pixels"] > 127, image["digit"]
+        latent, row = latents[image["image_id"]], rebuilt[image["image_id"]]
         output = saved.layers(np.r_[x, digit], "e1 e2 e3 e4")
         mean, std = output[:2], 1e-8 + np.log1p(np.exp(output[2:]))
         z = mean + std * latent["noise"]
@@ -178,7 +180,8 @@ def _is_sound(observation) -> bool:
 
 def test_action_values_targets_and_choices(spark, odd_dir):
     online, target = Saved(odd_dir, "qnet"), Saved(odd_dir, "qtarget")
-    steps = [row for row in records(odd_dir, "SELECT DISTINCT * FROM agent_steps WHERE game = 'pole'") if _is_sound(row["obs"])]
+    logged = records(odd_dir, "SELECT DISTINCT * FROM agent_steps WHERE game = 'pole'")
+    steps = [step for step in logged if _is_sound(step["obs"])]
     choices = by_key(agents.q_network_actions(spark, odd_dir), "step_id")
     assert len(choices) == len(steps)
     expected, losses = {}, defaultdict(float)
@@ -195,4 +198,4 @@ def test_action_values_targets_and_choices(spark, odd_dir):
     assert 0.93 < np.mean([row["explored"] for row in choices.values()]) < 1
     assert 0.4 < np.mean([row["chosen_action"] for row in choices.values()]) < 0.6
     found = sorted(agents.td_targets_and_loss(spark, odd_dir).collect())
-    assert close(found, [[key, goal, value, losses[episode]] for key, (goal, value, episode) in sorted(expected.items())])
+    assert close(found, [[key, *values, losses[episode]] for key, (*values, episode) in sorted(expected.items())])

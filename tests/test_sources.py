@@ -1,5 +1,4 @@
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -71,7 +70,8 @@ def test_csv_restores_awkward_text_in_any_column(spark, tmp_path):
 
 
 def test_exported_matrices_are_valid_files(spark, odd_dir, tmp_path):
-    n_ratings = sum(row.weight for row in ratings.ratings_matrix_export(spark, odd_dir, str(tmp_path / "out")).collect())
+    weights = ratings.ratings_matrix_export(spark, odd_dir, str(tmp_path / "out"))
+    n_ratings = sum(row.weight for row in weights.collect())
     out, joined = Delivered(spark, tmp_path / "out"), tmp_path / "joined"
     shape = out.report("shape")
     assert shape["features"] == ratings.ratings_shape(spark, odd_dir).first().n_features
@@ -107,11 +107,13 @@ def test_a_folder_without_output_is_reported(spark, tmp_path):
 
 def test_loaded_models_can_be_saved_over_themselves(spark, tmp_path):
     rows = [("w", i, name, [0.1 + i, -1e-300], model) for i, name in enumerate(["", "a b"]) for model in ("x/y", "..")]
-    weights = small_table(spark, rows, "tensor string, row_no int, row_name string, vals array<double>, model_name string")
+    schema = "tensor string, row_no int, row_name string, vals array<double>, model_name string"
+    weights = small_table(spark, rows, schema)
     save_models(weights, str(tmp_path))
     save_models(load_models(spark, str(tmp_path)), str(tmp_path))
     assert_same_rows(load_models(spark, str(tmp_path)).toArrow(), weights.toArrow())
-    assert [load_model(spark, str(folder)).settings["shapes"] for folder in Path(tmp_path).iterdir()] == [{"w": [2, 2]}] * 2
+    shapes = [load_model(spark, str(folder)).settings["shapes"] for folder in tmp_path.iterdir()]
+    assert shapes == [{"w": [2, 2]}] * 2
 
 
 def test_weights_survive_the_tensor_layout(spark):

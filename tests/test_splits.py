@@ -22,7 +22,8 @@ def test_splits_have_exact_sizes(spark, n):
     valid = -(-(n - test) // 5)
     assert _sizes(splits.split_random(rows, "id", 0.3))["test"] == -(-3 * n // 10)
     assert _sizes(splits.split_sample(rows, "id", 0.8))["train"] == round(4 * n / 5)
-    assert _sizes(splits.split_three_way(rows, "id", 0.2, 0.2)) == Counter(test=test, valid=valid, train=n - test - valid)
+    three_ways = _sizes(splits.split_three_way(rows, "id", 0.2, 0.2))
+    assert three_ways == Counter(test=test, valid=valid, train=n - test - valid)
     folds = _sizes(splits.assign_folds(rows, "id", 3), "fold")
     assert sorted(folds[fold] for fold in range(3)) == [n // 3, (n + 1) // 3, (n + 2) // 3]
 
@@ -61,7 +62,8 @@ def test_a_share_beyond_one_is_refused(spark):
 def test_the_stratified_holdout_meets_its_quotas(spark, odd_dir):
     people = by_key(census_split_stratified(spark, odd_dir), "person_id")
     labels = records(odd_dir, "SELECT person_id, income FROM census WHERE income IN (' <=50K', ' >50K')")
-    assert {key: row["label"] for key, row in people.items()} == {row["person_id"]: row["income"] == " >50K" for row in labels}
+    expected = {row["person_id"]: row["income"] == " >50K" for row in labels}
+    assert {key: row["label"] for key, row in people.items()} == expected
     held = Counter(row["label"] for row in people.values() if row["split"] == "test")
     assert held.total() == math.ceil(len(people) / 5)
     assert all(row["label_quota"] == held[row["label"]] for row in people.values())
@@ -84,7 +86,8 @@ def test_unshuffled_batches_follow_the_key(spark):
 def test_single_ratings_are_dealt_and_added_up(spark, odd_dir):
     pairs = by_key(ratings_split_weights(spark, odd_dir), "user_id", "book_id")
     totals = Counter((row["user_id"], row["book_id"]) for row in records(odd_dir, "FROM ratings"))
-    assert {pair: row["total_count"] for pair, row in pairs.items()} == {p: n for p, n in totals.items() if None not in p}
+    complete = {pair: n for pair, n in totals.items() if None not in pair}
+    assert {pair: row["total_count"] for pair, row in pairs.items()} == complete
     assert sum(row["train_count"] for row in pairs.values()) == sum(totals[pair] for pair in pairs) * 9 // 10
     assert any(row["train_count"] and row["test_count"] for row in pairs.values())
     for row in pairs.values():

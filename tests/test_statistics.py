@@ -36,7 +36,8 @@ def test_a_score_on_a_threshold_is_not_above_it(spark):
 def test_a_better_epoch_after_the_stop_is_ignored(spark):
     history = small_table(spark, enumerate([5.0, 3.0, 4.0, 3.0, 1.0]), "epoch int, loss double")
     walked = sorted(stop_early(history, [], "epoch", F.col("loss"), patience=2).collect())
-    assert [(row.is_best, row.is_stop) for row in walked] == [(False, False), (True, False), (False, False), (False, True)]
+    assert [row.is_best for row in walked] == [False, True, False, False]
+    assert [row.is_stop for row in walked] == [False, False, False, True]
 
 
 def test_an_empty_table_still_has_a_profile(spark):
@@ -71,7 +72,8 @@ def test_sketched_quartiles_stay_within_their_rank_error(spark, request, tables)
 def test_least_squares_with_constant_and_collinear_inputs(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     cars = connect(data_dir).sql(f"FROM ({FUEL_TEXT_INGEST}) WHERE complete ORDER BY line_id").df()
-    design = np.column_stack([np.ones(len(cars)), cars[list(fuel.MEASURES)], *(cars.origin == code for code in (1, 2, 3))])
+    origins = (cars.origin == code for code in (1, 2, 3))
+    design = np.column_stack([np.ones(len(cars)), cars[list(fuel.MEASURES)], *origins])
     errors = design @ np.linalg.lstsq(design, cars.mpg)[0] - cars.mpg
 
     fitted = fuel.fuel_least_squares(spark, data_dir).orderBy("line_id").toPandas()

@@ -53,7 +53,8 @@ def test_codes_follow_arrival_and_never_change(spark, odd_dir, tmp_path):
         for loan in sorted(batch, key=lambda loan: loan["loan_id"]):
             for entry in ((1, loan["education"]), (2, loan["employer"])):
                 owners.setdefault(entry, []).append(loan["loan_id"])
-    found = {key: (row["code"], row["lowest_loan_id"], row["n_loans"]) for key, row in by_key(final, "field_no", "token").items()}
+    entries = by_key(final, "field_no", "token")
+    found = {entry: (row["code"], row["lowest_loan_id"], row["n_loans"]) for entry, row in entries.items()}
     assert found == {entry: (code, min(ids), len(ids)) for code, (entry, ids) in enumerate(owners.items(), 2)}
 
 

@@ -7,7 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.jobs import agents, banknotes, digits, field_aware, fuel, heart, income, loans, recommenders, satisfaction
+from factorloom.jobs import (
+    agents,
+    banknotes,
+    digits,
+    field_aware,
+    fuel,
+    heart,
+    income,
+    loans,
+    recommenders,
+    satisfaction,
+)
 from factorloom.models.averaging import Fitted
 from factorloom.models.descent import Schedule
 from factorloom.models.embeddings import TableModel
@@ -51,7 +62,8 @@ def test_a_saved_deep_machine_scores_like_the_trained_one(spark, small_dir, run)
     assert [set(epoch) for epoch in out.report("training")] == [{"epoch", "loss", "accuracy", "auc"}] * 2
     stored = load_model(spark, str(out.folder / "weights-epochs_2-batch_50-factors_15"))
     people = FieldEncoder.from_stored(stored).to_rows(read_table(spark, small_dir, "census"), ["person_id"])
-    again = TableModel.from_stored(stored).apply(people, DeepMachine(14).probabilities, ["person_id"], "probability double")
+    model, machine = TableModel.from_stored(stored), DeepMachine(**stored.settings["options"])
+    again = model.apply(people, machine.probabilities, ["person_id"], "probability double")
     assert close(rows.person_id.map(dict(again.collect())), rows.probability)
 
 
@@ -83,10 +95,14 @@ def test_predictions_are_written_in_line_order(run):
 
 def test_a_table_fit_ignores_how_rows_are_stored(spark):
     examples = spark.range(900).selectExpr(
-        "id", "int(id % 7 < 3) AS label", "array(id % 7, 7 + id % 300) AS feature_nos", "array(1D, 1D) AS feature_values"
+        "id",
+        "int(id % 7 < 3) AS label",
+        "array(id % 7, 7 + id % 300) AS feature_nos",
+        "array(1D, 1D) AS feature_values",
     )
-    schedule = Schedule(epochs=2, batch_size=32, rate=0.1)
-    first, second = (fit_table(frame, ["id"], PlainMachine(), schedule) for frame in (examples, examples.repartition(5)))
+    schedule = Schedule(epochs=2, batch_size=32, rate=0.1, rows_per_shard=300)
+    layouts = examples, examples.repartition(5)
+    first, second = (fit_table(layout, ["id"], PlainMachine(), schedule) for layout in layouts)
     assert sorted(first.table.collect()) == sorted(second.table.collect()) and first.table.count() == 307
     assert first.history == second.history and first.history[-1]["accuracy"] > 0.9
 
@@ -154,7 +170,8 @@ def test_the_action_value_network_learns_that_falling_is_bad(run):
 def test_boosted_decisions_cover_the_unlabelled_customers(run):
     rows, out = run(satisfaction.satisfaction_boosting_submission, max_rounds=15)
     sizes, valid = Counter(rows.split), rows[rows.split == "valid"]
-    assert sizes["valid"] == math.ceil((len(rows) - sizes["score"]) / 10) and (rows.decision == (rows.probability > 0.3)).all()
+    assert sizes["valid"] == math.ceil((len(rows) - sizes["score"]) / 10)
+    assert (rows.decision == (rows.probability > 0.3)).all()
     assert len(set(out.lines("submission"))) == sizes["score"] + 1
     assert close(out.report("evaluation")["valid_log_loss"], min(out.report("training")["valid_losses"]))
     assert close(out.report("evaluation")["valid_auc"], pair_auc(valid.target_class, valid.probability))
@@ -170,7 +187,8 @@ def test_boosting_finds_and_explains_the_telling_features(run):
 def test_the_best_trial_beats_popularity(run):
     trials, out = run(recommenders.recommender_tuning)
     [best] = trials[trials.is_best].itertuples()
-    assert len(trials.drop_duplicates(["dimension", "learning_rate"])) == 10 and trials.learning_rate.between(0.01, 0.05).all()
+    assert len(trials.drop_duplicates(["dimension", "learning_rate"])) == 10
+    assert trials.learning_rate.between(0.01, 0.05).all()
     assert best.precision == trials.precision.max() > best.baseline_precision
     assert out.report("best_trial") == {"dimension": best.dimension, "learning_rate": best.learning_rate}
 
@@ -197,7 +215,8 @@ def test_factorization_beats_popularity_on_the_latest_ratings(run, small_dir):
     earlier, latest = ratings.iloc[: len(ratings) * 9 // 10], ratings.iloc[len(ratings) * 9 // 10 :]
     seen, wanted, offered = (set(zip(part.user_id, part.book_id)) for part in (earlier, latest, rows))
     by_popularity = earlier.book_id.value_counts().index.tolist()
-    popular = {(user, book) for user in set(rows.user_id) for book in [b for b in by_popularity if (user, b) not in seen][:5]}
+    unseen = {user: [book for book in by_popularity if (user, book) not in seen] for user in set(rows.user_id)}
+    popular = {(user, book) for user, books in unseen.items() for book in books[:5]}
     assert not offered & seen and set(rows.user_id) == set(earlier.user_id)
     assert out.report("evaluation")["hits"] == len(offered & wanted) > len(popular & wanted)
 

@@ -86,7 +86,8 @@ def test_without_held_out_rows_all_rounds_are_kept(rows):
 
 @pytest.mark.parametrize("explained_rows", [7, 900])
 def test_shapley_values_equal_the_sum_over_coalitions(rows, boosted, explained_rows):
-    explained = by_key(explanations.explain_wide(boosted.forest, rows.where(F.col("id") < explained_rows), ["id"]), "id")
+    chosen = rows.where(F.col("id") < explained_rows)
+    explained = by_key(explanations.explain_wide(boosted.forest, chosen, ["id"]), "id")
     for key in range(7):
         base, contributions = _shapley_by_coalitions(boosted.forest.nodes, X[key])
         assert close(explained[key]["contributions"], contributions) and close(explained[key]["base_value"], base)
