@@ -13,7 +13,7 @@ from factorloom.functions.arrays import constant
 from factorloom.jobs.census import NOT_FIELDS, NUMERIC_FIRST, labelled_holdout, read_census, read_new_people
 from factorloom.models.descent import Schedule
 from factorloom.models.embeddings import Compute, TableLearner, TableModel
-from factorloom.models.exchange import fit_table
+from factorloom.models.exchange import fit_on_shards, fit_table
 from factorloom.models.field_machines import AttentionMachine, DeepMachine, PlainMachine
 from factorloom.operators.fields import FieldEncoder
 from factorloom.operators.metrics import exact_auc, split_report
@@ -23,6 +23,7 @@ from factorloom.operators.splits import TEST, TRAIN, rows_of
 from factorloom.plans.concurrency import concurrently
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import pin
+from factorloom.plans.shards import Shards, sharded
 from factorloom.plans.sizing import spread
 from factorloom.sources.model_store import saved_tensors, to_feature_rows, to_weights
 from factorloom.sources.outputs import Delivery, deliver
@@ -56,22 +57,22 @@ def _training_examples(census: DataFrame, out: Delivery) -> tuple[DataFrame, Fie
     return pin(encoder.to_rows(spread(people), _LABELLED).drop("n_unseen")), encoder
 
 
-def _fit_and_score(examples: DataFrame, learner: TableLearner, schedule: Schedule) -> tuple[TableModel, DataFrame]:
-    model = fit_table(rows_of(examples, TRAIN).drop("split"), ["person_id"], learner, schedule)
-    return model, pin(model.apply(examples, learner.probabilities, _LABELLED, "probability double"))
+def _scored(examples: DataFrame, learner: TableLearner, model: TableModel) -> DataFrame:
+    return pin(model.apply(examples, learner.probabilities, _LABELLED, "probability double"))
 
 
 def _train(
     census: DataFrame, out: Delivery, machine: Callable[..., TableLearner], schedule: Schedule, **options: object
 ) -> DataFrame:
     """Fit `machine(**options)`, and save it with its encoder under a name that records its sizes."""
-    examples, encoder = _training_examples(census, out)
-    model, scored = _fit_and_score(examples, machine(**options), schedule)
+    (examples, encoder), learner = _training_examples(census, out), machine(**options)
+    model = fit_table(rows_of(examples, TRAIN).drop("split"), ["person_id"], learner, schedule)
     sizes = {"epochs": schedule.epochs, "batch": schedule.batch_size}
     sizes |= {name: options[name] for name in ("factors", "units") if name in options}
     name = "-".join(["weights", *(f"{size}_{value}" for size, value in sizes.items())])
     out.model(name, model.stored(options=options, schedule=schedule._asdict()).along_with(encoder.stored()))
     out.report("training", model.history)
+    scored = _scored(examples, learner, model)
     out.report("evaluation", split_report(scored))
     return scored
 
@@ -119,14 +120,17 @@ def census_model_comparison(
     learners = {"fm": PlainMachine(), "deepfm": DeepMachine(N_FIELDS), "afm": AttentionMachine()}
     with deliver(spark, "census_model_comparison", output_dir) as out:
         examples, _ = _training_examples(read_census(spark, data_dir), out)
+        train, schedule = rows_of(examples, TRAIN).drop("split"), Schedule(epochs, BATCH_SIZE, RATES["fm"])
 
-        def contestant(name: str) -> DataFrame:
-            _, scored = _fit_and_score(examples, learners[name], Schedule(epochs, BATCH_SIZE, RATES[name]))
+        def contestant(shards: Shards, name: str) -> DataFrame:
+            model = fit_on_shards(shards, learners[name], schedule._replace(rate=RATES[name]))
+            scored = _scored(examples, learners[name], model)
             auc = exact_auc(rows_of(scored, TEST), "label", "probability").first().auc
             out.report(name, {**split_report(scored), "exact_test_auc": auc})
             return scored.select(F.lit(name).alias("model_name"), "*", F.lit(auc).cast("double").alias("test_auc"))
 
-        return reduce(DataFrame.unionByName, concurrently(spark, contestant, learners))
+        with sharded(train, ["person_id"], schedule.shards(train.count())) as shards:
+            return reduce(DataFrame.unionByName, concurrently(spark, partial(contestant, shards), learners))
 
 
 class _SavedMachine:

@@ -139,4 +139,5 @@ def similar_items_lookup(
     embeddings = read_table(spark, data_dir, "embeddings", declared=False).where(is_sound(F.col("embedding"), size))
     vectors = embeddings.select(F.col("vec_id").alias("item_id"), unit_length(F.col("embedding")).alias("vector"))
     matches = neighbours.search_few(vectors.join(parts, "item_id", "left_semi"), item_ids, k)
+    # There are at most k matches per requested id.
     return parts.join(F.broadcast(matches), "item_id").select("query_id", "rank", *parts.columns, "score")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.draws import integer_below
 from factorloom.models.layers import sigmoid, softplus
 from factorloom.models.tree_growth import Binning, BinNodes, Boosting, GrowingTree
 from factorloom.models.trees import Forest, Nodes, join_trees
@@ -111,8 +111,8 @@ def _binned_shards(
 
     keep = [key, "label", "held_out"]
     binned = map_batches(rows.select(*keep, as_vector(features).alias("values")), to_bins, keep, "bins binary")
-    dealt = binned.withColumn(SHARD, integer_below(count, "shard", key)).repartitionById(count, SHARD)
-    return Shards(pin(dealt.sortWithinPartitions(key).select(*_CARRIED, F.lit(prior).alias("margin"))), count)
+    shards = Shards.deal(binned, [key], count)
+    return replace(shards, rows=pin(shards.rows.select(*_CARRIED, F.lit(prior).alias("margin"))))
 
 
 def _with_trees_added(shards: Shards, completed: Sequence[Nodes]) -> Shards:
@@ -121,7 +121,7 @@ def _with_trees_added(shards: Shards, completed: Sequence[Nodes]) -> Shards:
     def add(batch: Batch) -> Arrays:
         return {"margin": scalars(batch, "margin") + trees.margins(unpack_rows(batch, "bins", np.uint8))}
 
-    return Shards(pin(map_batches(shards.rows, add, _CARRIED, "margin double")), shards.count)
+    return replace(shards, rows=pin(map_batches(shards.rows, add, _CARRIED, "margin double")))
 
 
 def fit_boosted(

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from factorloom.models.layers import sigmoid, softplus
 from factorloom.operators.metrics import ROC_BUCKETS
-from factorloom.plans.batches import Arrays, Batch, scalars, slices, sum_by_row
+from factorloom.plans.batches import Arrays, Batch, add_into, scalars, slices, sum_by_row
 from factorloom.plans.shards import shard_count
 
 _MOMENTUM, _SMOOTHING, _EPSILON = 0.9, 0.99, 1e-7
@@ -125,8 +125,7 @@ class _Adam:
 
 
 def _accumulate(sums: Arrays, measures: Arrays) -> None:
-    for name, value in measures.items():
-        sums[name] = sums.get(name, 0.0) + np.asarray(value, np.float64)
+    add_into(sums, {name: np.asarray(value, np.float64) for name, value in measures.items()})
 
 
 def descend(learner: Learner, weights: Arrays, rows: pa.Table, schedule: Schedule, epoch: int, shard: int) -> Arrays:

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.draws import integer_below
 from factorloom.models.descent import Context, Loss, Schedule, binary_loss, binary_measures, descend
 from factorloom.models.layers import Applied, sigmoid
 from factorloom.plans.batches import Arrays, Batch, Layout, elements, map_batches, scalars, slices, whole_column
-from factorloom.plans.shards import SHARD, shard_count
+from factorloom.plans.joins import salted_join
+from factorloom.plans.lineage import pin
+from factorloom.plans.shards import SHARD, Shards, shard_count
 from factorloom.plans.sizing import fits_broadcast
 from factorloom.sources.model_store import StoredModel, to_tensors, to_weights
 
@@ -113,11 +114,9 @@ class TableModel(NamedTuple):
             score = bound_to(table)
             return pa.concat_tables(layout.table(batch, score(batch)) for batch in slices(rows, _SCORED_ROWS_PER_CALL))
 
-        shard = integer_below(count, "shard", *keep)
-        wanted = examples.select(shard, F.explode_outer("feature_nos")).toDF("wanted_by", "feature_no").distinct()
-        fetched = wanted.join(self.table, "feature_no").repartitionById(count, "wanted_by").groupBy("wanted_by")
-        dealt = examples.withColumn(SHARD, shard).repartitionById(count, SHARD).groupBy(SHARD)
-        return dealt.cogroup(fetched).applyInArrow(score_shard, layout.schema)
+        shards = Shards.deal(examples, keep, count)
+        wanted = shards.rows.select(SHARD, F.explode_outer("feature_nos").alias("feature_no")).distinct()
+        return shards.meet(salted_join(pin(wanted), self.table, ["feature_no"], "inner"), score_shard, layout.schema)
 
     def stored(self, **settings: object) -> StoredModel:
         tables = {"rows": self.table}

@@ -4,12 +4,14 @@ An epoch is two shuffles. Each shard trains its own copies of just the rows that
 copies of a row meet, are averaged by how often each shard used them, and return to the shards they came
 from. The examples never move, and a feature found in a third of them still travels as one row per shard.
 Dense weights make the same trip, cut into rows with negative numbers that every shard holds.
+
+With thousands of shards, a common row has too many copies for one task. They are then averaged in a tree, and
+shards fetch the result by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +23,13 @@ from factorloom.functions.draws import integer_below
 from factorloom.models.descent import Schedule, summarize
 from factorloom.models.embeddings import TABLE, TableLearner, TableModel, with_slots, with_zero_row
 from factorloom.plans.batches import Arrays, elements, matrix, pack_rows, scalars, sum_by_row, to_table, unpack_rows
-from factorloom.plans.lineage import cached, pin
-from factorloom.plans.shards import SHARD
+from factorloom.plans.joins import attach
+from factorloom.plans.lineage import pin
+from factorloom.plans.shards import SHARD, Shards, sharded
 
-_TRAINED = f"feature_no bigint, {SHARD} int, uses bigint, vals binary"
-_RETURNED = f"feature_no bigint, {SHARD} int, vals binary"
-_FINAL = "feature_no bigint, vals array<float>"
+MAX_COPIES = 1024
+_COPIES = f"feature_no bigint, {SHARD} int, uses bigint, vals binary"
+_TABLE = "feature_no bigint, vals array<float>"
 _EPOCHS_PER_CHECKPOINT = 6
 
 
@@ -61,7 +64,6 @@ def _shared_start(learner: TableLearner, schedule: Schedule) -> Arrays:
 class _Epoch(NamedTuple):
     learner: TableLearner
     schedule: Schedule
-    key: Sequence[str]
     number: int
 
     def train(self, examples: pa.Table, copies: pa.Table | None) -> pa.Table:
@@ -78,8 +80,8 @@ class _Epoch(NamedTuple):
             shared, own = np.split(rows, [len(rows) - len(feature_nos)])
 
         weights = _rejoin(shared, start) | {TABLE: with_zero_row(own)}
-        ordered = with_slots(examples.sort_by([(name, "ascending") for name in self.key]), feature_nos)
-        for name, total in learner.train(weights, ordered, self.schedule, self.number, shard).items():
+        measures = learner.train(weights, with_slots(examples, feature_nos), self.schedule, self.number, shard)
+        for name, total in measures.items():
             weights[f"log/{name}"][self.number] = total / examples.num_rows
         own = weights.pop(TABLE)[:-1]
         return to_table(
@@ -91,48 +93,79 @@ class _Epoch(NamedTuple):
             }
         )
 
-    def run(self, shards: DataFrame, count: int, copies: DataFrame | None) -> DataFrame:
+    def run(self, shards: Shards, copies: DataFrame | None) -> DataFrame:
         if copies is None:
-            trained = shards.groupBy(SHARD).applyInArrow(lambda examples: self.train(examples, None), _TRAINED)
+            return shards.rows.groupBy(SHARD).applyInArrow(lambda examples: self.train(examples, None), _COPIES)
+        return shards.meet(copies, self.train, _COPIES)
+
+
+class _Means:
+    """The weighted mean of each row among some copies, in the three forms that it travels on in."""
+
+    def __init__(self, copies: pa.Table):
+        self.copies = copies.sort_by(SHARD)
+        feature_nos, uses = scalars(self.copies, "feature_no"), scalars(self.copies, "uses")
+        self.feature_nos, self.firsts, self.owners = np.unique(feature_nos, return_index=True, return_inverse=True)
+        self.uses = np.bincount(self.owners, uses).astype(np.int64)
+        shares = (uses / self.uses[self.owners]).astype(np.float32)
+        _, self.means = sum_by_row(self.owners, unpack_rows(self.copies, "vals", np.float32) * shares[:, None])
+
+    def for_every_sender(self) -> pa.Table:
+        addresses = self.copies.select(["feature_no", SHARD, "uses"])
+        return addresses.append_column("vals", pack_rows(self.means[self.owners]))
+
+    def as_one_copy(self) -> pa.Table:
+        senders, vals = scalars(self.copies, SHARD)[self.firsts], pack_rows(self.means)
+        return to_table({"feature_no": self.feature_nos, SHARD: senders, "uses": self.uses, "vals": vals})
+
+    def as_table(self) -> pa.Table:
+        return to_table({"feature_no": self.feature_nos, "vals": self.means})
+
+
+def _averaged(copies: DataFrame, shards: Shards, form: Callable[[_Means], pa.Table], returns: str) -> DataFrame:
+    """Average all copies of each row. No more than `MAX_COPIES` of one row meet at a time."""
+
+    def merged(rows: DataFrame, neighbours: int, form: Callable[[_Means], pa.Table], returns: str) -> DataFrame:
+        meeting = integer_below(shards.count, "meeting", "feature_no", F.expr(f"{SHARD} div {neighbours}"))
+        met = rows.withColumn("meeting", meeting).repartitionById(shards.tasks, "meeting").groupBy("meeting")
+        return met.applyInArrow(lambda together: form(_Means(together)), returns)
+
+    neighbours = MAX_COPIES
+    while neighbours < shards.count:
+        copies, neighbours = merged(copies, neighbours, _Means.as_one_copy, _COPIES), neighbours * MAX_COPIES
+    return merged(copies, neighbours, form, returns)
+
+
+def _train(shards: Shards, learner: TableLearner, schedule: Schedule) -> DataFrame:
+    """The final (feature_no, vals) rows, the shared ones included."""
+    copies, senders = _Epoch(learner, schedule, 0).run(shards, None), None
+    if shards.count > MAX_COPIES:
+        copies = pin(copies)
+        senders = copies.select("feature_no", SHARD)
+    for number in range(1, schedule.epochs):
+        if senders is None:
+            returned = _averaged(copies, shards, _Means.for_every_sender, _COPIES)
+            returned = returned if number % _EPOCHS_PER_CHECKPOINT else pin(returned)
         else:
-            returned = copies.repartitionById(count, SHARD).groupBy(SHARD)
-            together = shards.groupBy(SHARD).cogroup(returned)
-            trained = together.applyInArrow(lambda examples, rows: self.train(examples, rows), _TRAINED)
-        is_last = self.number + 1 == self.schedule.epochs
-        met = trained.repartition(count, "feature_no")
-        return met.mapInArrow(partial(_average_copies, is_last), _FINAL if is_last else _RETURNED)
-
-
-def _average_copies(is_last: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average each row's copies, and address the result to every sender unless training is over."""
-    if not (held := list(batches)):
-        return
-    copies = pa.Table.from_batches(held).sort_by(SHARD)
-    feature_nos, owners = np.unique(scalars(copies, "feature_no"), return_inverse=True)
-    uses = scalars(copies, "uses")
-    shares = (uses / np.bincount(owners, uses)[owners]).astype(np.float32)
-    _, means = sum_by_row(owners, unpack_rows(copies, "vals", np.float32) * shares[:, None])
-    if is_last:
-        yield from to_table({"feature_no": feature_nos, "vals": means}).to_batches()
-    else:
-        yield from copies.select(["feature_no", SHARD]).append_column("vals", pack_rows(means[owners])).to_batches()
+            means = pin(_averaged(copies, shards, _Means.as_one_copy, _COPIES).drop(SHARD))
+            returned = attach(senders, means, ["feature_no"], "inner")
+        copies = _Epoch(learner, schedule, number).run(shards, returned)
+    return pin(_averaged(copies, shards, _Means.as_table, _TABLE))
 
 
 def fit_table(
     examples: DataFrame, key: Sequence[str], learner: TableLearner, schedule: Schedule, together: Sequence[str] = ()
 ) -> TableModel:
     """Fit `learner` on examples that `key` identifies. Rows equal in `together`, if given, share a shard."""
+    with sharded(examples, key, schedule.shards(examples.count()), together) as shards:
+        return fit_on_shards(shards, learner, schedule)
+
+
+def fit_on_shards(shards: Shards, learner: TableLearner, schedule: Schedule) -> TableModel:
+    """Like `fit_table`, for several fits that share one set of cached shards."""
     if schedule.epochs < 1:
         raise ValueError("Training needs at least one epoch.")
-    count = schedule.shards(examples.count())
-    dealt = examples.withColumn(SHARD, integer_below(count, "shard", *(together or key))).repartitionById(count, SHARD)
-    rows = None
-    with cached(dealt) as shards:
-        for number in range(schedule.epochs):
-            rows = _Epoch(learner, schedule, key, number).run(shards, count, rows)
-            if (schedule.epochs - 1 - number) % _EPOCHS_PER_CHECKPOINT == 0:
-                rows = pin(rows)
-
+    rows = _train(shards, learner, schedule)
     shared, is_shared = _shared_start(learner, schedule), F.col("feature_no") < 0
     if (learned := rows.where(is_shared).toArrow()).num_rows:
         shared = _rejoin(matrix(learned.sort_by("feature_no"), "vals"), shared)

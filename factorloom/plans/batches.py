@@ -74,6 +74,11 @@ def slices(batch: Batch, rows: int) -> Iterator[Batch]:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
+def add_into(sums: Arrays, arrays: Arrays) -> None:
+    for name, values in arrays.items():
+        sums[name] = sums[name] + values if name in sums else values
+
+
 def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     width = values.shape[1]
     np.add.at(sums.reshape(-1), (rows.astype(np.intp)[:, None] * width + np.arange(width)).ravel(), values.ravel())

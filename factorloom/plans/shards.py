@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factorloom.functions.draws import integer_below
-from factorloom.plans.batches import Arrays, scalars
+from factorloom.plans.batches import Arrays, add_into, scalars
 from factorloom.plans.lineage import cached
 
 SHARD = "shard"
 # Small tables are spread over up to this many shards, as long as each keeps its fewest rows.
 _SMALL_TABLE_SHARDS = 8
+# Beyond this many shards, a task takes several in turn, which keeps stages and shuffles schedulable.
+MAX_TASKS = 20_000
 # No task, and no collect, adds up more partial results than this.
 FAN_IN = 16
 _PARTIAL_SCHEMA = f"{SHARD} int, arrays binary"
@@ -57,22 +62,53 @@ def _merge(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
     return _packed(key[0].as_py(), _added(partials))
 
 
+def _each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """One shard at a time, from a partition that is sorted by shard."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            for shard, start, rows in zip(*np.unique(scalars(batch, SHARD), return_index=True, return_counts=True)):
+                yield int(shard), batch.slice(start, rows)
+
+    for shard, own in groupby(pieces(), itemgetter(0)):
+        yield shard, pa.Table.from_batches(piece for _, piece in own)
+
+
 @dataclass(frozen=True)
 class Shards:
-    """A frame whose partitions are its shards, numbered in column `SHARD`."""
+    """Rows numbered by shard in column `SHARD`. Each of the `tasks` partitions holds whole shards, in order."""
 
     rows: DataFrame
     count: int
+    tasks: int
+
+    @classmethod
+    def deal(cls, frame: DataFrame, key: Sequence[str], count: int, together: Sequence[str] = ()) -> Shards:
+        """Deal all rows by a hash of their unique `key`, or of `together` if given, and order them repeatably."""
+        tasks = min(count, MAX_TASKS)
+        dealt = frame.withColumn(SHARD, integer_below(count, "shard", *(together or key)))
+        return cls(dealt.repartitionById(tasks, SHARD).sortWithinPartitions(SHARD, *key), count, tasks)
+
+    def meet(
+        self, other: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], returns: T.StructType | str
+    ) -> DataFrame:
+        """Send the rows of `other` to the shards that their `SHARD` names, and run `work` on each shard's two parts."""
+        visitors = other.withColumnRenamed(SHARD, "_address").repartitionById(self.tasks, "_address")
+        together = self.rows.groupBy(SHARD).cogroup(visitors.groupBy("_address"))
+        return together.applyInArrow(lambda rows, visiting: work(rows, visiting), returns)
 
     def add_up(self, partial: Callable[[int, pa.Table], Arrays]) -> Arrays:
         """Sum `partial(shard number, shard rows)` over all non-empty shards, in a tree of fixed order."""
+        tasks = self.tasks
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if held := list(batches):
-                shard = held[0][SHARD][0].as_py()
-                yield from _packed(shard, partial(shard, pa.Table.from_batches(held))).to_batches()
+            sums: Arrays = {}
+            for shard, rows in _each_shard(batches):
+                add_into(sums, partial(shard, rows))
+            if sums:
+                yield from _packed(shard % tasks, sums).to_batches()
 
-        partials, left = self.rows.mapInArrow(run, _PARTIAL_SCHEMA), self.count
+        partials, left = self.rows.mapInArrow(run, _PARTIAL_SCHEMA), tasks
         while left > FAN_IN:
             left = math.ceil(left / FAN_IN)
             parents = partials.withColumn("parent", F.col(SHARD) % left).repartitionById(left, "parent")
@@ -81,8 +117,8 @@ class Shards:
 
 
 @contextmanager
-def sharded(frame: DataFrame, key: str, count: int) -> Iterator[Shards]:
-    """Deal all rows into cached shards by a hash of their unique `key`, in a repeatable order."""
-    dealt = frame.withColumn(SHARD, integer_below(count, "shard", key)).repartitionById(count, SHARD)
-    with cached(dealt.sortWithinPartitions(SHARD, key)) as rows:
-        yield Shards(rows, count)
+def sharded(frame: DataFrame, key: Sequence[str], count: int, together: Sequence[str] = ()) -> Iterator[Shards]:
+    """Shards that are cached for repeated passes."""
+    shards = Shards.deal(frame, key, count, together)
+    with cached(shards.rows):
+        yield shards

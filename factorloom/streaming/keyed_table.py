@@ -1,4 +1,4 @@
-"""A Parquet table that a stream can upsert into at a cost that follows the changes, not the table."""
+"""A Parquet table that a stream can upsert into without rewriting it for every batch."""
 
 from __future__ import annotations
 

@@ -74,14 +74,16 @@ def test_sizes_are_measured_and_bounds_enforced(spark):
         collect_bounded(spark.range(11), 10, "ids")
 
 
-def test_shard_sums_go_through_a_tree_and_survive_failing_tasks(spark):
+def test_shard_sums_go_through_a_tree_and_survive_failing_tasks(spark, monkeypatch):
+    monkeypatch.setattr("factorloom.plans.shards.MAX_TASKS", FAN_IN + 2)
+
     def partial(shard, rows):
         if TaskContext.get().attemptNumber() == 0 and shard == 3:
             raise RuntimeError("This failure is staged by the test.")
         ids = scalars(rows, "id")
         return {"total": ids.sum(), "seen": np.bincount(ids, minlength=1000)}
 
-    with sharded(spark.range(1000), "id", count=FAN_IN + 4) as shards:
+    with sharded(spark.range(1000), ["id"], count=50) as shards:
         sums = shards.add_up(partial)
     assert sums["total"] == math.comb(1000, 2) and (sums["seen"] == 1).all()
 

@@ -93,18 +93,33 @@ def test_predictions_are_written_in_line_order(run):
     assert list(map(float, out.lines("predictions"))) == list(rows.sort_values("line_id").probability)
 
 
-def test_a_table_fit_ignores_how_rows_are_stored(spark):
-    examples = spark.range(900).selectExpr(
+@pytest.fixture(scope="module")
+def examples(spark):
+    """Seven common features and many rare ones."""
+    return spark.range(900).selectExpr(
         "id",
         "int(id % 7 < 3) AS label",
         "array(id % 7, 7 + id % 300) AS feature_nos",
         "array(1D, 1D) AS feature_values",
     )
-    schedule = Schedule(epochs=2, batch_size=32, rate=0.1, rows_per_shard=300)
-    layouts = examples, examples.repartition(5)
-    first, second = (fit_table(layout, ["id"], PlainMachine(), schedule) for layout in layouts)
-    assert sorted(first.table.collect()) == sorted(second.table.collect()) and first.table.count() == 307
-    assert first.history == second.history and first.history[-1]["accuracy"] > 0.9
+
+
+def _fit_in_five_shards(examples) -> tuple[list, list]:
+    model = fit_table(examples, ["id"], PlainMachine(), Schedule(epochs=2, batch_size=16, rate=0.1, rows_per_shard=180))
+    return [row.vals for row in sorted(model.table.collect())], model.history
+
+
+def test_a_table_fit_ignores_how_rows_are_stored(examples):
+    rows, history = _fit_in_five_shards(examples)
+    assert len(rows) == 307 and history[-1]["accuracy"] > 0.9
+    assert _fit_in_five_shards(examples.repartition(7)) == (rows, history)
+
+
+def test_averaging_copies_in_a_tree_gives_the_same_table(examples, monkeypatch, either_join):
+    direct, _ = _fit_in_five_shards(examples)
+    monkeypatch.setattr("factorloom.models.exchange.MAX_COPIES", 2)
+    monkeypatch.setattr("factorloom.plans.shards.MAX_TASKS", 2)
+    assert close(_fit_in_five_shards(examples)[0], direct, 1e-3)
 
 
 def test_the_fuel_network_stops_ten_epochs_after_its_best(run):
