@@ -22,7 +22,10 @@ from factorloom.plans.sizing import fits_broadcast, task_slots
 
 PAIR = ("state_no", "action_no")
 _CHUNK = ("run_id", "chunk")
-_REPLAYED = "run_id bigint, chunk bigint, state_no int, action_no int, visits bigint, start double, q double"
+_PLACE = "run_id bigint, chunk bigint, state_no int, action_no int"
+_REPLAYED, _STARTS = f"{_PLACE}, visits bigint, start double, q double", f"{_PLACE}, start double, moved boolean"
+# A starting value that changes by less than this, relatively, has settled.
+_SETTLED = 1e-12
 
 
 class QLearning(NamedTuple):
@@ -63,33 +66,55 @@ def _replay_chunk(rule: QLearning, steps: pa.Table, starts: pa.Table | None) ->
     )
 
 
+def _better_starts(rule: QLearning, replayed: pa.Table) -> pa.Table:
+    """For one state of one run: the values that each chunk should start from, and whether they have `moved`.
+
+    A chunk hands on what it ended with, corrected by as much of its own wrong start as its visits left over.
+    """
+    rows = replayed.sort_by([("chunk", "ascending"), ("action_no", "ascending")])
+    start, end, visits = (scalars(rows, name).reshape(-1, rule.actions) for name in ("start", "q", "visits"))
+    left_over, better = (1 - rule.rate) ** visits, np.zeros_like(start)
+    for chunk in range(len(start) - 1):
+        better[chunk + 1] = end[chunk] + left_over[chunk] * (better[chunk] - start[chunk])
+    moved = np.abs(better - start) > _SETTLED * (1 + np.abs(start))
+    places = {name: rows[name] for name in (*_CHUNK, *PAIR)}
+    return to_table(places | {"start": better.ravel(), "moved": moved.ravel()})
+
+
 def _by_chunk(frame: DataFrame) -> GroupedData:
     return frame.repartition(task_slots(frame.sparkSession), *_CHUNK).groupBy(*_CHUNK)
 
 
-def replay_runs(steps: DataFrame, rule: QLearning, chunk_steps: int = 1_000_000, tolerance: float = 1e-13) -> DataFrame:
+def _settled(replayed: DataFrame, chunks: DataFrame, rule: QLearning) -> DataFrame:
+    """Replay the chunks whose starts have moved, until there are none."""
+    while True:
+        by_state = replayed.groupBy("run_id", "state_no")
+        starts = pin(by_state.applyInArrow(lambda rows: _better_starts(rule, rows), _STARTS))
+        stale = starts.where("moved").select(*_CHUNK).distinct()
+        if stale.isEmpty():
+            return replayed
+        steps, given = (_by_chunk(frame.join(stale, list(_CHUNK), "left_semi")) for frame in (chunks, starts))
+        again = steps.cogroup(given).applyInArrow(lambda rows, values: _replay_chunk(rule, rows, values), _REPLAYED)
+        replayed = pin(replayed.join(stale, list(_CHUNK), "left_anti").unionByName(again))
+
+
+def replay_runs(steps: DataFrame, rule: QLearning, chunk_steps: int = 500_000) -> DataFrame:
     """Each run's own table after taking its distinct steps by ascending `step_id`: `visits` and `q` per pair.
 
-    The rule is sequential, yet no task holds more than `chunk_steps` steps. A long run is cut into chunks
-    that are all replayed at once, each from the values that the chunks before it ended with last time,
-    and again whenever those change. The k-th chunk is exact after k passes at the latest, and since every
-    update forgets part of the old value, the starts settle far sooner.
+    The rule is sequential, yet no task holds more than `chunk_steps` steps. A longer run is cut into chunks
+    that are all replayed at once from estimated starting values, and again as the estimates improve. Each
+    pass shrinks their error by at least the discount, however many chunks there are, and the k-th chunk is
+    exact after k passes.
     """
     needed = steps.select("run_id", "step_id", *PAIR, "reward", "next_state_no")
     numbered = running_totals(needed, ["run_id"], ["step_id"], position=F.lit(1))
     chunks = numbered.withColumn("chunk", F.expr(f"(position - 1) div {chunk_steps:d}")).drop(RANGE, "position")
     replayed = pin(_by_chunk(chunks).applyInArrow(lambda rows: _replay_chunk(rule, rows, None), _REPLAYED))
 
-    handed_over = F.lag("q", default=0.0).over(Window.partitionBy("run_id", *PAIR).orderBy("chunk"))
-    has_moved = F.abs(handed_over - F.col("start")) > tolerance * (1 + F.abs("start"))
-    while True:
-        starts = pin(replayed.select(*_CHUNK, *PAIR, has_moved.alias("has_moved"), handed_over.alias("start")))
-        stale = starts.where("has_moved").select(*_CHUNK).distinct()
-        if stale.isEmpty():
-            break
-        rows, given = (_by_chunk(frame.join(stale, list(_CHUNK), "left_semi")) for frame in (chunks, starts))
-        again = rows.cogroup(given).applyInArrow(lambda rows, given: _replay_chunk(rule, rows, given), _REPLAYED)
-        replayed = pin(replayed.join(stale, list(_CHUNK), "left_anti").unionByName(again))
+    long_runs = replayed.where(F.col("chunk") == 1).select("run_id").distinct()
+    if not long_runs.isEmpty():
+        unsettled = (pin(attach(frame, long_runs, ["run_id"], "left_semi")) for frame in (replayed, chunks))
+        replayed = _settled(*unsettled, rule).unionByName(attach(replayed, long_runs, ["run_id"], "left_anti"))
     visited = replayed.where(F.col("visits") > 0)
     return visited.groupBy("run_id", *PAIR).agg(F.sum("visits").alias("visits"), F.max_by("q", "chunk").alias("q"))
 
