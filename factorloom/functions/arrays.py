@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +17,13 @@ ZERO_LENGTH = 1e-10
 
 def constant(values: object, data_type: str) -> Column:
     """A nested literal of any size in one call; the optimizer folds it into a constant."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+    return F.from_json(F.lit(json.dumps(values)), data_type, {"mode": "FAILFAST"})
+
+
+def lookup(text: Column, values: Mapping[str, object], value_type: str) -> Column:
+    """The value for a text in a small mapping, or null."""
+    keys = constant(list(values), "array<string>")
+    return F.try_element_at(F.map_from_arrays(keys, constant(list(values.values()), f"array<{value_type}>")), text)
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:

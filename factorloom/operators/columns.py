@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import constant
+from factorloom.functions.arrays import lookup
 from factorloom.functions.draws import integer_below
 
 
@@ -30,8 +30,7 @@ def hash_bucket(buckets: int, *values: Column) -> Column:
 
 def embed(value: Column, vectors: Mapping[str, Sequence[float]], size: int) -> Column:
     """The vector of a category in a small vocabulary; zeros for null and unknown values."""
-    known = F.try_element_at(constant(dict(vectors), "map<string, array<double>>"), value)
-    return F.coalesce(known, F.array_repeat(F.lit(0.0), size))
+    return F.coalesce(lookup(value, vectors, "array<double>"), F.array_repeat(F.lit(0.0), size))
 
 
 def assemble(numbers: Mapping[str, Column], blocks: Mapping[str, Column]) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import constant
+from factorloom.functions.arrays import constant, lookup
 from factorloom.functions.numeric import clip, finite_or_null
 from factorloom.operators.scaling import MinMaxScaler
 from factorloom.plans.joins import attach, attach_each
@@ -136,15 +136,12 @@ class FieldEncoder:
         vocabularies = {i: {} for i in range(len(self.fields.names)) if i not in joined}
         for field_no, token, feature_no in entries.where(~F.col("field_no").isin(joined)).collect():
             vocabularies[field_no][token] = feature_no
-        inlined = {
-            f"_feature{i}": F.try_element_at(constant(vocabulary, "map<string, bigint>"), f"_token{i}")
-            for i, vocabulary in vocabularies.items()
-        }
-        lookups = [
+        inlined = {f"_feature{i}": lookup(F.col(f"_token{i}"), known, "bigint") for i, known in vocabularies.items()}
+        tables = [
             (entries.where(f"field_no = {i}").drop("field_no").toDF(f"_token{i}", f"_feature{i}"), [f"_token{i}"])
             for i in joined
         ]
-        return attach_each(rows.withColumns(inlined), lookups)
+        return attach_each(rows.withColumns(inlined), tables)
 
     def to_rows(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row: `feature_nos` and `feature_values` in field order, and `n_unseen`.

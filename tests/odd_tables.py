@@ -22,7 +22,7 @@ ALL_SCHEMAS = SCHEMAS | {
     "embeddings": "vec_id bigint, embedding array<float>",
     "part": "p_partkey bigint, p_name string, p_brand string",
 }
-TEXTS = [None, "", " ", " ?", "a", "A", "a ", "\u00e1", "a-b", "\uff5e", "\U0001f600", "x" * 5000]
+TEXTS = [None, "", " ", " ?", "a", "A", "a ", "\u00e1", "a-b", "\uff5e", "\U0001f600", "x" * 60_000]
 CSV_TEXTS = [*TEXTS, "a,b", '"', '""', 'say "hi"', "\\", "\\N", "\\n", '\\"', "a\nb", "a\r\nb", "\r", "\0", "\t", "#"]
 CSV_TEXTS += ["null", "NaN", "\ufeffa", "a\u2028b", "\x01"]
 
