@@ -26,6 +26,7 @@ _OPTION_FORMS = {
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name, from the `__all__` of the modules in `factorloom.jobs`."""
     names = (found.name for found in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."))
     modules = map(importlib.import_module, names)
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
@@ -49,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, result_dir = options.pop("job"), options.pop("result_dir")
+    job = options.pop("job")
+    result_dir = options.pop("result_dir")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("factorloom").setLevel(logging.INFO)
     result = job(get_session(), **options)

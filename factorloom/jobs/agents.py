@@ -33,8 +33,10 @@ __all__ = [
     "trailing_reward",
 ]
 
-POLE_READINGS, POLE_ACTIONS = 4, 2
-TAXI_STATES, TAXI_ACTIONS = 500, 6
+POLE_READINGS = 4
+POLE_ACTIONS = 2
+TAXI_STATES = 500
+TAXI_ACTIONS = 6
 TAXI_RULE = q_tables.QLearning(TAXI_ACTIONS)
 BUFFER_CAPACITY = 10_000
 TRAILING_EPISODES = 100

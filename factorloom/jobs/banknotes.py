@@ -57,7 +57,8 @@ def banknote_fm_train(
     with deliver(spark, "banknote_fm_train", output_dir) as out:
         scaled, scaler = _scaled(out.quarantine(_banknotes(spark, data_dir, text_dir)))
         notes = split_stratified(scaled, "line_id", "label", TEST_SHARE)
-        machine, schedule = FactorizationMachine(len(MEASURES)), Schedule(epochs, batch_size, rate)
+        machine = FactorizationMachine(len(MEASURES))
+        schedule = Schedule(epochs, batch_size, rate)
         fitted = fit_averaged(_examples(rows_of(notes, TRAIN)), "line_id", machine, schedule)
         out.model("model", fitted.stored(spark, **asdict(scaler)))
 

@@ -63,6 +63,7 @@ def labelled_holdout(census: DataFrame) -> Screened:
 
 
 def read_new_people(spark: SparkSession, data_dir: str, text_dir: str | None) -> Screened:
+    """The fields and `income` of every well-formed line of the headerless census files."""
     columns = dict.fromkeys([*FIELDS.names, "income"], delimited.TEXT)
     columns |= dict.fromkeys(FIELDS.numeric, delimited.INTEGER_OR_EMPTY)
     return delimited.parse_positional(read_lines(spark, data_dir, "census", text_dir), columns)

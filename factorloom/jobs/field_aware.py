@@ -46,7 +46,8 @@ def ffm_text_read(
 ) -> DataFrame:
     """Read the train and test files into one row per token, setting malformed lines aside."""
     with deliver(spark, "ffm_text_read", output_dir) as out:
-        train, test = _lines(spark, data_dir, "ffm_train", train_dir), _lines(spark, data_dir, "ffm_test", test_dir)
+        train = _lines(spark, data_dir, "ffm_train", train_dir)
+        test = _lines(spark, data_dir, "ffm_test", test_dir)
         lines = out.quarantine(Screened(*map(DataFrame.unionByName, train, test)))
     # No kept line is empty. The outer form spares Spark from parsing each line again just to check that.
     tokens = lines.select("line_id", "file_kind", "label", F.posexplode_outer("tokens").alias("token_no", "token"))

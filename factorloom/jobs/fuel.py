@@ -33,7 +33,8 @@ MEASURES = ("cylinders", "displacement", "horsepower", "weight", "acceleration",
 COLUMNS = dict.fromkeys(("mpg", *MEASURES, "origin"), delimited.NUMBER_OR_MARK)
 ORIGINS = {f"origin_{code}": code for code in (1, 2, 3)}
 INPUTS = (*MEASURES, *ORIGINS)
-SAMPLE_SHARE, VALID_SHARE = 0.8, 0.2
+SAMPLE_SHARE = 0.8
+VALID_SHARE = 0.2
 HISTOGRAM_BINS = 25
 
 

@@ -43,9 +43,11 @@ __all__ = [
 ]
 
 N_FIELDS = len(NUMERIC_FIRST.names)
-EPOCHS, BATCH_SIZE = 5, 64
+EPOCHS = 5
+BATCH_SIZE = 64
 RATES = {"fm": 0.08, "deepfm": 0.012, "afm": 0.08}
-SAVED_DEEP, SAVED_ATTENTIONAL = DeepMachine(N_FIELDS), AttentionMachine()
+SAVED_DEEP = DeepMachine(N_FIELDS)
+SAVED_ATTENTIONAL = AttentionMachine()
 _LABELLED = ("person_id", "label", "split")
 
 
@@ -65,7 +67,8 @@ def _train(
     census: DataFrame, out: Delivery, machine: Callable[..., TableLearner], schedule: Schedule, **options: object
 ) -> DataFrame:
     """Fit `machine(**options)`, and save it with its encoder under a name that records its sizes."""
-    (examples, encoder), learner = _training_examples(census, out), machine(**options)
+    examples, encoder = _training_examples(census, out)
+    learner = machine(**options)
     model = fit_table(rows_of(examples, TRAIN).drop("split"), ["person_id"], learner, schedule)
     sizes = {"epochs": schedule.epochs, "batch": schedule.batch_size}
     sizes |= {name: options[name] for name in ("factors", "units") if name in options}
@@ -120,7 +123,8 @@ def census_model_comparison(
     learners = {"fm": PlainMachine(), "deepfm": DeepMachine(N_FIELDS), "afm": AttentionMachine()}
     with deliver(spark, "census_model_comparison", output_dir) as out:
         examples, _ = _training_examples(read_census(spark, data_dir), out)
-        train, schedule = rows_of(examples, TRAIN).drop("split"), Schedule(epochs, BATCH_SIZE, RATES["fm"])
+        train = rows_of(examples, TRAIN).drop("split")
+        schedule = Schedule(epochs, BATCH_SIZE, RATES["fm"])
 
         def contestant(shards: Shards, name: str) -> DataFrame:
             model = fit_on_shards(shards, learners[name], schedule._replace(rate=RATES[name]))
@@ -140,7 +144,8 @@ class _SavedMachine:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str, per_feature: str, width: int):
-        tensors, self.census = saved_tensors(spark, data_dir, name), read_table(spark, data_dir, "census")
+        tensors = saved_tensors(spark, data_dir, name)
+        self.census = read_table(spark, data_dir, "census")
         rows = pin(to_feature_rows(tensors, ["w", per_feature], by="row_name"))
         scaler = MinMaxScaler.fit(self.census, NUMERIC_FIRST.numeric)
         self.encoder = FieldEncoder.from_names(rows.drop("vals"), NUMERIC_FIRST, scaler)

@@ -109,7 +109,8 @@ def loans_dictionary_extend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_deliveries: int = 6
 ) -> DataFrame:
     """Store the category dictionary of the first deliveries, then extend it by the later ones."""
-    loans, is_early = read_table(spark, data_dir, "loans"), F.col("delivery_no") <= first_deliveries
+    loans = read_table(spark, data_dir, "loans")
+    is_early = F.col("delivery_no") <= first_deliveries
     with deliver(spark, "loans_dictionary_extend", output_dir) as out:
         BACKGROUND_FIELDS.fit(loans.where(is_early), _ARRIVAL).write.parquet(out.path("dictionary"))
         dictionary = merge_delivery(loans.where(~is_early), out.path("dictionary"))

@@ -30,7 +30,8 @@ __all__ = [
 ]
 
 SAVED_FACTORS = 10
-RECOMMENDED, SIMILAR = 5, 10
+RECOMMENDED = 5
+SIMILAR = 10
 
 
 def book_representations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,8 @@ def recommend_top_books_approx(spark: SparkSession, data_dir: str, k: int = RECO
 
 def precision_at_5(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each user's top five books that user has rated, and the mean precision over users."""
-    (index, users), rated = _index_and_users(spark, data_dir), _rated(spark, data_dir)
+    index, users = _index_and_users(spark, data_dir)
+    rated = _rated(spark, data_dir)
     judged = users.join(rated.select("query_id").distinct(), "query_id", "left_semi")
     hits = neighbours.hits_per_query(index, judged, rated, RECOMMENDED)
     return _with_mean(hits.withColumn("precision", F.col("hits") / RECOMMENDED), "precision")

@@ -20,7 +20,8 @@ __all__ = [
     "running_accuracy",
 ]
 
-LABEL, PROBABILITY = "y_true", "y_pred"
+LABEL = "y_true"
+PROBABILITY = "y_pred"
 PHASE = ("trial_id", "phase")
 EPOCH = (*PHASE, "epoch_no")
 

@@ -22,12 +22,23 @@ from factorloom.models.layers import sigmoid, softplus
 from factorloom.models.tree_growth import Binning, BinNodes, Boosting, GrowingTree
 from factorloom.models.trees import Forest, Nodes, join_trees
 from factorloom.operators.statistics import as_vector, cells
-from factorloom.plans.batches import Arrays, Batch, map_batches, matrix, pack_rows, scalars, unpack_rows
-from factorloom.plans.lineage import pin
+from factorloom.plans.batches import (
+    Arrays,
+    Batch,
+    add_into,
+    map_batches,
+    matrix,
+    pack_rows,
+    scalars,
+    slices,
+    unpack_rows,
+)
+from factorloom.plans.lineage import cached, pin
 from factorloom.plans.shards import SHARD, Shards, shard_count
 
 # Completed trees are added to the rows' stored margins once this many have gathered.
 _TREES_PER_CHECKPOINT = 20
+_ROWS_PER_CALL = 16_384
 _CARRIED = (SHARD, "label", "held_out", "bins")
 
 
@@ -50,46 +61,82 @@ class _Pass(NamedTuple):
     n_cells: int
 
     def sums(self, shard: int, rows: pa.Table) -> Arrays:
-        """Gradient, curvature and rows per unfinished leaf and per histogram cell.
-
-        Zeros, which are most of a sparse table, are left out of the histograms and inferred later.
-        """
-        bins, labels, held_out = unpack_rows(rows, "bins", np.uint8), scalars(rows, "label"), scalars(rows, "held_out")
-        leaves, first, train = self.trees.leaves(bins), self.completed, ~held_out
-        ahead = np.column_stack([scalars(rows, "margin"), self.trees.value[leaves]]).cumsum(axis=1)
-        valid_loss = softplus(ahead[held_out, first] * (1 - 2 * labels[held_out])).sum()
-
-        bins, leaves, chances = bins[train], leaves[train, first:], sigmoid(ahead[train, first:-1])
-        amounts = (chances - labels[train, None], chances * (1 - chances), np.ones_like(chances))
+        """The held-out loss, and gradient, curvature and rows per unfinished leaf and per histogram cell."""
+        sums: Arrays = {}
+        for batch in slices(rows, _ROWS_PER_CALL):
+            add_into(sums, self._batch_sums(batch))
+        return sums
+
+    def _histograms(self, bins: np.ndarray, leaves: np.ndarray, amounts: Sequence[np.ndarray]) -> np.ndarray:
+        """Zeros, which are most of a sparse table, are left out here and inferred from the leaves' sums."""
         row, feature = np.divmod(np.flatnonzero(bins != self.zero_bins), bins.shape[1])
         cell = self.starts[feature] + bins[row, feature]
         targets = ((self.slots[leaves] * self.n_cells).take(row, axis=0) + cell[:, None]).ravel()
         histograms = np.empty((len(amounts), (self.slots.max() + 1) * self.n_cells), np.float32)
         for histogram, amount in zip(histograms, amounts):
             histogram[:] = np.bincount(targets, amount.take(row, axis=0).ravel(), len(histogram))
+        return histograms.reshape(len(amounts), -1, self.n_cells)[:, 1:]
+
+    def _batch_sums(self, batch: Batch) -> Arrays:
+        bins = unpack_rows(batch, "bins", np.uint8)
+        labels = scalars(batch, "label")
+        held_out = scalars(batch, "held_out")
+        reached = self.trees.leaves(bins)
+        # Column t is the margin from everything ahead of tree t.
+        ahead = np.column_stack([scalars(batch, "margin"), self.trees.value[reached]]).cumsum(axis=1)
+        valid_loss = softplus(ahead[held_out, self.completed] * (1 - 2 * labels[held_out])).sum()
+
+        leaves = reached[~held_out, self.completed :]
+        chances = sigmoid(ahead[~held_out, self.completed : -1])
+        amounts = (chances - labels[~held_out, None], chances * (1 - chances), np.ones_like(chances))
         per_leaf = [np.bincount(leaves.ravel(), amount.ravel(), len(self.slots)) for amount in amounts]
         return {
             "valid_loss": valid_loss,
             "leaves": np.array(per_leaf, np.float64),
-            "cells": histograms.reshape(len(amounts), -1, self.n_cells)[:, 1:],
+            "cells": self._histograms(bins[~held_out], leaves, amounts),
         }
 
 
-def _advance(
-    shards: Shards, completed: Sequence[Nodes], growing: list[GrowingTree], binning: Binning
-) -> tuple[float, Nodes | None]:
-    """Run one pass. Returns the summed held-out loss of the completed trees, and the tree it completed, if any."""
-    trees = BinNodes(*join_trees([*completed, *(tree.nodes for tree in growing)]))
-    roots = trees.roots[len(completed) :]
-    open_nodes = [root + node for tree, root in zip(growing, roots) for node in tree.open]
-    slots = np.zeros(len(trees.left), np.intp)
-    slots[open_nodes] = np.arange(len(open_nodes)) + 1
-    sums = shards.add_up(_Pass(trees, len(completed), slots, binning.starts, binning.zero_bins, binning.n_cells).sums)
-    oldest_is_grown = bool(growing) and not growing[0].open
-    for tree, root in zip(growing, roots):
-        histograms = {node: sums["cells"][:, slots[root + node] - 1] for node in tree.open}
-        tree.advance(sums["leaves"][:, root : root + tree.size], histograms, binning)
-    return float(sums["valid_loss"]), growing.pop(0).nodes if oldest_is_grown else None
+class _Line:
+    """The trees that are completed and those that still grow, oldest first."""
+
+    def __init__(self, binning: Binning, settings: Boosting, n_held_out: int):
+        self.binning = binning
+        self.settings = settings
+        self.n_held_out = n_held_out
+        self.completed: list[Nodes] = []
+        self.growing: list[GrowingTree] = []
+        self.losses: list[float] = []
+
+    @property
+    def best_round(self) -> int:
+        return int(np.argmin(self.losses)) + 1 if self.losses and self.n_held_out else len(self.losses)
+
+    @property
+    def has_stopped(self) -> bool:
+        return len(self.losses) >= min(self.settings.max_rounds, self.best_round + self.settings.patience)
+
+    def advance(self, shards: Shards, in_margins: int) -> None:
+        """Run one pass over shards whose stored margins include the first `in_margins` trees."""
+        if len(self.completed) + len(self.growing) < self.settings.max_rounds:
+            self.growing.append(GrowingTree(self.settings))
+        recent = self.completed[in_margins:]
+        trees = BinNodes(*join_trees([*recent, *(tree.nodes for tree in self.growing)]))
+        placed = list(zip(self.growing, trees.roots[len(recent) :]))
+        open_nodes = [root + node for tree, root in placed for node in tree.open]
+        slots = np.zeros(len(trees.left), np.intp)
+        slots[open_nodes] = np.arange(len(open_nodes)) + 1
+        layout = self.binning.starts, self.binning.zero_bins, self.binning.n_cells
+        sums = shards.add_up(_Pass(trees, len(recent), slots, *layout).sums)
+
+        if len(self.losses) < len(self.completed):
+            self.losses.append(float(sums["valid_loss"]) / max(self.n_held_out, 1))
+        oldest_is_grown = bool(self.growing) and not self.growing[0].open
+        for tree, root in placed:
+            histograms = {node: sums["cells"][:, slots[root + node] - 1] for node in tree.open}
+            tree.advance(sums["leaves"][:, root : root + tree.size], histograms, self.binning)
+        if oldest_is_grown:
+            self.completed.append(self.growing.pop(0).nodes)
 
 
 def _fit_binning(frame: DataFrame, features: Sequence[str], bins: int) -> Binning:
@@ -124,6 +171,19 @@ def _with_trees_added(shards: Shards, completed: Sequence[Nodes]) -> Shards:
     return replace(shards, rows=pin(map_batches(shards.rows, add, _CARRIED, "margin double")))
 
 
+def _grow(line: _Line, shards: Shards) -> None:
+    """Advance until the line stops. Passes read a cache, behind which stands the latest checkpoint."""
+    in_margins = 0
+    while True:
+        with cached(shards.rows):
+            while not line.has_stopped and len(line.completed) <= in_margins + _TREES_PER_CHECKPOINT:
+                line.advance(shards, in_margins)
+            if line.has_stopped:
+                return
+            shards = _with_trees_added(shards, line.completed[in_margins : in_margins + _TREES_PER_CHECKPOINT])
+        in_margins += _TREES_PER_CHECKPOINT
+
+
 def fit_boosted(
     frame: DataFrame, key: str, features: Sequence[str], label: str, held_out: Column, settings: Boosting = Boosting()
 ) -> Boosted:
@@ -131,7 +191,10 @@ def fit_boosted(
 
     Null and non-finite features are missing, and each split learns which way they go.
     """
-    rows, training = frame.withColumns({"label": F.col(label), "held_out": held_out}), ~F.col("held_out")
+    if min(settings.max_rounds, settings.patience) < 1:
+        raise ValueError("Boosting needs at least one tree and a patience of at least one.")
+    rows = frame.withColumns({"label": F.col(label), "held_out": held_out})
+    training = ~F.col("held_out")
     positives = F.sum(F.when(training, F.col("label")))
     n, n_train, n_positive = rows.agg(F.count("*"), F.count_if(training), positives).first()
     if not n_train:
@@ -139,22 +202,9 @@ def fit_boosted(
     prior = math.log((n_positive + 0.5) / (n_train - n_positive + 0.5))
     binning = _fit_binning(rows.where(training), features, settings.bins)
     shards = _binned_shards(rows, key, features, binning, prior, shard_count(n, settings.rows_per_shard))
+    line = _Line(binning, settings, n - n_train)
+    _grow(line, shards)
 
-    completed: list[Nodes] = []
-    growing: list[GrowingTree] = []
-    losses: list[float] = []
-    in_margins = best_round = 0
-    while len(losses) < min(settings.max_rounds, best_round + settings.patience):
-        if len(completed) + len(growing) < settings.max_rounds:
-            growing.append(GrowingTree(settings))
-        if growing and len(completed) - in_margins >= _TREES_PER_CHECKPOINT:
-            shards, in_margins = _with_trees_added(shards, completed[in_margins:]), len(completed)
-        loss, tree = _advance(shards, completed[in_margins:], growing, binning)
-        if len(losses) < len(completed):
-            losses.append(loss / max(n - n_train, 1))
-            best_round = int(np.argmin(losses)) + 1 if n > n_train else len(losses)
-        if tree is not None:
-            completed.append(tree)
-
-    nodes = join_trees([completed[0]._replace(value=completed[0].value + prior), *completed[1:best_round]])
-    return Boosted(Forest(binning.with_real_thresholds(nodes), features, infinite_is_missing=True), losses)
+    first, *others = line.completed[: line.best_round]
+    nodes = binning.with_real_thresholds(join_trees([first._replace(value=first.value + prior), *others]))
+    return Boosted(Forest(nodes, features, infinite_is_missing=True), line.losses)

@@ -13,7 +13,9 @@ from factorloom.operators.metrics import ROC_BUCKETS
 from factorloom.plans.batches import Arrays, Batch, add_into, scalars, slices, sum_by_row
 from factorloom.plans.shards import shard_count
 
-_MOMENTUM, _SMOOTHING, _EPSILON = 0.9, 0.99, 1e-7
+_MOMENTUM = 0.9
+_SMOOTHING = 0.99
+_EPSILON = 1e-7
 # Averaging shards that have each made only a step or two would waste most of an epoch.
 _FEWEST_BATCHES = 20
 
@@ -42,6 +44,8 @@ class Schedule(NamedTuple):
 
 
 class Context(NamedTuple):
+    """What a loss may need beside the weights: random draws, and a copy of the weights from a while ago."""
+
     rng: np.random.Generator
     frozen: Arrays
     training: bool
@@ -66,6 +70,8 @@ class RowGradient(NamedTuple):
 
 
 class Learner(Protocol):
+    """A model as training sees it: named weight matrices and a loss over a batch of rows."""
+
     def initial(self, rng: np.random.Generator) -> Arrays: ...
 
     def loss(self, weights: Arrays, batch: Batch, context: Context) -> Loss: ...
@@ -76,6 +82,7 @@ def row_gradient(rows: np.ndarray, values: np.ndarray) -> RowGradient:
 
 
 def gradients_of(backward: Callable[[np.ndarray, dict], object], slope: np.ndarray) -> dict:
+    """Run a backward pass and collect the weight gradients that it records."""
     gradients: dict = {}
     backward(slope, gradients)
     return gradients
@@ -92,6 +99,7 @@ def binary_measures(labels: np.ndarray, margins: np.ndarray) -> Arrays:
 
 
 def binary_loss(batch: Batch, margins: np.ndarray, backward: Callable[[np.ndarray, dict], object]) -> Loss:
+    """Log loss of log-odds against `label`. `backward` carries the margins' gradient to the weights."""
     labels = scalars(batch, "label")
     slope = (sigmoid(margins) - labels).astype(margins.dtype) / len(labels)
     return Loss(binary_measures(labels, margins), lambda: gradients_of(backward, slope))
@@ -143,7 +151,8 @@ def descend(learner: Learner, weights: Arrays, rows: pa.Table, schedule: Schedul
 
 def measure(learner: Learner, weights: Arrays, rows: pa.Table, schedule: Schedule, shard: int) -> Arrays:
     """The summed measures of `rows` without learning from them."""
-    context, sums = Context(schedule.rng(shard), weights, training=False), {}
+    context = Context(schedule.rng(shard), weights, training=False)
+    sums = {}
     for batch in slices(rows, schedule.batch_size):
         _accumulate(sums, learner.loss(weights, batch, context).measures)
     return sums

@@ -75,7 +75,8 @@ class TableLearner:
 
 def with_slots(examples: Batch, feature_nos: np.ndarray) -> Batch:
     """Add `slots`: where each of an example's features stands in the ascending `feature_nos`, or -1."""
-    wanted, offsets = elements(examples, "feature_nos"), whole_column(examples, "feature_nos").offsets.to_numpy()
+    wanted = elements(examples, "feature_nos")
+    offsets = whole_column(examples, "feature_nos").offsets.to_numpy()
     places = np.searchsorted(feature_nos, wanted)
     is_known = len(feature_nos) and feature_nos.take(places, mode="clip") == wanted
     slots = pa.ListArray.from_arrays(offsets - offsets[0], np.where(is_known, places, -1))
@@ -87,6 +88,8 @@ def with_zero_row(rows: np.ndarray) -> np.ndarray:
 
 
 class TableModel(NamedTuple):
+    """A fitted table of `width` values per row, with the model's dense weights and each epoch's measures."""
+
     table: DataFrame
     width: int
     weights: Arrays
@@ -108,7 +111,8 @@ class TableModel(NamedTuple):
         if fits_broadcast(self.table):
             return map_batches(examples, bound_to(self.table.toArrow()), keep, returns, _SCORED_ROWS_PER_CALL)
 
-        layout, count = Layout(examples, keep, returns), shard_count(examples.count(), _SCORED_ROWS_PER_SHARD)
+        layout = Layout(examples, keep, returns)
+        count = shard_count(examples.count(), _SCORED_ROWS_PER_SHARD)
 
         def score_shard(rows: pa.Table, table: pa.Table) -> pa.Table:
             score = bound_to(table)

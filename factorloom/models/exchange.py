@@ -68,7 +68,9 @@ class _Epoch(NamedTuple):
 
     def train(self, examples: pa.Table, copies: pa.Table | None) -> pa.Table:
         """One shard's pass, from the averaged `copies` of its rows or, at first, from their starting values."""
-        learner, shard, start = self.learner, examples[SHARD][0].as_py(), _shared_start(self.learner, self.schedule)
+        learner = self.learner
+        shard = examples[SHARD][0].as_py()
+        start = _shared_start(self.learner, self.schedule)
         mentioned = elements(examples, "feature_nos")
         feature_nos, uses = np.unique(mentioned[mentioned >= 0], return_counts=True)
         if copies is None:
@@ -104,7 +106,8 @@ class _Means:
 
     def __init__(self, copies: pa.Table):
         self.copies = copies.sort_by(SHARD)
-        feature_nos, uses = scalars(self.copies, "feature_no"), scalars(self.copies, "uses")
+        feature_nos = scalars(self.copies, "feature_no")
+        uses = scalars(self.copies, "uses")
         self.feature_nos, self.firsts, self.owners = np.unique(feature_nos, return_index=True, return_inverse=True)
         self.uses = np.bincount(self.owners, uses).astype(np.int64)
         shares = (uses / self.uses[self.owners]).astype(np.float32)
@@ -115,7 +118,8 @@ class _Means:
         return addresses.append_column("vals", pack_rows(self.means[self.owners]))
 
     def as_one_copy(self) -> pa.Table:
-        senders, vals = scalars(self.copies, SHARD)[self.firsts], pack_rows(self.means)
+        senders = scalars(self.copies, SHARD)[self.firsts]
+        vals = pack_rows(self.means)
         return to_table({"feature_no": self.feature_nos, SHARD: senders, "uses": self.uses, "vals": vals})
 
     def as_table(self) -> pa.Table:
@@ -132,13 +136,15 @@ def _averaged(copies: DataFrame, shards: Shards, form: Callable[[_Means], pa.Tab
 
     neighbours = MAX_COPIES
     while neighbours < shards.count:
-        copies, neighbours = merged(copies, neighbours, _Means.as_one_copy, _COPIES), neighbours * MAX_COPIES
+        copies = merged(copies, neighbours, _Means.as_one_copy, _COPIES)
+        neighbours = neighbours * MAX_COPIES
     return merged(copies, neighbours, form, returns)
 
 
 def _train(shards: Shards, learner: TableLearner, schedule: Schedule) -> DataFrame:
     """The final (feature_no, vals) rows, the shared ones included."""
-    copies, senders = _Epoch(learner, schedule, 0).run(shards, None), None
+    copies = _Epoch(learner, schedule, 0).run(shards, None)
+    senders = None
     if shards.count > MAX_COPIES:
         copies = pin(copies)
         senders = copies.select("feature_no", SHARD)
@@ -166,7 +172,8 @@ def fit_on_shards(shards: Shards, learner: TableLearner, schedule: Schedule) ->
     if schedule.epochs < 1:
         raise ValueError("Training needs at least one epoch.")
     rows = _train(shards, learner, schedule)
-    shared, is_shared = _shared_start(learner, schedule), F.col("feature_no") < 0
+    shared = _shared_start(learner, schedule)
+    is_shared = F.col("feature_no") < 0
     if (learned := rows.where(is_shared).toArrow()).num_rows:
         shared = _rejoin(matrix(learned.sort_by("feature_no"), "vals"), shared)
     log = {name: shared.pop(f"log/{name}") for name in learner.blank_measures()}

@@ -28,7 +28,9 @@ class FieldAwareMachine(TableLearner):
     """`members` independent models that share passes over the data; an example's `member` says which is its."""
 
     def __init__(self, fields: int, factors: int = 3, l2: float = 2e-5, members: int = 1):
-        self.fields, self.factors, self.members = fields, factors, members
+        self.fields = fields
+        self.factors = factors
+        self.members = members
         self.width = 1 + fields * factors
         self.penalties = np.full(self.width, l2 / 2)
 
@@ -41,8 +43,11 @@ class FieldAwareMachine(TableLearner):
     def margins(self, weights, batch, rng=None):
         """Token pairs are never formed: a line's factors are summed per field, and the sums are paired."""
         table, n = weights[TABLE], batch.num_rows
-        lines, slots, member = element_rows(batch, "slots"), elements(batch, "slots"), scalars(batch, "member")
-        fields, tokens = np.maximum(elements(batch, "field_places"), 0), np.arange(len(slots))
+        lines = element_rows(batch, "slots")
+        slots = elements(batch, "slots")
+        member = scalars(batch, "member")
+        fields = np.maximum(elements(batch, "field_places"), 0)
+        tokens = np.arange(len(slots))
         x = np.where(slots >= 0, elements(batch, "feature_values"), 0).astype(table.dtype)[:, None]
         scaled = table[slots] * x
         sums = scatter_rows(lines * self.fields + fields, scaled[:, 1:], n * self.fields)

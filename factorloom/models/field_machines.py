@@ -70,7 +70,9 @@ class DeepMachine(TableLearner):
         by_feature: bool = False,
         dropout: float = 0.0,
     ):
-        self.fields, self.factors, self.hidden = fields, factors, hidden
+        self.fields = fields
+        self.factors = factors
+        self.hidden = hidden
         self.pooled, self.by_feature = pooled, by_feature
         self.block_end = 1 + factors * hidden[0]
         self.width = self.block_end + factors * by_feature
@@ -133,9 +135,11 @@ class _FieldPairs:
         self.slots = matrix(batch, "slots", np.intp)
         self.values = matrix(batch, "feature_values", weights[TABLE].dtype)[:, :, None]
         scaled = weights[TABLE][self.slots] * self.values
-        self.linear, self.vectors = weights["w0"][0] + scaled[:, :, 0].sum(axis=1), scaled[:, :, 1:]
+        self.linear = weights["w0"][0] + scaled[:, :, 0].sum(axis=1)
+        self.vectors = scaled[:, :, 1:]
         self.left, self.right = np.triu_indices(self.slots.shape[1], 1)
-        self.lefts, self.rights = self.vectors.take(self.left, axis=1), self.vectors.take(self.right, axis=1)
+        self.lefts = self.vectors.take(self.left, axis=1)
+        self.rights = self.vectors.take(self.right, axis=1)
         self.products = self.lefts * self.rights
 
     def gradient(self, d_linear: np.ndarray, d_products: np.ndarray) -> RowGradient:
@@ -154,7 +158,10 @@ class AttentionMachine(TableLearner):
     """
 
     def __init__(self, factors: int = 10, units: int = 64, penalty: float = 0.01, attend: bool = True):
-        self.factors, self.units, self.attend, self.width = factors, units, attend, 1 + factors
+        self.factors = factors
+        self.units = units
+        self.attend = attend
+        self.width = 1 + factors
         self.penalties = np.r_[penalty, np.zeros(factors)]
         self.scorer = Dense("att", factors, units)
 
@@ -162,7 +169,8 @@ class AttentionMachine(TableLearner):
         if not self.attend:
             return {"w0": np.zeros((1, 1)), "p": rng.normal(0, 0.1, (1, self.factors))}
         # Attention weights sum to 1, so the projection starts large enough for a single pair to matter.
-        h, p = rng.normal(0, 0.1, (1, self.units)), rng.normal(0, 4, (1, self.factors))
+        h = rng.normal(0, 0.1, (1, self.units))
+        p = rng.normal(0, 4, (1, self.factors))
         return self.scorer.initial(rng) | {"w0": np.zeros((1, 1)), "h": h, "p": p}
 
     def initial_spread(self):
@@ -178,9 +186,11 @@ class AttentionMachine(TableLearner):
 
         def backward(d_attention, gradients):
             centred = d_attention - (attention * d_attention).sum(axis=1, keepdims=True)
-            d_logits, active = (attention * centred).reshape(-1, 1), (hidden > 0).astype(hidden.dtype)
+            d_logits = (attention * centred).reshape(-1, 1)
+            active = (hidden > 0).astype(hidden.dtype)
             gradients["h"] = d_logits.T @ hidden
-            gradients["att"], gradients["att_b"] = (flat * d_logits).T @ active * h, d_logits.T @ active * h
+            gradients["att"] = (flat * d_logits).T @ active * h
+            gradients["att_b"] = d_logits.T @ active * h
             return (d_logits * (active @ (weights["att"] * h).T)).reshape(products.shape)
 
         return attention, backward
@@ -200,7 +210,8 @@ class AttentionMachine(TableLearner):
     def with_and_without_attention(self, weights: Arrays, batch: Batch) -> Arrays:
         """`probability`, and `unit_probability` with every attention weight set to 1."""
         pairs = _FieldPairs(weights, batch)
-        projected, attention = pairs.products @ weights["p"][0], self._attend(weights, pairs.products)[0]
+        projected = pairs.products @ weights["p"][0]
+        attention = self._attend(weights, pairs.products)[0]
         return {
             "probability": sigmoid(pairs.linear + (attention * projected).sum(axis=1)),
             "unit_probability": sigmoid(pairs.linear + projected.sum(axis=1)),

@@ -61,6 +61,8 @@ class Sigmoid(Layer):
 
 
 class Dropout(Layer):
+    """In training, zeroes a share of the values and scales up the others."""
+
     def __init__(self, rate: float):
         self.rate = rate
 
@@ -78,6 +80,8 @@ class Reshape(Layer):
 
 
 class SpatialMean(Layer):
+    """Each channel's mean over all positions."""
+
     def __call__(self, weights, x, rng=None):
         positions = x.shape[1] * x.shape[2]
         return x.mean(axis=(1, 2)), lambda dy, gradients: np.broadcast_to(dy[:, None, None] / positions, x.shape)
@@ -87,7 +91,10 @@ class Dense(Layer):
     """xW + b over the last axis."""
 
     def __init__(self, name: str, inputs: int, outputs: int):
-        self.name, self.bias, self.inputs, self.outputs = name, f"{name}_b", inputs, outputs
+        self.name = name
+        self.bias = f"{name}_b"
+        self.inputs = inputs
+        self.outputs = outputs
 
     def initial(self, rng):
         limit = np.sqrt(6 / (self.inputs + self.outputs))
@@ -101,7 +108,8 @@ class Dense(Layer):
 
         def backward(dy, gradients):
             dy = dy.reshape(-1, self.outputs)
-            gradients[self.name], gradients[self.bias] = flat.T @ dy, _column_sums(dy)
+            gradients[self.name] = flat.T @ dy
+            gradients[self.bias] = _column_sums(dy)
             return (dy @ weights[self.name].T).reshape(x.shape)
 
         return y.reshape(*x.shape[:-1], self.outputs), backward
@@ -150,21 +158,27 @@ class TransposedConvolution(Dense):
         return super().initial(rng) | {self.bias: np.zeros((1, self.filters))}
 
     def __call__(self, weights, x, rng=None):
-        flat, excess = x.reshape(-1, self.inputs), KERNEL - self.stride
-        height, width, lead = x.shape[1] * self.stride, x.shape[2] * self.stride, excess // 2
+        flat = x.reshape(-1, self.inputs)
+        excess = KERNEL - self.stride
+        height = x.shape[1] * self.stride
+        width = x.shape[2] * self.stride
+        lead = excess // 2
         windows = (flat @ weights[self.name]).reshape(*x.shape[:3], -1)
         uncut = _overlay(windows, self.stride, height + excess, width + excess)
 
         def backward(dy, gradients):
             border = (lead, excess - lead)
             spread = _patches(np.pad(dy, ((0, 0), border, border, (0, 0))), self.stride).reshape(-1, self.outputs)
-            gradients[self.name], gradients[self.bias] = flat.T @ spread, _column_sums(dy.reshape(-1, self.filters))
+            gradients[self.name] = flat.T @ spread
+            gradients[self.bias] = _column_sums(dy.reshape(-1, self.filters))
             return (spread @ weights[self.name].T).reshape(x.shape)
 
         return uncut[:, lead : lead + height, lead : lead + width] + weights[self.bias], backward
 
 
 class Stack(Layer):
+    """Layers applied one after the other."""
+
     def __init__(self, *layers: Layer):
         self.layers = layers
 

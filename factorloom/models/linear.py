@@ -16,6 +16,8 @@ _COLLINEAR = 1e-11
 
 
 class LinearModel(NamedTuple):
+    """A coefficient per input column, and an intercept."""
+
     coefficients: dict[str, float]
     intercept: float
 
@@ -58,10 +60,12 @@ class Moments(NamedTuple):
 
         Yields the model and its mean squared error at the start and after each step.
         """
-        slopes, intercept = np.array([start.coefficients[name] for name in self.inputs], float), start.intercept
+        slopes = np.array([start.coefficients[name] for name in self.inputs], float)
+        intercept = start.intercept
         for _ in range(steps + 1):
             mix = np.append(slopes, -1.0)
-            mean_error, error_covariance = mix @ self.mean + intercept, self.covariance @ mix
+            mean_error = mix @ self.mean + intercept
+            error_covariance = self.covariance @ mix
             yield self._model(slopes, intercept), float(mix @ error_covariance + mean_error**2)
             slopes = slopes - 2 * rate * (error_covariance + mean_error * self.mean)[:-1]
             intercept -= 2 * rate * mean_error

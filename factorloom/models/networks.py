@@ -43,7 +43,8 @@ class ImageClassifier:
     def loss(self, weights: Arrays, batch: Batch, context: Context) -> Loss:
         digits = scalars(batch, "digit")
         logits, backward = self.network(weights, scaled_pixels(batch, precision_of(weights)), context.dropout)
-        chances, truth = layers.softmax(logits), np.eye(CLASSES, dtype=logits.dtype)[digits]
+        chances = layers.softmax(logits)
+        truth = np.eye(CLASSES, dtype=logits.dtype)[digits]
         measures = {
             "loss": -np.log((chances * truth).sum(axis=1) + np.finfo(logits.dtype).tiny).sum(),
             "accuracy": (logits.argmax(axis=1) == digits).sum(),
@@ -88,7 +89,9 @@ class Regressor:
     """
 
     def __init__(self, inputs: int, hidden: Sequence[int] = (64, 64), centre: float = 0.0, spread: float = 1.0):
-        self.network, self.centre, self.spread = perceptron([inputs, *hidden, 1], Relu()), centre, spread
+        self.network = perceptron([inputs, *hidden, 1], Relu())
+        self.centre = centre
+        self.spread = spread
 
     def initial(self, rng: np.random.Generator) -> Arrays:
         return self.network.initial(rng)
@@ -119,7 +122,10 @@ class TabularClassifier:
     """
 
     def __init__(self, inputs: int, categories: int, embedding: int, buckets: int, hidden: Sequence[int] = (128, 128)):
-        self.inputs, self.categories, self.embedding, self.buckets = inputs, categories, embedding, buckets
+        self.inputs = inputs
+        self.categories = categories
+        self.embedding = embedding
+        self.buckets = buckets
         self.first = Dense("l1", inputs + embedding, hidden[0])
         self.rest = Stack(Relu(), perceptron([*hidden, 1], Relu(), first=2))
 
@@ -131,7 +137,8 @@ class TabularClassifier:
         return self.first.initial(rng) | self.rest.initial(rng) | lookups
 
     def _margins(self, weights: Arrays, batch: Batch) -> layers.Applied:
-        categories, buckets = scalars(batch, "category"), scalars(batch, "cross_bucket")
+        categories = scalars(batch, "category")
+        buckets = scalars(batch, "cross_bucket")
         known = categories >= 0
         embedded = weights["embedding"][categories] * known[:, None]
         x = np.column_stack([matrix(batch, "inputs", precision_of(weights)), embedded])

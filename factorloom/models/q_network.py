@@ -31,7 +31,10 @@ class ActionValueNetwork:
 
     def __init__(self, readings: int, actions: int, hidden: Sequence[int] = (200, 200), discount: float = 0.99):
         self.network = perceptron([readings, *hidden, actions], Tanh())
-        self.readings, self.actions, self.discount, self.last = readings, actions, discount, f"l{len(hidden) + 1}"
+        self.readings = readings
+        self.actions = actions
+        self.discount = discount
+        self.last = f"l{len(hidden) + 1}"
 
     def initial(self, rng: np.random.Generator) -> Arrays:
         """All values start at 0, and the first layer's units switch at scattered places.

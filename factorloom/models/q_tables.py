@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from factorloom.plans.batches import scalars, to_table
@@ -23,7 +23,8 @@ from factorloom.plans.sizing import fits_broadcast, task_slots
 PAIR = ("state_no", "action_no")
 _CHUNK = ("run_id", "chunk")
 _PLACE = "run_id bigint, chunk bigint, state_no int, action_no int"
-_REPLAYED, _STARTS = f"{_PLACE}, visits bigint, start double, q double", f"{_PLACE}, start double, moved boolean"
+_REPLAYED = f"{_PLACE}, visits bigint, start double, q double"
+_STARTS = f"{_PLACE}, start double, moved boolean"
 # A starting value that changes by less than this, relatively, has settled.
 _SETTLED = 1e-12
 
@@ -44,7 +45,8 @@ def _states_met(steps: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _replay_chunk(rule: QLearning, steps: pa.Table, starts: pa.Table | None) -> pa.Table:
     """Apply a chunk's steps in order, and give every pair of the states it meets, before and after."""
-    steps, (actions, rate, discount) = steps.sort_by("step_id"), rule
+    steps = steps.sort_by("step_id")
+    actions, rate, discount = rule
     states, here, following = _states_met(steps)
     start = np.zeros((len(states), actions))
     if starts is not None:
@@ -73,7 +75,8 @@ def _better_starts(rule: QLearning, replayed: pa.Table) -> pa.Table:
     """
     rows = replayed.sort_by([("chunk", "ascending"), ("action_no", "ascending")])
     start, end, visits = (scalars(rows, name).reshape(-1, rule.actions) for name in ("start", "q", "visits"))
-    left_over, better = (1 - rule.rate) ** visits, np.zeros_like(start)
+    left_over = (1 - rule.rate) ** visits
+    better = np.zeros_like(start)
     for chunk in range(len(start) - 1):
         better[chunk + 1] = end[chunk] + left_over[chunk] * (better[chunk] - start[chunk])
     moved = np.abs(better - start) > _SETTLED * (1 + np.abs(start))
@@ -123,8 +126,10 @@ def _sweep_in_memory(outcomes: DataFrame, rule: QLearning, sweeps: int) -> DataF
     rows = outcomes.toArrow().sort_by([(name, "ascending") for name in (*PAIR, "next_state_no")])
     states, here, following = _states_met(rows)
     pairs, pair_of = np.unique(here * rule.actions + scalars(rows, "action_no"), return_inverse=True)
-    counts, rewards = scalars(rows, "visits"), scalars(rows, "rewards")
-    visits, table = np.bincount(pair_of, counts), np.zeros((len(states), rule.actions))
+    counts = scalars(rows, "visits")
+    rewards = scalars(rows, "rewards")
+    visits = np.bincount(pair_of, counts)
+    table = np.zeros((len(states), rule.actions))
     for _ in range(sweeps):
         targets = np.bincount(pair_of, rewards + rule.discount * counts * table.max(axis=1)[following]) / visits
         table.flat[pairs] = (1 - rule.rate) * table.flat[pairs] + rule.rate * targets

@@ -27,16 +27,20 @@ from factorloom.plans.lineage import pin
 from factorloom.sources.model_store import StoredModel
 
 _FIRST_ITEM_FEATURE = 2**62
-_NEGATIVE_DRAWS, _GROUP_PAIRS = 10, 16
+_NEGATIVE_DRAWS = 10
+_GROUP_PAIRS = 16
 _MAX_PAIR_WEIGHT = 10.0
 _START_SPREAD = 0.05
 # A bias has a far larger gradient than a small factor, and would otherwise drown the factors out.
 _BIAS_STEP_SHARE = 0.1
 # A large shard takes larger batches, which cost less per pair and still seldom hold a user twice.
-_MOST_BATCHES, _LARGEST_BATCH = 32, 1024
+_MOST_BATCHES = 32
+_LARGEST_BATCH = 1024
 
 
 class Variant(NamedTuple):
+    """One choice of the settings that tuning searches over."""
+
     dimension: int
     learning_rate: float
 
@@ -74,9 +78,12 @@ class _Batch(NamedTuple):
 
 
 def _draw_batches(rows: pa.Table, smallest: int, rng: np.random.Generator) -> Iterator[_Batch]:
-    slots, weight = matrix(rows, "slots", np.intp), scalars(rows, "weight")
+    slots = matrix(rows, "slots", np.intp)
+    weight = scalars(rows, "weight")
     _, firsts, rated = np.unique(slots[:, 1], return_index=True, return_inverse=True)
-    users, features, n_items = slots[:, 0], slots[firsts, 1:], len(firsts)
+    users = slots[:, 0]
+    features = slots[firsts, 1:]
+    n_items = len(firsts)
     shares = ((features >= 0) / (features >= 0).sum(axis=1, keepdims=True)).astype(np.float32)
     known = np.sort(users * n_items + rated)
     # Needing t draws to find a violation suggests that about 1/t of the items outrank the rated one.
@@ -100,7 +107,8 @@ def _ascents(users: np.ndarray, items: np.ndarray, batch: _Batch) -> tuple[np.nd
 
     Each rated item is lifted above the first drawn item that scores within a margin of 1 of it.
     """
-    users, (rated, drawn) = users.copy(), np.split(items, [_GROUP_PAIRS], axis=1)
+    users = users.copy()
+    rated, drawn = np.split(items, [_GROUP_PAIRS], axis=1)
     users[..., -1] = 1
     shortfall = 1 + users @ drawn.mT - np.einsum("gpk,gpk->gp", users, rated)[:, :, None]
     urgency = batch.priorities * (shortfall > 0)
@@ -139,7 +147,8 @@ class RankLearner(TableLearner):
             to_columns[number, span] = [rate] * dimension + [rate * _BIAS_STEP_SHARE]
 
         for batch in _draw_batches(rows, schedule.batch_size, schedule.rng(epoch, shard)):
-            users, items = table[batch.users], (batch.shares[:, :, None] @ table[batch.features])[:, :, 0]
+            users = table[batch.users]
+            items = (batch.shares[:, :, None] @ table[batch.features])[:, :, 0]
             # From here on, both hold the directions to move in rather than the rows themselves.
             for span in self.spans:
                 users[..., span], items[..., span], own_loss = _ascents(users[..., span], items[..., span], batch)
@@ -154,13 +163,17 @@ class RankLearner(TableLearner):
 
     def represent(self, weights: Arrays, batch: Batch) -> Arrays:
         """The mean row of each item's features. A feature that training never met keeps its starting values."""
-        feature_nos, slots = matrix(batch, "feature_nos", np.int64), matrix(batch, "slots", np.intp)
-        rows, untrained = weights[TABLE][slots], (slots < 0) & (feature_nos >= 0)
+        feature_nos = matrix(batch, "feature_nos", np.int64)
+        slots = matrix(batch, "slots", np.intp)
+        rows = weights[TABLE][slots]
+        untrained = (slots < 0) & (feature_nos >= 0)
         rows[untrained] = keyed_noise(feature_nos[untrained], self.width, 0) * self.initial_spread()
         return {"vals": rows.sum(axis=1) / (feature_nos >= 0).sum(axis=1, keepdims=True)}
 
 
 class Recommender(NamedTuple):
+    """The fitted rows of users and item features, holding one or more variants side by side."""
+
     parameters: TableModel
     variants: Sequence[Variant]
 

@@ -17,6 +17,8 @@ _LEAST_GAIN = 1e-6
 
 
 class Boosting(NamedTuple):
+    """The limits of the ensemble and of each tree. `l2` shrinks leaf values, and `bins` is per feature."""
+
     max_rounds: int = 200
     patience: int = 50
     rate: float = 0.1
@@ -43,7 +45,9 @@ class Binning:
 
     def __init__(self, edges: Sequence[np.ndarray]):
         sizes = np.array([len(each) + 2 for each in edges])
-        self.edges, self.n_cells, self.starts = edges, int(sizes.sum()), np.cumsum(sizes) - sizes
+        self.edges = edges
+        self.n_cells = int(sizes.sum())
+        self.starts = np.cumsum(sizes) - sizes
         self.feature_of = np.repeat(np.arange(len(edges)), sizes)
         self.zero_bins = self.bins(np.zeros((1, len(edges))))[0]
 
@@ -78,12 +82,14 @@ def _best_split(histogram: np.ndarray, sums: np.ndarray, binning: Binning, setti
     if not len(features):
         return None
     cells = np.flatnonzero((non_zero[2] > fewest)[binning.feature_of])
-    values, firsts = histogram[:, cells].astype(np.float64), np.searchsorted(cells, binning.starts[features])
+    values = histogram[:, cells].astype(np.float64)
+    firsts = np.searchsorted(cells, binning.starts[features])
     values[:, firsts + binning.zero_bins[features]] = sums - non_zero[:, features]
     missing = np.repeat(values[:, firsts], np.diff(firsts, append=len(cells)), axis=1)
     # Each feature's cells add up to the leaf's sums, so taking those off restarts the running total.
     values[:, firsts[1:]] -= sums
-    with_missing, has_missing = values.cumsum(axis=1), np.flatnonzero(missing[2])
+    with_missing = values.cumsum(axis=1)
+    has_missing = np.flatnonzero(missing[2])
     left = np.concatenate([with_missing, with_missing[:, has_missing] - missing[:, has_missing]], axis=1)
     right = sums - left
 
@@ -101,7 +107,10 @@ class GrowingTree:
     """A tree that gains a level per pass. `open` lists the leaves that may still be split."""
 
     def __init__(self, settings: Boosting):
-        self.settings, self.size, self.depth, self.open = settings, 1, 0, [0]
+        self.settings = settings
+        self.size = 1
+        self.depth = 0
+        self.open = [0]
         room = 2 * settings.max_leaves - 1
         self._room = Nodes(
             roots=np.zeros(1, np.intp),
@@ -122,7 +131,8 @@ class GrowingTree:
     def advance(self, sums: np.ndarray, histograms: Mapping[int, np.ndarray], binning: Binning) -> None:
         """Set values and covers from the leaves' latest sums, then split the open leaves, best gain first."""
         nodes, room, settings = self.nodes, self._room, self.settings
-        nodes.value[:], nodes.cover[:] = settings.rate * _newton_step(sums, settings), sums[2]
+        nodes.value[:] = settings.rate * _newton_step(sums, settings)
+        nodes.cover[:] = sums[2]
         for node in np.flatnonzero(nodes.is_split)[::-1]:
             nodes.cover[node] = nodes.cover[nodes.left[node]] + nodes.cover[nodes.right[node]]
 

@@ -25,7 +25,8 @@ _ROWS_PER_CALL = 10_000
 
 def _leaf_paths(nodes: Nodes, columns: np.ndarray) -> Iterator[tuple[int, dict[int, tuple[float, np.ndarray]]]]:
     """Each leaf with, per feature on its path, the share of cover and the rows that pass all its splits."""
-    pending, is_split = [(root, {}) for root in nodes.roots], nodes.is_split
+    pending = [(root, {}) for root in nodes.roots]
+    is_split = nodes.is_split
     while pending:
         node, path = pending.pop()
         if not is_split[node]:
@@ -55,7 +56,8 @@ def shapley_matrix(nodes: Nodes, x: np.ndarray) -> np.ndarray:
     Gauss-Legendre quadrature gives exactly. It depends only on which features a row passes, so it is
     computed per pattern and looked up per row.
     """
-    contributions, quadratures = np.zeros((x.shape[1], len(x))), {}
+    contributions = np.zeros((x.shape[1], len(x)))
+    quadratures = {}
     for leaf, path in _leaf_paths(nodes, np.ascontiguousarray(x.T)):
         if not (depth := len(path)):
             continue
@@ -65,10 +67,12 @@ def shapley_matrix(nodes: Nodes, x: np.ndarray) -> np.ndarray:
             quadratures[depth] = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
         if 2**depth < len(x):
             bits = np.arange(depth)[:, None]
-            patterns, pattern_of = (np.arange(2**depth) >> bits) & 1, (passing << bits).sum(axis=0)
+            patterns = (np.arange(2**depth) >> bits) & 1
+            pattern_of = (passing << bits).sum(axis=0)
         else:
             patterns, pattern_of = passing, np.arange(len(x))
-        (points, weights), gaps = quadratures[depth], patterns - shares[:, None]
+        points, weights = quadratures[depth]
+        gaps = patterns - shares[:, None]
         factors = shares[:, None] + points * gaps
         others = (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
         for feature, by_pattern in zip(path, nodes.value[leaf] * gaps * others):
@@ -79,7 +83,9 @@ def shapley_matrix(nodes: Nodes, x: np.ndarray) -> np.ndarray:
 def explain_wide(forest: Forest, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each row's `margin`, `base_value` and `contributions`, one per feature of the forest, used or not."""
     used = forest.pruned()
-    nodes, width, places = used.nodes, len(forest.features), [forest.features.index(name) for name in used.features]
+    nodes = used.nodes
+    width = len(forest.features)
+    places = [forest.features.index(name) for name in used.features]
 
     def compute(x: np.ndarray) -> Arrays:
         contributions = np.zeros((len(x), width))
@@ -133,7 +139,8 @@ def explain_paths(forest: Forest, frame: DataFrame, keep: Sequence[str]) -> Data
 
 def dependence(forest: Forest, frame: DataFrame, feature: str) -> DataFrame:
     """For each non-null `feature_value` of one feature: `n` and its mean, least and greatest contribution."""
-    used, rows = forest.pruned(), frame.withColumn("feature_value", F.col(feature)).dropna(subset="feature_value")
+    used = forest.pruned()
+    rows = frame.withColumn("feature_value", F.col(feature)).dropna(subset="feature_value")
     contribution = F.lit(0.0)
     if feature in used.features:
         rows = _explained(used, rows, ["feature_value"])

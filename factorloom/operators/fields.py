@@ -20,7 +20,8 @@ from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import number_rows
 from factorloom.sources.model_store import StoredModel
 
-_INLINE_VALUES, _INLINE_BYTES = 128, 2**17
+_INLINE_VALUES = 128
+_INLINE_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -167,5 +168,6 @@ class FieldEncoder:
     @classmethod
     def from_stored(cls, model: StoredModel) -> FieldEncoder:
         settings = model.settings["encoder"]
-        fields, scaler = Fields(**settings["fields"]), MinMaxScaler(settings["ranges"])
+        fields = Fields(**settings["fields"])
+        scaler = MinMaxScaler(settings["ranges"])
         return cls(fields, scaler, model.tables["features"], settings["n_features"], settings["bins"])

@@ -19,12 +19,14 @@ IDENTITY = "identity"
 
 
 def screen_pairs(events: DataFrame, pair: Sequence[str]) -> Screened:
+    """Keep the events that name both sides of their pair."""
     return screen(events, {f"no {name}": F.col(name).isNotNull() for name in pair})
 
 
 def weigh_pairs(events: DataFrame, pair: Sequence[str]) -> DataFrame:
     """Add up the events of each pair by `split`. A pair's `train_weight` is its training count times its total."""
-    total, train = F.count("*"), F.count_if(F.col("split") == TRAIN)
+    total = F.count("*")
+    train = F.count_if(F.col("split") == TRAIN)
     return events.groupBy(*pair).agg(
         total.alias("total_count"),
         train.alias("train_count"),
@@ -105,5 +107,6 @@ def as_items(parameters: DataFrame, key: str) -> DataFrame:
 
 
 def as_queries(parameters: DataFrame, key: str) -> DataFrame:
+    """(key, bias, factors) rows as the queries that go with `as_items`."""
     vector = F.concat("factors", F.array(F.lit(1.0)))
     return parameters.select(F.col(key).alias("query_id"), vector.alias("vector"), F.col("bias").alias("offset"))

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from factorloom.functions.draws import row_hash
 from factorloom.plans.ordering import number_rows, order_statistics
 
-TRAIN, VALID, TEST = "train", "valid", "test"
+TRAIN = "train"
+VALID = "valid"
+TEST = "test"
 
 
 def _share(fraction: float, rows: int) -> Fraction:
@@ -106,6 +108,7 @@ def split_stratified(
 
 
 def rows_of(frame: DataFrame, *splits: str) -> DataFrame:
+    """The rows whose `split` is one of those named."""
     return frame.where(F.col("split").isin(*splits))
 
 

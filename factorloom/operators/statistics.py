@@ -119,7 +119,8 @@ def histogram(frame: DataFrame, value: str, bins: int) -> DataFrame:
     edges = np.linspace(low - margin, high + margin, bins + 1).tolist()
     filled = frame.dropna(subset=value).select(bucketize(F.col(value), edges[1:-1]), F.lit(1)).toDF("bin_no", "n")
     every_bin = frame.sparkSession.range(0, bins, 1, 1).select(F.col("id").cast("int"), F.lit(0))
-    edge, bin_no = constant(edges, "array<double>"), F.col("bin_no")
+    edge = constant(edges, "array<double>")
+    bin_no = F.col("bin_no")
     return (
         filled.union(every_bin)
         .groupBy("bin_no")

@@ -39,6 +39,7 @@ def screen_steps(steps: DataFrame, actions: int, checks: Mapping[str, Column]) -
 
 
 def with_terminal_reward(steps: DataFrame) -> DataFrame:
+    """Replace the reward of a step that ends its episode by the penalty for failing."""
     return steps.withColumn("reward", F.when(F.col("done"), TERMINAL_REWARD).otherwise(F.col("reward")))
 
 
@@ -48,8 +49,10 @@ def build_transitions(steps: DataFrame, readings: int, actions: int) -> Screened
     An unsound `next_obs` is restored from the `obs` of the episode's very next step, and is null for a
     `done` step without one. Only the steps that need this take part in the join.
     """
-    has_obs, has_next = is_sound(F.col("obs"), readings), is_sound(F.col("next_obs"), readings)
-    step_no, place = F.col("step_no").cast("bigint"), [*EPISODE, "wanted_no"]
+    has_obs = is_sound(F.col("obs"), readings)
+    has_next = is_sound(F.col("next_obs"), readings)
+    step_no = F.col("step_no").cast("bigint")
+    place = [*EPISODE, "wanted_no"]
     broken = pin(distinct_steps(steps.where(~has_next).drop("next_obs")).withColumn("wanted_no", step_no + 1))
     observed = steps.where(has_obs).select("step_id", *EPISODE, step_no.alias("wanted_no"), "obs")
     wanted = attach(observed, broken.select(*place).distinct(), place, "left_semi")
@@ -82,7 +85,8 @@ def exploration_rate(episode_no: Column, start: float = 0.99, decay: float = 0.9
 
 def choose_actions(scored: DataFrame, seed: str = "explore") -> DataFrame:
     """From `q_values`: `greedy_action`, and `chosen_action`, which is `explored` at random with chance `epsilon`."""
-    greedy, epsilon = argmax(F.col("q_values")), exploration_rate(F.col("episode_no"))
+    greedy = argmax(F.col("q_values"))
+    epsilon = exploration_rate(F.col("episode_no"))
     explored = uniform(f"{seed}/whether", "step_id") < epsilon
     chosen = F.when(explored, integer_below(F.size("q_values"), f"{seed}/which", "step_id")).otherwise(greedy)
     choices = {"greedy_action": greedy, "epsilon": epsilon, "explored": explored, "chosen_action": chosen}

@@ -75,6 +75,7 @@ def slices(batch: Batch, rows: int) -> Iterator[Batch]:
 
 
 def add_into(sums: Arrays, arrays: Arrays) -> None:
+    """Add named arrays to running sums, starting a sum where there is none."""
     for name, values in arrays.items():
         sums[name] = sums[name] + values if name in sums else values
 
@@ -93,7 +94,8 @@ def scatter_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray
 def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct `rows`, ascending, and the sum of the `values` of each."""
     distinct, firsts, places = np.unique(rows, return_index=True, return_inverse=True)
-    sums, repeats = values.take(firsts, axis=0), np.flatnonzero(firsts[places] != np.arange(len(rows)))
+    sums = values.take(firsts, axis=0)
+    repeats = np.flatnonzero(firsts[places] != np.arange(len(rows)))
     return distinct, _add_rows(sums, places[repeats], values.take(repeats, axis=0))
 
 

@@ -108,7 +108,8 @@ class Shards:
             if sums:
                 yield from _packed(shard % tasks, sums).to_batches()
 
-        partials, left = self.rows.mapInArrow(run, _PARTIAL_SCHEMA), tasks
+        partials = self.rows.mapInArrow(run, _PARTIAL_SCHEMA)
+        left = tasks
         while left > FAN_IN:
             left = math.ceil(left / FAN_IN)
             parents = partials.withColumn("parent", F.col(SHARD) % left).repartitionById(left, "parent")

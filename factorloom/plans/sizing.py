@@ -35,6 +35,7 @@ def measured_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's measured size is within the session's limit. It costs one aggregate."""
     return measured_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 

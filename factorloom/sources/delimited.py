@@ -65,7 +65,8 @@ def parse_with_headers(lines: DataFrame, columns: Mapping[str, Cell]) -> tuple[S
 
     Also returns the refused files, with their `undeclared`, `missing` and `repeated` columns.
     """
-    declared, names = F.lit(list(columns)), F.split("first_line", ",")
+    declared = F.lit(list(columns))
+    names = F.split("first_line", ",")
     headers = pin(
         first_lines(lines).select(
             "file_name",

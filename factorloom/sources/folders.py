@@ -78,6 +78,7 @@ def find_version(spark: SparkSession, folder: str) -> str | None:
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
+    """The path of the newest complete version, which must exist."""
     path = find_version(spark, folder)
     if path is None:
         raise FileNotFoundError(f"{folder} holds no complete version.")

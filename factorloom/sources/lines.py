@@ -29,6 +29,7 @@ def in_file_order(scan: DataFrame, name: str) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file in a folder, numbered by file and position."""
     return in_file_order(spark.read.schema("line_text string").text(folder), "line_id").select(*LINE_COLUMNS)
 
 

@@ -27,6 +27,8 @@ _MANIFEST = "model.json"
 
 
 class StoredModel(NamedTuple):
+    """A model in storable form: settings that JSON can hold, and named tables."""
+
     settings: dict
     tables: Mapping[str, DataFrame]
 
@@ -45,6 +47,7 @@ def save_model(spark: SparkSession, model: StoredModel, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, folder: str) -> StoredModel:
+    """The model last saved in a folder. Its tables are lazy scans."""
     version = current_version(spark, folder)
     manifest = json.loads(read_text(spark, f"{version}/{_MANIFEST}"))
     tables = {

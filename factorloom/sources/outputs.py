@@ -24,7 +24,10 @@ class Delivery:
     """One run's output folder. Independent writes run as concurrent Spark jobs."""
 
     def __init__(self, spark: SparkSession, job: str, folder: str, pool: ThreadPoolExecutor):
-        self._spark, self._job, self._folder, self._pool = spark, job, folder, pool
+        self._spark = spark
+        self._job = job
+        self._folder = folder
+        self._pool = pool
         self._writes: list[Future] = []
 
     def path(self, name: str) -> str:

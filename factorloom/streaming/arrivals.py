@@ -17,6 +17,7 @@ BACKFILL_BATCHES = 3
 def read_arrivals(
     spark: SparkSession, folder: str, schema: T.StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder, a bounded number of files at a time."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

@@ -25,7 +25,10 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str]):
-        self._spark, self._folder, self._schema, self._keys = spark, folder, schema, keys
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._keys = keys
         self._own = OwnVersions(spark)
 
     def _parts(self, before: float) -> list[str]:

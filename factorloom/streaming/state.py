@@ -39,7 +39,8 @@ def append_rows(rows: DataFrame, folder: str) -> DataFrame:
 
 def keep_metrics(predictions: DataFrame, label: str, probability: str, group: Sequence[str], folder: str) -> DataFrame:
     """Publish `n`, `accuracy` and thresholded `auc` of the groups that each batch touches."""
-    spark, counted = predictions.sparkSession, threshold_counts(predictions, label, probability, group)
+    spark = predictions.sparkSession
+    counted = threshold_counts(predictions, label, probability, group)
     counts = KeyedTable(spark, f"{folder}/counts", counted.schema, [*group, "bucket"])
     metrics = KeyedTable(spark, f"{folder}/table", threshold_metrics(counts.read(before=0), group).schema, group)
 

@@ -37,7 +37,8 @@ def write_table(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
 
 def _ratings(rng: Random) -> Iterator[tuple]:
     for rating_id in range(-50, 350):
-        user, book = rng.choice([None, *[1] * 10, *range(25)]), rng.choice([None, 999, *[2] * 15, *range(30)])
+        user = rng.choice([None, *[1] * 10, *range(25)])
+        book = rng.choice([None, 999, *[2] * 15, *range(30)])
         yield rating_id * 7, user, book, rng.choice([None, 1, 5])
 
 
@@ -60,7 +61,8 @@ def _saved_factors(rng: Random) -> Iterator[tuple]:
 
 def _census(rng: Random) -> Iterator[tuple]:
     for person_id in range(120):
-        age, weight = rng.choice([None, *range(0, 101, 5)]), rng.choice([-(2**31), 2**31 - 1, 0, 17])
+        age = rng.choice([None, *range(0, 101, 5)])
+        weight = rng.choice([-(2**31), 2**31 - 1, 0, 17])
         texts = [rng.choice([*TEXTS, " Firm", " F"]) for _ in range(7)]
         income = rng.choice([" <=50K", " <=50K", " >50K", ">50K", " >50K.", None])
         yield person_id, age, texts[0], weight, texts[1], 9, *texts[2:], None, rng.randrange(4), 40, None, income
@@ -69,7 +71,8 @@ def _census(rng: Random) -> Iterator[tuple]:
 def _loans(rng: Random) -> Iterator[tuple]:
     for loan_id in range(90):
         income = rng.choice([None, nan, inf, 0.0, -3.25, 5000.0, 1e22, 1.5e-7])
-        credit, status = rng.choice([None, nan, 0.0, -0.0, 1.0, 2.0]), rng.choice(["Y", "Y", "N", "N", "y", None])
+        credit = rng.choice([None, nan, 0.0, -0.0, 1.0, 2.0])
+        status = rng.choice(["Y", "Y", "N", "N", "y", None])
         yield loan_id, rng.randint(1, 12), rng.choice(TEXTS), income, credit, rng.choice(CSV_TEXTS), status
 
 
@@ -98,7 +101,8 @@ def _agent_steps(rng: Random) -> Iterator[tuple]:
 
     for step_id in range(700):
         place = rng.choice([1, 1, 1, 2]), rng.choice(["pole"] * 5 + ["taxi"] * 3 + ["Pole"])
-        episode_no, action = rng.choice([0, rng.randrange(400)]), rng.choice([None, 7, *[0, 1] * 6, *range(6)])
+        episode_no = rng.choice([0, rng.randrange(400)])
+        action = rng.choice([None, 7, *[0, 1] * 6, *range(6)])
         reward = rng.choice([None, nan, inf, *[1.0, -1.0, -10.0, 20.0] * 4])
         move = observation(), state(), action, reward, observation(), state(), rng.random() < 0.1
         yield from [(step_id, *place, episode_no, rng.randrange(60), *move)] * rng.choice([1, 1, 1, 3])

@@ -41,7 +41,9 @@ def test_loan_lines_follow_first_appearance(spark, odd_dir, tmp_path):
     assert len(exported) == len(kept)
     codes, lines = {}, {"train": [], "test": []}
     for loan in sorted(kept, key=lambda loan: exported[loan["loan_id"]]["split"] == "test"):
-        row, income, credit = exported[loan["loan_id"]], loan["applicant_income"], loan["credit_history"]
+        row = exported[loan["loan_id"]]
+        income = loan["applicant_income"]
+        credit = loan["credit_history"]
         education = codes.setdefault((1, loan["education"]), len(codes) + 2)
         history = codes.setdefault((2, 0 if credit is None or math.isnan(credit) else credit), len(codes) + 2)
         label, *numeric, first, second = row["line"].split(" ")
@@ -82,7 +84,8 @@ def test_cars_are_standardized_by_the_training_sample(spark, odd_dir, tmp_path):
 
 
 def test_patient_features_are_laid_out_by_name(spark, odd_dir):
-    rows, patients = by_key(heart.heart_feature_columns(spark, odd_dir), "line_id"), records(odd_dir, HEART_CSV_INGEST)
+    rows = by_key(heart.heart_feature_columns(spark, odd_dir), "line_id")
+    patients = records(odd_dir, HEART_CSV_INGEST)
     saved = records(odd_dir, "FROM saved_weights WHERE model_name = 'heart'")
     vectors = {row["row_name"]: row["vals"] for row in saved}
     assert len(rows) == len(patients)

@@ -17,7 +17,9 @@ QUERIES = np.vstack([RNG.normal(size=(150, 4)), np.zeros((2, 4)), ITEMS[:8]])
 OFFSETS = RNG.normal(size=len(QUERIES))
 SCORES = QUERIES @ ITEMS.T + OFFSETS[:, None]
 SEEN = RNG.random(SCORES.shape) < np.where(SCORES == SCORES.max(axis=1, keepdims=True), 0.5, 0.002)
-SEEN[0], SEEN[1, 2:], SEEN[2] = True, True, False
+SEEN[0] = True
+SEEN[1, 2:] = True
+SEEN[2] = False
 
 
 @pytest.fixture(scope="module", params=["broadcast", "segmented"])

@@ -62,7 +62,8 @@ def test_salted_join_equals_a_plain_join(spark, skewed, no_broadcast, how):
 
 
 def test_salted_join_spreads_a_hot_key(spark, no_broadcast):
-    rows, lookup = spark.range(3000).selectExpr("id", "7L AS key"), spark.range(10).toDF("key")
+    rows = spark.range(3000).selectExpr("id", "7L AS key")
+    lookup = spark.range(10).toDF("key")
     sizes = Counter(row[0] for row in attach(rows, lookup, ["key"]).select(F.spark_partition_id()).collect())
     assert sum(sizes.values()) == 3000 and max(sizes.values()) < 2000
 

@@ -57,11 +57,13 @@ def images(odd_dir) -> list[dict]:
 
 
 def test_deep_machine(spark, odd_dir, people):
-    saved, scores = Saved(odd_dir, "deepfm"), by_key(income.deepfm_score(spark, odd_dir), "person_id")
+    saved = Saved(odd_dir, "deepfm")
+    scores = by_key(income.deepfm_score(spark, odd_dir), "person_id")
     assert scores.keys() == people.keys()
     for person, cells in people.items():
         active = [(name, x, x * saved.named["v"][field]) for field, name, x in cells if name in saved.named["w"]]
-        linear, e = sum(saved.named["w"][name][0] * x for name, x, _ in active), np.array([e for *_, e in active])
+        linear = sum(saved.named["w"][name][0] * x for name, x, _ in active)
+        e = np.array([e for *_, e in active])
         first = saved.tensor["l1_b"][0] + sum(e @ saved.named["l1"][name].reshape(15, 64) for name, _, e in active)
         parts = np.r_[linear, (e.sum() ** 2 - (e**2).sum()) / 2, relu(saved.layers(relu(first), "l2 l3"))]
         assert close(scores[person]["probability"], sigmoid(saved.layers(parts, "l4"))[0])
@@ -76,7 +78,9 @@ def test_a_delivered_line_scores_like_the_same_person(spark, tiny_dir, tmp_path)
 
 
 def test_attentional_machine(spark, odd_dir, people):
-    saved, scores, attentions = Saved(odd_dir, "afm"), by_key(income.afm_score(spark, odd_dir), "person_id"), []
+    saved = Saved(odd_dir, "afm")
+    scores = by_key(income.afm_score(spark, odd_dir), "person_id")
+    attentions = []
     strongest = by_key(income.afm_strongest_pairs(spark, odd_dir, k=1), "person_id")
     pairs = list(combinations(NUMERIC_FIRST.names, 2))
     for person, cells in people.items():
@@ -96,7 +100,8 @@ def test_attentional_machine(spark, odd_dir, people):
 
 def test_whole_table_descent_follows_the_numerical_gradient(spark, odd_dir):
     notes, saved = records(odd_dir, BANKNOTES), Saved(odd_dir, "fm")
-    raw, labels = np.array([note["measures"] for note in notes]), np.array([note["label"] for note in notes])
+    raw = np.array([note["measures"] for note in notes])
+    labels = np.array([note["label"] for note in notes])
     x = (raw - raw.min(axis=0)) / np.where(np.ptp(raw, axis=0), np.ptp(raw, axis=0), 1)
 
     def loss(point):
@@ -114,11 +119,13 @@ def test_whole_table_descent_follows_the_numerical_gradient(spark, odd_dir):
 
 
 def test_dense_classifier(spark, odd_dir, images):
-    saved, scores = Saved(odd_dir, "mlp"), by_key(digits.digits_dense_score(spark, odd_dir), "image_id")
+    saved = Saved(odd_dir, "mlp")
+    scores = by_key(digits.digits_dense_score(spark, odd_dir), "image_id")
     assert len(scores) == len(images)
     outcomes = defaultdict(list)
     for image in images:
-        chances, row = softmax(saved.layers(image["pixels"] / 255, "l1 l2")), scores[image["image_id"]]
+        chances = softmax(saved.layers(image["pixels"] / 255, "l1 l2"))
+        row = scores[image["image_id"]]
         assert close(row["probabilities"], chances) and row["predicted"] == chances.argmax()
         if image["digit"] in range(10):
             outcomes[image["is_test"]].append([chances.argmax() == image["digit"], -np.log(chances[image["digit"]])])
@@ -135,7 +142,8 @@ def test_a_user_forward_pass_replaces_the_saved_one(spark, odd_dir, images):
 
 
 def test_autoencoder(spark, odd_dir, images):
-    saved, rows = Saved(odd_dir, "ae"), by_key(digits.autoencoder_reconstruct(spark, odd_dir), "image_id")
+    saved = Saved(odd_dir, "ae")
+    rows = by_key(digits.autoencoder_reconstruct(spark, odd_dir), "image_id")
     for image in images:
         x, row = image["pixels"] / 255, rows[image["image_id"]]
         code = sigmoid(saved.layers(x, "l1 l2"))
@@ -186,13 +194,15 @@ def test_action_values_targets_and_choices(spark, odd_dir):
     assert len(choices) == len(steps)
     expected, losses = {}, defaultdict(float)
     for step in steps:
-        values, row = online.layers(np.array(step["obs"]), "l1 l2 l3", np.tanh), choices[step["step_id"]]
+        values = online.layers(np.array(step["obs"]), "l1 l2 l3", np.tanh)
+        row = choices[step["step_id"]]
         assert close(row["q_values"], values) and row["greedy_action"] == values.argmax()
         assert close(row["epsilon"], 0.99 * 0.9999 ** (step["episode_no"] + 1))
         assert row["explored"] or row["chosen_action"] == row["greedy_action"]
         if _is_sound(step["next_obs"]) and step["action_no"] in (0, 1) and np.isfinite(np.float64(step["reward"])):
             best = target.layers(np.array(step["next_obs"]), "l1 l2 l3", np.tanh).max()
-            goal, episode = -200 if step["done"] else step["reward"] + 0.99 * best, (step["run_id"], step["episode_no"])
+            goal = -200 if step["done"] else step["reward"] + 0.99 * best
+            episode = (step["run_id"], step["episode_no"])
             expected[step["step_id"]] = goal, values[step["action_no"]], episode
             losses[episode] += (goal - values[step["action_no"]]) ** 2
     assert 0.93 < np.mean([row["explored"] for row in choices.values()]) < 1

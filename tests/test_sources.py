@@ -45,7 +45,8 @@ def test_patient_files_are_read_by_their_own_headers(spark, tmp_path):
     # The patients are made up for the test.
     files = tmp_path / "files"
     files.mkdir()
-    header, patient = list(heart.COLUMNS), ["61", "120", "250", "150", "1.5", "2", "0", "fixed", "1"]
+    header = list(heart.COLUMNS)
+    patient = ["61", "120", "250", "150", "1.5", "2", "0", "fixed", "1"]
     (files / "plain.csv").write_text(f"{','.join(header)}\n{','.join(patient)}\n1,2\n")
     (files / "reversed.csv").write_text(f"{','.join(header[::-1])}\n{','.join(patient[::-1])}\n")
     (files / "renamed.csv").write_text(f"years,ca,{','.join(header[1:])}\n{','.join(patient)}\n")

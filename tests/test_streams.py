@@ -14,7 +14,9 @@ from tests.compare import assert_same_rows, by_key, connect, records
 
 def _in_two_runs(spark, job, data_dir: str, table: str, folder: Path, **options):
     """The results after half of the rows and after all. In between, the first batch loses its commit, as in a crash."""
-    rows, arrivals, output = pq.read_table(f"{data_dir}/{table}.parquet"), folder / "arrivals", folder / "output"
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    arrivals = folder / "arrivals"
+    output = folder / "output"
     arrivals.mkdir()
     pq.write_table(rows[: len(rows) // 2], arrivals / "first.parquet")
     halfway = job(spark, data_dir, str(output), str(arrivals), **options).collect()

@@ -227,7 +227,8 @@ def test_similar_books_share_their_raters(run, small_dir):
 def test_factorization_beats_popularity_on_the_latest_ratings(run, small_dir):
     rows, out = run(recommenders.matrix_factorization_recommend)
     ratings = _ratings(small_dir)
-    earlier, latest = ratings.iloc[: len(ratings) * 9 // 10], ratings.iloc[len(ratings) * 9 // 10 :]
+    earlier = ratings.iloc[: len(ratings) * 9 // 10]
+    latest = ratings.iloc[len(ratings) * 9 // 10 :]
     seen, wanted, offered = (set(zip(part.user_id, part.book_id)) for part in (earlier, latest, rows))
     by_popularity = earlier.book_id.value_counts().index.tolist()
     unseen = {user: [book for book in by_popularity if (user, book) not in seen] for user in set(rows.user_id)}
