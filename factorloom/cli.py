@@ -23,6 +23,13 @@ _OPTION_FORMS = {
     str | None: {},
     Sequence[int]: {"type": int, "nargs": "+"},
 }
+_OPTION_HELP = {
+    "output_dir": "where to deliver tables, files, models and reports; default: below the shared folder",
+    "text_dir": "read the text files in this folder instead of table file_lines",
+    "train_dir": "read the training files in this folder instead of table file_lines",
+    "test_dir": "read the test files in this folder instead of table file_lines",
+    "arrivals_dir": "read the Parquet files that arrive in this folder instead of backfilling from the table",
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -44,7 +51,8 @@ def _parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(job).parameters.values())[2:]:
             if (form := _OPTION_FORMS.get(hints[option.name])) is not None:
                 flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, default=option.default, help="default: %(default)s", **form)
+                meaning = _OPTION_HELP.get(option.name, "default: %(default)s")
+                command.add_argument(flag, default=option.default, help=meaning, **form)
     return parser
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import exceeds
-from factorloom.models.averaging import fit_averaged, gradient_steps
+from factorloom.models.averaging import fit_averaged
 from factorloom.models.descent import Schedule
-from factorloom.models.factorization import FactorizationMachine, score_dense
+from factorloom.models.factorization import FactorizationMachine, gradient_steps, score_dense
 from factorloom.operators.cleaning import Screened
 from factorloom.operators.metrics import split_report
 from factorloom.operators.scaling import MinMaxScaler
@@ -40,10 +40,6 @@ def _scaled(notes: DataFrame) -> tuple[DataFrame, MinMaxScaler]:
     return scaler.transform(parsed), scaler
 
 
-def _examples(scaled: DataFrame) -> DataFrame:
-    return scaled.select("line_id", "label", F.array(*MEASURES).alias("inputs"))
-
-
 def banknote_fm_train(
     spark: SparkSession,
     data_dir: str,
@@ -59,7 +55,8 @@ def banknote_fm_train(
         notes = split_stratified(scaled, "line_id", "label", TEST_SHARE)
         machine = FactorizationMachine(len(MEASURES))
         schedule = Schedule(epochs, batch_size, rate)
-        fitted = fit_averaged(_examples(rows_of(notes, TRAIN)), "line_id", machine, schedule)
+        examples = rows_of(notes, TRAIN).select("line_id", "label", F.array(*MEASURES).alias("inputs"))
+        fitted = fit_averaged(examples, "line_id", machine, schedule)
         out.model("model", fitted.stored(spark, **asdict(scaler)))
 
         accuracy_sums = accumulate(epoch["accuracy"] for epoch in fitted.history)
@@ -86,7 +83,7 @@ def banknote_fm_descent(
     """Continue the saved machine by whole-table gradient steps, tracing its loss and parameters."""
     scaled, _ = _scaled(_banknotes(spark, data_dir, text_dir).kept)
     start = to_weights(saved_tensors(spark, data_dir, "fm"))
-    path = gradient_steps(_examples(scaled), "line_id", FactorizationMachine(len(MEASURES)), start, rate, steps)
+    path = gradient_steps(scaled, MEASURES, start, rate, steps)
     trace = [
         (step_no, loss, weights["w0"].item(), weights["w"].ravel().tolist(), weights["v"].ravel().tolist())
         for step_no, (weights, loss) in enumerate(path)

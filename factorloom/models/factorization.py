@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numeric import sigmoid, total
+from factorloom.functions.numeric import margin_log_loss, sigmoid
 from factorloom.models.descent import Context, Loss, binary_loss
 from factorloom.plans.batches import Arrays, Batch, matrix
+from factorloom.plans.lineage import cached
 
 
 def pair_term(
@@ -48,15 +50,48 @@ class FactorizationMachine:
         return binary_loss(batch, weights["w0"][0] + x @ weights["w"][:, 0] + pairs, backward)
 
 
+def _products(inputs: Sequence[str]) -> tuple[list[str], list[str]]:
+    """In SQL: the inputs, and their products i < j. With few inputs, the log-odds are simply linear in these."""
+    singles = [f"`{name}`" for name in inputs]
+    return singles, [f"{left} * {right}" for left, right in combinations(singles, 2)]
+
+
+def _with_terms(frame: DataFrame, inputs: Sequence[str], weights: Arrays) -> DataFrame:
+    def weighted(products: Sequence[str], coefficients: np.ndarray) -> str:
+        terms = (f"{weight!r}D * {product}" for weight, product in zip(coefficients.tolist(), products))
+        return " + ".join(terms) or "0D"
+
+    singles, pairs = _products(inputs)
+    pair_weights = (weights["v"] @ weights["v"].T)[np.triu_indices(len(inputs), 1)]
+    terms = f"{weighted(singles, weights['w'][:, 0])} AS linear_term", f"{weighted(pairs, pair_weights)} AS pair_term"
+    margin = f"{weights['w0'].item()!r}D + linear_term + pair_term AS margin"
+    return frame.selectExpr("*", *terms).selectExpr("*", margin)
+
+
 def score_dense(frame: DataFrame, inputs: Sequence[str], weights: Arrays) -> DataFrame:
     """Add `linear_term`, `pair_term` and `probability`, entirely in generated JVM code."""
-    x = [F.col(name) for name in inputs]
+    return _with_terms(frame, inputs, weights).withColumn("probability", sigmoid(F.col("margin"))).drop("margin")
+
 
-    def weighted(values, coefficients: np.ndarray):
-        return total(value * coefficient for value, coefficient in zip(values, coefficients.tolist()))
+def gradient_steps(
+    frame: DataFrame, inputs: Sequence[str], weights: Arrays, rate: float, steps: int
+) -> Iterator[tuple[Arrays, float]]:
+    """Exact whole-table descent on log loss: the weights and their mean loss, at the start and after each step.
 
-    squared_sums = total(weighted(x, factor) ** 2 for factor in weights["v"].T)
-    summed_squares = weighted((value * value for value in x), (weights["v"] ** 2).sum(axis=1))
-    terms = {"linear_term": weighted(x, weights["w"][:, 0]), "pair_term": (squared_sums - summed_squares) / 2}
-    margin = F.col("linear_term") + F.col("pair_term") + weights["w0"].item()
-    return frame.withColumns(terms).withColumn("probability", sigmoid(margin))
+    A step is one aggregate, the mean of the error times each input and each product of two.
+    """
+    label, margin = F.col("label"), F.col("margin")
+    error = sigmoid(margin) - label
+    singles, pairs = _products(inputs)
+    means = [F.avg(margin_log_loss(label, margin))]
+    means += [F.expr(f"avg(error * {term})") for term in ["1", *singles, *pairs]]
+    with cached(frame.select("label", *inputs)) as rows:
+        for _ in range(steps + 1):
+            loss, by_bias, *others = _with_terms(rows, inputs, weights).withColumn("error", error).agg(*means).first()
+            if loss is None:
+                return
+            yield weights, loss
+            by_pair = np.zeros((len(inputs), len(inputs)))
+            by_input, by_pair[np.triu_indices(len(inputs), 1)] = np.split(np.array(others), [len(inputs)])
+            gradients = {"w0": by_bias, "w": by_input[:, None], "v": (by_pair + by_pair.T) @ weights["v"]}
+            weights = {name: weights[name] - rate * gradient for name, gradient in gradients.items()}

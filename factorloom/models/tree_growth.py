@@ -34,7 +34,7 @@ class BinNodes(Nodes):
     """Trees whose thresholds are bin numbers."""
 
     def goes_left(self, node, values):
-        return np.where(values == _MISSING_BIN, self.missing_left[node], values <= self.threshold[node])
+        return (values <= self.threshold[node]) & ((values != _MISSING_BIN) | self.missing_left[node])
 
 
 class Binning:
@@ -76,7 +76,7 @@ def _newton_step(sums: np.ndarray, settings: Boosting) -> np.ndarray:
 def _best_split(histogram: np.ndarray, sums: np.ndarray, binning: Binning, settings: Boosting) -> _Split | None:
     """The best cut of one leaf, trying missing values on either side. The histogram lacks its zero bins."""
     # The small share of the leaf's rows covers the rounding of huge counts in single precision.
-    sums, fewest = sums[:, None], settings.min_leaf_rows - 0.5 + sums[2] * 1e-6
+    sums, fewest = sums[:, None], settings.min_leaf_rows - 0.5 + sums[2] * 1e-5
     non_zero = np.add.reduceat(histogram, binning.starts, axis=1, dtype=np.float64)
     features = np.flatnonzero(non_zero[2] > fewest)
     if not len(features):

@@ -20,8 +20,6 @@ from factorloom.operators.statistics import summarize_cells
 from factorloom.plans.batches import Arrays
 from factorloom.plans.lineage import pin
 
-_ROWS_PER_CALL = 10_000
-
 
 def _leaf_paths(nodes: Nodes, columns: np.ndarray) -> Iterator[tuple[int, dict[int, tuple[float, np.ndarray]]]]:
     """Each leaf with, per feature on its path, the share of cover and the rows that pass all its splits."""
@@ -92,13 +90,13 @@ def explain_wide(forest: Forest, frame: DataFrame, keep: Sequence[str]) -> DataF
         contributions[:, places] = shapley_matrix(nodes, x)
         return {"margin": nodes.margins(x), "contributions": contributions}
 
-    explained = used.map_rows(frame, compute, keep, "margin double, contributions array<double>", _ROWS_PER_CALL)
+    explained = used.map_rows(frame, compute, keep, "margin double, contributions array<double>")
     return explained.select(*keep, "margin", F.lit(base_value(nodes)).alias("base_value"), "contributions")
 
 
 def _explained(used: Forest, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
     nodes, returns = used.nodes, "contributions array<double>"
-    return used.map_rows(frame, lambda x: {"contributions": shapley_matrix(nodes, x)}, keep, returns, _ROWS_PER_CALL)
+    return used.map_rows(frame, lambda x: {"contributions": shapley_matrix(nodes, x)}, keep, returns)
 
 
 def _feature_name(features: Sequence[str]) -> Column:
@@ -133,7 +131,7 @@ def explain_paths(forest: Forest, frame: DataFrame, keep: Sequence[str]) -> Data
         return {"column_no": order, "contribution": ordered, "running_margin": base + ordered.cumsum(axis=1)}
 
     returns = "column_no array<int>, contribution array<double>, running_margin array<double>"
-    steps = unnest_ranked(used.map_rows(frame, compute, keep, returns, _ROWS_PER_CALL), keep)
+    steps = unnest_ranked(used.map_rows(frame, compute, keep, returns), keep)
     return steps.select(*keep, "rank", _feature_name(used.features), "contribution", "running_margin")
 
 
