@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from factorloom.models.layers import sigmoid, softplus
 from factorloom.models.tree_growth import Binning, BinNodes, Boosting, GrowingTree
 from factorloom.models.trees import Forest, Nodes, join_trees
-from factorloom.operators.statistics import as_vector, cells
+from factorloom.operators.statistics import as_vector, non_zero_cells
 from factorloom.plans.batches import (
     Arrays,
     Batch,
@@ -144,7 +144,7 @@ def _fit_binning(frame: DataFrame, features: Sequence[str], bins: int) -> Binnin
     if not 2 <= bins <= 250:
         raise ValueError("A feature needs between 2 and 250 bins.")
     quantiles = F.percentile_approx("value", [i / bins for i in range(1, bins)], 1000)
-    found = dict(cells(frame, features).where(F.col("value") != 0).groupBy("column_no").agg(quantiles).collect())
+    found = dict(non_zero_cells(frame, features).groupBy("column_no").agg(quantiles).collect())
     return Binning([np.unique([-np.finfo(float).tiny, 0.0, *found.get(i, [])]) for i in range(len(features))])
 
 

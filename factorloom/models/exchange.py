@@ -31,17 +31,23 @@ MAX_COPIES = 1024
 _COPIES = f"feature_no bigint, {SHARD} int, uses bigint, vals binary"
 _TABLE = "feature_no bigint, vals array<float>"
 _EPOCHS_PER_CHECKPOINT = 6
+_MEETINGS_PER_SHARD = 8
+_NOISE_VALUES_PER_CALL = 2**16
 
 
 def keyed_noise(feature_nos: np.ndarray, width: int, seed: int) -> np.ndarray:
     """Uniform values in (-1, 1) that depend only on the feature, so all shards start a row alike."""
     streams = np.random.default_rng(seed).integers(2**64, size=width, dtype=np.uint64)
-    state = feature_nos.astype(np.uint64)[:, None] + streams
-    # The shifts and multipliers of the SplitMix64 mixing function.
-    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        state ^= state >> np.uint64(shift)
-        state *= np.uint64(multiplier)
-    return state.view(np.int64).astype(np.float32) / 2**63
+    noise = np.empty((len(feature_nos), width), np.float32)
+    parts = noise.size // _NOISE_VALUES_PER_CALL + 1
+    for keys, rows in zip(np.array_split(feature_nos.astype(np.uint64), parts), np.array_split(noise, parts)):
+        state = keys[:, None] + streams
+        # The shifts and multipliers of the SplitMix64 mixing function.
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            state ^= state >> np.uint64(shift)
+            state *= np.uint64(multiplier)
+        rows[:] = state.view(np.int64) / 2**63
+    return noise
 
 
 def _cut_into_rows(arrays: Arrays, width: int) -> np.ndarray:
@@ -128,9 +134,10 @@ class _Means:
 
 def _averaged(copies: DataFrame, shards: Shards, form: Callable[[_Means], pa.Table], returns: str) -> DataFrame:
     """Average all copies of each row. No more than `MAX_COPIES` of one row meet at a time."""
+    meetings = shards.count * _MEETINGS_PER_SHARD
 
     def merged(rows: DataFrame, neighbours: int, form: Callable[[_Means], pa.Table], returns: str) -> DataFrame:
-        meeting = integer_below(shards.count, "meeting", "feature_no", F.expr(f"{SHARD} div {neighbours}"))
+        meeting = integer_below(meetings, "meeting", "feature_no", F.expr(f"{SHARD} div {neighbours}"))
         met = rows.withColumn("meeting", meeting).repartitionById(shards.tasks, "meeting").groupBy("meeting")
         return met.applyInArrow(lambda together: form(_Means(together)), returns)
 

@@ -16,7 +16,7 @@ from factorloom.functions.arrays import constant
 from factorloom.functions.numeric import TIE_DECIMALS, finite_or_null, nan_to_null
 from factorloom.models.trees import Forest, Nodes
 from factorloom.operators.ranking import leaders, unnest_ranked
-from factorloom.operators.statistics import summarize_cells
+from factorloom.operators.statistics import summarize_counts
 from factorloom.plans.batches import Arrays
 from factorloom.plans.lineage import pin
 
@@ -175,7 +175,7 @@ def summary(forest: Forest, frame: DataFrame, k: int) -> DataFrame:
     top = pin(leaders(strengths, [F.desc("mean_abs"), F.col("column_no")], k))
     of_top = rows.join(F.broadcast(top), "column_no", "left_semi").withColumnRenamed("contribution", "value")
     return (
-        summarize_cells(of_top, {"median": 0.5})
+        summarize_counts(of_top.groupBy("column_no", "value").count(), {"median": 0.5})
         .join(F.broadcast(top), "column_no")
         .select("rank", _feature_name(used.features), "mean_abs", "minimum", "median", "maximum", "correlation")
     )

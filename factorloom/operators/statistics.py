@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -15,6 +16,7 @@ from factorloom.operators.columns import bucketize
 from factorloom.operators.ranking import leaders
 from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import in_ranges, running_totals
+from factorloom.sources.tables import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _COLUMNS_PER_SCAN = 50
@@ -29,8 +31,10 @@ def as_vector(columns: Sequence[str]) -> Column:
     return F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in columns))).cast("array<double>")
 
 
-def cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per cell of a wide table: `column_no`, from 0, and `value`, null unless finite.
+def non_zero_cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per cell of a wide table that is not zero: `column_no`, from 0, and `value`, null unless finite.
+
+    Wide tables are mostly zeros, whose number follows from that of the rows.
 
     The columns are read in narrow groups. Of a columnar file each scan then reads only its own part, and it
     stays vectorized and in generated code, which a row of hundreds of columns does not.
@@ -40,19 +44,18 @@ def cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         names = columns[first : first + _COLUMNS_PER_SCAN]
         column_nos = constant(list(range(first, first + len(names))), "array<int>")
         exploded = frame.select(F.posexplode(as_vector(names)).alias("place", "value"))
-        return exploded.select(F.get(column_nos, "place").alias("column_no"), "value")
+        return exploded.where("value IS DISTINCT FROM 0").select(F.get(column_nos, "place").alias("column_no"), "value")
 
     stacked = reduce(DataFrame.union, map(group, range(0, len(columns), _COLUMNS_PER_SCAN)))
     return stacked.withColumn("value", finite_or_null(F.col("value")))
 
 
-def summarize_cells(values: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per `column_no` of `cells`: counts, mean, sample std, extremes and exact, interpolated quantiles.
+def summarize_counts(value_counts: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """From (column_no, value, count) rows, each column's counts, mean, sample std, extremes and exact quantiles.
 
-    Equal values are counted before the shuffle, and a column's distinct values are ranked in ranges, so
-    no task holds a whole column.
+    A column's distinct values are ranked in ranges, so no task holds a whole column.
     """
-    counts = pin(in_ranges(values.groupBy("column_no", "value").count(), ["column_no", "value"]))
+    counts = pin(in_ranges(value_counts, ["column_no", "value"]))
     value, count = F.col("value"), F.col("count")
     present = F.when(value.isNotNull(), count).otherwise(0)
     # One row per column, so the schema bounds its size.
@@ -78,32 +81,60 @@ def summarize_cells(values: DataFrame, quantiles: Mapping[str, float]) -> DataFr
     )
 
 
-def _named(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace `column_no` by `feature`. An empty table still gives a row per column."""
-    names = summary.sparkSession.range(0, 1, 1, 1).select(
-        F.posexplode(constant(list(columns), "array<string>")).alias("column_no", "feature")
-    )
-    return names.join(F.broadcast(summary), "column_no", "left").drop("column_no").fillna(0, ["n", "n_missing"])
+def _column_names(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return small_table(frame.sparkSession, enumerate(columns), "column_no int, feature string")
 
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with exact quartiles. Null and non-finite values count as `n_missing` only."""
-    return _named(summarize_cells(cells(frame, columns), QUARTILES), columns)
+    names = _column_names(frame, columns)
+    others = non_zero_cells(frame, columns).groupBy("column_no", "value").count()
+    zeros = (
+        names.select("column_no", F.lit(frame.count()).alias("count"))
+        .union(others.select("column_no", -F.col("count")))
+        .groupBy("column_no")
+        .agg(F.lit(0.0).alias("value"), F.sum("count").alias("count"))
+        .where(F.col("count") > 0)
+    )
+    summary = summarize_counts(others.unionByName(zeros), QUARTILES)
+    return names.join(F.broadcast(summary), "column_no", "left").drop("column_no").fillna(0, ["n", "n_missing"])
+
 
+def approximate_quartiles(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.002) -> DataFrame:
+    """Exact counts and sketched quartiles in one pass. Each estimate is a value of its column.
 
-def approximate_quartiles(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Exact counts and sketched quartiles in one pass. Each estimate is a value of its column."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-    summary = (
-        cells(frame, columns)
+    Only the non-zero values are sketched. A quartile's rank is then placed before, among or after the zeros.
+    """
+    steps = math.ceil(2 / rank_error)
+    grid = constant([step / steps for step in range(steps + 1)], "array<double>")
+    sketches = (
+        non_zero_cells(frame, columns)
         .groupBy("column_no")
         .agg(
-            F.count("value").alias("n"),
+            F.count("value").alias("sketched"),
+            F.count_if(F.col("value") < 0).alias("negative"),
             F.count_if(F.isnull("value")).alias("n_missing"),
-            *(sketch[i].alias(name) for i, name in enumerate(QUARTILES)),
+            F.percentile_approx("value", grid, steps).alias("grid"),
         )
     )
-    return _named(summary, columns)
+    n = frame.count() - F.col("n_missing")
+    zeros = n - F.col("sketched")
+
+    def sketched_at(rank: Column) -> Column:
+        return F.get("grid", F.round(F.try_divide(rank - 0.5, "sketched") * steps).cast("int"))
+
+    def quartile(share: float) -> Column:
+        # An estimate near the zeros must not slip past them.
+        rank, nearest_zero = F.ceil(n * share), F.when(zeros > 0, 0.0)
+        return (
+            F.when(rank <= F.col("negative"), F.least(sketched_at(rank), nearest_zero))
+            .when(rank > F.col("negative") + zeros, F.greatest(sketched_at(rank - zeros), nearest_zero))
+            .otherwise(0.0)
+        )
+
+    named = _column_names(frame, columns).join(F.broadcast(sketches), "column_no", "left").fillna(0)
+    quartiles = (quartile(share).alias(name) for name, share in QUARTILES.items())
+    return named.select("feature", n.alias("n"), "n_missing", *quartiles)
 
 
 def histogram(frame: DataFrame, value: str, bins: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if named:
+        if in_use is None or posixpath.normpath(urlparse(named).path) not in in_use:
+            context.setCheckpointDir(named)
+        return named
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="factorloom-"))
-    return named or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="factorloom-"))
+    return context.getCheckpointDir()
 
 
 def pin(frame: DataFrame) -> DataFrame:

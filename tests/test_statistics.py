@@ -12,7 +12,7 @@ from factorloom.jobs.satisfaction import satisfaction_quartiles_approx
 from factorloom.models.linear import LinearModel
 from factorloom.operators import metrics
 from factorloom.operators.history import stop_early
-from factorloom.operators.statistics import QUARTILES, describe, histogram
+from factorloom.operators.statistics import QUARTILES, approximate_quartiles, describe, histogram
 from factorloom.sources.tables import small_table
 from tests.compare import Delivered, by_key, close, connect, pair_auc
 
@@ -68,6 +68,12 @@ def test_sketched_quartiles_stay_within_their_rank_error(spark, request, tables)
             assert (values <= row[name]).sum() >= (share - 0.002) * len(values) - 1
 
 
+def test_a_sketched_quartile_beside_many_zeros_stays_on_its_side(spark):
+    values = "CASE WHEN id < 25001 THEN id - 30000 WHEN id < 74999 THEN 0 ELSE id END AS x"
+    row = approximate_quartiles(spark.range(100_000).selectExpr(values), ["x"], rank_error=0.02).first()
+    assert -7000 <= row.q1 <= 0 and row.median == 0 and 0 <= row.q3 <= 77_000
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "tiny_dir"])
 def test_least_squares_with_constant_and_collinear_inputs(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
