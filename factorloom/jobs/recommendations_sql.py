@@ -50,7 +50,7 @@ PRECISION_AT_5 = f"""
 WITH {_SCORES},
 top AS (FROM scores QUALIFY {_RANK} <= 5),
 judged AS (
-    SELECT user_id, (count(*) FILTER (is_rated))::INT AS hits FROM top
+    SELECT user_id, (count(*) FILTER (is_rated))::INT AS hits FROM users LEFT JOIN top USING (user_id)
     WHERE user_id IN (SELECT user_id FROM rated WHERE book_id IS NOT NULL) GROUP BY user_id
 )
 SELECT *, hits / 5 AS precision, avg(hits / 5) OVER () AS mean_precision FROM judged"""

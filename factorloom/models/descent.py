@@ -15,7 +15,9 @@ from factorloom.plans.shards import shard_count
 
 _MOMENTUM = 0.9
 _SMOOTHING = 0.99
-_EPSILON = 1e-7
+_EPSILON = 5e-7
+# Added to gradients, so that the sums of idle weights do not decay into subnormal numbers, which are very slow.
+_FAINT = 1e-15
 # Averaging shards that have each made only a step or two would waste most of an epoch.
 _FEWEST_BATCHES = 20
 
@@ -116,20 +118,32 @@ def summarize(measures: Arrays, rows: float = 1.0) -> dict[str, float | None]:
 
 
 class _Adam:
+    """Keeps decayed sums of gradients and their squares. It works in place, and uses up the gradients it is given."""
+
     def __init__(self, weights: Arrays, rate: float):
-        self.weights, self.rate, self.updates = weights, rate, 0
-        self.moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
+        self.weights = weights
+        self.rate = rate
+        self.sums = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
+        self.gradient_count = self.square_count = 0.0
 
     def apply(self, gradients: dict) -> None:
-        self.updates += 1
-        step = self.rate * (1 - _SMOOTHING**self.updates) ** 0.5 / (1 - _MOMENTUM**self.updates)
+        self.gradient_count = _MOMENTUM * self.gradient_count + 1
+        self.square_count = _SMOOTHING * self.square_count + 1
+        step = self.rate * self.square_count**0.5 / self.gradient_count
         for name, gradient in gradients.items():
-            rows, values = gradient if isinstance(gradient, RowGradient) else (slice(None), gradient)
-            mean, square = moments = self.moments[name][:, rows]
-            mean += (1 - _MOMENTUM) * (values - mean)
-            square += (1 - _SMOOTHING) * (values * values - square)
-            self.moments[name][:, rows] = moments
-            self.weights[name][rows] -= step * mean / (np.sqrt(square) + _EPSILON)
+            rows, work = gradient if isinstance(gradient, RowGradient) else (slice(None), gradient)
+            gradient_sum, square_sum = sums = self.sums[name][:, rows]
+            work += _FAINT
+            gradient_sum *= _MOMENTUM
+            gradient_sum += work
+            square_sum *= _SMOOTHING
+            square_sum += np.square(work, out=work)
+            self.sums[name][:, rows] = sums
+            np.sqrt(square_sum, out=work)
+            work += _EPSILON
+            np.divide(gradient_sum, work, out=work)
+            work *= step
+            self.weights[name][rows] -= work
 
 
 def _accumulate(sums: Arrays, measures: Arrays) -> None:
@@ -140,8 +154,9 @@ def descend(learner: Learner, weights: Arrays, rows: pa.Table, schedule: Schedul
     """Update `weights` in place by one shuffled pass over `rows`, and return the summed measures."""
     context = Context(schedule.rng(epoch, shard), weights, training=True)
     optimizer, sums = _Adam(weights, schedule.rate_in(epoch)), {}
-    for batch in slices(rows.take(context.rng.permutation(rows.num_rows)), schedule.batch_size):
-        if schedule.refresh_every and optimizer.updates % schedule.refresh_every == 0:
+    shuffled = rows.take(context.rng.permutation(rows.num_rows))
+    for updates, batch in enumerate(slices(shuffled, schedule.batch_size)):
+        if schedule.refresh_every and updates % schedule.refresh_every == 0:
             context = context._replace(frozen={name: values.copy() for name, values in weights.items()})
         loss = learner.loss(weights, batch, context)
         optimizer.apply(loss.gradients())

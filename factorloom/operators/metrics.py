@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.arrays import argmax, log_sum_exp
 from factorloom.functions.numeric import exceeds, log_loss
 from factorloom.plans.ordering import RANGE, in_ranges
+from factorloom.plans.sizing import task_slots
 
 # The 200 thresholds i/199, the outer two widened to take in 0 and 1, enclose this many buckets.
 ROC_BUCKETS = 199
@@ -64,8 +65,8 @@ def exact_auc(frame: DataFrame, label: str, score: str, group: Sequence[str] = (
     only one summary row per range is brought together.
     """
     counts = _with_tied_wins(frame.groupBy(*group, score).agg(*class_counts(label)))
-    ranges = _join_runs(in_ranges(counts, [*group, score]), [*group, RANGE], score)
-    return _with_auc(_join_runs(ranges, group, RANGE))
+    by_range = in_ranges(counts, [*group, score]).repartitionById(task_slots(frame.sparkSession), RANGE)
+    return _with_auc(_join_runs(_join_runs(by_range, [*group, RANGE], score), group, RANGE))
 
 
 def roc_bucket(probability: Column) -> Column:

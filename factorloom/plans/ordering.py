@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.arrays import constant
 from factorloom.plans.joins import join_null_safe
 from factorloom.plans.lineage import pin
-from factorloom.plans.sizing import collect_bounded
+from factorloom.plans.sizing import collect_bounded, partition_count
 
 RANGE = "_range"
 # `monotonically_increasing_id` counts a partition's rows in its low 33 bits.
@@ -57,7 +57,11 @@ def running_totals(
     `order` must have no ties within a group. The result keeps column `RANGE`; a further call whose
     group and order keys form the same sequence reuses those ranges.
     """
-    ranges = frame if RANGE in frame.columns else pin(in_ranges(frame, [*group, *order]))
+    ranges = by_range = frame
+    if RANGE not in frame.columns:
+        ranges = pin(in_ranges(frame, [*group, *order]))
+        # Left to itself, the window would hash the ranges, and some tasks would get several.
+        by_range = ranges.repartitionById(max(1, partition_count(ranges)), RANGE)
     earlier_ranges = Window.partitionBy(*group).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carries = {name: f"_carried_{name}" for name in amounts}
     # Only the one group that runs over into a range carries anything, so this has under a row per range.
@@ -69,7 +73,7 @@ def running_totals(
     )
     so_far = Window.partitionBy(*group, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.sum(amount).over(so_far) + F.zeroifnull(carries[name]) for name, amount in amounts.items()}
-    return join_null_safe(ranges, F.broadcast(carried), [*group, RANGE]).withColumns(totals).drop(*carries.values())
+    return join_null_safe(by_range, F.broadcast(carried), [*group, RANGE]).withColumns(totals).drop(*carries.values())
 
 
 def trailing_mean(

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from factorloom.plans.lineage import is_local
+
 BROADCAST_SETTING = "spark.factorloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _WORD = 8
@@ -48,8 +50,14 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a wide stage should have. A cluster may grow, so there its present cores are only a minimum."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def partition_count(scan: DataFrame) -> int:
+    """The number of splits of a file scan or a checkpoint. Asking for it runs no job."""
+    return scan.rdd.getNumPartitions()
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -58,4 +66,4 @@ def spread(scan: DataFrame) -> DataFrame:
     A large table already has enough splits and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if partition_count(scan) >= cores else scan.repartition(cores)
