@@ -47,8 +47,7 @@ def _steps(spark: SparkSession, data_dir: str, game: str) -> DataFrame:
 
 
 def _whole_pole_steps(spark: SparkSession, data_dir: str) -> Screened:
-    checks = {f"unsound {name}": is_sound(F.col(name), POLE_READINGS) for name in ("obs", "next_obs")}
-    return transitions.screen_steps(_steps(spark, data_dir, "pole"), POLE_ACTIONS, checks)
+    return transitions.screen_observed_steps(_steps(spark, data_dir, "pole"), POLE_READINGS, POLE_ACTIONS)
 
 
 def _taxi_steps(spark: SparkSession, data_dir: str) -> Screened:

@@ -144,7 +144,7 @@ def _fit_binning(frame: DataFrame, features: Sequence[str], bins: int) -> Binnin
     if not 2 <= bins <= 250:
         raise ValueError("A feature needs between 2 and 250 bins.")
     quantiles = F.percentile_approx("value", [i / bins for i in range(1, bins)], 1000)
-    found = dict(non_zero_cells(frame, features).groupBy("column_no").agg(quantiles).collect())
+    found = dict(non_zero_cells(frame, features).dropna().groupBy("column_no").agg(quantiles).collect())
     return Binning([np.unique([-np.finfo(float).tiny, 0.0, *found.get(i, [])]) for i in range(len(features))])
 
 

@@ -43,24 +43,37 @@ def with_terminal_reward(steps: DataFrame) -> DataFrame:
     return steps.withColumn("reward", F.when(F.col("done"), TERMINAL_REWARD).otherwise(F.col("reward")))
 
 
+def screen_observed_steps(steps: DataFrame, readings: int, actions: int) -> Screened:
+    """`screen_steps` for steps that need a sound observation both before and after the move."""
+    checks = {f"unsound {name}": is_sound(F.col(name), readings) for name in ("obs", "next_obs")}
+    return screen_steps(steps, actions, checks)
+
+
+def _with_next_restored(faulty: DataFrame, steps: DataFrame, readings: int) -> DataFrame:
+    """Replace an unsound `next_obs` by the sound `obs` of the episode's very next step, or else by null."""
+    step_no = F.col("step_no").cast("bigint")
+    place = [*EPISODE, "wanted_no"]
+    asking = pin(faulty.withColumn("wanted_no", step_no + 1))
+    observed = steps.where(is_sound(F.col("obs"), readings)).withColumn("wanted_no", step_no)
+    wanted = attach(observed.select("step_id", *place, "obs"), asking.select(*place).distinct(), place, "left_semi")
+    successors = wanted.groupBy(*place).agg(F.min_by("obs", "step_id").alias("restored"))
+    next_obs = F.when(is_sound(F.col("next_obs"), readings), F.col("next_obs")).otherwise(F.col("restored"))
+    return pin(asking.join(successors, place, "left").withColumn("next_obs", next_obs).select(*steps.columns))
+
+
 def build_transitions(steps: DataFrame, readings: int, actions: int) -> Screened:
     """Training transitions with the terminal reward.
 
-    An unsound `next_obs` is restored from the `obs` of the episode's very next step, and is null for a
-    `done` step without one. Only the steps that need this take part in the join.
+    A lost `next_obs` is restored from the following step, and may stay null for a `done` step. Only the faulty
+    steps take part in that join.
     """
-    has_obs = is_sound(F.col("obs"), readings)
-    has_next = is_sound(F.col("next_obs"), readings)
-    step_no = F.col("step_no").cast("bigint")
-    place = [*EPISODE, "wanted_no"]
-    broken = pin(distinct_steps(steps.where(~has_next).drop("next_obs")).withColumn("wanted_no", step_no + 1))
-    observed = steps.where(has_obs).select("step_id", *EPISODE, step_no.alias("wanted_no"), "obs")
-    wanted = attach(observed, broken.select(*place).distinct(), place, "left_semi")
-    successors = wanted.groupBy(*place).agg(F.min_by("obs", "step_id").alias("next_obs"))
-    mended = steps.where(has_next).unionByName(pin(broken.join(successors, place, "left").drop("wanted_no")))
-    checks = {"unsound observation": has_obs, "no next observation": F.col("next_obs").isNotNull() | F.col("done")}
-    kept, rejected = screen_steps(mended, actions, checks)
-    return Screened(with_terminal_reward(kept).select("step_id", "run_id", *TRANSITION), rejected)
+    whole, faulty = screen_observed_steps(steps, readings, actions)
+    checks = {
+        "unsound obs": is_sound(F.col("obs"), readings),
+        "no next observation": F.col("next_obs").isNotNull() | F.col("done"),
+    }
+    mended, rejected = screen_steps(_with_next_restored(faulty, steps, readings), actions, checks)
+    return Screened(with_terminal_reward(whole.unionByName(mended)).select("step_id", "run_id", *TRANSITION), rejected)
 
 
 def summarize_episodes(steps: DataFrame) -> DataFrame:

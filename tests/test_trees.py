@@ -84,6 +84,12 @@ def test_without_held_out_rows_all_rounds_are_kept(rows):
     assert len(forest.nodes.roots) == 2 and row.contributions == [0] and close(row.margin, row.base_value)
 
 
+def test_boosting_copes_with_empty_constant_and_infinite_features(spark, odd_dir):
+    explained = satisfaction.satisfaction_boosting_explain(spark, odd_dir, max_rounds=2).collect()
+    assert len(explained) == len(records(odd_dir, "SELECT id FROM satisfaction WHERE target_class IN (0, 1)"))
+    assert all(close(row.margin, row.base_value + sum(row.contributions)) for row in explained)
+
+
 @pytest.mark.parametrize("explained_rows", [7, 900])
 def test_shapley_values_equal_the_sum_over_coalitions(rows, boosted, explained_rows):
     chosen = rows.where(F.col("id") < explained_rows)
