@@ -28,6 +28,7 @@ _OPTION_HELP = {
     "text_dir": "read the text files in this folder instead of table file_lines",
     "train_dir": "read the training files in this folder instead of table file_lines",
     "test_dir": "read the test files in this folder instead of table file_lines",
+    "export_dir": "the output folder of an earlier ratings_matrix_export; default: export first",
     "arrivals_dir": "read the Parquet files that arrive in this folder instead of backfilling from the table",
 }
 

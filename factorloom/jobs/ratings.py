@@ -20,7 +20,7 @@ from factorloom.plans.ordering import Numbered
 from factorloom.sources.delimited import read_csv, write_csv
 from factorloom.sources.lines import read_lines
 from factorloom.sources.matrices import parse_matrices, read_matrix, write_matrix
-from factorloom.sources.outputs import deliver
+from factorloom.sources.outputs import Delivery, deliver
 from factorloom.sources.tables import SCHEMAS, read_table
 
 __all__ = [
@@ -94,33 +94,43 @@ def book_item_features(spark: SparkSession, data_dir: str, output_dir: str | Non
     return features.entries.drop("entry_id")
 
 
+def export_matrices(spark: SparkSession, data_dir: str, out: Delivery) -> tuple[DataFrame, DataFrame]:
+    """Start writing the three matrices and their maps; returns the maps of user and of book ids to indexes."""
+    ratings = out.quarantine(complete_ratings(spark, data_dir))
+
+    def index(owner: str) -> Numbered:
+        codes, count = first_seen_codes(ratings, [f"{owner}_id"], ["rating_id"], f"{owner}_index")
+        out.table(f"{owner}_map", codes.drop("rating_id"))
+        return Numbered(codes.drop("rating_id"), count)
+
+    def export(name: str, entries: DataFrame, *shape: int) -> None:
+        out.write(name, partial(write_matrix, entries.toDF("row_index", "col_index", "value"), shape))
+
+    (users, n_users), (books, n_books) = concurrently(spark, index, ["user", "book"])
+    indexed = attach_each(ratings.select("rating_id", *PAIR), [(users, ["user_id"]), (books, ["book_id"])])
+    ones = pin(indexed.select("user_index", "book_index")).withColumn("value", F.lit(1))
+    export("interactions", ones, n_users, n_books)
+    export("weights", ones, n_users, n_books)
+
+    described = books.join(catalogue(spark, data_dir), "book_id", "left")
+    entries, feature_map, n_features = item_features(described, "book_id", "book_index", book_tokens())
+    export("book_features", entries.select("book_index", "feature_no", "weight"), n_books, n_features)
+    out.table("feature_map", feature_map)
+    out.report("shape", {"users": n_users, "books": n_books, "features": n_features})
+    return users, books
+
+
+def read_weights(spark: SparkSession, export_dir: str) -> DataFrame:
+    """(user_index, book_index, weight) from an export, the entries of a repeated pair being added up."""
+    entries = read_matrix(spark, f"{export_dir}/weights")[0].toDF("user_index", "book_index", "value")
+    return entries.groupBy("user_index", "book_index").agg(F.sum("value").cast("bigint").alias("weight"))
+
+
 def ratings_matrix_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the interaction, weight and book-feature matrices with their id maps; returns the weights read back."""
     with deliver(spark, "ratings_matrix_export", output_dir) as out:
-        ratings = out.quarantine(complete_ratings(spark, data_dir))
-
-        def index(owner: str) -> Numbered:
-            codes, count = first_seen_codes(ratings, [f"{owner}_id"], ["rating_id"], f"{owner}_index")
-            out.table(f"{owner}_map", codes.drop("rating_id"))
-            return Numbered(codes.drop("rating_id"), count)
-
-        def export(name: str, entries: DataFrame, *shape: int) -> None:
-            out.write(name, partial(write_matrix, entries.toDF("row_index", "col_index", "value"), shape))
-
-        (users, n_users), (books, n_books) = concurrently(spark, index, ["user", "book"])
-        indexed = attach_each(ratings.select("rating_id", *PAIR), [(users, ["user_id"]), (books, ["book_id"])])
-        ones = pin(indexed.select("user_index", "book_index")).withColumn("value", F.lit(1))
-        export("interactions", ones, n_users, n_books)
-        export("weights", ones, n_users, n_books)
-
-        described = books.join(catalogue(spark, data_dir), "book_id", "left")
-        entries, feature_map, n_features = item_features(described, "book_id", "book_index", book_tokens())
-        export("book_features", entries.select("book_index", "feature_no", "weight"), n_books, n_features)
-        out.table("feature_map", feature_map)
-        out.report("shape", {"users": n_users, "books": n_books, "features": n_features})
-
-    written = read_matrix(spark, out.path("weights"))[0].toDF("user_index", "book_index", "value")
-    weights = written.groupBy("user_index", "book_index").agg(F.sum("value").cast("bigint").alias("weight"))
+        users, books = export_matrices(spark, data_dir, out)
+    weights = read_weights(spark, out.folder)
     return attach_each(weights, [(users, ["user_index"]), (books, ["book_index"])]).select(*PAIR, *weights.columns)
 
 

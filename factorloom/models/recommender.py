@@ -63,6 +63,12 @@ def item_feature_nos(item: str, tokens: Mapping[str, Column]) -> Column:
     return F.array(*hashed)
 
 
+def numbered_feature_nos(numbers: Column, most: int) -> Column:
+    """Like `item_feature_nos`, from an array of at most `most` dictionary numbers that starts with the identity."""
+    keys = F.transform(numbers, lambda number: number + _FIRST_ITEM_FEATURE)
+    return F.concat(keys, F.array_repeat(F.lit(-1).cast("bigint"), most - F.size(numbers)))
+
+
 class _Batch(NamedTuple):
     """Pairs in groups that share their drawn items, so that scoring a group is one small matrix product."""
 

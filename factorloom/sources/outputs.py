@@ -26,12 +26,12 @@ class Delivery:
     def __init__(self, spark: SparkSession, job: str, folder: str, pool: ThreadPoolExecutor):
         self._spark = spark
         self._job = job
-        self._folder = folder
+        self.folder = folder
         self._pool = pool
         self._writes: list[Future] = []
 
     def path(self, name: str) -> str:
-        return f"{self._folder}/{name}"
+        return f"{self.folder}/{name}"
 
     def write(self, name: str, sink: Callable[[str], None]) -> None:
         """Start `sink(path)` in the background."""

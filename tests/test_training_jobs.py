@@ -19,6 +19,7 @@ from factorloom.jobs import (
     recommenders,
     satisfaction,
 )
+from factorloom.jobs.ratings import ratings_matrix_export
 from factorloom.models.averaging import Fitted
 from factorloom.models.descent import Schedule
 from factorloom.models.embeddings import TableModel
@@ -212,8 +213,12 @@ def _ratings(data_dir: str):
     return connect(data_dir).sql("SELECT user_id, book_id FROM ratings ORDER BY rating_id").df().dropna().astype(int)
 
 
-def test_similar_books_share_their_raters(run, small_dir):
-    report, _ = run(recommenders.book_recommender_report, trials=2)
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [(recommenders.book_recommender_report, {"trials": 2}), (recommenders.matrix_files_similar_books, {})],
+)
+def test_similar_books_share_their_raters(run, small_dir, job, options):
+    report, _ = run(job, **options)
     raters = _ratings(small_dir).groupby("book_id").user_id.agg(set)
     others = report[report.book_id != report.similar_book_id]
 
@@ -224,6 +229,12 @@ def test_similar_books_share_their_raters(run, small_dir):
     assert shared(others.similar_book_id) >= 2 * shared(np.random.default_rng(0).permutation(others.book_id))
 
 
+def test_training_from_an_earlier_export_covers_its_books(spark, odd_dir, tmp_path):
+    exported = {row.book_id for row in ratings_matrix_export(spark, odd_dir, str(tmp_path)).collect()}
+    report = recommenders.matrix_files_similar_books(spark, odd_dir, export_dir=str(tmp_path), epochs=1)
+    assert {row[:3] for row in report.where("rank = 1").collect()} == {(book, 1, book) for book in exported}
+
+
 def test_factorization_beats_popularity_on_the_latest_ratings(run, small_dir):
     rows, out = run(recommenders.matrix_factorization_recommend)
     ratings = _ratings(small_dir)
