@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,3 +17,8 @@ def test_help_lists_every_job(capsys):
         main(["--help"])
     listed = capsys.readouterr().out
     assert all(name in listed for name in all_jobs())
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parent.parent / "JOBS.md").read_text()
+    assert [name for name in all_jobs() if f"**{name}**" not in documented] == []
