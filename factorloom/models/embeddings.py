@@ -26,6 +26,8 @@ from factorloom.sources.model_store import StoredModel, to_tensors, to_weights
 
 Compute = Callable[[Arrays, Batch], Arrays]
 TABLE = "table"
+# During training, each row's chance of being used by a batch.
+_PRESENCE = "presence"
 _SCORED_ROWS_PER_SHARD = 50_000
 _SCORED_ROWS_PER_CALL = 256
 
@@ -34,7 +36,7 @@ class TableLearner:
     """A model over table rows of `width` values. Unless overridden, a binary classifier fitted by Adam."""
 
     width: int
-    # The loss adds this weight times the square of each value in the rows that a batch uses.
+    # For each value of a row, the weight of its square in the loss.
     penalties: np.ndarray | None = None
 
     def initial(self, rng: np.random.Generator) -> Arrays:
@@ -55,14 +57,17 @@ class TableLearner:
         plain = binary_loss(batch, *self.margins(weights, batch, context.dropout))
         if self.penalties is None:
             return plain
-        used = weights[TABLE][np.unique(elements(batch, "slots"))]
+        # A batch touches only its own rows, so a row that few batches use pays its penalty for the others too.
+        slots = np.unique(elements(batch, "slots"))
+        used = weights[TABLE][slots]
+        penalties = self.penalties / weights[_PRESENCE][slots] if _PRESENCE in weights else self.penalties
 
         def gradients() -> dict:
             found = plain.gradients()
-            found[TABLE].values[:] += 2 * self.penalties * used
+            found[TABLE].values[:] += 2 * penalties * used
             return found
 
-        penalty = batch.num_rows * (self.penalties * used * used).sum()
+        penalty = batch.num_rows * (penalties * used * used).sum()
         return Loss(plain.measures | {"loss": plain.measures["loss"] + penalty}, gradients)
 
     def blank_measures(self) -> Arrays:
@@ -70,6 +75,10 @@ class TableLearner:
 
     def train(self, weights: Arrays, rows: pa.Table, schedule: Schedule, epoch: int, shard: int) -> Arrays:
         """Update `weights` in place by one pass over a shard, and return the summed measures."""
+        if self.penalties is not None:
+            size = len(weights[TABLE])
+            share = np.minimum(np.bincount(elements(rows, "slots") % size, minlength=size) / rows.num_rows, 1)
+            weights = weights | {_PRESENCE: 1 - (1 - share[:, None]) ** schedule.batch_size}
         return descend(self, weights, rows, schedule, epoch, shard)
 
 

@@ -32,7 +32,7 @@ class FieldAwareMachine(TableLearner):
         self.factors = factors
         self.members = members
         self.width = 1 + fields * factors
-        self.penalties = np.full(self.width, l2 / 2)
+        self.penalties = np.full(self.width, l2 / 2 / members)
 
     def initial(self, rng):
         return {"w0": np.zeros((self.members, 1))}

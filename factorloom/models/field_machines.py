@@ -153,8 +153,7 @@ class _FieldPairs:
 class AttentionMachine(TableLearner):
     """Field pairs weighted by a softmax over `h . ReLU(att(product))` and projected by `p` (Xiao et al., 2017).
 
-    The loss adds `penalty` times the squared linear weights of the batch's features. Without `attend`, every
-    pair has the weight 1.
+    The loss adds `penalty` times the summed squared linear weights. Without `attend`, every pair has weight 1.
     """
 
     def __init__(self, factors: int = 10, units: int = 64, penalty: float = 0.01, attend: bool = True):

@@ -145,7 +145,7 @@ def histogram(frame: DataFrame, value: str, bins: int) -> DataFrame:
     """
     low, high = frame.agg(F.min(value), F.max(value)).first()
     if low is None:
-        return frame.sparkSession.createDataFrame([], "bin_no int, lower_edge double, upper_edge double, n bigint")
+        return small_table(frame.sparkSession, [], "bin_no int, lower_edge double, upper_edge double, n bigint")
     margin = 0.5 if low == high else 0.0
     edges = np.linspace(low - margin, high + margin, bins + 1).tolist()
     filled = frame.dropna(subset=value).select(bucketize(F.col(value), edges[1:-1]), F.lit(1)).toDF("bin_no", "n")

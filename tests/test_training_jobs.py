@@ -123,6 +123,20 @@ def test_averaging_copies_in_a_tree_gives_the_same_table(examples, monkeypatch,
     assert close(_fit_in_five_shards(examples)[0], direct, 1e-3)
 
 
+def test_a_rare_feature_pays_its_whole_penalty(spark):
+    machine = PlainMachine()
+    machine.penalties = np.array([0.01, 0, 0, 0])
+    rows = spark.range(2000).selectExpr(
+        "id",
+        "int(id % 2 = 0) AS label",
+        "array(if(id % 100 = 0, 0L, -1L)) AS feature_nos",
+        "array(double(id % 100 = 0)) AS feature_values",
+    )
+    model = fit_table(rows, ["id"], machine, Schedule(epochs=8, batch_size=16, rate=0.03))
+    # The gradient vanishes where 0.01 * (1 - sigmoid(w)) equals 0.02 * w.
+    assert model.table.first().vals[0] == pytest.approx(0.22, abs=0.07)
+
+
 def test_the_fuel_network_stops_ten_epochs_after_its_best(run):
     rows, out = run(fuel.fuel_network_regression)
     losses = [epoch["valid_mse"] for epoch in out.report("training")]
