@@ -66,6 +66,13 @@ def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, odd_dir, tm
     assert_same_rows(first, second)
 
 
+def test_a_table_of_many_files_is_backfilled_where_it_lies(spark, odd_dir, tmp_path):
+    spark.read.parquet(f"{odd_dir}/ratings.parquet").repartition(5).write.parquet(str(tmp_path / "ratings.parquet"))
+    counts = streams.stream_interaction_counts(spark, str(tmp_path), str(tmp_path / "output"))
+    assert not (tmp_path / "output" / "backfill").exists()
+    assert_same_rows(counts.toArrow(), connect(odd_dir).sql(streams_sql.STREAM_INTERACTION_COUNTS).to_arrow_table())
+
+
 def test_a_keyed_table_compacts_and_discards_only_its_own_parts(spark, tmp_path):
     def changes(batch_id):
         return small_table(spark, [(batch_id % 4, batch_id), (100 + batch_id, 0)], "key int, value int")
