@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.plans.lineage import pin
@@ -16,6 +16,14 @@ _SLOTS = 2**18
 _SALTS_PER_TASK = 4
 
 
+def row_hash(frame: DataFrame) -> Column:
+    """A hash of all columns. Those that Spark cannot hash, maps and variants, count by their text."""
+    unhashable = ("map<", "variant")
+    return F.xxhash64(
+        *(F.col(name).cast("string") if any(map(kind.count, unhashable)) else name for name, kind in frame.dtypes)
+    )
+
+
 def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which null is a key like any other. The keys appear once in the result."""
     aliases = {key: f"_lookup_{key}" for key in keys}
@@ -40,7 +48,7 @@ def salted_join(
         return frame.withColumn("_slot", slot).join(F.broadcast(hot), "_slot", "left").drop("_slot")
 
     ways = F.coalesce("_ways", F.lit(1))
-    dealt = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways)).drop("_ways")
+    dealt = with_ways(rows).withColumn("_salt", F.pmod(row_hash(rows), ways)).drop("_ways")
     copies = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
     return join_null_safe(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
