@@ -27,7 +27,6 @@ _AXES = 4
 _AXIS_BITS = 15
 # The stream runs along the curve this many times. Repeats of a row take a lap each, which keeps them apart.
 _LAPS = 8
-_ENCODED_BYTES = 2**22
 
 
 def curve_keys(texts: pa.Array) -> np.ndarray:
@@ -66,7 +65,7 @@ def _encode_along_curve(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder, laps = None, _Laps()
         for batch in batches:
             encoder = encoder or Encoder(vocabulary)
-            for part in text_slices(batch["text"], _ENCODED_BYTES):
+            for part in text_slices(batch["text"]):
                 ids, offsets = encoder.encode(batch["text"][part])
                 tokens = np.diff(offsets)
                 lap, before = np.array(list(map(laps.place, scalars(batch[part], "identity"), tokens))).T

@@ -4,38 +4,53 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from factorloom.llm.words import cut_bytes, flat_bytes, is_space, offsets_of
 
 _REMEMBERED_UNITS = 500_000
-_UNITS_PER_CALL = 4096
+# A call for this many words still runs within the processor's cache.
+_WORDS_PER_CALL = 64
 # The first bytes of all UTF-8 characters beyond ASCII that may be white space, and their lengths.
 _MAYBE_SPACE = {0xC2: 2, 0xE1: 3, 0xE2: 3, 0xE3: 3}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a tokenizer file, which travels with the tasks, and the id that ends a document."""
+    """The content of a tokenizer file, which travels with the tasks, and the id that ends a document.
+
+    For a plain byte-level tokenizer, `token_bytes` is the number of bytes that each id stands for.
+    """
 
     definition: str
     end_id: int
+    token_bytes: np.ndarray | None
 
     @classmethod
     def read(cls, name: str, end_id: int, folder: str | None = None) -> Vocabulary:
         """Read a file in `folder`, by default the one that environment variable TOKENIZER_DIR names."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id)
-
-
-def _encodes_units_alone(definition: str) -> bool:
-    """Whether this is a plain byte-level tokenizer, none of whose tokens can span a cut of `_unit_starts`."""
-    settings = json.loads(definition)
+        definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
+        settings = json.loads(definition)
+        if not _is_plain_byte_level(settings):
+            return cls(definition, end_id, None)
+        lengths = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+        lengths |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
+        return cls(definition, end_id, np.bincount(list(lengths), list(lengths.values())).astype(np.int32))
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether every byte has a token, and no token can span a cut of `_unit_starts`."""
+    if settings["model"].get("type") != "BPE" or not set(ByteLevel.alphabet()) <= settings["model"]["vocab"].keys():
+        return False
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     spanning = (
@@ -68,11 +83,12 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.end_id = vocabulary.end_id
-        self.by_units = _encodes_units_alone(vocabulary.definition)
+        self.end_id, self.token_bytes = vocabulary.end_id, vocabulary.token_bytes
         self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), self.end_id + 1) <= 2**16 else "<u4")
         self._forget()
 
@@ -80,31 +96,43 @@ class Encoder:
         self.places: dict[str, int] = {}
         self.known = pa.array([], pa.large_binary())
 
-    def _encode_units(self, units: list[str]) -> pa.Array:
-        ids = [found.ids for found in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        return cut_bytes(np.fromiter(chain.from_iterable(ids), self.id_type), offsets_of(list(map(len, ids))))
+    def _ids(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        encode = self.tokenizer.encode_batch_fast
+        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, self.id_type) for text in texts]
+        return np.concatenate([np.zeros(0, self.id_type), *ids]), offsets_of(list(map(len, ids)))
+
+    def _word_ids(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words that bring their own leading space can be encoded as one text, and told apart by their bytes."""
+        ids, _ = self._ids("".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL))
+        return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets_of(sizes))
 
-    def _look_up(self, units: np.ndarray) -> pa.Array:
-        """The ids of distinct units, as one binary value each."""
+    def _places(self, units: pa.Array) -> np.ndarray:
+        """Where in `known` the ids of some distinct units are, once the new ones have been added."""
         if len(self.places) > _REMEMBERED_UNITS or self.known.nbytes > 64 * _REMEMBERED_UNITS:
             self._forget()
-        places = np.fromiter(map(self.places.get, units, repeat(-1)), np.int64, len(units))
-        new = units[places < 0].tolist()
-        numbers = range(len(self.known), len(self.known) + len(new))
-        places[places < 0] = numbers
-        self.places.update(zip(new, numbers))
-        encoded = (self._encode_units(new[at : at + _UNITS_PER_CALL]) for at in range(0, len(new), _UNITS_PER_CALL))
-        self.known = pa.concat_arrays([self.known, *encoded])
-        return self.known.take(places)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and their offsets. Null is empty."""
+        texts = units.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self.places.get, texts, repeat(-1)), np.int64, len(texts))
+        new = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(units.take(new), r"^ .*[\pL!-~]$").to_numpy(zero_copy_only=False)
+        words, others = new[is_word], new[~is_word]
+        new, numbers = np.concatenate([words, others]), range(len(self.known), len(self.known) + len(new))
+        places[new] = numbers
+        self.places.update(zip(texts[new], numbers))
+        found = self._word_ids(texts[words].tolist(), pc.binary_length(units).to_numpy()[words]), self._ids(texts[others])
+        self.known = pa.concat_arrays([self.known, *(cut_bytes(*part) for part in found)])
+        return places
+
+    def _ids_by_units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
-        cuts = np.append(_unit_starts(data) if self.by_units else np.zeros(len(data), bool), True)
+        cuts = np.append(_unit_starts(data), True)
         cuts[text_offsets] = True
         unit_offsets = np.flatnonzero(cuts)
         units = cut_bytes(data, unit_offsets, pa.large_string()).dictionary_encode()
-        encoded = self._look_up(units.dictionary.to_numpy(zero_copy_only=False)).take(units.indices)
-        packed, packed_offsets = flat_bytes(encoded)
-        offsets = packed_offsets[np.searchsorted(unit_offsets, text_offsets)] // self.id_type.itemsize
-        return np.insert(packed.view(self.id_type), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        places = self._places(units.dictionary)
+        packed, offsets = flat_bytes(self.known.take(places[units.indices.to_numpy()]))
+        return packed.view(self.id_type), offsets[np.searchsorted(unit_offsets, text_offsets)] // self.id_type.itemsize
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the end id, and their offsets. Null is empty."""
+        ids, offsets = self._ids(texts.fill_null("").to_pylist()) if self.token_bytes is None else self._ids_by_units(texts)
+        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
