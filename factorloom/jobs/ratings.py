@@ -15,11 +15,10 @@ from factorloom.operators.splits import split_random
 from factorloom.operators.statistics import head_and_tail
 from factorloom.plans.concurrency import concurrently
 from factorloom.plans.joins import attach_each
-from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import Numbered
 from factorloom.sources.delimited import read_csv, write_csv
 from factorloom.sources.lines import read_lines
-from factorloom.sources.matrices import parse_matrices, read_matrix, write_matrix
+from factorloom.sources.matrices import MatrixText, parse_matrices, read_matrix
 from factorloom.sources.outputs import Delivery, deliver
 from factorloom.sources.tables import SCHEMAS, read_table
 
@@ -103,18 +102,18 @@ def export_matrices(spark: SparkSession, data_dir: str, out: Delivery) -> tuple[
         out.table(f"{owner}_map", codes.drop("rating_id"))
         return Numbered(codes.drop("rating_id"), count)
 
-    def export(name: str, entries: DataFrame, *shape: int) -> None:
-        out.write(name, partial(write_matrix, entries.toDF("row_index", "col_index", "value"), shape))
+    def export(entries: DataFrame, shape: tuple[int, int], *names: str) -> None:
+        text = MatrixText.of(entries.toDF("row_index", "col_index", "value"), shape)
+        for name in names:
+            out.write(name, text.write)
 
     (users, n_users), (books, n_books) = concurrently(spark, index, ["user", "book"])
     indexed = attach_each(ratings.select("rating_id", *PAIR), [(users, ["user_id"]), (books, ["book_id"])])
-    ones = pin(indexed.select("user_index", "book_index")).withColumn("value", F.lit(1))
-    export("interactions", ones, n_users, n_books)
-    export("weights", ones, n_users, n_books)
+    export(indexed.select("user_index", "book_index", F.lit(1)), (n_users, n_books), "interactions", "weights")
 
     described = books.join(catalogue(spark, data_dir), "book_id", "left")
     entries, feature_map, n_features = item_features(described, "book_id", "book_index", book_tokens())
-    export("book_features", entries.select("book_index", "feature_no", "weight"), n_books, n_features)
+    export(entries.select("book_index", "feature_no", "weight"), (n_books, n_features), "book_features")
     out.table("feature_map", feature_map)
     out.report("shape", {"users": n_users, "books": n_books, "features": n_features})
     return users, books
@@ -122,7 +121,7 @@ def export_matrices(spark: SparkSession, data_dir: str, out: Delivery) -> tuple[
 
 def read_weights(spark: SparkSession, export_dir: str) -> DataFrame:
     """(user_index, book_index, weight) from an export, the entries of a repeated pair being added up."""
-    entries = read_matrix(spark, f"{export_dir}/weights")[0].toDF("user_index", "book_index", "value")
+    entries = read_matrix(spark, f"{export_dir}/weights")[0].toDF("line_id", "user_index", "book_index", "value")
     return entries.groupBy("user_index", "book_index").agg(F.sum("value").cast("bigint").alias("weight"))
 
 

@@ -1,7 +1,8 @@
-"""Comma-separated and space-padded text: strict line parsers, and a lossless CSV exchange format."""
+"""Comma-separated and space-padded text: strict line parsers, and ordinary quoted CSV."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from factorloom.functions import text
 from factorloom.operators.cleaning import Screened, screen
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import computed_once, pin
+from factorloom.plans.sizing import collect_bounded
 from factorloom.sources.lines import LINE_COLUMNS, first_lines, in_file_order
 
 
@@ -85,46 +87,54 @@ def parse_with_headers(lines: DataFrame, columns: Mapping[str, Cell]) -> tuple[S
     return parsed, headers.where(~F.col("accepted")).select("file_name", "undeclared", "missing", "repeated")
 
 
-def read_plain_csv(spark: SparkSession, path: str, row_id: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Ordinary CSV files with a header, as other tools write them, with their rows numbered in `row_id`.
-
-    Without a `schema`, the types are inferred in an extra pass.
-    """
-    scan = spark.read.csv(path, schema, header=True, escape='"', inferSchema=schema is None, enforceSchema=False)
-    return in_file_order(scan, row_id).select(row_id, *scan.columns)
-
-
+# Quoted CSV as in RFC 4180. Since a cell may hold line breaks, each file is read by one task.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "nullValue": r"\N",
+    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
 }
-# Characters written as backslash escapes. The backslash itself comes first.
-_ESCAPES = {"\\": r"\s", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
+_DOUBLE = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)"
+# From the narrowest type to the widest.
+_INFERRED_TYPES = ("bigint", "double", "string")
 
 
-def _rewrite_text(frame: DataFrame, replacements: Sequence[tuple[str, str]]) -> DataFrame:
-    rewritten = {field.name: frame[field.name] for field in frame.schema if isinstance(field.dataType, T.StringType)}
-    for old, new in replacements:
-        rewritten = {name: F.replace(value, F.lit(old), F.lit(new)) for name, value in rewritten.items()}
-    return frame.withColumns(rewritten)
+def write_csv(frame: DataFrame, folder: str) -> None:
+    """Write ordinary CSV files with headers. Null is an empty cell and empty text a quoted one."""
+    frame.write.options(**_CSV_DIALECT, lineSep="\n").csv(folder)
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
-    r"""Write CSV files with headers that `read_csv` restores exactly.
+def read_csv(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
+    """Read what `write_csv` wrote, exactly. A header or a value that does not fit `schema` is an error."""
+    # Unless null is spelt as something that no text equals, Spark reads quoted empty text as null too.
+    return spark.read.schema(schema).options(**_CSV_DIALECT, lineSep="\n", nullValue=uuid.uuid4().hex).csv(folder)
 
-    Null is `\N`. Line breaks are escaped (`\n`, `\r`; a backslash is `\s`), so every record is one line
-    and large files can be split between tasks when they are read.
-    """
-    _rewrite_text(frame, list(_ESCAPES.items())).write.options(**_CSV_DIALECT).csv(folder)
 
+def read_plain_csv(spark: SparkSession, path: str, row_id: str | None = None) -> DataFrame:
+    """Ordinary CSV files with a header, typed by what they hold, with their rows numbered in `row_id` if given.
 
-def read_csv(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
-    """Read what `write_csv` wrote. A header or a value that does not fit `schema` is an error."""
-    stored = spark.read.schema(schema).options(**_CSV_DIALECT, mode="FAILFAST", enforceSchema=False).csv(folder)
-    return _rewrite_text(stored, [(escape, plain) for plain, escape in reversed(_ESCAPES.items())])
+    Empty cells and NaN are null. A column is of 64-bit integers if all its other cells are, else of doubles if all
+    are, else text. The files are parsed once.
+    """
+    scan = spark.read.options(**_CSV_DIALECT, recursiveFileLookup=True).csv(path)
+    rows = pin(scan) if row_id is None else in_file_order(scan, row_id)
+    numbered = [] if row_id is None else [row_id]
+    quoted = ["`{}`".format(name.replace("`", "``")) for name in scan.columns]
+
+    cell = F.col("cell")
+    is_integer = text.matches(cell, "[+-]?[0-9]+") & cell.try_cast("bigint").isNotNull()
+    width = F.when(is_integer, 0).when(text.matches(cell, _DOUBLE), 1).otherwise(2)
+    cells = rows.select(F.posexplode(F.array(*quoted)).alias("position", "cell")).where(~cell.isin("", "NaN"))
+    widest = collect_bounded(cells.groupBy("position").agg(F.max(width)), len(quoted), "columns")
+    widths = dict(zip(*widest.to_pydict().values()))
+    typed = (
+        f"cast(if({name} IN ('', 'NaN'), NULL, {name}) AS {_INFERRED_TYPES[widths.get(position, -1)]}) AS {name}"
+        for position, name in enumerate(quoted)
+    )
+    return rows.selectExpr(*numbered, *typed)
 
 
 def write_decisions(frame: DataFrame, key: str, decision: str, folder: str) -> None:

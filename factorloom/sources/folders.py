@@ -34,9 +34,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
-def count_files(spark: SparkSession, pattern: str) -> int:
-    system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or ())
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def path_depth(spark: SparkSession, path: str) -> int:
+    """The number of names in a path, once it is absolute."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def resolve(spark: SparkSession, folder: str, path: str) -> str:
+    """A path that is either absolute or relative to `folder`."""
+    return spark._jvm.org.apache.hadoop.fs.Path(folder or ".", path).toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

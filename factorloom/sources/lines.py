@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import running_totals
+from factorloom.sources.folders import path_depth
 from factorloom.sources.tables import read_table
 
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
 
-def in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file and position, and add their `file_name`.
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """A scanned file's path below the folder, or below the fixed start of a pattern. A single file keeps its name."""
+    depth = path_depth(spark, re.sub(r"[^/]*[*?\[{].*", "", folder) or ".")
+    names = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
+    below = F.array_join(F.slice(names, F.least(F.lit(depth + 1), F.size(names)), F.size(names)), "/")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
+def in_file_order(scan: DataFrame, name: str, **more: Column) -> DataFrame:
+    """Number the rows of a file scan from 1, by file and position. `more` columns may read the files' metadata.
 
     The rows are not sorted: only the row counts of the file splits are put in order.
     """
     split = ["_file", "_start"]
-    place = {"_file": "_metadata.file_path", "_start": "_metadata.file_block_start", "file_name": "_metadata.file_name"}
-    located = scan.withColumns({column: F.col(source) for column, source in place.items()})
+    place = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    located = scan.withColumns(place | more)
     rows = pin(located.withColumn(name, F.monotonically_increasing_id()))
     splits = rows.groupBy(*split).agg(F.count("*").alias("rows"), F.max(name).alias("last_read"))
     ends = running_totals(splits, [], split, last=F.col("rows"))
@@ -29,8 +40,9 @@ def in_file_order(scan: DataFrame, name: str) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in a folder, numbered by file and position."""
-    return in_file_order(spark.read.schema("line_text string").text(folder), "line_id").select(*LINE_COLUMNS)
+    """Every line of every file below a folder, numbered by file and position. A file is named by its path there."""
+    scan = spark.read.schema("line_text string").text(folder, recursiveFileLookup=True)
+    return in_file_order(scan, "line_id", file_name=_path_below(spark, folder)).select(*LINE_COLUMNS)
 
 
 def read_lines(spark: SparkSession, data_dir: str, kind: str, text_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from factorloom.plans.batches import Arrays, matrix, to_table
 from factorloom.plans.sizing import collect_bounded
-from factorloom.sources.folders import current_version, new_version, read_text, write_text
+from factorloom.sources.folders import current_version, list_names, new_version, read_text, write_text
 from factorloom.sources.tables import read_table
 
 TENSOR_COLUMNS = ("tensor", "row_no", "row_name", "vals")
@@ -57,6 +57,18 @@ def load_model(spark: SparkSession, folder: str) -> StoredModel:
     return StoredModel(manifest["settings"], tables)
 
 
+def load_delivered(spark: SparkSession, model_dir: str, name: str | tuple[str, ...] = "model") -> StoredModel:
+    """The model whose name starts so in the output folder of an earlier job, or the one in a model's own folder."""
+    version = current_version(spark, model_dir)
+    entries = list_names(spark, version)
+    if _MANIFEST in entries:
+        return load_model(spark, model_dir)
+    for entry in entries:
+        if entry.startswith(name):
+            return load_model(spark, f"{version}/{entry}")
+    raise FileNotFoundError(f"{version} holds no {name}.")
+
+
 def saved_tensors(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     """The tensor rows of one model in table `saved_weights`."""
     return read_table(spark, data_dir, "saved_weights").where(F.col("model_name") == model_name).select(*TENSOR_COLUMNS)

@@ -65,13 +65,17 @@ class Delivery:
             write.result()
 
 
+def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    return output_dir or f"{shared_folder(spark)}/outputs/{job}"
+
+
 @contextmanager
 def deliver(spark: SparkSession, job: str, output_dir: str | None) -> Iterator[Delivery]:
     """Open a new version of `output_dir`, which replaces the previous run's once all writes succeed.
 
     Without `output_dir`, the job delivers to `outputs/<job>` in the shared folder.
     """
-    with new_version(spark, output_dir or f"{shared_folder(spark)}/outputs/{job}") as folder:
+    with new_version(spark, output_folder(spark, job, output_dir)) as folder:
         with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
             delivery = Delivery(spark, job, folder, pool)
             yield delivery

@@ -1,3 +1,5 @@
+import csv
+import io
 from collections import Counter
 
 import numpy as np
@@ -58,6 +60,38 @@ def test_patient_files_are_read_by_their_own_headers(spark, tmp_path):
     assert Counter(row["reason"] for row in out.table("quarantine")) == {"refused header": 2, "not 9 cells": 1}
 
 
+def test_files_of_the_same_name_keep_their_own_headers(spark, tmp_path):
+    # The patient is made up for the test.
+    header, patient = list(heart.COLUMNS), ["67", "160", "286", "108", "1.5", "2", "3", "normal", "1"]
+    for folder, step in (("day=1", 1), ("day=2/a b+%", -1)):
+        (tmp_path / "files" / folder).mkdir(parents=True)
+        lines = (",".join(cells[::step]) for cells in (header, patient))
+        (tmp_path / "files" / folder / "heart.csv").write_text("\n".join(lines))
+    rows = heart.heart_csv_ingest(spark, "", str(tmp_path / "out"), str(tmp_path / "files")).collect()
+    assert [(row.age, row.chol) for row in rows] == [(67, 286)] * 2
+    names = {"day=1/heart.csv", "day=2/a b+%/heart.csv"}
+    for path, expected in (("files", names), ("files/day=*", names), ("files/day=1/heart.csv", {"heart.csv"})):
+        assert {row.file_name for row in read_text_folder(spark, str(tmp_path / path)).collect()} == expected
+
+
+def test_train_and_test_folders_share_no_line_id(spark, tmp_path):
+    (tmp_path / "train.txt").write_text("1 0:1:1\n0 0:2:1\nbroken\n")
+    (tmp_path / "test.txt").write_text("1 0:3:1\n0 0:4:1\n")
+    rows = field_aware.ffm_text_read(spark, "", None, str(tmp_path / "train.txt"), str(tmp_path / "test.txt")).collect()
+    assert sorted((row.line_id, row.feature_no) for row in rows) == [(1, 1), (2, 2), (4, 3), (5, 4)]
+
+
+@pytest.mark.parametrize(
+    "second",
+    ["3 2 0", "2 2 2\n1 1 1", "2 2 1\n1 1 1\n3 1 1", "%%MatrixMarket matrix coordinate real symmetric\n2 2 0"],
+)
+def test_a_matrix_with_an_unsound_part_is_refused(spark, tmp_path, second):
+    (tmp_path / "first.mtx").write_text("2 2 1\n2 2 1\n")
+    (tmp_path / "second.mtx").write_text(second)
+    with pytest.raises(ValueError, match="second.mtx|one shape"):
+        read_matrix(spark, str(tmp_path))
+
+
 def test_plain_csv_gets_inferred_types_and_row_numbers(spark, tmp_path):
     (tmp_path / "books.csv").write_text('book_id,title,rating\n7,"a ""b"", c",4.5\n3,,\n')
     rows = sorted(map(tuple, read_plain_csv(spark, str(tmp_path), "entry_id").collect()))
@@ -68,12 +102,16 @@ def test_csv_restores_awkward_text_in_any_column(spark, tmp_path):
     original = small_table(spark, [(text, i, text) for i, text in enumerate(CSV_TEXTS)], "a string, id int, z string")
     write_csv(original, str(tmp_path / "csv"))
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), original.schema).toArrow(), original.toArrow())
+    files = (file.read_bytes().decode() for file in tmp_path.glob("csv/*.csv"))
+    by_standard_reader = [row for text in files for row in csv.DictReader(io.StringIO(text, newline=""))]
+    restored = {int(row["id"]): row["a"] for row in by_standard_reader}
+    assert restored == {i: text or "" for i, text in enumerate(CSV_TEXTS)}
 
 
 def test_exported_matrices_are_valid_files(spark, odd_dir, tmp_path):
     weights = ratings.ratings_matrix_export(spark, odd_dir, str(tmp_path / "out"))
     n_ratings = sum(row.weight for row in weights.collect())
-    out, joined = Delivered(spark, tmp_path / "out"), tmp_path / "joined"
+    out = Delivered(spark, tmp_path / "out")
     shape = out.report("shape")
     assert shape["features"] == ratings.ratings_shape(spark, odd_dir).first().n_features
     assert len(out.table("quarantine")) + n_ratings == len(records(odd_dir, "FROM ratings"))
@@ -82,11 +120,10 @@ def test_exported_matrices_are_valid_files(spark, odd_dir, tmp_path):
     assert size == (shape["books"], shape["features"])
     assert close([row[1] for row in features.groupBy("row_index").sum("value").collect()], np.ones(shape["books"]))
 
-    joined.mkdir()
-    (joined / "interactions.mtx").write_text("\n".join(out.lines("interactions")))
-    ratings.matrix_file_read(spark, "", str(tmp_path / "read"), str(joined))
-    [summary] = Delivered(spark, tmp_path / "read").table("files")
-    assert list(summary.values()) == ["interactions.mtx", shape["users"], shape["books"], n_ratings, n_ratings]
+    entries = ratings.matrix_file_read(spark, "", str(tmp_path / "read"), str(out.folder / "interactions"))
+    assert entries.count() == n_ratings
+    for file in Delivered(spark, tmp_path / "read").table("files"):
+        assert list(file.values())[1:] == [shape["users"], shape["books"], *[file["accepted_entries"]] * 2]
 
 
 def test_a_rerun_replaces_the_output_and_a_failed_run_does_not(spark, tmp_path):
