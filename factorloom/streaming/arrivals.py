@@ -9,31 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from factorloom.sources.folders import count_files, current_version, find_version, new_version
+from factorloom.sources.folders import current_version, find_version, new_version, stored_bytes
 
-BACKFILL_BATCHES = 3
+BATCH_BYTES_SETTING = "spark.factorloom.streamBatchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+FEWEST_BACKFILL_BATCHES = 3
+_STAGED_FILE_BYTES = 128 * 2**20
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: T.StructType | str, files_per_batch: int = 1000
-) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, a bounded number of files at a time."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType, most_bytes: float = math.inf) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder or its partitions, a bounded number of bytes at a time."""
+    limit = min(int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))), most_bytes)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(folder).select(*schema.names)
 
 
 def read_backfill(spark: SparkSession, path: str, schema: T.StructType, staging_dir: str) -> DataFrame:
-    """Feed a stored table through a stream in a few batches.
+    """Feed a stored table through a stream where it lies, in several batches of bounded size.
 
-    A table of many files is read where it lies. One with too few is first dealt into files under
+    A batch cannot hold part of a file. So a table of only one or two files is first dealt into more of them under
     `staging_dir`, once, so that a restarted stream finds the same files again.
     """
-    if count_files(spark, f"{path}/*.parquet") < BACKFILL_BATCHES:
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < FEWEST_BACKFILL_BATCHES:
         if find_version(spark, staging_dir) is None:
+            files = max(FEWEST_BACKFILL_BATCHES, math.ceil(stored_bytes(spark, path) / _STAGED_FILE_BYTES))
             with new_version(spark, staging_dir) as staged:
-                spark.read.schema(schema).parquet(path).repartition(BACKFILL_BATCHES).write.parquet(staged)
+                table.repartition(files).write.parquet(staged)
         path = current_version(spark, staging_dir)
-    files_per_batch = math.ceil(count_files(spark, f"{path}/*.parquet") / BACKFILL_BATCHES)
-    return read_arrivals(spark, path, schema, max(1, files_per_batch))
+    return read_arrivals(spark, path, schema, stored_bytes(spark, path) // FEWEST_BACKFILL_BATCHES + 1)
 
 
 def catch_up(writer: DataStreamWriter, folder: str) -> None:

@@ -1,70 +1,106 @@
-"""A Parquet table that a stream can upsert into without rewriting it for every batch."""
+"""A Parquet table that a stream can upsert into, touching only the buckets of the keys that a batch changes."""
 
 from __future__ import annotations
 
+import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factorloom.sources.folders import OwnVersions, find_version, list_names
+from factorloom.functions.draws import integer_below
+from factorloom.sources.folders import OwnVersions, find_version, list_names, read_text, write_text
 
-BATCHES_PER_SNAPSHOT = 10
+BUCKETS_SETTING = "spark.factorloom.streamTableBuckets"
+DEFAULT_BUCKETS = 16
+MOST_PARTS = 10
 _BATCH = "_batch"
+_BUCKET = "key_bucket"
 _BATCH_FOLDER = re.compile(r"batch-(\d+)")
 
 
 class KeyedTable:
     """Each batch stores the rows of the keys it changed, and a key's rows are those of its latest batch.
 
-    Every tenth batch stores the whole table instead, which bounds what a reader has to merge. Parts that
-    this object wrote are discarded once neither the table nor a repeat of the last batch needs them.
+    Rows lie in buckets by a hash of `bucket_keys`, by default all keys. A bucket with too many parts is merged into
+    one. Every batch lists the parts in force, beside any figures that its writer wants kept. Parts that this object
+    wrote are discarded once neither the table nor a repeat of the last batch needs them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        bucket_keys: Sequence[str] = (),
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._keys = keys
+        self._bucket_keys = bucket_keys or keys
         self._own = OwnVersions(spark)
 
-    def _parts(self, before: float) -> list[str]:
-        """The complete batches below `before`, newest first and back to the latest snapshot."""
-        parts = []
+    def summary(self, before: float = math.inf) -> dict:
+        """The number of `buckets`, their `parts` and the writer's figures, as of the last batch below `before`."""
         for name in reversed(list_names(self._spark, self._folder)):
             match = _BATCH_FOLDER.fullmatch(name)
             if match and int(match[1]) < before and (path := find_version(self._spark, f"{self._folder}/{name}")):
-                parts.append(path)
-                if int(match[1]) % BATCHES_PER_SNAPSHOT == 0:
-                    break
-        return parts
+                return json.loads(read_text(self._spark, f"{path}/summary.json"))
+        return {"buckets": int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), "parts": {}}
 
-    def _stored(self, parts: Sequence[str]) -> DataFrame:
-        schema = T.StructType([*self._schema, T.StructField(_BATCH, T.LongType())])
-        return self._spark.read.schema(schema).parquet(*parts)
+    def _bucket(self, summary: dict) -> Column:
+        return integer_below(summary["buckets"], "bucket", *self._bucket_keys)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _stored(self, parts: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(T.StructType([*self._schema, T.StructField(_BATCH, T.LongType())]))
+        return reader.parquet(*(f"{self._folder}/{part}" for part in parts), recursiveFileLookup=True)
+
+    def _latest(self, buckets: Sequence[Sequence[str]]) -> DataFrame:
+        rows = self._stored(chain(*buckets))
+        if all(len(parts) <= 1 for parts in buckets):
+            return rows
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or those that batch `before` started from, however often it has been tried."""
-        parts = self._parts(before)
-        return (self._latest(self._stored(parts)) if len(parts) > 1 else self._stored(parts)).drop(_BATCH)
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that batch `before` started from, however often it has been tried.
+
+        With `near`, only the buckets of its keys are read.
+        """
+        summary = self.summary(before)
+        wanted = summary["parts"]
+        if near is not None and wanted:
+            wanted = [str(bucket) for (bucket,) in near.select(self._bucket(summary)).distinct().collect()]
+        return self._latest([summary["parts"].get(bucket, []) for bucket in wanted]).drop(_BATCH)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch, `batch_id`, changed."""
-        return self._stored(self._parts(batch_id + 1)[:1]).where(F.col(_BATCH) == batch_id).drop(_BATCH)
+        return self._stored(self.summary(batch_id + 1)["changed"]).drop(_BATCH)
+
+    def _write(self, rows: DataFrame, summary: dict, path: str) -> dict[str, str]:
+        """Write rows by bucket, and return the part of each bucket that got any."""
+        rows.withColumn(_BUCKET, self._bucket(summary)).write.partitionBy(_BUCKET).parquet(path)
+        names = (name for name in list_names(self._spark, path) if name.startswith(_BUCKET))
+        return {name.partition("=")[2]: f"{path}/{name}".removeprefix(f"{self._folder}/") for name in names}
 
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+    def upsert(self, changed: DataFrame, batch_id: int, **figures: object) -> None:
         """Replace the rows of the keys in `changed`. Repeating a batch leaves the table as it was."""
+        summary = self.summary(batch_id)
+        earlier = summary["parts"]
         rows = changed.select(*self._schema.names, F.lit(batch_id).cast("bigint").alias(_BATCH))
-        earlier = self._parts(batch_id)
-        if earlier and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            rows = self._latest(rows.unionByName(self._stored(earlier)))
         with self._own.new(f"{self._folder}/batch-{batch_id:010d}") as path:
-            rows.write.parquet(path)
-        self._own.discard_except([*earlier, path])
+            added = self._write(rows, summary, f"{path}/changed")
+            parts = earlier | {bucket: [*earlier.get(bucket, []), part] for bucket, part in added.items()}
+            if crowded := [own for own in parts.values() if len(own) > MOST_PARTS]:
+                merged = self._write(self._latest(crowded), summary, f"{path}/merged")
+                parts |= {bucket: [part] for bucket, part in merged.items()}
+            summary |= figures | {"parts": parts, "changed": list(added.values())}
+            write_text(self._spark, f"{path}/summary.json", json.dumps(summary))
+        needed = (f"{self._folder}/{part.rsplit('/', 2)[0]}" for part in chain(*earlier.values()))
+        self._own.discard_except({path, *needed})

@@ -2,8 +2,8 @@
 
 Each function catches up with its stream and returns the stored result. Calling it again with the same
 `folder` resumes without losing or doubling rows. None uses a watermark, so no row is ever too late; the
-price is that removing copies keeps one state entry per id, for which the RocksDB state store is the
-one to configure on a cluster.
+price is that removing copies keeps one state entry per id, which `get_session` puts into RocksDB rather than
+on the heap. A batch reads and writes only the buckets of the stored table that hold its keys.
 """
 
 from __future__ import annotations
@@ -41,12 +41,13 @@ def keep_metrics(predictions: DataFrame, label: str, probability: str, group: Se
     """Publish `n`, `accuracy` and thresholded `auc` of the groups that each batch touches."""
     spark = predictions.sparkSession
     counted = threshold_counts(predictions, label, probability, group)
-    counts = KeyedTable(spark, f"{folder}/counts", counted.schema, [*group, "bucket"])
+    counts = KeyedTable(spark, f"{folder}/counts", counted.schema, [*group, "bucket"], bucket_keys=group)
     metrics = KeyedTable(spark, f"{folder}/table", threshold_metrics(counts.read(before=0), group).schema, group)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         counts.upsert(changed, batch_id)
-        touched = join_null_safe(counts.read(batch_id + 1), counts.changes(batch_id).select(*group), group, "left_semi")
+        groups = counts.changes(batch_id).select(*group)
+        touched = join_null_safe(counts.read(batch_id + 1, near=groups), groups, group, "left_semi")
         metrics.upsert(threshold_metrics(touched, group), batch_id)
 
     catch_up_by_batch(counted, publish, folder)
@@ -60,7 +61,8 @@ def keep_replay_buffers(steps: DataFrame, capacity: int, folder: str) -> DataFra
     buffers = KeyedTable(steps.sparkSession, f"{folder}/table", schema, ["run_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        held = buffers.read(batch_id).join(batch.select("run_id").distinct(), "run_id", "left_semi").drop("slot")
+        runs = batch.select("run_id").distinct()
+        held = buffers.read(batch_id, near=runs).join(runs, "run_id", "left_semi").drop("slot")
         buffers.upsert(replay_buffers(batch.unionByName(held), capacity), batch_id)
 
     catch_up_by_batch(arriving, merge, folder)
@@ -76,14 +78,15 @@ def keep_dictionary(rows: DataFrame, coder: FieldCoder, key: str, folder: str) -
     dictionary = KeyedTable(rows.sparkSession, f"{folder}/table", schema, ENTRY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = dictionary.read(batch_id)
         categories = coder.categories(batch, [key])
+        stored = dictionary.read(batch_id, near=categories)
+        next_code = dictionary.summary(batch_id).get("next_code", coder.first_code)
         arrived = categories.groupBy(*ENTRY).agg(F.min(key).alias("first"), F.count("*").alias("more"))
         totals = {"lowest_key": F.least("lowest_key", "first"), "n_rows": F.zeroifnull("n_rows") + F.col("more")}
         merged = pin(join_null_safe(arrived, stored, ENTRY).withColumns(totals))
         is_new = F.col("code").isNull()
-        added = number_rows(merged.where(is_new), ["lowest_key", *ENTRY], "code", coder.next_code(stored)).rows
-        dictionary.upsert(merged.where(~is_new).unionByName(added), batch_id)
+        added, count = number_rows(merged.where(is_new), ["lowest_key", *ENTRY], "code", next_code)
+        dictionary.upsert(merged.where(~is_new).unionByName(added), batch_id, next_code=next_code + count)
 
     catch_up_by_batch(rows, merge, folder)
     return dictionary.read()

@@ -8,7 +8,8 @@ import pytest
 
 from factorloom.jobs import agents, streams, streams_sql
 from factorloom.sources.tables import small_table
-from factorloom.streaming.keyed_table import BATCHES_PER_SNAPSHOT, KeyedTable
+from factorloom.streaming.arrivals import BATCH_BYTES_SETTING
+from factorloom.streaming.keyed_table import MOST_PARTS, KeyedTable
 from tests.compare import assert_same_rows, by_key, connect, records
 
 
@@ -73,13 +74,37 @@ def test_a_table_of_many_files_is_backfilled_where_it_lies(spark, odd_dir, tmp_p
     assert_same_rows(counts.toArrow(), connect(odd_dir).sql(streams_sql.STREAM_INTERACTION_COUNTS).to_arrow_table())
 
 
-def test_a_keyed_table_compacts_and_discards_only_its_own_parts(spark, tmp_path):
+def test_a_partitioned_table_streams_in_place_in_bounded_batches(spark, odd_dir, tmp_path):
+    ratings = spark.read.parquet(f"{odd_dir}/ratings.parquet").selectExpr("*", "pmod(rating_id, 5) AS day")
+    ratings.coalesce(1).write.partitionBy("day").parquet(str(tmp_path / "ratings.parquet"))
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    try:
+        counts = streams.stream_interaction_counts(spark, str(tmp_path), str(tmp_path / "output"))
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    assert not (tmp_path / "output" / "backfill").exists() and len(list(tmp_path.glob("output/table/batch-*"))) == 5
+    assert "RocksDB" in (tmp_path / "output" / "progress" / "offsets" / "0").read_text()
+    assert_same_rows(counts.toArrow(), connect(odd_dir).sql(streams_sql.STREAM_INTERACTION_COUNTS).to_arrow_table())
+
+
+def test_a_batch_with_one_key_reads_and_writes_only_its_bucket(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id AS key", "0 AS value")
+    table, one = KeyedTable(spark, str(tmp_path), rows.schema, ["key"]), rows.where("key = 7").replace(0, 1, "value")
+    table.upsert(rows, 0)
+    table.upsert(one, 1)
+    [written] = tmp_path.glob("batch-*1/v*/changed/key_bucket=*")
+    assert {Path(file).parent.name for file in table.read(near=one).inputFiles()} == {written.name}
+    assert dict(table.read().collect()) == dict.fromkeys(range(500), 0) | {7: 1}
+
+
+def test_a_keyed_table_merges_parts_and_discards_only_its_own(spark, tmp_path):
     def changes(batch_id):
-        return small_table(spark, [(batch_id % 4, batch_id), (100 + batch_id, 0)], "key int, value int")
+        rows = [(batch_id % 4, batch_id, 0), (100 + batch_id, 0, 0)]
+        return small_table(spark, rows, "key int, value int, owner int")
 
-    earlier_run, table = (KeyedTable(spark, str(tmp_path), changes(0).schema, ["key"]) for _ in range(2))
+    earlier_run, table = (KeyedTable(spark, str(tmp_path), changes(0).schema, ["key"], ["owner"]) for _ in range(2))
     earlier_run.upsert(changes(0), 0)
-    for batch_id in [*range(1, BATCHES_PER_SNAPSHOT + 1), BATCHES_PER_SNAPSHOT, BATCHES_PER_SNAPSHOT + 1]:
+    for batch_id in [*range(1, MOST_PARTS + 1), MOST_PARTS, MOST_PARTS + 1]:
         table.upsert(changes(batch_id), batch_id)
-    assert dict(table.read().collect()) == {0: 8, 1: 9, 2: 10, 3: 11, **dict.fromkeys(range(100, 112), 0)}
+    assert dict(table.read().drop("owner").collect()) == {0: 8, 1: 9, 2: 10, 3: 11, **dict.fromkeys(range(100, 112), 0)}
     assert sorted(int(part.parent.name[-2:]) for part in tmp_path.glob("*/v*")) == [0, 10, 11]
