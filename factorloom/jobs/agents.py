@@ -115,7 +115,7 @@ def pole_q_network_train(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    epochs: int = 5,
+    epochs: int = 30,
     batch_size: int = 128,
     rate: float = 0.002,
 ) -> DataFrame:
@@ -125,7 +125,7 @@ def pole_q_network_train(
         usable = out.quarantine(_whole_pole_steps(spark, data_dir))
         steps = pin(transitions.with_terminal_reward(usable).select("step_id", *TRANSITION))
         network = ActionValueNetwork(POLE_READINGS, POLE_ACTIONS)
-        fitted = network.fit(steps, Schedule(epochs, batch_size, rate, refresh_every=25))
+        fitted = network.fit(steps, Schedule(epochs, batch_size, rate))
         out.model("model", fitted.stored(spark))
         out.report("training", fitted.history)
     scored = network.score(steps, ["step_id", "action_no", "done"], q_values=(fitted.weights, "obs"))

@@ -45,7 +45,7 @@ def banknote_fm_train(
     data_dir: str,
     output_dir: str | None = None,
     text_dir: str | None = None,
-    epochs: int = 7,
+    epochs: int = 20,
     batch_size: int = 32,
     rate: float = 0.25,
 ) -> DataFrame:

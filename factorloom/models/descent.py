@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -20,20 +21,33 @@ _EPSILON = 5e-7
 _FAINT = 1e-15
 # Averaging shards that have each made only a step or two would waste most of an epoch.
 _FEWEST_BATCHES = 20
+_MAX_STALLS = 3
+_RATE_SHARE_AFTER_STALL = 0.4
 
 
 class Schedule(NamedTuple):
-    """The rate falls linearly over the epochs, from `rate` to `rate * final_rate_share`."""
+    """The rate falls linearly over the epochs, from `rate` to `rate * final_rate_share`.
+
+    With a `tolerance`, an epoch stalls if it lowers the best training loss by less than that share. Each stall cuts
+    the rate, and the third ends the training. Held-out rows have no say in this.
+    """
 
     epochs: int
     batch_size: int
     rate: float
     final_rate_share: float = 0.2
     rows_per_shard: int = 100_000
-    # Updates after which `Context.frozen` catches up with the weights; None if the loss has no use for it.
-    refresh_every: int | None = None
+    tolerance: float | None = None
     seed: int = 0
 
+    def after(self, losses: Sequence[float]) -> Schedule | None:
+        """The schedule for the epoch that follows these training losses, or None if they have levelled off."""
+        if not self.tolerance:
+            return self
+        bests = accumulate(losses, min)
+        stalls = sum(loss >= best - self.tolerance * abs(best) for loss, best in zip(losses[1:], bests))
+        return self._replace(rate=self.rate * _RATE_SHARE_AFTER_STALL**stalls) if stalls < _MAX_STALLS else None
+
     def shards(self, rows: int) -> int:
         return shard_count(rows, self.rows_per_shard, fewest_rows=_FEWEST_BATCHES * self.batch_size)
 
@@ -46,7 +60,7 @@ class Schedule(NamedTuple):
 
 
 class Context(NamedTuple):
-    """What a loss may need beside the weights: random draws, and a copy of the weights from a while ago."""
+    """What a loss may need beside the weights: random draws, and the weights that all shards began the pass with."""
 
     rng: np.random.Generator
     frozen: Arrays
@@ -118,12 +132,18 @@ def summarize(measures: Arrays, rows: float = 1.0) -> dict[str, float | None]:
 
 
 class _Adam:
-    """Keeps decayed sums of gradients and their squares. It works in place, and uses up the gradients it is given."""
+    """Keeps decayed sums of gradients and their squares. It works in place, and uses up the gradients it is given.
+
+    Weights that bring their sums of squares from earlier passes, in `carried`, need no correction for a cold start.
+    """
 
-    def __init__(self, weights: Arrays, rate: float):
+    def __init__(self, weights: Arrays, rate: float, carried: Arrays):
         self.weights = weights
         self.rate = rate
+        self.carried = carried
         self.sums = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
+        for name, squares in carried.items():
+            self.sums[name][1] = squares
         self.gradient_count = self.square_count = 0.0
 
     def apply(self, gradients: dict) -> None:
@@ -142,7 +162,7 @@ class _Adam:
             np.sqrt(square_sum, out=work)
             work += _EPSILON
             np.divide(gradient_sum, work, out=work)
-            work *= step
+            work *= self.rate if name in self.carried else step
             self.weights[name][rows] -= work
 
 
@@ -150,17 +170,25 @@ def _accumulate(sums: Arrays, measures: Arrays) -> None:
     add_into(sums, {name: np.asarray(value, np.float64) for name, value in measures.items()})
 
 
-def descend(learner: Learner, weights: Arrays, rows: pa.Table, schedule: Schedule, epoch: int, shard: int) -> Arrays:
-    """Update `weights` in place by one shuffled pass over `rows`, and return the summed measures."""
-    context = Context(schedule.rng(epoch, shard), weights, training=True)
-    optimizer, sums = _Adam(weights, schedule.rate_in(epoch)), {}
-    shuffled = rows.take(context.rng.permutation(rows.num_rows))
-    for updates, batch in enumerate(slices(shuffled, schedule.batch_size)):
-        if schedule.refresh_every and updates % schedule.refresh_every == 0:
-            context = context._replace(frozen={name: values.copy() for name, values in weights.items()})
+def descend(
+    learner: Learner,
+    weights: Arrays,
+    rows: pa.Table,
+    schedule: Schedule,
+    epoch: int,
+    shard: int,
+    frozen: Arrays | None = None,
+    squares: Arrays | None = None,
+) -> Arrays:
+    """Update `weights`, and any carried `squares`, in place by one shuffled pass; returns the summed measures."""
+    context = Context(schedule.rng(epoch, shard), frozen or weights, training=True)
+    optimizer, sums = _Adam(weights, schedule.rate_in(epoch), squares or {}), {}
+    for batch in slices(rows.take(context.rng.permutation(rows.num_rows)), schedule.batch_size):
         loss = learner.loss(weights, batch, context)
         optimizer.apply(loss.gradients())
         _accumulate(sums, loss.measures)
+    for name, values in optimizer.carried.items():
+        values[:] = optimizer.sums[name][1]
     return sums
 
 

@@ -26,8 +26,10 @@ from factorloom.sources.model_store import StoredModel, to_tensors, to_weights
 
 Compute = Callable[[Arrays, Batch], Arrays]
 TABLE = "table"
-# During training, each row's chance of being used by a batch.
-_PRESENCE = "presence"
+# Beside each table row during training: its optimizer's sums of squared gradients, and its chance of being
+# used by a batch drawn from all examples.
+SQUARES = "squares"
+PRESENCE = "presence"
 _SCORED_ROWS_PER_SHARD = 50_000
 _SCORED_ROWS_PER_CALL = 256
 
@@ -38,6 +40,12 @@ class TableLearner:
     width: int
     # For each value of a row, the weight of its square in the loss.
     penalties: np.ndarray | None = None
+    # About how many uses within one pass bring a row as far as any number would.
+    settling_uses = 20
+
+    @property
+    def squares_width(self) -> int:
+        return self.width
 
     def initial(self, rng: np.random.Generator) -> Arrays:
         """The dense weights."""
@@ -60,7 +68,7 @@ class TableLearner:
         # A batch touches only its own rows, so a row that few batches use pays its penalty for the others too.
         slots = np.unique(elements(batch, "slots"))
         used = weights[TABLE][slots]
-        penalties = self.penalties / weights[_PRESENCE][slots] if _PRESENCE in weights else self.penalties
+        penalties = self.penalties / weights[PRESENCE][slots] if PRESENCE in weights else self.penalties
 
         def gradients() -> dict:
             found = plain.gradients()
@@ -75,11 +83,7 @@ class TableLearner:
 
     def train(self, weights: Arrays, rows: pa.Table, schedule: Schedule, epoch: int, shard: int) -> Arrays:
         """Update `weights` in place by one pass over a shard, and return the summed measures."""
-        if self.penalties is not None:
-            size = len(weights[TABLE])
-            share = np.minimum(np.bincount(elements(rows, "slots") % size, minlength=size) / rows.num_rows, 1)
-            weights = weights | {_PRESENCE: 1 - (1 - share[:, None]) ** schedule.batch_size}
-        return descend(self, weights, rows, schedule, epoch, shard)
+        return descend(self, weights, rows, schedule, epoch, shard, squares={TABLE: weights[SQUARES]})
 
 
 def with_slots(examples: Batch, feature_nos: np.ndarray) -> Batch:

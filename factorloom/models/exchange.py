@@ -5,6 +5,10 @@ copies of a row meet, are averaged by how often each shard used them, and return
 from. The examples never move, and a feature found in a third of them still travels as one row per shard.
 Dense weights make the same trip, cut into rows with negative numbers that every shard holds.
 
+A plain average would move a row that fifty shards meet once by a single step. So each shard first stretches its
+change to what all uses of the row would have made of it: changes of rare rows add up, and those of common rows,
+which settle within every shard, are averaged. The optimizer's sums travel with the rows.
+
 With thousands of shards, a common row has too many copies for one task. They are then averaged in a tree, and
 shards fetch the result by a join.
 """
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.draws import integer_below
 from factorloom.models.descent import Schedule, summarize
-from factorloom.models.embeddings import TABLE, TableLearner, TableModel, with_slots, with_zero_row
+from factorloom.models.embeddings import PRESENCE, SQUARES, TABLE, TableLearner, TableModel, with_slots, with_zero_row
 from factorloom.plans.batches import Arrays, elements, matrix, pack_rows, scalars, sum_by_row, to_table, unpack_rows
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import pin
@@ -67,44 +71,71 @@ def _shared_start(learner: TableLearner, schedule: Schedule) -> Arrays:
     return learner.initial(schedule.rng()) | log
 
 
+def _sent_width(learner: TableLearner) -> int:
+    return learner.width + learner.squares_width
+
+
+def _uses(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    mentioned = elements(examples, "feature_nos")
+    return np.unique(mentioned[mentioned >= 0], return_counts=True)
+
+
 class _Epoch(NamedTuple):
     learner: TableLearner
     schedule: Schedule
     number: int
 
-    def train(self, examples: pa.Table, copies: pa.Table | None) -> pa.Table:
-        """One shard's pass, from the averaged `copies` of its rows or, at first, from their starting values."""
-        learner = self.learner
-        shard = examples[SHARD][0].as_py()
-        start = _shared_start(self.learner, self.schedule)
-        mentioned = elements(examples, "feature_nos")
-        feature_nos, uses = np.unique(mentioned[mentioned >= 0], return_counts=True)
-        if copies is None:
-            shared = _cut_into_rows(start, learner.width)
-            own = keyed_noise(feature_nos, learner.width, self.schedule.seed)
-            own *= learner.initial_spread()
-        else:
-            rows = unpack_rows(copies.sort_by("feature_no"), "vals", np.float32)
-            shared, own = np.split(rows, [len(rows) - len(feature_nos)])
-
-        weights = _rejoin(shared, start) | {TABLE: with_zero_row(own)}
-        measures = learner.train(weights, with_slots(examples, feature_nos), self.schedule, self.number, shard)
-        for name, total in measures.items():
-            weights[f"log/{name}"][self.number] = total / examples.num_rows
-        own = weights.pop(TABLE)[:-1]
+    def _sent(self, examples: pa.Table, feature_nos: np.ndarray, uses: np.ndarray, rows: np.ndarray) -> pa.Table:
+        shared = len(rows) - len(feature_nos)
         return to_table(
             {
-                "feature_no": np.concatenate([np.arange(-len(shared), 0), feature_nos]),
-                SHARD: np.full(len(shared) + len(own), shard, np.int32),
-                "uses": np.concatenate([np.full(len(shared), examples.num_rows), uses]),
-                "vals": pack_rows(np.concatenate([_cut_into_rows(weights, learner.width), own])),
+                "feature_no": np.concatenate([np.arange(-shared, 0), feature_nos]),
+                SHARD: np.full(len(rows), examples[SHARD][0].as_py(), np.int32),
+                "uses": np.concatenate([np.full(shared, examples.num_rows), uses]),
+                "vals": pack_rows(rows),
             }
         )
 
-    def run(self, shards: Shards, copies: DataFrame | None) -> DataFrame:
-        if copies is None:
-            return shards.rows.groupBy(SHARD).applyInArrow(lambda examples: self.train(examples, None), _COPIES)
-        return shards.meet(copies, self.train, _COPIES)
+    def _stretched(self, start: np.ndarray, end: np.ndarray, own: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """Where rows would have ended after their `total` uses, given where a shard's `own` took them."""
+        horizon, width, earlier = self.learner.settling_uses, self.learner.width, self.number
+        further = (np.expm1(-total / horizon) / np.expm1(-own / horizon)).astype(np.float32)[:, None]
+        change = further * (end - start)
+        # Steps shrink with the root of all squares so far, so the later of more steps would have been smaller.
+        change[:, :width] *= (np.sqrt(earlier + 1 / further) + earlier**0.5) / ((earlier + 1) ** 0.5 + earlier**0.5)
+        change[:, width:] = np.maximum(change[:, width:], -start[:, width:])
+        return start + change
+
+    def announce(self, examples: pa.Table) -> pa.Table:
+        """Ahead of the first pass, a shard only tells which rows it uses, and how often."""
+        feature_nos, uses = _uses(examples)
+        shared = _cut_into_rows(_shared_start(self.learner, self.schedule), _sent_width(self.learner))
+        return self._sent(examples, feature_nos, uses, np.zeros((len(shared) + len(uses), 1), np.float32))
+
+    def train(self, examples: pa.Table, copies: pa.Table) -> pa.Table:
+        """One shard's pass, from the merged `copies` of its rows or, at first, from their starting values."""
+        learner, schedule = self.learner, self.schedule
+        feature_nos, uses = _uses(examples)
+        copies, dense = copies.sort_by("feature_no"), _shared_start(learner, schedule)
+        shared = _cut_into_rows(dense, _sent_width(learner))
+        if self.number:
+            shared, start = np.split(unpack_rows(copies, "vals", np.float32), [len(shared)])
+        else:
+            start = np.zeros((len(feature_nos), _sent_width(learner)), np.float32)
+            noise = keyed_noise(feature_nos, learner.width, schedule.seed)
+            start[:, : learner.width] = noise * learner.initial_spread()
+
+        n_examples, total_uses = copies["uses"][0].as_py(), scalars(copies, "uses")[len(shared) :]
+        absence = 1 - np.minimum(np.append(total_uses / n_examples, 1), 1)[:, None]
+        weights = _rejoin(shared, dense) | {PRESENCE: 1 - absence**schedule.batch_size}
+        weights[TABLE], weights[SQUARES] = map(with_zero_row, np.split(start, [learner.width], axis=1))
+        shard = examples[SHARD][0].as_py()
+        measures = learner.train(weights, with_slots(examples, feature_nos), schedule, self.number, shard)
+        for name, total in measures.items():
+            weights[f"log/{name}"][self.number] = total / examples.num_rows
+        own = self._stretched(start, np.hstack([weights[TABLE], weights[SQUARES]])[:-1], uses, total_uses)
+        shared = _cut_into_rows({name: weights[name] for name in dense}, _sent_width(learner))
+        return self._sent(examples, feature_nos, uses, np.concatenate([shared, own]))
 
 
 class _Means:
@@ -120,7 +151,7 @@ class _Means:
         _, self.means = sum_by_row(self.owners, unpack_rows(self.copies, "vals", np.float32) * shares[:, None])
 
     def for_every_sender(self) -> pa.Table:
-        addresses = self.copies.select(["feature_no", SHARD, "uses"])
+        addresses = self.copies.select(["feature_no", SHARD]).append_column("uses", pa.array(self.uses[self.owners]))
         return addresses.append_column("vals", pack_rows(self.means[self.owners]))
 
     def as_one_copy(self) -> pa.Table:
@@ -148,29 +179,38 @@ def _averaged(copies: DataFrame, shards: Shards, form: Callable[[_Means], pa.Tab
     return merged(copies, neighbours, form, returns)
 
 
-def _train(shards: Shards, learner: TableLearner, schedule: Schedule) -> DataFrame:
-    """The final (feature_no, vals) rows, the shared ones included."""
-    copies = _Epoch(learner, schedule, 0).run(shards, None)
-    senders = None
-    if shards.count > MAX_COPIES:
-        copies = pin(copies)
-        senders = copies.select("feature_no", SHARD)
-    for number in range(1, schedule.epochs):
-        if senders is None:
-            returned = _averaged(copies, shards, _Means.for_every_sender, _COPIES)
-            returned = returned if number % _EPOCHS_PER_CHECKPOINT else pin(returned)
-        else:
-            means = pin(_averaged(copies, shards, _Means.as_one_copy, _COPIES).drop(SHARD))
-            returned = attach(senders, means, ["feature_no"], "inner")
-        copies = _Epoch(learner, schedule, number).run(shards, returned)
-    return pin(_averaged(copies, shards, _Means.as_table, _TABLE))
-
-
-def fit_table(
-    examples: DataFrame, key: Sequence[str], learner: TableLearner, schedule: Schedule, together: Sequence[str] = ()
-) -> TableModel:
-    """Fit `learner` on examples that `key` identifies. Rows equal in `together`, if given, share a shard."""
-    with sharded(examples, key, schedule.shards(examples.count()), together) as shards:
+def _losses(merged: DataFrame, learner: TableLearner, schedule: Schedule) -> list[float]:
+    """Each epoch's training loss, from one copy of the shared rows; none if there are no examples."""
+    shared = merged.where(F.col("feature_no") < 0).dropDuplicates(["feature_no"]).toArrow().sort_by("feature_no")
+    if not shared.num_rows:
+        return []
+    return _rejoin(unpack_rows(shared, "vals", np.float32), _shared_start(learner, schedule))["log/loss"].tolist()
+
+
+def _train(shards: Shards, learner: TableLearner, schedule: Schedule) -> tuple[DataFrame, int]:
+    """The final (feature_no, vals) rows, the shared ones included, and the number of epochs that were run."""
+    announce = _Epoch(learner, schedule, 0).announce
+    copies = shards.rows.groupBy(SHARD).applyInArrow(lambda examples: announce(examples), _COPIES)
+    in_tree = shards.count > MAX_COPIES
+    copies = pin(copies) if in_tree else copies
+    senders = copies.select("feature_no", SHARD)
+    for number in range(schedule.epochs):
+        merged = _averaged(copies, shards, _Means.as_one_copy if in_tree else _Means.for_every_sender, _COPIES)
+        watched, current = schedule.tolerance and number > 1, schedule
+        if in_tree or watched or (number + 1) % _EPOCHS_PER_CHECKPOINT == 0:
+            merged = pin(merged)
+        if watched:
+            losses = _losses(merged, learner, schedule)[:number]
+            if not losses or (current := schedule.after(losses)) is None:
+                return pin(_averaged(merged, shards, _Means.as_table, _TABLE)), number
+        returned = attach(senders, merged.drop(SHARD), ["feature_no"], "inner") if in_tree else merged
+        copies = shards.meet(returned, _Epoch(learner, current, number).train, _COPIES)
+    return pin(_averaged(copies, shards, _Means.as_table, _TABLE)), schedule.epochs
+
+
+def fit_table(examples: DataFrame, key: Sequence[str], learner: TableLearner, schedule: Schedule) -> TableModel:
+    """Fit `learner` on examples that `key` identifies."""
+    with sharded(examples, key, schedule.shards(examples.count())) as shards:
         return fit_on_shards(shards, learner, schedule)
 
 
@@ -178,7 +218,7 @@ def fit_on_shards(shards: Shards, learner: TableLearner, schedule: Schedule) ->
     """Like `fit_table`, for several fits that share one set of cached shards."""
     if schedule.epochs < 1:
         raise ValueError("Training needs at least one epoch.")
-    rows = _train(shards, learner, schedule)
+    rows, epochs = _train(shards, learner, schedule)
     shared = _shared_start(learner, schedule)
     is_shared = F.col("feature_no") < 0
     if (learned := rows.where(is_shared).toArrow()).num_rows:
@@ -186,6 +226,7 @@ def fit_on_shards(shards: Shards, learner: TableLearner, schedule: Schedule) ->
     log = {name: shared.pop(f"log/{name}") for name in learner.blank_measures()}
     history = [
         {"epoch": epoch, **summarize({name: values[epoch] for name, values in log.items()})}
-        for epoch in range(schedule.epochs if learned.num_rows else 0)
+        for epoch in range(epochs if learned.num_rows else 0)
     ]
-    return TableModel(rows.where(~is_shared), learner.width, shared, history)
+    table = rows.where(~is_shared).withColumn("vals", F.slice("vals", 1, learner.width))
+    return TableModel(table, learner.width, shared, history)

@@ -21,7 +21,7 @@ from factorloom.plans.sizing import collect_bounded
 from factorloom.sources.model_store import StoredModel
 
 MAX_FIELDS = 128
-SCHEDULE = Schedule(epochs=5, batch_size=64, rate=0.05)
+SCHEDULE = Schedule(epochs=100, batch_size=64, rate=0.05, tolerance=0.03)
 
 
 class FieldAwareMachine(TableLearner):

@@ -26,7 +26,8 @@ class ActionValueNetwork:
     """Maps `obs` through tanh layers to one value per action.
 
     The target of a transition is its reward, plus the discounted best value of `next_obs` under a frozen
-    copy of the network unless it is `done`.
+    copy of the network unless it is `done`. All shards share one copy, made at the start of each pass. Were each
+    to refresh its own, it would chase its own errors, and values would drift upward as the log grows.
     """
 
     def __init__(self, readings: int, actions: int, hidden: Sequence[int] = (200, 200), discount: float = 0.99):

@@ -1,8 +1,8 @@
 """A hybrid recommender for implicit feedback, fitted by WARP ranking loss (Weston et al., 2011; Kula, 2015).
 
-An item's vector and bias are the means of those of its features: its identity and any metadata tokens.
-With identities alone it is plain matrix factorization. Features are addressed by 62-bit hashes, so no
-index of users or items has to be built or joined first.
+An item's vector and bias are the means, or given weighted sums, of those of its features: its identity and any
+metadata tokens. With identities alone it is plain matrix factorization. Features are addressed by 62-bit hashes,
+so no index of users or items has to be built or joined first.
 """
 
 from __future__ import annotations
@@ -19,23 +19,23 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.draws import integer_below, row_hash
 from factorloom.models.descent import Schedule
-from factorloom.models.embeddings import TABLE, TableLearner, TableModel
-from factorloom.models.exchange import fit_table, keyed_noise
+from factorloom.models.embeddings import SQUARES, TABLE, TableLearner, TableModel
+from factorloom.models.exchange import fit_on_shards, keyed_noise
 from factorloom.plans.batches import Arrays, Batch, matrix, scalars, sum_by_row
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import pin
+from factorloom.plans.shards import SHARD, sharded
 from factorloom.sources.model_store import StoredModel
 
 _FIRST_ITEM_FEATURE = 2**62
 _NEGATIVE_DRAWS = 10
 _GROUP_PAIRS = 16
-_MAX_PAIR_WEIGHT = 10.0
 _START_SPREAD = 0.05
 # A bias has a far larger gradient than a small factor, and would otherwise drown the factors out.
 _BIAS_STEP_SHARE = 0.1
-# A large shard takes larger batches, which cost less per pair and still seldom hold a user twice.
-_MOST_BATCHES = 32
-_LARGEST_BATCH = 1024
+_FIRST_SQUARES = 1e-3
+_SMALLEST_POOL = 2000
+BATCH_SIZE = 512
 
 
 class Variant(NamedTuple):
@@ -64,17 +64,36 @@ def item_feature_nos(item: str, tokens: Mapping[str, Column]) -> Column:
 
 
 def numbered_feature_nos(numbers: Column, most: int) -> Column:
-    """Like `item_feature_nos`, from an array of at most `most` dictionary numbers that starts with the identity."""
+    """Like `item_feature_nos`, from an array of at most `most` dictionary numbers."""
     keys = F.transform(numbers, lambda number: number + _FIRST_ITEM_FEATURE)
     return F.concat(keys, F.array_repeat(F.lit(-1).cast("bigint"), most - F.size(numbers)))
 
 
+def _with_feature_weights(items: DataFrame) -> DataFrame:
+    """Unless they have `feature_weights`, the items weigh their features equally."""
+    if "feature_weights" in items.columns:
+        return items
+    share = 1 / F.size(F.array_remove("feature_nos", -1))
+    shares = F.transform("feature_nos", lambda number: F.when(number >= 0, share).otherwise(0))
+    return items.withColumn("feature_weights", shares)
+
+
+def rank_weights(catalogue_size: int) -> np.ndarray:
+    """Needing t draws to find a violation suggests that about 1/t of the catalogue outranks the rated item."""
+    return np.log(np.maximum(2, (catalogue_size - 1) // np.arange(1, _NEGATIVE_DRAWS + 1)))
+
+
+def pools_per_item(pairs: int, items: int, shards: int) -> int:
+    """Enough that a shard's pool of negatives has an item for every second pair, or else the whole catalogue."""
+    return min(shards, max(pairs // 2, _SMALLEST_POOL * shards) // max(items, 1) + 1)
+
+
 class _Batch(NamedTuple):
     """Pairs in groups that share their drawn items, so that scoring a group is one small matrix product."""
 
     # Table slots, by group and pair.
     users: np.ndarray
-    # Table slots and their shares of the mean, by group, item and feature. The drawn items follow the rated ones.
+    # Table slots and their weights, by group, item and feature. The drawn items follow the rated ones.
     features: np.ndarray
     shares: np.ndarray
     # By group, pair and drawn item: how early the pair tries it (0 if the user has rated it) and the loss
@@ -83,29 +102,25 @@ class _Batch(NamedTuple):
     stakes: np.ndarray
 
 
-def _draw_batches(rows: pa.Table, smallest: int, rng: np.random.Generator) -> Iterator[_Batch]:
-    slots = matrix(rows, "slots", np.intp)
-    weight = scalars(rows, "weight")
-    _, firsts, rated = np.unique(slots[:, 1], return_index=True, return_inverse=True)
-    users = slots[:, 0]
-    features = slots[firsts, 1:]
-    n_items = len(firsts)
-    shares = ((features >= 0) / (features >= 0).sum(axis=1, keepdims=True)).astype(np.float32)
-    known = np.sort(users * n_items + rated)
-    # Needing t draws to find a violation suggests that about 1/t of the items outrank the rated one.
-    rank_weights = np.log(np.maximum(2, (n_items - 1) // np.arange(1, _NEGATIVE_DRAWS + 1)))
-    # The last group is filled up with pair -1, which takes no part.
-    order = np.append(rng.permutation(len(users)), np.full(-len(users) % _GROUP_PAIRS, -1)).reshape(-1, _GROUP_PAIRS)
-    batch_size = min(max(smallest, len(users) // _MOST_BATCHES), _LARGEST_BATCH)
-    for pairs in np.array_split(order, math.ceil(len(users) / batch_size)):
-        drawn = rng.integers(n_items, size=(len(pairs), _NEGATIVE_DRAWS))
+def _draw_batches(rows: pa.Table, batch_size: int, by_try: np.ndarray, rng: np.random.Generator) -> Iterator[_Batch]:
+    slots, shares = matrix(rows, "slots", np.intp), matrix(rows, "feature_weights", np.float32)
+    users, features, weight = slots[:, 0], slots[:, 1:], scalars(rows, "weight")
+    item_nos, items = np.unique(scalars(rows, "item_no"), return_inverse=True)
+    rated, pool = np.flatnonzero(users >= 0), np.flatnonzero(users < 0)
+    if not len(rated) or not len(pool):
+        return
+    known = np.sort(users[rated] * len(item_nos) + items[rated])
+    # The last group is filled up with a row of the pool, which has no user and takes no part.
+    order = np.append(rng.permutation(rated), np.full(-len(rated) % _GROUP_PAIRS, pool[0])).reshape(-1, _GROUP_PAIRS)
+    for pairs in np.array_split(order, math.ceil(len(rated) / max(batch_size, _GROUP_PAIRS))):
+        drawn = rng.choice(pool, size=(len(pairs), _NEGATIVE_DRAWS))
         tries = (rng.integers(_NEGATIVE_DRAWS, size=(*pairs.shape, 1)) + np.arange(_NEGATIVE_DRAWS)) % _NEGATIVE_DRAWS
-        tried = users[pairs, None] * n_items + drawn[:, None]
-        usable = (known.take(np.searchsorted(known, tried), mode="clip") != tried) & (pairs >= 0)[:, :, None]
+        tried = users[pairs, None] * len(item_nos) + items[drawn][:, None]
+        usable = (known.take(np.searchsorted(known, tried), mode="clip") != tried) & (users[pairs, None] >= 0)
         priorities = ((_NEGATIVE_DRAWS - tries) * usable).astype(np.uint8)
-        stakes = np.minimum(weight[pairs, None] * rank_weights[tries], _MAX_PAIR_WEIGHT).astype(np.float32)
-        items = np.column_stack([rated[pairs], drawn])
-        yield _Batch(users[pairs], features[items], shares[items], priorities, stakes)
+        stakes = (weight[pairs, None] * by_try[tries]).astype(np.float32)
+        scored = np.column_stack([pairs, drawn])
+        yield _Batch(users[pairs], features[scored], shares[scored], priorities, stakes)
 
 
 def _ascents(users: np.ndarray, items: np.ndarray, batch: _Batch) -> tuple[np.ndarray, np.ndarray, float]:
@@ -128,13 +143,21 @@ def _ascents(users: np.ndarray, items: np.ndarray, batch: _Batch) -> tuple[np.nd
 class RankLearner(TableLearner):
     """Learns several variants side by side, so that they share every scan, shuffle and negative draw.
 
-    An example lists its user's feature and then its item's, and has a `weight`. Negatives are drawn evenly
-    from the distinct items of the shard. A user's bias cancels out of every comparison and stays 0.
+    An example lists its user's feature and then its item's, and has a `weight`. Examples without a user are the
+    shard's pool, from which negatives are drawn evenly. A user's bias cancels out of every comparison and stays 0.
     """
 
-    def __init__(self, variants: Sequence[Variant]):
+    # Most uses of an item break no margin and change nothing.
+    settling_uses = 500
+
+    def __init__(self, variants: Sequence[Variant], catalogue_size: int):
         self.variants, self.spans = variants, _spans(variants)
         self.width = self.spans[-1].stop
+        self.rank_weights = rank_weights(catalogue_size)
+
+    @property
+    def squares_width(self):
+        return len(self.variants)
 
     def initial_spread(self):
         return np.concatenate([np.r_[np.full(variant.dimension, _START_SPREAD), 0.0] for variant in self.variants])
@@ -144,15 +167,14 @@ class RankLearner(TableLearner):
 
     def train(self, weights: Arrays, rows: pa.Table, schedule: Schedule, epoch: int, shard: int) -> Arrays:
         """AdaGrad, with one accumulator per table row and variant."""
-        table, loss = weights[TABLE], 0.0
-        squares = np.full((len(table), len(self.variants)), 1e-3, np.float32)
+        table, squares, loss = weights[TABLE], weights[SQUARES], 0.0
         # These turn squared columns into each variant's mean square, and its step size back into columns.
         to_variants, to_columns = np.zeros((2, len(self.variants), self.width), np.float32)
         for number, ((dimension, rate), span) in enumerate(zip(self.variants, self.spans)):
             to_variants[number, span] = [1 / dimension] * dimension + [0]
             to_columns[number, span] = [rate] * dimension + [rate * _BIAS_STEP_SHARE]
 
-        for batch in _draw_batches(rows, schedule.batch_size, schedule.rng(epoch, shard)):
+        for batch in _draw_batches(rows, schedule.batch_size, self.rank_weights, schedule.rng(epoch, shard)):
             users = table[batch.users]
             items = (batch.shares[:, :, None] @ table[batch.features])[:, :, 0]
             # From here on, both hold the directions to move in rather than the rows themselves.
@@ -164,18 +186,9 @@ class RankLearner(TableLearner):
             for slots, ascents in chain([(batch.users, users)], of_features):
                 moved, ascent = sum_by_row(slots.ravel(), ascents.reshape(-1, self.width))
                 squares[moved] += (ascent * ascent) @ to_variants.T
-                table[moved] += ascent * (1 / np.sqrt(squares[moved]) @ to_columns)
+                table[moved] += ascent * (1 / np.sqrt(_FIRST_SQUARES + squares[moved]) @ to_columns)
         return {"loss": np.array(loss)}
 
-    def represent(self, weights: Arrays, batch: Batch) -> Arrays:
-        """The mean row of each item's features. A feature that training never met keeps its starting values."""
-        feature_nos = matrix(batch, "feature_nos", np.int64)
-        slots = matrix(batch, "slots", np.intp)
-        rows = weights[TABLE][slots]
-        untrained = (slots < 0) & (feature_nos >= 0)
-        rows[untrained] = keyed_noise(feature_nos[untrained], self.width, 0) * self.initial_spread()
-        return {"vals": rows.sum(axis=1) / (feature_nos >= 0).sum(axis=1, keepdims=True)}
-
 
 class Recommender(NamedTuple):
     """The fitted rows of users and item features, holding one or more variants side by side."""
@@ -192,44 +205,86 @@ class Recommender(NamedTuple):
         variants: Sequence[Variant],
         epochs: int,
         items: DataFrame | None = None,
+        batch_size: int = BATCH_SIZE,
         rows_per_shard: int = 500_000,
     ) -> Recommender:
-        """Learn from distinct (user, item, weight) rows. `items`, if given, holds each item's `feature_nos`.
+        """Learn from distinct (user, item, weight) rows.
 
-        A user's pairs share a shard, unless they would fill a tenth of it; then they are dealt over several.
+        `items` is the catalogue, with each item's `feature_nos` and optional `feature_weights`; by default the rated
+        items with their identities. It is dealt evenly over the shards' pools, so that every item is an equally likely
+        negative. A user's pairs share a shard, unless they would fill a tenth of it.
         """
         if items is None:
-            described = pairs.withColumn("feature_nos", item_feature_nos(item, {}))
-        else:
-            described = attach(pairs, items.select(item, "feature_nos"), [item], "inner")
+            items = pin(pairs.select(item).distinct()).withColumn("feature_nos", item_feature_nos(item, {}))
+        items = _with_feature_weights(items).select(item, "feature_nos", "feature_weights")
+        schedule = Schedule(epochs, batch_size, rate=0.0, rows_per_shard=rows_per_shard)
+        n_pairs, n_items = pairs.count(), items.count()
+        count = schedule.shards(n_pairs)
+
+        def examples(rows: DataFrame, user_no: Column, weight: Column, shard: Column) -> DataFrame:
+            return rows.select(
+                user_no.alias("user_no"),
+                row_hash("item", item).alias("item_no"),
+                weight.cast("double").alias("weight"),
+                F.concat(F.array(user_no), "feature_nos").alias("feature_nos"),
+                F.col("feature_weights").cast("array<float>"),
+                shard.alias(SHARD),
+            )
+
         ways = F.ceil(F.count("*") * 10 / rows_per_shard).alias("ways")
-        heavy_users = pairs.groupBy(user).agg(ways).where(F.col("ways") > 1)
-        examples = attach(described, pin(heavy_users), [user]).select(
-            user,
-            item,
-            "weight",
-            F.concat(F.array(user_feature(user)), "feature_nos").alias("feature_nos"),
-            integer_below(F.coalesce("ways", F.lit(1)), "part", item).alias("part"),
-        )
-        schedule = Schedule(epochs, batch_size=128, rate=0.0, rows_per_shard=rows_per_shard)
-        return cls(fit_table(examples, [user, item], RankLearner(variants), schedule, [user, "part"]), variants)
+        heavy_users = pin(pairs.groupBy(user).agg(ways).where(F.col("ways") > 1))
+        described = attach(attach(pairs, items, [item], "inner"), heavy_users, [user])
+        home = integer_below(count, "shard", user, integer_below(F.coalesce("ways", F.lit(1)), "part", item))
+        pools = F.sequence(F.lit(1), F.lit(pools_per_item(n_pairs, n_items, count)))
+        pooled = items.withColumn("pool", F.explode(pools))
+        rated = examples(described, user_feature(user), F.col("weight"), home)
+        unrated = examples(pooled, F.lit(-1), F.lit(0), (integer_below(count, "pool", item) + F.col("pool")) % count)
+        with sharded(rated.union(unrated), ["user_no", "item_no"], count) as shards:
+            return cls(fit_on_shards(shards, RankLearner(variants, n_items), schedule), variants)
 
     def users(self, frame: DataFrame, user: str) -> DataFrame:
-        """Each of the distinct users in `frame` with `vals`; zeros for a user that training never met."""
+        """Each of the distinct users in `frame` with `vals`; zeros, and `is_new_user`, if training never met them."""
         keyed = frame.select(user, user_feature(user).alias("feature_no"))
         vals = F.coalesce(F.col("vals").cast("array<double>"), F.array_repeat(F.lit(0.0), self.parameters.width))
-        return keyed.join(self.parameters.table, "feature_no", "left").select(user, vals.alias("vals"))
+        found = keyed.join(self.parameters.table, "feature_no", "left")
+        return found.select(user, F.isnull("vals").alias("is_new_user"), vals.alias("vals"))
+
+    def items(self, frame: DataFrame, item: str, trained_only: bool = False) -> DataFrame:
+        """Each row of an item, its `feature_nos` and optional `feature_weights` as the item with `vals`.
 
-    def items(self, frame: DataFrame, item: str) -> DataFrame:
-        """Each (item, feature_nos) row as the item with `vals`."""
-        item_rows = self.parameters.table.where(F.col("feature_no") >= _FIRST_ITEM_FEATURE)
-        return self.parameters._replace(table=item_rows).apply(
-            frame.select(item, "feature_nos"), RankLearner(self.variants).represent, [item], "vals array<double>"
-        )
+        A feature that training never met keeps its starting values. With `trained_only` it is left out instead, and
+        an item is the mean of its other features, or is left out if it has none.
+        """
+        learner = RankLearner(self.variants, catalogue_size=0)
+
+        def represent(weights: Arrays, batch: Batch) -> Arrays:
+            feature_nos, slots = matrix(batch, "feature_nos", np.int64), matrix(batch, "slots", np.intp)
+            rows, n_trained = weights[TABLE][slots], (slots >= 0).sum(axis=1)
+            if trained_only:
+                return {"vals": rows.sum(axis=1) / np.maximum(n_trained, 1)[:, None], "n_features": n_trained}
+            untrained = (slots < 0) & (feature_nos >= 0)
+            rows[untrained] = keyed_noise(feature_nos[untrained], learner.width, 0) * learner.initial_spread()
+            return {"vals": (matrix(batch, "feature_weights")[:, None] @ rows)[:, 0], "n_features": n_trained}
+
+        of_items = self.parameters.table.where(F.col("feature_no") >= _FIRST_ITEM_FEATURE)
+        item_rows = self.parameters._replace(table=of_items)
+        described = _with_feature_weights(frame).select(item, "feature_nos", "feature_weights")
+        represented = item_rows.apply(described, represent, [item], "vals array<double>, n_features bigint")
+        return represented.where(F.col("n_features") > 0) if trained_only else represented
+
+    @property
+    def spans(self) -> list[slice]:
+        return _spans(self.variants)
+
+    def as_queries(self, users: DataFrame, user: str) -> DataFrame:
+        """Users with a 1 in place of each bias, so that a span of their `vector` times an item's is its score."""
+        factors = (F.slice("vals", span.start + 1, span.stop - span.start - 1) for span in self.spans)
+        vector = F.concat(*(F.array_append(own, 1.0) for own in factors))
+        return users.select(F.col(user).alias("query_id"), vector.alias("vector"))
 
     def variant(self, rows: DataFrame, number: int = 0) -> DataFrame:
         """Replace the `vals` of users or items by one variant's `factors` and `bias`."""
-        span = _spans(self.variants)[number]
+        span = self.spans[number]
         factors = F.slice("vals", span.start + 1, self.variants[number].dimension)
         return rows.withColumns({"factors": factors, "bias": F.col("vals")[span.stop - 1]}).drop("vals")
 

@@ -83,10 +83,10 @@ class Shards:
     tasks: int
 
     @classmethod
-    def deal(cls, frame: DataFrame, key: Sequence[str], count: int, together: Sequence[str] = ()) -> Shards:
-        """Deal all rows by a hash of their unique `key`, or of `together` if given, and order them repeatably."""
+    def deal(cls, frame: DataFrame, key: Sequence[str], count: int) -> Shards:
+        """Deal all rows by a hash of their unique `key`, unless they name their `SHARD`, and order them repeatably."""
         tasks = min(count, MAX_TASKS)
-        dealt = frame.withColumn(SHARD, integer_below(count, "shard", *(together or key)))
+        dealt = frame if SHARD in frame.columns else frame.withColumn(SHARD, integer_below(count, "shard", *key))
         return cls(dealt.repartitionById(tasks, SHARD).sortWithinPartitions(SHARD, *key), count, tasks)
 
     def meet(
@@ -118,8 +118,8 @@ class Shards:
 
 
 @contextmanager
-def sharded(frame: DataFrame, key: Sequence[str], count: int, together: Sequence[str] = ()) -> Iterator[Shards]:
+def sharded(frame: DataFrame, key: Sequence[str], count: int) -> Iterator[Shards]:
     """Shards that are cached for repeated passes."""
-    shards = Shards.deal(frame, key, count, together)
+    shards = Shards.deal(frame, key, count)
     with cached(shards.rows):
         yield shards
