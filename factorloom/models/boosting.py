@@ -43,10 +43,11 @@ _CARRIED = (SHARD, "label", "held_out", "bins")
 
 
 class Boosted(NamedTuple):
-    """The trees up to the best round, and the held-out log loss after every round that was run."""
+    """The trees up to the best round, the held-out log loss after every round that was run, and all their trees."""
 
     forest: Forest
     valid_losses: list[float]
+    all_rounds: Forest
 
 
 class _Pass(NamedTuple):
@@ -72,7 +73,7 @@ class _Pass(NamedTuple):
         row, feature = np.divmod(np.flatnonzero(bins != self.zero_bins), bins.shape[1])
         cell = self.starts[feature] + bins[row, feature]
         targets = ((self.slots[leaves] * self.n_cells).take(row, axis=0) + cell[:, None]).ravel()
-        histograms = np.empty((len(amounts), (self.slots.max() + 1) * self.n_cells), np.float32)
+        histograms = np.empty((len(amounts), (self.slots.max() + 1) * self.n_cells))
         for histogram, amount in zip(histograms, amounts):
             histogram[:] = np.bincount(targets, amount.take(row, axis=0).ravel(), len(histogram))
         return histograms.reshape(len(amounts), -1, self.n_cells)[:, 1:]
@@ -131,7 +132,7 @@ class _Line:
 
         if len(self.losses) < len(self.completed):
             self.losses.append(float(sums["valid_loss"]) / max(self.n_held_out, 1))
-        oldest_is_grown = bool(self.growing) and not self.growing[0].open
+        oldest_is_grown = bool(self.growing) and self.growing[0].is_grown
         for tree, root in placed:
             histograms = {node: sums["cells"][:, slots[root + node] - 1] for node in tree.open}
             tree.advance(sums["leaves"][:, root : root + tree.size], histograms, self.binning)
@@ -198,13 +199,17 @@ def fit_boosted(
     positives = F.sum(F.when(training, F.col("label")))
     n, n_train, n_positive = rows.agg(F.count("*"), F.count_if(training), positives).first()
     if not n_train:
-        return Boosted(Forest(GrowingTree(settings).nodes._replace(threshold=np.zeros(1)), features, True), [])
+        stump = Forest(GrowingTree(settings).nodes._replace(threshold=np.zeros(1)), features, True)
+        return Boosted(stump, [], stump)
     prior = math.log((n_positive + 0.5) / (n_train - n_positive + 0.5))
     binning = _fit_binning(rows.where(training), features, settings.bins)
     shards = _binned_shards(rows, key, features, binning, prior, shard_count(n, settings.rows_per_shard))
     line = _Line(binning, settings, n - n_train)
     _grow(line, shards)
 
-    first, *others = line.completed[: line.best_round]
-    nodes = binning.with_real_thresholds(join_trees([first._replace(value=first.value + prior), *others]))
-    return Boosted(Forest(nodes, features, infinite_is_missing=True), line.losses)
+    def forest(rounds: int) -> Forest:
+        first, *others = line.completed[:rounds]
+        nodes = binning.with_real_thresholds(join_trees([first._replace(value=first.value + prior), *others]))
+        return Forest(nodes, features, infinite_is_missing=True)
+
+    return Boosted(forest(line.best_round), line.losses, forest(len(line.losses)))

@@ -17,7 +17,10 @@ _LEAST_GAIN = 1e-6
 
 
 class Boosting(NamedTuple):
-    """The limits of the ensemble and of each tree. `l2` shrinks leaf values, and `bins` is per feature."""
+    """The limits of the ensemble and of each tree. `l2` shrinks leaf values, and `bins` is per feature.
+
+    With a `max_depth`, trees grow level by level. With 0 there is no limit, and the better leaves are split first.
+    """
 
     max_rounds: int = 200
     patience: int = 50
@@ -66,7 +69,7 @@ class _Split(NamedTuple):
     gain: float
     cell: int
     missing_left: bool
-    left_sums: np.ndarray
+    sides: tuple[np.ndarray, np.ndarray]
 
 
 def _newton_step(sums: np.ndarray, settings: Boosting) -> np.ndarray:
@@ -75,14 +78,13 @@ def _newton_step(sums: np.ndarray, settings: Boosting) -> np.ndarray:
 
 def _best_split(histogram: np.ndarray, sums: np.ndarray, binning: Binning, settings: Boosting) -> _Split | None:
     """The best cut of one leaf, trying missing values on either side. The histogram lacks its zero bins."""
-    # The small share of the leaf's rows covers the rounding of huge counts in single precision.
-    sums, fewest = sums[:, None], settings.min_leaf_rows - 0.5 + sums[2] * 1e-5
-    non_zero = np.add.reduceat(histogram, binning.starts, axis=1, dtype=np.float64)
+    sums, fewest = sums[:, None], settings.min_leaf_rows - 0.5
+    non_zero = np.add.reduceat(histogram, binning.starts, axis=1)
     features = np.flatnonzero(non_zero[2] > fewest)
     if not len(features):
         return None
     cells = np.flatnonzero((non_zero[2] > fewest)[binning.feature_of])
-    values = histogram[:, cells].astype(np.float64)
+    values = histogram[:, cells]
     firsts = np.searchsorted(cells, binning.starts[features])
     values[:, firsts + binning.zero_bins[features]] = sums - non_zero[:, features]
     missing = np.repeat(values[:, firsts], np.diff(firsts, append=len(cells)), axis=1)
@@ -100,17 +102,19 @@ def _best_split(histogram: np.ndarray, sums: np.ndarray, binning: Binning, setti
     best = int(gains.argmax())
     place = best if best < len(cells) else has_missing[best - len(cells)]
     missing_left = best == place if missing[2, place] else left[2, best] >= right[2, best]
-    return _Split(gains[best], cells[place], missing_left, left[:, best]) if gains[best] > _LEAST_GAIN else None
+    sides = left[:, best], right[:, best]
+    return _Split(gains[best], cells[place], missing_left, sides) if gains[best] > _LEAST_GAIN else None
 
 
 class GrowingTree:
-    """A tree that gains a level per pass. `open` lists the leaves that may still be split."""
+    """A tree that gains some leaves per pass. `open` lists the new leaves whose best split has yet to be found."""
 
     def __init__(self, settings: Boosting):
         self.settings = settings
         self.size = 1
         self.depth = 0
         self.open = [0]
+        self._waiting: dict[int, _Split] = {}
         room = 2 * settings.max_leaves - 1
         self._room = Nodes(
             roots=np.zeros(1, np.intp),
@@ -128,26 +132,34 @@ class GrowingTree:
     def nodes(self) -> Nodes:
         return Nodes(*(values[: self.size] for values in self._room))
 
+    @property
+    def is_grown(self) -> bool:
+        return not self.open and not self._waiting
+
     def advance(self, sums: np.ndarray, histograms: Mapping[int, np.ndarray], binning: Binning) -> None:
-        """Set values and covers from the leaves' latest sums, then split the open leaves, best gain first."""
+        """Set values and covers from the leaves' latest sums, then split leaves, best gain first."""
         nodes, room, settings = self.nodes, self._room, self.settings
         nodes.value[:] = settings.rate * _newton_step(sums, settings)
         nodes.cover[:] = sums[2]
         for node in np.flatnonzero(nodes.is_split)[::-1]:
             nodes.cover[node] = nodes.cover[nodes.left[node]] + nodes.cover[nodes.right[node]]
 
-        splits = {node: _best_split(histograms[node], sums[:, node], binning, settings) for node in self.open}
-        ranked = sorted((node for node in splits if splits[node]), key=lambda node: -splits[node].gain)
+        found = {node: _best_split(histograms[node], sums[:, node], binning, settings) for node in self.open}
+        self._waiting |= {node: split for node, split in found.items() if split}
+        ranked = sorted(self._waiting, key=lambda node: -self._waiting[node].gain)
+        if not settings.max_depth:
+            # The weaker half must compete with the next pass's leaves for the room that is left.
+            ranked = ranked[: len(ranked) // 2 + 1]
         self.open, self.depth = [], self.depth + 1
         for node in ranked[: (len(room.left) - self.size) // 2]:
-            room.gain[node], cell, room.missing_left[node], left_sums = splits[node]
+            room.gain[node], cell, room.missing_left[node], sides = self._waiting.pop(node)
             room.feature[node] = binning.feature_of[cell]
             room.threshold[node] = cell - binning.starts[room.feature[node]]
             room.left[node], room.right[node] = self.size, self.size + 1
-            for side in (left_sums, sums[:, node] - left_sums):
+            for side in sides:
                 room.value[self.size] = settings.rate * _newton_step(side, settings)
                 if side[2] >= 2 * settings.min_leaf_rows:
                     self.open.append(self.size)
                 self.size += 1
-        if self.depth >= settings.max_depth or self.size == len(room.left):
-            self.open = []
+        if self.depth == settings.max_depth or self.size == len(room.left):
+            self.open, self._waiting = [], {}

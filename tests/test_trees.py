@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factorloom.jobs import satisfaction
 from factorloom.jobs.satisfaction_sql import DECISIONS_FOR_ALL
 from factorloom.models.boosting import Boosting, fit_boosted
+from factorloom.models.tree_growth import Binning, _best_split
 from factorloom.models.trees import Forest
 from factorloom.operators import explanations
 from factorloom.plans.batches import to_table
@@ -74,12 +75,20 @@ def test_every_leaf_is_a_newton_step_from_the_trees_before_it(boosted):
 
 
 def test_boosting_stops_when_patience_runs_out(rows):
-    forest, losses = fit_boosted(rows, "id", FEATURES, "y", F.col("id") >= 700, Boosting(patience=3, rate=1.0))
+    forest, losses, _ = fit_boosted(rows, "id", FEATURES, "y", F.col("id") >= 700, Boosting(patience=3, rate=1.0))
     assert len(losses) == len(forest.nodes.roots) + 3
 
 
+def test_a_rare_feature_is_found_in_a_huge_leaf():
+    binning = Binning([np.array([-1e-300, 0.0])])
+    histogram = np.zeros((3, binning.n_cells))
+    histogram[:, -1] = -4400, 528, 5000
+    split = _best_split(histogram, np.array([0, 1.056e9, 1e10]), binning, Boosting())
+    assert split.gain > 36_000 and [side[2] for side in split.sides] == [1e10 - 5000, 5000]
+
+
 def test_without_held_out_rows_all_rounds_are_kept(rows):
-    forest, _ = fit_boosted(rows, "id", ["constant"], "y", F.lit(False), Boosting(max_rounds=2))
+    forest, *_ = fit_boosted(rows, "id", ["constant"], "y", F.lit(False), Boosting(max_rounds=2))
     [row] = explanations.explain_wide(forest, rows.limit(1), ["id"]).collect()
     assert len(forest.nodes.roots) == 2 and row.contributions == [0] and close(row.margin, row.base_value)
 
