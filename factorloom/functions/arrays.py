@@ -89,18 +89,3 @@ def reshape(vector: Column, rows: int, columns: int) -> Column:
 def indicators(value: Column, vocabulary: Sequence[object]) -> Column:
     """One 0.0 or 1.0 per vocabulary entry; null and unknown values give all zeros."""
     return F.array(*(value.eqNullSafe(entry) for entry in vocabulary)).cast("array<double>")
-
-
-def pairwise_products(vectors: Column) -> Column:
-    """Elementwise products of a row's field vectors i < j, ordered by i and then j."""
-
-    def with_later(left: Column, position: Column) -> Column:
-        return F.transform(F.slice(vectors, position + 2, F.size(vectors)), lambda right: multiply(left, right))
-
-    return F.flatten(F.transform(vectors, with_later))
-
-
-def project(vector: Column, weights: Sequence[Sequence[float]], bias: Sequence[float]) -> Column:
-    """xW + b for a narrow layer with one row of `weights` per input."""
-    by_output = constant([list(column) for column in zip(*weights)], "array<array<double>>")
-    return F.zip_with(by_output, constant(list(bias), "array<double>"), lambda column, b: dot(vector, column) + b)

@@ -47,15 +47,8 @@ def test_vector_reductions(evaluate):
     assert evaluate(vectors, "array<double>", lambda x: arrays.dot(x, x, 2)) == [25, 0]
 
 
-def test_reshape_and_projection(evaluate):
+def test_reshape(evaluate):
     assert evaluate([[1, 2, 3, 4, 5, 6]], "array<int>", lambda x: arrays.reshape(x, 2, 3)) == [[[1, 2, 3], [4, 5, 6]]]
-    weights, bias = [[1.0, 0.0, 2.0], [0.5, 1.0, 0.0]], [0.0, 10.0, 20.0]
-    assert evaluate([[1.0, 2.0]], "array<double>", lambda x: arrays.project(x, weights, bias)) == [[2, 12, 22]]
-
-
-def test_pairwise_products_come_in_field_order(evaluate):
-    [products] = evaluate([[[0.1, 0.2], [0.6, -0.2], [-0.6, 1.2]]], "array<array<double>>", arrays.pairwise_products)
-    assert close(products, [[0.06, -0.04], [-0.06, 0.24], [-0.36, -0.24]])
 
 
 def test_numbers_must_match_whole(evaluate):

@@ -63,6 +63,37 @@ def test_ranking_auc_equals_counting_pairs(index, queries, seen):
         assert close(row["auc"], pair_auc(SEEN[query], SCORES[query].round(9)))
 
 
+def test_a_query_takes_its_positives_to_each_segment_once(spark, queries, seen, monkeypatch):
+    items = spark.createDataFrame(to_table({"item_id": np.arange(len(ITEMS)), "vector": ITEMS}))
+    index, visits = neighbours.SegmentedIndex(items, 1000), []
+    visit = index._visit
+    monkeypatch.setattr(index, "_visit", lambda routed, *rest: visits.append(routed) or visit(routed, *rest))
+    index.standings(queries, seen)
+    repeated = visits[0].groupBy("query_id", "segment").count().where("count > 1").collect()
+    assert {row.query_id for row in repeated} == set(np.flatnonzero(SEEN.sum(axis=1) > 1000))
+
+
+def test_spaces_of_twenty_and_forty_factors_are_searched_side_by_side(spark, either_join):
+    items, asked, spans = RNG.normal(size=(900, 60)), RNG.normal(size=(40, 60)), [slice(0, 20), slice(20, 60)]
+    frames = (
+        spark.createDataFrame(to_table({name: np.arange(len(vectors)), "vector": vectors}))
+        for name, vectors in (("item_id", items), ("query_id", asked))
+    )
+    found = neighbours.search_variants(*frames, spans, 3).orderBy("variant", "query_id", "rank").collect()
+    best = [np.argsort(-asked[:, span] @ items[:, span].T)[:, :3] for span in spans]
+    assert [row.item_id for row in found] == np.ravel(best).tolist()
+
+
+@pytest.mark.parametrize("factors", [20, 40])
+def test_approximate_search_keeps_its_recall_among_many_factors(spark, factors):
+    vectors = RNG.normal(size=(30, factors))[RNG.integers(30, size=6000)] + RNG.normal(size=(6000, factors))
+    items = spark.createDataFrame(to_table({"item_id": np.arange(len(vectors)), "vector": vectors}))
+    asked = items.where("item_id < 800").withColumnRenamed("item_id", "query_id")
+    found = neighbours.search_approximately(neighbours.build_index(items), asked, 10).toPandas()
+    tenth_best = np.sort(vectors[:800] @ vectors.T)[:, -10]
+    assert (found.score >= tenth_best[found.query_id] - 1e-9).sum() >= 0.9 * 8000
+
+
 def test_cones_rule_out_most_of_a_large_catalogue():
     vectors = RNG.normal(size=(40_000, 6))
     blocks = Blocks(to_table({"item_id": np.arange(len(vectors)), "vector": vectors}))
