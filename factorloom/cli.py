@@ -7,7 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ _OPTION_FORMS = {
     str: {},
     str | None: {},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[float]: {"type": float, "nargs": "+"},
 }
 _OPTION_HELP = {
     "output_dir": "where to deliver tables, files, models and reports; default: below the shared folder",
@@ -29,6 +30,8 @@ _OPTION_HELP = {
     "train_dir": "read the training files in this folder instead of table file_lines",
     "test_dir": "read the test files in this folder instead of table file_lines",
     "export_dir": "the output folder of an earlier ratings_matrix_export; default: export first",
+    "model_dir": "the output folder of an earlier training job, or a stored model in it",
+    "encoder_dir": "the output folder of an earlier job that kept its encoder; default: fit one",
     "arrivals_dir": "read the Parquet files that arrive in this folder instead of backfilling from the table",
 }
 
@@ -40,10 +43,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("factorloom", description="Run one job on a folder of Parquet tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(offered.items()):
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
@@ -52,13 +55,14 @@ def _parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(job).parameters.values())[2:]:
             if (form := _OPTION_FORMS.get(hints[option.name])) is not None:
                 flag = "--" + option.name.replace("_", "-")
-                meaning = _OPTION_HELP.get(option.name, "default: %(default)s")
-                command.add_argument(flag, default=option.default, help=meaning, **form)
+                required = option.default is option.empty
+                meaning = _OPTION_HELP.get(option.name, None if required else "default: %(default)s")
+                command.add_argument(flag, default=option.default, required=required, help=meaning, **form)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    options = vars(_parser(offered or all_jobs()).parse_args(arguments))
     job = options.pop("job")
     result_dir = options.pop("result_dir")
     logging.basicConfig(format="%(message)s")

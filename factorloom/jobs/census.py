@@ -11,6 +11,7 @@ from factorloom.operators.splits import shuffle_batches, split_stratified
 from factorloom.plans.sizing import spread
 from factorloom.sources import delimited
 from factorloom.sources.lines import read_lines
+from factorloom.sources.model_store import load_delivered
 from factorloom.sources.outputs import Delivery, deliver
 from factorloom.sources.tables import read_table
 
@@ -121,11 +122,18 @@ def census_encode_continuous_first(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def census_encode_new_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_dir: str | None = None,
+    encoder_dir: str | None = None,
 ) -> DataFrame:
     """Encode newly delivered lines with the encoder of the census table, and keep that encoder."""
     with deliver(spark, "census_encode_new_rows", output_dir) as out:
         people = out.quarantine(read_new_people(spark, data_dir, text_dir))
-        encoder = FieldEncoder.fit(read_census(spark, data_dir), NUMERIC_FIRST, NOT_FIELDS)
+        if encoder_dir:
+            encoder = FieldEncoder.from_stored(load_delivered(spark, encoder_dir, ("encoder", "weights", "deepfm")))
+        else:
+            encoder = FieldEncoder.fit(read_census(spark, data_dir), NUMERIC_FIRST, NOT_FIELDS)
         out.model("encoder", encoder.stored())
         return encoder.to_rows(people, ["line_id"])

@@ -18,7 +18,7 @@ from factorloom.operators.splits import assign_folds
 from factorloom.plans.lineage import pin
 from factorloom.sources.field_aware import parse_field_aware
 from factorloom.sources.lines import read_lines, write_lines
-from factorloom.sources.model_store import load_model, save_model, saved_tensors, to_feature_rows, to_weights
+from factorloom.sources.model_store import load_delivered, save_model, saved_tensors, to_feature_rows, to_weights
 from factorloom.sources.outputs import Delivery, deliver
 
 __all__ = ["ffm_cross_validate", "ffm_score", "ffm_text_read", "ffm_train_predict"]
@@ -28,7 +28,7 @@ _EXAMPLE = ("line_id", "label", "tokens")
 
 
 def _lines(spark: SparkSession, data_dir: str, kind: str, text_dir: str | None) -> Screened:
-    return parse_field_aware(read_lines(spark, data_dir, kind, text_dir).withColumn("file_kind", F.lit(kind)))
+    return parse_field_aware(read_lines(spark, data_dir, kind, text_dir))
 
 
 def _predict(model: FieldAwareModel, lines: DataFrame, out: Delivery) -> DataFrame:
@@ -44,22 +44,34 @@ def ffm_text_read(
     train_dir: str | None = None,
     test_dir: str | None = None,
 ) -> DataFrame:
-    """Read the train and test files into one row per token, setting malformed lines aside."""
+    """Read the train and test files into one row per token, setting malformed lines aside.
+
+    Where either comes from a folder, the test lines are numbered on from the last train line.
+    """
+    train = read_lines(spark, data_dir, "ffm_train", train_dir).withColumn("file_kind", F.lit("ffm_train"))
+    test = read_lines(spark, data_dir, "ffm_test", test_dir).withColumn("file_kind", F.lit("ffm_test"))
+    if train_dir or test_dir:
+        last, first = train.agg(F.max("line_id")).first()[0] or 0, test.agg(F.min("line_id")).first()[0] or 0
+        test = test.withColumn("line_id", F.col("line_id") - first + last + 1)
     with deliver(spark, "ffm_text_read", output_dir) as out:
-        train = _lines(spark, data_dir, "ffm_train", train_dir)
-        test = _lines(spark, data_dir, "ffm_test", test_dir)
-        lines = out.quarantine(Screened(*map(DataFrame.unionByName, train, test)))
+        lines = out.quarantine(parse_field_aware(train.unionByName(test)))
     # No kept line is empty. The outer form spares Spark from parsing each line again just to check that.
     tokens = lines.select("line_id", "file_kind", "label", F.posexplode_outer("tokens").alias("token_no", "token"))
     return tokens.select("line_id", "token_no", "file_kind", "label", "token.*")
 
 
 def ffm_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score the test lines with the saved field-aware machine and write one probability per line."""
     with deliver(spark, "ffm_score", output_dir) as out:
         lines = out.quarantine(_lines(spark, data_dir, "ffm_test", test_dir))
+        if model_dir:
+            return _predict(FieldAwareModel.from_stored(load_delivered(spark, model_dir)), lines, out)
         tensors = saved_tensors(spark, data_dir, "ffm")
         table = to_feature_rows(tensors, ["w", "v"], by="row_no").drop("feature_name")
         bias = to_weights(tensors.where(F.col("tensor") == "w0"))
@@ -76,6 +88,7 @@ def ffm_cross_validate(
     epochs: int = SCHEDULE.epochs,
     batch_size: int = SCHEDULE.batch_size,
     rate: float = SCHEDULE.rate,
+    tolerance: float = SCHEDULE.tolerance,
 ) -> DataFrame:
     """Give each training line the probability from a machine that never saw its fold, and that fold's ROC area."""
     if folds < 2:
@@ -83,7 +96,8 @@ def ffm_cross_validate(
     with deliver(spark, "ffm_cross_validate", output_dir) as out:
         parsed = out.quarantine(_lines(spark, data_dir, "ffm_train", train_dir))
         lines = assign_folds(pin(parsed.select(*_EXAMPLE)), "line_id", folds)
-        model = FieldAwareModel.fit(lines, "line_id", Schedule(epochs, batch_size, rate), folds=folds)
+        schedule = Schedule(epochs, batch_size, rate, tolerance=tolerance)
+        model = FieldAwareModel.fit(lines, "line_id", schedule, folds=folds)
         scored = pin(model.score(lines, ["line_id", "label", "fold"]))
         found = dict(exact_auc(scored, "label", "probability", ["fold"]).dropna().select("fold", "auc").collect())
         areas = [found.get(fold) for fold in range(folds)]
@@ -100,14 +114,16 @@ def ffm_train_predict(
     epochs: int = SCHEDULE.epochs,
     batch_size: int = SCHEDULE.batch_size,
     rate: float = SCHEDULE.rate,
+    tolerance: float = SCHEDULE.tolerance,
 ) -> DataFrame:
     """Train a field-aware machine, save it, and predict the test lines from the saved copy."""
     with deliver(spark, "ffm_train_predict", output_dir) as out:
         train = out.quarantine(_lines(spark, data_dir, "ffm_train", train_dir), "train_quarantine")
         test = out.quarantine(_lines(spark, data_dir, "ffm_test", test_dir), "test_quarantine")
-        fitted = FieldAwareModel.fit(pin(train.select(*_EXAMPLE)), "line_id", Schedule(epochs, batch_size, rate))
+        schedule = Schedule(epochs, batch_size, rate, tolerance=tolerance)
+        fitted = FieldAwareModel.fit(pin(train.select(*_EXAMPLE)), "line_id", schedule)
         save_model(spark, fitted.stored(), out.path("model"))
-        scored = _predict(FieldAwareModel.from_stored(load_model(spark, out.path("model"))), test, out)
+        scored = _predict(FieldAwareModel.from_stored(load_delivered(spark, out.path("model"))), test, out)
         out.report("training", fitted.parameters.history)
         out.report("evaluation", exact_auc(scored, "label", "probability").first().asDict())
     return scored

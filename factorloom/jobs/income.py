@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial, reduce
-from itertools import combinations
+from itertools import chain, combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import constant
-from factorloom.jobs.census import NOT_FIELDS, NUMERIC_FIRST, labelled_holdout, read_census, read_new_people
+from factorloom.jobs.census import (
+    INCOME_LABELS,
+    NOT_FIELDS,
+    NUMERIC_FIRST,
+    labelled_holdout,
+    read_census,
+    read_new_people,
+)
 from factorloom.models.descent import Schedule
 from factorloom.models.embeddings import Compute, TableLearner, TableModel
 from factorloom.models.exchange import fit_on_shards, fit_table
 from factorloom.models.field_machines import AttentionMachine, DeepMachine, PlainMachine
+from factorloom.operators.cleaning import map_labels, with_label
 from factorloom.operators.fields import FieldEncoder
 from factorloom.operators.metrics import exact_auc, split_report
 from factorloom.operators.ranking import unnest_ranked
@@ -25,9 +33,9 @@ from factorloom.plans.joins import attach
 from factorloom.plans.lineage import pin
 from factorloom.plans.shards import Shards, sharded
 from factorloom.plans.sizing import spread
-from factorloom.sources.model_store import saved_tensors, to_feature_rows, to_weights
-from factorloom.sources.outputs import Delivery, deliver
-from factorloom.sources.tables import read_table
+from factorloom.sources.model_store import StoredModel, load_delivered, saved_tensors, to_feature_rows, to_weights
+from factorloom.sources.outputs import Delivery, deliver, output_folder
+from factorloom.sources.tables import read_table, small_table
 
 __all__ = [
     "afm_attention",
@@ -37,20 +45,65 @@ __all__ = [
     "census_afm_train",
     "census_deepfm_train",
     "census_model_comparison",
+    "census_score_new_people",
+    "census_train_models",
+    "census_train_then_score",
     "deepfm_score",
     "deepfm_score_new_rows",
     "deepfm_terms",
 ]
 
 N_FIELDS = len(NUMERIC_FIRST.names)
-EPOCHS = 5
+EPOCHS = {"fm": 20, "deepfm": 100, "afm": 50}
+TOLERANCE = 0.03
 BATCH_SIZE = 64
-RATES = {"fm": 0.08, "deepfm": 0.012, "afm": 0.08}
-SAVED_DEEP = DeepMachine(N_FIELDS)
-SAVED_ATTENTIONAL = AttentionMachine()
+RATES = {"fm": 0.08, "deepfm": 0.012, "afm": 0.05}
+MACHINES = {"fm": PlainMachine, "deepfm": partial(DeepMachine, fields=N_FIELDS), "afm": AttentionMachine}
+# The tensor of table `saved_weights` that has a row per feature beside the linear weights.
+_PER_FEATURE = {"deepfm": "l1", "afm": "v"}
 _LABELLED = ("person_id", "label", "split")
 
 
+class _Machine(NamedTuple):
+    """A fitted machine with the encoder of its inputs."""
+
+    learner: TableLearner
+    model: TableModel
+    encoder: FieldEncoder
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, kind: str, model_dir: str | None) -> _Machine:
+        """The machine of that kind in `model_dir`, or else the one in table `saved_weights`.
+
+        The latter's rows go by feature name, and its numbers are scaled by their ranges in the census.
+        """
+        if model_dir:
+            stored = load_delivered(spark, model_dir, (kind, "weights"))
+            if stored.settings.get("kind") != kind:
+                raise ValueError(f"{model_dir} holds no model of kind {kind}.")
+            learner = MACHINES[kind](**stored.settings["options"])
+            return cls(learner, TableModel.from_stored(stored), FieldEncoder.from_stored(stored))
+        learner, tensors, by_feature = MACHINES[kind](), saved_tensors(spark, data_dir, kind), ["w", _PER_FEATURE[kind]]
+        rows = pin(to_feature_rows(tensors, by_feature, by="row_name"))
+        scaler = MinMaxScaler.fit(read_table(spark, data_dir, "census"), NUMERIC_FIRST.numeric)
+        # A dense tensor with a row per field goes by column name; put its rows in encoding order.
+        field_no = F.nullifzero(F.array_position(constant(NUMERIC_FIRST.names, "array<string>"), F.col("row_name"))) - 1
+        dense = tensors.where(~F.col("tensor").isin(by_feature)).withColumn("row_no", F.coalesce(field_no, "row_no"))
+        model = TableModel(rows.drop("feature_name"), learner.width, to_weights(dense))
+        return cls(learner, model, FieldEncoder.from_names(rows.drop("vals"), NUMERIC_FIRST, scaler))
+
+    def stored(self, kind: str, schedule: Schedule, **options: object) -> StoredModel:
+        own = self.model.stored(kind=kind, options=options, schedule=schedule._asdict())
+        return own.along_with(self.encoder.stored())
+
+    def apply(self, people: DataFrame, compute: Compute, returns: str, key: str = "person_id") -> DataFrame:
+        return self.model.apply(self.encoder.to_rows(spread(people), [key]).drop("n_unseen"), compute, [key], returns)
+
+
+def _schedule(kind: str, epochs: int, tolerance: float) -> Schedule:
+    return Schedule(epochs or EPOCHS[kind], BATCH_SIZE, RATES[kind], tolerance=tolerance)
+
+
 def _training_examples(census: DataFrame, out: Delivery) -> tuple[DataFrame, FieldEncoder]:
     """All labelled people with their split, encoded by what the training rows alone show."""
     people = out.quarantine(labelled_holdout(census))
@@ -63,17 +116,15 @@ def _scored(examples: DataFrame, learner: TableLearner, model: TableModel) -> Da
     return pin(model.apply(examples, learner.probabilities, _LABELLED, "probability double"))
 
 
-def _train(
-    census: DataFrame, out: Delivery, machine: Callable[..., TableLearner], schedule: Schedule, **options: object
-) -> DataFrame:
-    """Fit `machine(**options)`, and save it with its encoder under a name that records its sizes."""
+def _train(census: DataFrame, out: Delivery, kind: str, schedule: Schedule, **options: object) -> DataFrame:
+    """Fit a machine of that kind, and save it with its encoder under a name that records its sizes."""
     examples, encoder = _training_examples(census, out)
-    learner = machine(**options)
+    learner = MACHINES[kind](**options)
     model = fit_table(rows_of(examples, TRAIN).drop("split"), ["person_id"], learner, schedule)
     sizes = {"epochs": schedule.epochs, "batch": schedule.batch_size}
     sizes |= {name: options[name] for name in ("factors", "units") if name in options}
     name = "-".join(["weights", *(f"{size}_{value}" for size, value in sizes.items())])
-    out.model(name, model.stored(options=options, schedule=schedule._asdict()).along_with(encoder.stored()))
+    out.model(name, _Machine(learner, model, encoder).stored(kind, schedule, **options))
     out.report("training", model.history)
     scored = _scored(examples, learner, model)
     out.report("evaluation", split_report(scored))
@@ -84,9 +135,10 @@ def census_deepfm_train(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    epochs: int = EPOCHS,
+    epochs: int = EPOCHS["deepfm"],
     batch_size: int = BATCH_SIZE,
     rate: float = RATES["deepfm"],
+    tolerance: float = TOLERANCE,
     factors: int = 15,
     pooled: bool = True,
     by_feature: bool = False,
@@ -94,81 +146,101 @@ def census_deepfm_train(
 ) -> DataFrame:
     """Train, evaluate and save a deep factorization machine; returns each labelled person's probability."""
     options = {"fields": N_FIELDS, "factors": factors, "pooled": pooled, "by_feature": by_feature, "dropout": dropout}
+    schedule = Schedule(epochs, batch_size, rate, tolerance=tolerance)
     with deliver(spark, "census_deepfm_train", output_dir) as out:
-        return _train(read_census(spark, data_dir), out, DeepMachine, Schedule(epochs, batch_size, rate), **options)
+        return _train(read_census(spark, data_dir), out, "deepfm", schedule, **options)
 
 
 def census_afm_train(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    epochs: int = EPOCHS,
+    epochs: int = EPOCHS["afm"],
     batch_size: int = BATCH_SIZE,
     rate: float = RATES["afm"],
+    tolerance: float = TOLERANCE,
     factors: int = 10,
     attention_units: int = 64,
     attend: bool = True,
 ) -> DataFrame:
     """Train, evaluate and save an attentional factorization machine; returns each labelled person's probability."""
     options = {"factors": factors, "units": attention_units, "attend": attend}
-    schedule = Schedule(epochs, batch_size, rate)
+    schedule = Schedule(epochs, batch_size, rate, tolerance=tolerance)
     with deliver(spark, "census_afm_train", output_dir) as out:
-        return _train(read_census(spark, data_dir), out, AttentionMachine, schedule, **options)
+        return _train(read_census(spark, data_dir), out, "afm", schedule, **options)
 
 
 def census_model_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = EPOCHS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 0, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Fit the plain, deep and attentional machines on one encoding and holdout, each with its test ROC area."""
-    learners = {"fm": PlainMachine(), "deepfm": DeepMachine(N_FIELDS), "afm": AttentionMachine()}
+    """Fit the plain, deep and attentional machines on one encoding and holdout, each with its test ROC area.
+
+    With `epochs` at 0, each machine has its own limit.
+    """
+    learners = {kind: machine() for kind, machine in MACHINES.items()}
     with deliver(spark, "census_model_comparison", output_dir) as out:
         examples, _ = _training_examples(read_census(spark, data_dir), out)
         train = rows_of(examples, TRAIN).drop("split")
-        schedule = Schedule(epochs, BATCH_SIZE, RATES["fm"])
 
         def contestant(shards: Shards, name: str) -> DataFrame:
-            model = fit_on_shards(shards, learners[name], schedule._replace(rate=RATES[name]))
+            model = fit_on_shards(shards, learners[name], _schedule(name, epochs, tolerance))
             scored = _scored(examples, learners[name], model)
             auc = exact_auc(rows_of(scored, TEST), "label", "probability").first().auc
             out.report(name, {**split_report(scored), "exact_test_auc": auc})
             return scored.select(F.lit(name).alias("model_name"), "*", F.lit(auc).cast("double").alias("test_auc"))
 
-        with sharded(train, ["person_id"], schedule.shards(train.count())) as shards:
+        with sharded(train, ["person_id"], _schedule("fm", epochs, tolerance).shards(train.count())) as shards:
             return reduce(DataFrame.unionByName, concurrently(spark, partial(contestant, shards), learners))
 
 
-class _SavedMachine:
-    """A machine of table `saved_weights` whose tensors `w` and `per_feature` go by feature name.
+def census_train_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 0, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Fit the deep and the attentional machine on all labelled people, and save each with their one encoder.
 
-    Its encoder knows those names, and scales numbers by their ranges in the census.
+    Returns the training loss of every epoch. With `epochs` at 0, each machine has its own limit.
     """
+    with deliver(spark, "census_train_models", output_dir) as out:
+        people = out.quarantine(with_label(read_census(spark, data_dir), "income", INCOME_LABELS))
+        encoder = FieldEncoder.fit(people, NUMERIC_FIRST, NOT_FIELDS)
+        examples = encoder.to_rows(spread(people), ["person_id", "label"]).drop("n_unseen")
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, per_feature: str, width: int):
-        tensors = saved_tensors(spark, data_dir, name)
-        self.census = read_table(spark, data_dir, "census")
-        rows = pin(to_feature_rows(tensors, ["w", per_feature], by="row_name"))
-        scaler = MinMaxScaler.fit(self.census, NUMERIC_FIRST.numeric)
-        self.encoder = FieldEncoder.from_names(rows.drop("vals"), NUMERIC_FIRST, scaler)
-        self.table, self._width = rows.drop("feature_name"), width
-        self._dense = tensors.where(~F.col("tensor").isin("w", per_feature))
-
-    def apply(
-        self, compute: Compute, returns: str, people: DataFrame | None = None, key: str = "person_id"
-    ) -> DataFrame:
-        """Run `compute` over the encoded census, or over other `people`."""
-        # A dense tensor with a row per field goes by column name; put its rows in encoding order.
-        field_no = F.nullifzero(F.array_position(constant(NUMERIC_FIRST.names, "array<string>"), F.col("row_name"))) - 1
-        weights = to_weights(self._dense.withColumn("row_no", F.coalesce(field_no, "row_no")))
-        encoded = self.encoder.to_rows(spread(self.census if people is None else people), [key]).drop("n_unseen")
-        return TableModel(self.table, self._width, weights).apply(encoded, compute, [key], returns)
+        def losses(shards: Shards, kind: str) -> list[tuple]:
+            learner, schedule = MACHINES[kind](), _schedule(kind, epochs, tolerance)
+            model = fit_on_shards(shards, learner, schedule)
+            out.model(kind, _Machine(learner, model, encoder).stored(kind, schedule))
+            return [(kind, epoch["epoch"], epoch["loss"]) for epoch in model.history]
+
+        with sharded(examples, ["person_id"], _schedule("afm", epochs, tolerance).shards(people.count())) as shards:
+            histories = concurrently(spark, partial(losses, shards), _PER_FEATURE)
+    return small_table(spark, chain(*histories), "model_name string, epoch_no int, loss double")
+
+
+def census_score_new_people(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, text_dir: str | None = None
+) -> DataFrame:
+    """Score newly delivered census files with both machines of an earlier `census_train_models`, and nothing else."""
+    with deliver(spark, "census_score_new_people", output_dir) as out:
+        people = out.quarantine(read_new_people(spark, data_dir, text_dir))
+        people = spread(people.withColumn("label", map_labels(F.col("income"), INCOME_LABELS)))
+        machines = {kind: _Machine.read(spark, data_dir, kind, model_dir) for kind in _PER_FEATURE}
+        encoded = pin(machines["afm"].encoder.to_rows(people, ["line_id", "label"]))
 
+        def scored(kind: str) -> DataFrame:
+            learner, model, _ = machines[kind]
+            rows = model.apply(encoded, learner.probabilities, ["line_id", "label", "n_unseen"], "probability double")
+            return rows.select(F.lit(kind).alias("model_name"), "*")
 
-def _saved_deep(spark: SparkSession, data_dir: str) -> _SavedMachine:
-    return _SavedMachine(spark, data_dir, "deepfm", "l1", SAVED_DEEP.width)
+        return out.stored_table("scores", reduce(DataFrame.unionByName, map(scored, machines)))
 
 
-def _saved_attentional(spark: SparkSession, data_dir: str) -> _SavedMachine:
-    return _SavedMachine(spark, data_dir, "afm", "v", SAVED_ATTENTIONAL.width)
+def census_train_then_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None, epochs: int = 0
+) -> DataFrame:
+    """Run `census_train_models` into the subfolder `training`, and then `census_score_new_people` into `scoring`."""
+    folder = output_folder(spark, "census_train_then_score", output_dir)
+    census_train_models(spark, data_dir, f"{folder}/training", epochs)
+    return census_score_new_people(spark, data_dir, f"{folder}/training", f"{folder}/scoring", text_dir)
 
 
 def _field_pair() -> list[Column]:
@@ -176,54 +248,65 @@ def _field_pair() -> list[Column]:
     return [pair[0].alias("field_a"), pair[1].alias("field_b")]
 
 
-def deepfm_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def _saved(spark: SparkSession, data_dir: str, kind: str, model_dir: str | None) -> tuple[_Machine, DataFrame]:
+    return _Machine.read(spark, data_dir, kind, model_dir), read_table(spark, data_dir, "census")
+
+
+def deepfm_terms(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The saved deep machine's linear term for every person, beside its pooled and per-factor pair terms."""
-    returns = "linear_term double, pooled_term double, per_factor_term double"
-    return _saved_deep(spark, data_dir).apply(SAVED_DEEP.terms, returns)
+    saved, census = _saved(spark, data_dir, "deepfm", model_dir)
+    return saved.apply(census, saved.learner.terms, "linear_term double, pooled_term double, per_factor_term double")
 
 
-def deepfm_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def deepfm_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every person with the saved deep factorization machine."""
-    return _saved_deep(spark, data_dir).apply(SAVED_DEEP.probabilities, "probability double")
+    saved, census = _saved(spark, data_dir, "deepfm", model_dir)
+    return saved.apply(census, saved.learner.probabilities, "probability double")
 
 
 def deepfm_score_new_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score the people of newly delivered files with the saved deep machine, under the census's own encoding."""
     with deliver(spark, "deepfm_score_new_rows", output_dir) as out:
         people = out.quarantine(read_new_people(spark, data_dir, text_dir))
-        return _saved_deep(spark, data_dir).apply(SAVED_DEEP.probabilities, "probability double", people, "line_id")
+        saved = _Machine.read(spark, data_dir, "deepfm", model_dir)
+        return saved.apply(people, saved.learner.probabilities, "probability double", "line_id")
 
 
-def afm_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def afm_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every person with the saved attentional machine, with its attention and with all weights at 1."""
-    returns = "probability double, unit_probability double"
-    return _saved_attentional(spark, data_dir).apply(SAVED_ATTENTIONAL.with_and_without_attention, returns)
+    saved, census = _saved(spark, data_dir, "afm", model_dir)
+    return saved.apply(census, saved.learner.with_and_without_attention, "probability double, unit_probability double")
 
 
-def afm_field_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def afm_field_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each person's embedding per field under the saved attentional machine: the feature's vector times its value.
 
     Null fields and values that the machine does not know have no row.
     """
-    saved = _saved_attentional(spark, data_dir)
-    looked_up = attach(saved.encoder.to_long(spread(saved.census), ["person_id"]), saved.table, ["feature_no"], "inner")
-    vector = F.array(*(F.expr(f"value * vals[{i}]") for i in range(1, SAVED_ATTENTIONAL.width)))
+    (_, model, encoder), census = _saved(spark, data_dir, "afm", model_dir)
+    looked_up = attach(encoder.to_long(spread(census), ["person_id"]), model.table, ["feature_no"], "inner")
+    vector = F.array(*(F.expr(f"value * vals[{i}]") for i in range(1, model.width)))
     return looked_up.select("person_id", "field_no", "feature_name", vector.alias("vector"))
 
 
-def afm_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+def afm_attention(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The mean, least and greatest attention that the saved attentional machine pays to each field pair."""
-    people = _saved_attentional(spark, data_dir).apply(SAVED_ATTENTIONAL.attention, "attention array<double>")
+    saved, census = _saved(spark, data_dir, "afm", model_dir)
+    people = saved.apply(census, saved.learner.attention, "attention array<double>")
     weights = people.select(F.posexplode("attention").alias("pair_no", "weight"))
     spans = [measure("weight").alias(f"{measure.__name__}_weight") for measure in (F.mean, F.min, F.max)]
     return weights.groupBy("pair_no").agg(*_field_pair(), *spans).drop("pair_no")
 
 
-def afm_strongest_pairs(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def afm_strongest_pairs(spark: SparkSession, data_dir: str, k: int = 3, model_dir: str | None = None) -> DataFrame:
     """Explain each person's attentional score by the `k` field pairs that move its log-odds most."""
+    saved, census = _saved(spark, data_dir, "afm", model_dir)
     returns = "pair_no array<int>, attention array<double>, contribution array<double>"
-    people = _saved_attentional(spark, data_dir).apply(partial(SAVED_ATTENTIONAL.strongest_pairs, k=k), returns)
-    ranked = unnest_ranked(people, ["person_id"])
+    ranked = unnest_ranked(saved.apply(census, partial(saved.learner.strongest_pairs, k=k), returns), ["person_id"])
     return ranked.select("person_id", "rank", *_field_pair(), "attention", "contribution")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,34 +11,59 @@ from pyspark.sql import functions as F
 from factorloom.functions.numeric import finite_or_null
 from factorloom.models.descent import Schedule
 from factorloom.models.field_aware import SCHEDULE, FieldAwareModel
-from factorloom.operators.cleaning import with_label
+from factorloom.operators.cleaning import map_labels, with_label
 from factorloom.operators.columns import hash_bucket
 from factorloom.operators.dictionaries import FieldCoder
 from factorloom.operators.metrics import split_report
 from factorloom.operators.scaling import Standardizer
 from factorloom.operators.splits import TEST, TRAIN, rows_of, split_random
 from factorloom.plans.lineage import pin
+from factorloom.plans.sizing import collect_bounded
 from factorloom.sources.field_aware import format_field_aware, parse_field_aware
+from factorloom.sources.folders import current_version
 from factorloom.sources.lines import read_text_folder, write_lines
-from factorloom.sources.model_store import StoredModel
-from factorloom.sources.outputs import Delivery, deliver
-from factorloom.sources.tables import read_table
-
-__all__ = ["loans_dictionary_extend", "loans_ffm_export", "loans_ffm_predict", "loans_hashed_features"]
+from factorloom.sources.model_store import StoredModel, load_delivered
+from factorloom.sources.outputs import Delivery, deliver, output_folder
+from factorloom.sources.tables import read_table, small_table
+
+__all__ = [
+    "loans_delivery_scoring",
+    "loans_dictionary_extend",
+    "loans_ffm_export",
+    "loans_ffm_predict",
+    "loans_first_fit",
+    "loans_hashed_features",
+    "loans_merge_delivery",
+    "loans_score_delivery",
+]
 
 STATUS_LABELS = {"Y": 1, "N": 0}
 INCOME = "applicant_income"
 MODEL_FIELDS = FieldCoder(numeric=[INCOME], categorical=["education", "credit_history"])
 BACKGROUND_FIELDS = FieldCoder(numeric=[INCOME], categorical=["education", "employer"])
+ALL_FIELDS = FieldCoder(numeric=[INCOME], categorical=["education", "credit_history", "employer"])
 TEST_SHARE = 0.3
+FIRST_DELIVERIES = 6
+MAX_DELIVERIES = 1000
 _ARRIVAL = ("delivery_no", "loan_id")
+_SCORES = (
+    "loan_id bigint, delivery_no int, label int, education_code bigint, credit_code bigint, employer_code bigint, "
+    "probability double"
+)
+
+
+def _with_credit_filled(loans: DataFrame) -> DataFrame:
+    # Adding zero makes -0.0 the same category as 0.0.
+    return loans.fillna(0.0, "credit_history").withColumn("credit_history", F.col("credit_history") + 0.0)
+
+
+def _with_log_income(loans: DataFrame) -> DataFrame:
+    return loans.withColumn(INCOME, F.asinh(finite_or_null(F.col(INCOME)) / 1000))
 
 
 def _split_loans(spark: SparkSession, data_dir: str, out: Delivery) -> DataFrame:
     labelled = out.quarantine(with_label(read_table(spark, data_dir, "loans"), "loan_status", STATUS_LABELS))
-    # Adding zero makes -0.0 the same category as 0.0.
-    filled = labelled.fillna(0.0, "credit_history").withColumn("credit_history", F.col("credit_history") + 0.0)
-    return split_random(filled, "loan_id", TEST_SHARE)
+    return split_random(_with_credit_filled(labelled), "loan_id", TEST_SHARE)
 
 
 def _export(loans: DataFrame, out: Delivery) -> DataFrame:
@@ -66,19 +91,20 @@ def loans_ffm_predict(
     epochs: int = SCHEDULE.epochs,
     batch_size: int = SCHEDULE.batch_size,
     rate: float = SCHEDULE.rate,
+    tolerance: float = SCHEDULE.tolerance,
 ) -> DataFrame:
     """Export the loans, train a field-aware machine from the written files, and give each loan's chance.
 
     Incomes span many orders of magnitude, so the files hold them standardized on a logarithmic scale.
     """
     with deliver(spark, "loans_ffm_predict", output_dir) as out:
-        loans = _split_loans(spark, data_dir, out).withColumn(INCOME, F.asinh(finite_or_null(F.col(INCOME)) / 1000))
+        loans = _with_log_income(_split_loans(spark, data_dir, out))
         scaler = Standardizer.fit(rows_of(loans, TRAIN), [INCOME])
         encoded = _export(loans.withColumn(INCOME, scaler.scaled(INCOME)), out)
         out.wait()
 
         written = parse_field_aware(read_text_folder(spark, out.path(TRAIN))).kept
-        model = FieldAwareModel.fit(pin(written), "line_id", Schedule(epochs, batch_size, rate))
+        model = FieldAwareModel.fit(pin(written), "line_id", Schedule(epochs, batch_size, rate, tolerance=tolerance))
         out.model("model", model.stored().along_with(StoredModel(asdict(scaler), {})))
         scored = pin(model.score(encoded, ["loan_id", "label", "split"]))
         out.write("predictions", partial(write_lines, rows_of(scored, TEST), "probability", "loan_id"))
@@ -98,15 +124,15 @@ def loans_hashed_features(spark: SparkSession, data_dir: str, buckets: int = 100
     )
 
 
-def merge_delivery(loans: DataFrame, dictionary_dir: str) -> DataFrame:
+def merge_delivery(loans: DataFrame, dictionary_dir: str, coder: FieldCoder = BACKGROUND_FIELDS) -> DataFrame:
     """Append the unseen categories of `loans` to a stored dictionary and return it. A repeat adds nothing."""
     reader = loans.sparkSession.read.schema("code bigint, field_no int, token string, delivery_no int, loan_id bigint")
-    BACKGROUND_FIELDS.additions(reader.parquet(dictionary_dir), loans, _ARRIVAL).write.parquet(dictionary_dir, "append")
+    coder.additions(reader.parquet(dictionary_dir), loans, _ARRIVAL).write.parquet(dictionary_dir, "append")
     return reader.parquet(dictionary_dir)
 
 
 def loans_dictionary_extend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_deliveries: int = 6
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_deliveries: int = FIRST_DELIVERIES
 ) -> DataFrame:
     """Store the category dictionary of the first deliveries, then extend it by the later ones."""
     loans = read_table(spark, data_dir, "loans")
@@ -115,3 +141,74 @@ def loans_dictionary_extend(
         BACKGROUND_FIELDS.fit(loans.where(is_early), _ARRIVAL).write.parquet(out.path("dictionary"))
         dictionary = merge_delivery(loans.where(~is_early), out.path("dictionary"))
     return dictionary.withColumnsRenamed({name: f"first_{name}" for name in _ARRIVAL})
+
+
+def loans_merge_delivery(spark: SparkSession, data_dir: str, dictionary_dir: str, delivery_no: int) -> DataFrame:
+    """Extend the dictionary in the output folder of an earlier `loans_dictionary_extend` by one more delivery."""
+    delivery = read_table(spark, data_dir, "loans").where(F.col("delivery_no") == delivery_no)
+    return merge_delivery(delivery, f"{current_version(spark, dictionary_dir)}/dictionary")
+
+
+def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    loans = _with_log_income(_with_credit_filled(read_table(spark, data_dir, "loans")))
+    return loans.withColumn("label", map_labels(F.col("loan_status"), STATUS_LABELS))
+
+
+def loans_first_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_deliveries: int = FIRST_DELIVERIES,
+    epochs: int = SCHEDULE.epochs,
+    rate: float = SCHEDULE.rate,
+    tolerance: float = SCHEDULE.tolerance,
+) -> DataFrame:
+    """Store the dictionary of the first deliveries, which it returns, and a machine fitted to their labelled loans."""
+    with deliver(spark, "loans_first_fit", output_dir) as out:
+        loans = _prepared(spark, data_dir).where(F.col("delivery_no") <= first_deliveries)
+        dictionary = out.stored_table("dictionary", ALL_FIELDS.fit(loans, _ARRIVAL))
+        labelled = loans.dropna(subset="label")
+        scaler = Standardizer.fit(labelled, [INCOME])
+        encoded = ALL_FIELDS.transform(labelled.withColumn(INCOME, scaler.scaled(INCOME)), dictionary)
+        schedule = SCHEDULE._replace(epochs=epochs, rate=rate, tolerance=tolerance)
+        model = FieldAwareModel.fit(pin(encoded.select("loan_id", "label", "tokens")), "loan_id", schedule)
+        out.model("model", model.stored().along_with(StoredModel(asdict(scaler), {})))
+        out.report("training", model.parameters.history)
+    return dictionary
+
+
+def loans_score_delivery(spark: SparkSession, data_dir: str, model_dir: str, delivery_no: int) -> DataFrame:
+    """Encode and score one delivery with the dictionary and model of an earlier `loans_first_fit`.
+
+    Its unseen values join the dictionary. Its lines and scores go to `deliveries/<number>` beside the model, where a
+    repeat replaces them.
+    """
+    kept, stored = current_version(spark, model_dir), load_delivered(spark, model_dir)
+    loans = _prepared(spark, data_dir).where(F.col("delivery_no") == delivery_no)
+    loans = loans.withColumn(INCOME, Standardizer(stored.settings["moments"]).scaled(INCOME))
+    encoded = ALL_FIELDS.transform(loans, merge_delivery(loans, f"{kept}/dictionary", ALL_FIELDS))
+    described = ["loan_id", "delivery_no", "label", "education_code", "credit_code", "employer_code"]
+    encoded = pin(encoded.withColumnRenamed("credit_history_code", "credit_code").select(*described, "tokens"))
+    # The format has no unknown label, so a loan without one is written as refused.
+    line = format_field_aware(F.zeroifnull("label"), F.col("tokens"), len(ALL_FIELDS.numeric))
+    with deliver(spark, "loans_score_delivery", f"{kept}/deliveries/{delivery_no}") as out:
+        out.write("lines", partial(write_lines, encoded, line, "loan_id"))
+        scores = out.stored_table("scores", FieldAwareModel.from_stored(stored).score(encoded, described))
+        out.write("predictions", partial(write_lines, scores, "probability", "loan_id"))
+    return scores
+
+
+def loans_delivery_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_deliveries: int = FIRST_DELIVERIES,
+    epochs: int = SCHEDULE.epochs,
+) -> DataFrame:
+    """Run `loans_first_fit`, and then `loans_score_delivery` for each later delivery in turn."""
+    folder = output_folder(spark, "loans_delivery_scoring", output_dir)
+    loans_first_fit(spark, data_dir, folder, first_deliveries, epochs)
+    later = read_table(spark, data_dir, "loans").select("delivery_no").where(F.col("delivery_no") > first_deliveries)
+    numbers = sorted(collect_bounded(later.distinct(), MAX_DELIVERIES, "deliveries")["delivery_no"].to_pylist())
+    scores = [loans_score_delivery(spark, data_dir, folder, number) for number in numbers]
+    return reduce(DataFrame.unionByName, scores, small_table(spark, [], _SCORES))

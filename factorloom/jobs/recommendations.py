@@ -1,4 +1,7 @@
-"""Recommendations, similar items and ranking metrics from saved vectors."""
+"""Recommendations, similar items and ranking metrics from saved vectors.
+
+The vectors are those of table `saved_factors`, or those that an earlier training job saved in `model_dir`.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +12,13 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import dot, is_sound, unit_length
 from factorloom.functions.numeric import nan_to_null
-from factorloom.jobs.ratings import PAIR, catalogue, complete_ratings
+from factorloom.jobs.ratings import PAIR, book_tokens, catalogue, complete_ratings
+from factorloom.models.recommender import Recommender, item_feature_nos
 from factorloom.operators import neighbours
 from factorloom.operators.interactions import as_items, as_queries, mean_parameters
 from factorloom.plans.joins import attach, attach_each
 from factorloom.plans.lineage import pin
+from factorloom.sources.model_store import load_delivered
 from factorloom.sources.tables import read_table
 
 __all__ = [
@@ -34,22 +39,38 @@ RECOMMENDED = 5
 SIMILAR = 10
 
 
-def book_representations(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_recommender(spark: SparkSession, model_dir: str) -> tuple[Recommender, DataFrame]:
+    """A recommender of users and books by their ids, and the users that it knows."""
+    stored = load_delivered(spark, model_dir)
+    if "user_map" not in stored.tables:
+        raise ValueError(f"The model in {model_dir} does not know users and books by their ids.")
+    return Recommender.from_stored(stored), stored.tables["user_map"].select("user_id")
+
+
+def book_representations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each book's bias and vector: the means of the saved rows for its id, authors and average rating."""
+    if model_dir:
+        model, _ = load_recommender(spark, model_dir)
+        books = catalogue(spark, data_dir).withColumn("feature_nos", item_feature_nos("book_id", book_tokens()))
+        known = model.variant(model.items(books, "book_id", trained_only=True))
+        return known.select("book_id", "n_features", "bias", "factors")
     books = catalogue(spark, data_dir).withColumn("average_rating", nan_to_null(F.col("average_rating")))
     saved = read_table(spark, data_dir, "saved_factors")
     return mean_parameters(books, saved, "book_id", ["book_id", "authors", "average_rating"], SAVED_FACTORS)
 
 
-def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+def _users(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    if model_dir:
+        model, users = load_recommender(spark, model_dir)
+        return model.variant(model.users(users, "user_id")).select("user_id", "bias", "factors")
     factors = F.array(*(F.expr(f"avg(factors[{i}])") for i in range(SAVED_FACTORS)))
     saved = read_table(spark, data_dir, "saved_factors").where(F.col("user_id").isNotNull())
     return saved.groupBy("user_id").agg(F.avg("bias").alias("bias"), factors.alias("factors"))
 
 
-def _index_and_users(spark: SparkSession, data_dir: str) -> tuple[neighbours.Index, DataFrame]:
-    books = pin(as_items(book_representations(spark, data_dir), "book_id"))
-    return neighbours.build_index(books), as_queries(_users(spark, data_dir), "user_id")
+def _index_and_users(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[neighbours.Index, DataFrame]:
+    books = pin(as_items(book_representations(spark, data_dir, model_dir), "book_id"))
+    return neighbours.build_index(books), as_queries(_users(spark, data_dir, model_dir), "user_id")
 
 
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,45 +86,53 @@ def _with_mean(per_user: DataFrame, measure: str) -> DataFrame:
     return rows.withColumn(f"mean_{measure}", F.lit(rows.agg(F.avg(measure)).first()[0]).cast("double"))
 
 
-def rating_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_pair_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The saved recommender's score for every rating; null where it does not know the user or the book."""
-    users = pin(_users(spark, data_dir)).toDF("user_id", "user_bias", "user_factors")
-    books = pin(book_representations(spark, data_dir).drop("n_features"))
+    users = pin(_users(spark, data_dir, model_dir)).toDF("user_id", "user_bias", "user_factors")
+    books = pin(book_representations(spark, data_dir, model_dir).drop("n_features"))
     ratings = read_table(spark, data_dir, "ratings").select("rating_id", *PAIR)
-    score = dot(F.col("user_factors"), F.col("factors"), SAVED_FACTORS) + F.col("user_bias") + F.col("bias")
+    size = None if model_dir else SAVED_FACTORS
+    score = dot(F.col("user_factors"), F.col("factors"), size) + F.col("user_bias") + F.col("bias")
     joined = attach_each(ratings, [(users, ["user_id"]), (books, ["book_id"])])
     return joined.select(*ratings.columns, score.alias("score"))
 
 
-def recommend_top_books(spark: SparkSession, data_dir: str, k: int = RECOMMENDED) -> DataFrame:
+def recommend_top_books(
+    spark: SparkSession, data_dir: str, k: int = RECOMMENDED, model_dir: str | None = None
+) -> DataFrame:
     """Every user's best `k` books of the whole catalogue."""
-    index, users = _index_and_users(spark, data_dir)
+    index, users = _index_and_users(spark, data_dir, model_dir)
     return as_recommendations(index.search(users, k))
 
 
-def recommend_unseen_books(spark: SparkSession, data_dir: str, k: int = RECOMMENDED) -> DataFrame:
+def recommend_unseen_books(
+    spark: SparkSession, data_dir: str, k: int = RECOMMENDED, model_dir: str | None = None
+) -> DataFrame:
     """Every user's best `k` books among those they have not rated."""
-    index, users = _index_and_users(spark, data_dir)
+    index, users = _index_and_users(spark, data_dir, model_dir)
     return as_recommendations(index.search(users, k, seen=_rated(spark, data_dir)))
 
 
-def recommend_top_books_approx(spark: SparkSession, data_dir: str, k: int = RECOMMENDED) -> DataFrame:
+def recommend_top_books_approx(
+    spark: SparkSession, data_dir: str, k: int = RECOMMENDED, model_dir: str | None = None
+) -> DataFrame:
     """Nearly the best `k` books of every user, from scoring only the likeliest part of the catalogue."""
-    return as_recommendations(neighbours.search_approximately(*_index_and_users(spark, data_dir), k))
+    return as_recommendations(neighbours.search_approximately(*_index_and_users(spark, data_dir, model_dir), k))
 
 
-def precision_at_5(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_at_5(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How many of each user's top five books that user has rated, and the mean precision over users."""
-    index, users = _index_and_users(spark, data_dir)
+    index, users = _index_and_users(spark, data_dir, model_dir)
     rated = _rated(spark, data_dir)
     judged = users.join(rated.select("query_id").distinct(), "query_id", "left_semi")
     hits = neighbours.hits_per_query(index, judged, rated, RECOMMENDED)
     return _with_mean(hits.withColumn("precision", F.col("hits") / RECOMMENDED), "precision")
 
 
-def ranking_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How well each user's rated books rank above the rest of the catalogue, and the mean over users."""
-    return _with_mean(neighbours.ranking_auc(*_index_and_users(spark, data_dir), _rated(spark, data_dir)), "auc")
+    index, users = _index_and_users(spark, data_dir, model_dir)
+    return _with_mean(neighbours.ranking_auc(index, users, _rated(spark, data_dir)), "auc")
 
 
 def _directions(books: DataFrame) -> tuple[neighbours.Index, DataFrame]:
@@ -112,24 +141,31 @@ def _directions(books: DataFrame) -> tuple[neighbours.Index, DataFrame]:
     return neighbours.build_index(units), units.withColumnRenamed("item_id", "query_id")
 
 
-def similarity_report(books: DataFrame, entries: DataFrame, k: int, book_ids: Sequence[int] = ()) -> DataFrame:
+def similarity_report(
+    books: DataFrame, entries: DataFrame, k: int, book_ids: Sequence[int] = (), approximate: bool = False
+) -> DataFrame:
     """The `k` most similar of `books` (book_id, factors) for each of them, or for just `book_ids`, with titles."""
     index, queries = _directions(books)
-    matches = index.search(queries.where(F.col("query_id").isin(*book_ids)) if book_ids else queries, k)
+    queries = queries.where(F.col("query_id").isin(*book_ids)) if book_ids else queries
+    matches = neighbours.search_approximately(index, queries, k) if approximate else index.search(queries, k)
     labels = entries.selectExpr("book_id AS item_id", "original_title AS title", "authors")
     return attach(pin(matches), pin(labels), ["item_id"]).selectExpr(
         "query_id AS book_id", "rank", "item_id AS similar_book_id", "title", "authors", "score"
     )
 
 
-def similar_books(spark: SparkSession, data_dir: str, k: int = SIMILAR, book_ids: Sequence[int] = ()) -> DataFrame:
+def similar_books(
+    spark: SparkSession, data_dir: str, k: int = SIMILAR, book_ids: Sequence[int] = (), model_dir: str | None = None
+) -> DataFrame:
     """Every book's `k` most similar books by cosine, itself included, with title and authors."""
-    return similarity_report(book_representations(spark, data_dir), catalogue(spark, data_dir), k, book_ids)
+    return similarity_report(book_representations(spark, data_dir, model_dir), catalogue(spark, data_dir), k, book_ids)
 
 
-def similar_books_approx(spark: SparkSession, data_dir: str, k: int = SIMILAR) -> DataFrame:
+def similar_books_approx(
+    spark: SparkSession, data_dir: str, k: int = SIMILAR, model_dir: str | None = None
+) -> DataFrame:
     """Nearly the `k` most similar books of every book, from comparing it with nearby books only."""
-    matches = neighbours.search_approximately(*_directions(book_representations(spark, data_dir)), k)
+    matches = neighbours.search_approximately(*_directions(book_representations(spark, data_dir, model_dir)), k)
     return matches.withColumnsRenamed({"query_id": "book_id", "item_id": "similar_book_id"})
 
 

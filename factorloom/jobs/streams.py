@@ -100,10 +100,14 @@ def stream_dictionary(
 
 
 def stream_tree_decisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    arrivals_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score arriving customers with the saved trees and append each decision exactly once."""
-    forest = satisfaction.saved_forest(spark, data_dir).pruned()
+    forest = satisfaction.saved_forest(spark, data_dir, model_dir).pruned()
     columns = ["id", "var3", *forest.features]
     customers, folder = _open(spark, data_dir, output_dir, arrivals_dir, "satisfaction", columns)
     decided = forest.decide(satisfaction.without_sentinel(customers), ["id"], satisfaction.DECISION_THRESHOLD)

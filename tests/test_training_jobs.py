@@ -22,12 +22,10 @@ from factorloom.jobs import (
 from factorloom.jobs.ratings import ratings_matrix_export
 from factorloom.models.averaging import Fitted
 from factorloom.models.descent import Schedule
-from factorloom.models.embeddings import TableModel
 from factorloom.models.exchange import fit_table
-from factorloom.models.field_machines import DeepMachine, PlainMachine
+from factorloom.models.field_machines import PlainMachine
 from factorloom.models.networks import Autoencoder
 from factorloom.models.recommender import Recommender, Variant
-from factorloom.operators.fields import FieldEncoder
 from factorloom.sources.model_store import load_model
 from factorloom.sources.tables import read_table
 from tests.compare import Delivered, close, connect, pair_auc
@@ -61,10 +59,7 @@ def test_binary_classifiers_rank_held_out_rows(run, job, test_tenths, least_auc)
 def test_a_saved_deep_machine_scores_like_the_trained_one(spark, small_dir, run):
     rows, out = run(income.census_deepfm_train, epochs=2, batch_size=50)
     assert [set(epoch) for epoch in out.report("training")] == [{"epoch", "loss", "accuracy", "auc"}] * 2
-    stored = load_model(spark, str(out.folder / "weights-epochs_2-batch_50-factors_15"))
-    people = FieldEncoder.from_stored(stored).to_rows(read_table(spark, small_dir, "census"), ["person_id"])
-    model, machine = TableModel.from_stored(stored), DeepMachine(**stored.settings["options"])
-    again = model.apply(people, machine.probabilities, ["person_id"], "probability double")
+    again = income.deepfm_score(spark, small_dir, str(out.folder / "weights-epochs_2-batch_50-factors_15"))
     assert close(rows.person_id.map(dict(again.collect())), rows.probability)
 
 
@@ -88,10 +83,12 @@ def test_cross_validation_cannot_memorize_a_line(spark, tmp_path):
     assert {row.fold_auc for row in rows} == {0.5}
 
 
-def test_predictions_are_written_in_line_order(run):
+def test_predictions_are_written_in_line_order_and_a_later_run_repeats_them(spark, small_dir, tmp_path, run):
     rows, out = run(field_aware.ffm_train_predict)
     assert pair_auc(rows.label, rows.probability) >= 0.7
     assert list(map(float, out.lines("predictions"))) == list(rows.sort_values("line_id").probability)
+    again = field_aware.ffm_score(spark, small_dir, model_dir=str(tmp_path)).drop("label")
+    assert close(rows.line_id.map(dict(again.collect())), rows.probability)
 
 
 @pytest.fixture(scope="module")
@@ -197,6 +194,13 @@ def test_the_action_value_network_learns_that_falling_is_bad(run):
     assert out.table("episode_returns") and out.table("quarantine")
 
 
+@pytest.mark.parametrize("epochs", [5, 30])
+def test_action_values_stay_below_the_highest_possible_return(run, medium_dir, epochs):
+    rows, _ = run(agents.pole_q_network_train, medium_dir, epochs=epochs)
+    taken = np.stack(rows.q_values)[np.arange(len(rows)), rows.action_no]
+    assert taken[rows.done].mean() + 50 <= taken[~rows.done].mean() <= 100 and (taken > 100).mean() < 0.01
+
+
 def test_boosted_decisions_cover_the_unlabelled_customers(run):
     rows, out = run(satisfaction.satisfaction_boosting_submission, max_rounds=15)
     sizes, valid = Counter(rows.split), rows[rows.split == "valid"]
@@ -205,6 +209,8 @@ def test_boosted_decisions_cover_the_unlabelled_customers(run):
     assert len(set(out.lines("submission"))) == sizes["score"] + 1
     assert close(out.report("evaluation")["valid_log_loss"], min(out.report("training")["valid_losses"]))
     assert close(out.report("evaluation")["valid_auc"], pair_auc(valid.target_class, valid.probability))
+    training = out.report("training")
+    assert close(training["valid_aucs"][training["best_round"] - 1], out.report("evaluation")["valid_auc"])
 
 
 def test_boosting_finds_and_explains_the_telling_features(run):
@@ -229,7 +235,10 @@ def _ratings(data_dir: str):
 
 @pytest.mark.parametrize(
     ("job", "options"),
-    [(recommenders.book_recommender_report, {"trials": 2}), (recommenders.matrix_files_similar_books, {})],
+    [
+        (recommenders.book_recommender_report, {"trials": 2}),
+        (recommenders.matrix_files_similar_books, {"approximate": True}),
+    ],
 )
 def test_similar_books_share_their_raters(run, small_dir, job, options):
     report, _ = run(job, **options)
