@@ -31,7 +31,8 @@ def _relation(forest: Forest, anchors: np.ndarray) -> np.ndarray:
     def holds(outer: np.ndarray, inner: np.ndarray) -> np.ndarray:
         return (outer <= inner) & (inner < ends[outer])
 
-    remove = np.select([parents == parents[anchors], holds(parents[anchors], nodes), holds(parents, anchors)], [0, 1, 2], 3)
+    kinship = [parents == parents[anchors], holds(parents[anchors], nodes), holds(parents, anchors)]
+    remove = np.select(kinship, [0, 1, 2], 3)
     cases = [nodes == anchors, holds(nodes, anchors), parents == anchors, holds(anchors, nodes)]
     return np.select(cases, [0, 1, 2, 3], 4 + 2 * remove + (nodes > anchors))
 

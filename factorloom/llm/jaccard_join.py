@@ -117,7 +117,7 @@ def _cluster_pairs(sets: DataFrame, percent: int) -> DataFrame:
     )
     contested = postings.groupBy("shingle").count().where(F.col("count") > 1).select("shingle")
     postings = pin(attach(postings, pin(contested), ["shingle"], "left_semi"))
-    sizes_fit = (F.col("a.smallest") <= F.col("b.largest")) & (percent * F.col("b.smallest") <= 100 * F.col("a.largest"))
+    sizes_fit = F.expr(f"a.smallest <= b.largest AND {percent} * b.smallest <= 100 * a.largest")
     pairs = (
         postings.where("indexed")
         .alias("a")

@@ -77,7 +77,10 @@ def page_texts(spark: SparkSession, data_dir: str, labelled_dir: str | None = No
     the pages that mark their own article.
     """
     pages = _read(spark, data_dir, "pages")
-    labelled = spark.read.parquet(labelled_dir) if labelled_dir else pin(label_by_markup(sample_pages(pages, max_pages)))
+    if labelled_dir:
+        labelled = spark.read.parquet(labelled_dir)
+    else:
+        labelled = pin(label_by_markup(sample_pages(pages, max_pages)))
     return extracted_texts(pages, labelled, max_pages)
 
 
@@ -101,7 +104,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_urls(_read(spark, data_dir, "pages"), small_table(spark, sites + patterns, RULE_SCHEMA))
     rule, by_site = F.col("rule"), F.col("rule").isin(*SITE_RULES)
     return judged.select(
-        "page_id", "host", "path", F.when(by_site, rule).alias("rule"), "verdict", F.when(~by_site, rule).alias("pattern")
+        "page_id",
+        "host",
+        "path",
+        F.when(by_site, rule).alias("rule"),
+        "verdict",
+        F.when(~by_site, rule).alias("pattern"),
     )
 
 

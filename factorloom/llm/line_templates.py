@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.arrays import using
 from factorloom.llm.rows import Carried, text_id
-from factorloom.llm.words import WORD, let, split_lines, split_words, without_lines
+from factorloom.llm.words import WORD, split_lines, split_words, without_lines
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import computed_once, pin
 
@@ -38,14 +39,18 @@ class TemplateTree:
     min_documents: int = 5
 
     def leaf(self, line: Column) -> Column:
-        return let(split_words(line), lambda words: F.xxhash64(F.size(words), _masked(F.slice(words, 1, self.depth))))
+        return using(split_words(line), lambda words: F.xxhash64(F.size(words), _masked(F.slice(words, 1, self.depth))))
 
     def resembles(self, template: Column) -> Column:
         return _constants(template) >= self.similarity * F.size(template)
 
     def form(self, line: Column) -> Column:
         """A line's tokens with a wildcard for those that are always variable, unless too few would be left."""
-        return let(split_words(line), lambda words: F.when(self.resembles(_masked(words)), _masked(words)).otherwise(words))
+
+        def masked_if_alike(words: Column) -> Column:
+            return using(_masked(words), lambda masked: F.when(self.resembles(masked), masked).otherwise(words))
+
+        return using(split_words(line), masked_if_alike)
 
     def template(self, fields: Column) -> Column:
         """The template of a form, from the `token` and `support` at each of its positions.
@@ -63,8 +68,8 @@ class TemplateTree:
             convincing = self.resembles(general) & (further >= _MIN_FURTHER_CONSTANTS)
             return F.when(convincing, general).otherwise(fields["token"])
 
-        general = let(F.greatest(middling / 2, F.lit(self.min_documents)), constants_only)
-        return F.array_join(let(general, if_convincing), " ")
+        general = using(F.greatest(middling / 2, F.lit(self.min_documents)), constants_only)
+        return F.array_join(using(general, if_convincing), " ")
 
 
 def _masked(tokens: Column) -> Column:
@@ -98,7 +103,8 @@ def _templates_of_forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         attach(fields, pin(supports.where(F.col("support") >= tree.min_documents)), ["field"])
         .fillna({"support": 0})
         .groupBy("form_id")
-        .agg(let(F.sort_array(F.collect_list(F.struct("position", "token", "support"))), tree.template).alias("template"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields"))
+        .select("form_id", using(F.col("fields"), tree.template).alias("template"))
         .withColumn("template_id", F.xxhash64("template"))
     )
 

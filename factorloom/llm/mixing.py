@@ -104,11 +104,11 @@ def mix_sources(
     limits = {name: Fraction(max_repeats * size) for name, size in sizes.items()}
     targets = [share_out(Fraction(budget) * sum(sizes.values()), weights, limits) for budget in budgets]
     numbers = range(len(budgets))
-    thresholds = _thresholds(
-        sized, {(name, i): float(targets[i][name] % max(1, size)) for name, size in sizes.items() for i in numbers}
-    )
+    passes = {(name, i): targets[i][name] // max(1, size) for name, size in sizes.items() for i in numbers}
+    rests = {(name, i): float(targets[i][name] - whole * sizes[name]) for (name, i), whole in passes.items()}
+    thresholds = _thresholds(sized, rests)
     quotas = (
-        (name, size, float(targets[-1][name]), [(targets[i][name] // max(1, size), thresholds[name, i]) for i in numbers])
+        (name, size, float(targets[-1][name]), [(passes[name, i], thresholds[name, i]) for i in numbers])
         for name, size in sizes.items()
     )
     schema = "source string, source_size bigint, target double, quotas array<struct<passes: int, threshold: bigint>>"

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.arrays import using
 from factorloom.llm.rows import Carried, or_empty, text_id
-from factorloom.llm.words import WORD, let, split_lines, split_words, without_lines
+from factorloom.llm.words import WORD, split_lines, split_words, without_lines
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import computed_once, pin
 
@@ -46,7 +47,7 @@ def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
             ordered, lambda value, i: key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
         )
 
-    return let(F.sort_array(values), next_to_equal)
+    return using(F.sort_array(values), next_to_equal)
 
 
 def repeated_word_count(words: Column) -> Column:
@@ -82,12 +83,12 @@ def text_counts(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_dup_lines": using(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": repeated_word_count(words),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    return let(split_words(text), counted)
+    return using(split_words(text), counted)
 
 
 def normalised(line: Column) -> Column:

@@ -111,7 +111,8 @@ def _merge_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     codec = pa.Codec(_CODEC)
     for batch in batches:
         keys = pa.table({"text_id": batch["text_id"], "id": batch["id"], "row": np.arange(batch.num_rows)})
-        merged = keys.group_by("text_id", use_threads=False).aggregate([("id", "min"), ("row", "count"), ("row", "min")])
+        groups = keys.group_by("text_id", use_threads=False)
+        merged = groups.aggregate([("id", "min"), ("row", "count"), ("row", "min")])
         rows, texts = scalars(merged, "row_min"), batch["text"]
         packed = pa.array((codec.compress(texts[row].as_buffer(), asbytes=True) for row in rows.tolist()), pa.binary())
         sizes = pc.binary_length(texts).take(rows).cast(pa.int32())
@@ -175,7 +176,8 @@ def profile_texts(texts: DataFrame, likeness: Likeness) -> DataFrame:
         found = [_counters(hashes, parts) for hashes, _ in _sets_by_slice(chunk, likeness.width)]
         counters, counts = np.unique(np.concatenate(found), return_counts=True)
         starts, lengths = _run_lengths(counters >> 32)
-        return _messages(counters[starts] >> 32, np.full(len(starts), chunk["chunk"][0].as_py()), lengths, counters, counts)
+        sender = np.full(len(starts), chunk["chunk"][0].as_py())
+        return _messages(counters[starts] >> 32, sender, lengths, counters, counts)
 
     def profile(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("range")

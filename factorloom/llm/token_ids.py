@@ -118,7 +118,8 @@ class Encoder:
         new, numbers = np.concatenate([words, others]), range(len(self.known), len(self.known) + len(new))
         places[new] = numbers
         self.places.update(zip(texts[new], numbers))
-        found = self._word_ids(texts[words].tolist(), pc.binary_length(units).to_numpy()[words]), self._ids(texts[others])
+        sizes = pc.binary_length(units).to_numpy()
+        found = self._word_ids(texts[words].tolist(), sizes[words]), self._ids(texts[others])
         self.known = pa.concat_arrays([self.known, *(cut_bytes(*part) for part in found)])
         return places
 
@@ -134,5 +135,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets. Null is empty."""
-        ids, offsets = self._ids(texts.fill_null("").to_pylist()) if self.token_bytes is None else self._ids_by_units(texts)
+        if self.token_bytes is None:
+            ids, offsets = self._ids(texts.fill_null("").to_pylist())
+        else:
+            ids, offsets = self._ids_by_units(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))

@@ -116,7 +116,8 @@ def _witnesses(data: DataFrame, pivots: np.ndarray, each: int) -> pa.Table:
 
     located = map_batches(data, locate, ["id", "vector"], "cell int, reach double")
     rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("reach"), "id"))
-    return collect_bounded(located.withColumn("rank", rank).where(F.col("rank") <= each), len(pivots) * each, "witnesses")
+    farthest = located.withColumn("rank", rank).where(F.col("rank") <= each)
+    return collect_bounded(farthest, len(pivots) * each, "witnesses")
 
 
 def _group_cells(pivots: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
@@ -161,7 +162,8 @@ class VoronoiJoin:
             angles = _angles(vectors, pivots)
             scores = _directions(vectors) @ witness_vectors.T - _SLACK * _lengths(witness_vectors)
             # A zero query ties with every row, so nothing can be ruled out for it.
-            scores[skip_same_id & (scalars(batch, "id")[:, None] == witness_ids) | ~vectors.any(axis=1)[:, None]] = -np.inf
+            scores[~vectors.any(axis=1)] = -np.inf
+            scores[skip_same_id & (scalars(batch, "id")[:, None] == witness_ids)] = -np.inf
             floors = np.partition(scores, -k, axis=1)[:, -k] if len(witness_ids) >= k else np.full(len(scores), -np.inf)
             return {"cell": angles.argmin(axis=1), "angle": angles.min(axis=1), "floor": floors}
 
@@ -210,7 +212,8 @@ class VoronoiJoin:
                     at, chosen = _best(scores, ~(skip_same_id & (query_ids[some, None] == ids[near])), k)
                     found.append((some[at], near[chosen], scores[at, chosen]))
             at, chosen, scores = map(np.concatenate, zip(*found))
-            return pa.table({"row": asked["row"].take(at), "query_id": query_ids[at], "id": ids[chosen], "score": scores})
+            askers = {"row": asked["row"].take(at), "query_id": query_ids[at]}
+            return pa.table(askers | {"id": ids[chosen], "score": scores})
 
         parts, bands = pieces(self.group_queries, self.tiles.queries), pieces(group_rows, self.tiles.rows)
         queries = self.queries.withColumn("group", constant(self.groups.tolist(), "array<int>")[F.col("cell")])

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from factorloom.functions.arrays import using
 from factorloom.llm.rows import or_empty
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,12 +41,7 @@ def without_lines(text: Column, line_numbers: Column) -> Column:
         after, before = F.array_prepend(gaps, -1), F.array_append(gaps, F.size(lines))
         return F.flatten(F.zip_with(after, before, lambda low, high: F.slice(lines, low + 2, high - low - 1)))
 
-    return F.when(line_numbers.isNull(), text).otherwise(F.array_join(let(split_lines(text), between), "\n"))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, however often the array functions in the body read it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.when(line_numbers.isNull(), text).otherwise(F.array_join(using(split_lines(text), between), "\n"))
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

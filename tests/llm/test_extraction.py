@@ -93,5 +93,6 @@ def test_without_examples_nothing_is_extracted(spark):
 
 
 def test_the_job_extracts_every_article(spark, small_dir):
-    expected = [(key, url, article_of(page), len(article_of(page))) for key, url, page in stored_rows(small_dir, "pages")]
+    articles = [(key, url, article_of(page)) for key, url, page in stored_rows(small_dir, "pages")]
+    expected = [(key, url, text, len(text)) for key, url, text in articles]
     assert rows_of(page_texts(spark, small_dir, max_pages=60)) == expected

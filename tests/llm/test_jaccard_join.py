@@ -78,7 +78,8 @@ def test_one_document_of_each_group_stays_without_any_broadcast(spark, no_broadc
 
 
 def test_odd_rows_ties_and_clashing_columns(spark):
-    texts = ["a b c d e f g h", "A  b\nc d e f G", "a b c d e f", "one two", "ONE two", "one two three", "É", "é", "", None]
+    texts = ["a b c d e f g h", "A  b\nc d e f G", "a b c d e f", "one two", "ONE two", "one two three"]
+    texts += ["É", "é", "", None]
     rows = odd_rows() + [(20 + i, text, "en", "a", 0) for i, text in enumerate([*texts, prose(4, 59_000)])]
     docs = with_clashes(documents(spark, rows))
     expected = linked_by_brute_force(rows)
@@ -86,7 +87,8 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert {(21, 3, 20, 1), (22, 2, 22, 0), (28, 0, 28, 0)} <= set(expected)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text") == in_order({row[:2] for row in rows if row[0] not in (21, 24, 30, 2**63 - 1)})
+    followers = (21, 24, 30, 2**63 - 1)
+    assert rows_of(kept, "doc_id", "text") == in_order({row[:2] for row in rows if row[0] not in followers})
 
 
 def test_an_empty_table(spark):
@@ -109,4 +111,5 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
 
 def test_the_job_links_the_whole_table(spark, small_dir):
-    assert rows_of(near_duplicate_groups(spark, small_dir)) == linked_by_brute_force(stored_rows(small_dir, "documents"))
+    expected = linked_by_brute_force(stored_rows(small_dir, "documents"))
+    assert rows_of(near_duplicate_groups(spark, small_dir)) == expected

@@ -10,7 +10,8 @@ NAMES = "Ann Bo Cy Dee Eli Fay Gus Hal".split()
 
 def templated_texts() -> list[str]:
     return [
-        f"Posted by {name} in the forum on {i + 1} May\n{prose(i, 30)}\n\nPage {i} of 9\n{i} {i + 7} {3 * i}\nOf the {name}"
+        f"Posted by {name} in the forum on {i + 1} May\n{prose(i, 30)}\n\n"
+        f"Page {i} of 9\n{i} {i + 7} {3 * i}\nOf the {name}"
         for i, name in enumerate(NAMES)
     ]
 
@@ -47,7 +48,8 @@ def test_odd_rows_and_clashing_columns(spark):
     long_line = prose(8, 20_000)
     rows = odd_rows() + [(100 + i, f"{long_line} {name}\n{name}", "en", None, 0) for i, name in enumerate(NAMES)]
     cleaned = drop_template_lines(with_clashes(documents(spark, rows)))
-    expected = [(*row[:2], 0, "mine") for row in odd_rows()] + [(100 + i, name, 1, "mine") for i, name in enumerate(NAMES)]
+    expected = [(*row[:2], 0, "mine") for row in odd_rows()]
+    expected += [(100 + i, name, 1, "mine") for i, name in enumerate(NAMES)]
     assert rows_of(cleaned, "doc_id", "text", "n_removed_lines", "removed") == in_order(expected)
     assert drop_template_lines(documents(spark, [])).count() == 0
 

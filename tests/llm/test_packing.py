@@ -38,7 +38,8 @@ def test_encoding_by_units_equals_encoding_whole_texts(name):
     @settings(deadline=None, max_examples=600)
     def compare(texts):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-        expected = [[*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, encoder.end_id] for text in texts]
+        whole = (encoder.tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
+        expected = [[*encoding.ids, encoder.end_id] for encoding in whole]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
     compare()
@@ -57,7 +58,8 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark, vocabulary, ids_of):
     placed = rows_of(pieces, "sequence_id", "offset", "doc_id", "start", "doc_tokens")
     sequences = rows_of(assemble_sequences(pieces, 512, padding_id=9))
     stream = np.frombuffer(b"".join(ids for _, ids, _ in sequences), "<u4")
-    restored = [(key, stream[512 * at + offset :][:count].tobytes()) for at, offset, key, start, count in placed if not start]
+    firsts = [(key, 512 * at + offset, count) for at, offset, key, start, count in placed if not start]
+    restored = [(key, stream[place : place + count].tobytes()) for key, place, count in firsts]
     assert Counter(restored) == Counter((key, ids_of(text).tobytes()) for key, text, *_ in odd_rows())
     padding = stream[sum(len(ids) for _, ids in restored) // 4 :]
     assert len(stream) == 512 * len(sequences) and len(padding) < 512 and (padding == 9).all()

@@ -34,6 +34,7 @@ def test_every_decision_reaches_the_packed_sequences(spark, tmp_path):
     pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)), "sequence_id", "offset", "token_ids")
     stream = np.frombuffer(b"".join(ids for *_, ids in pieces), "<u4")
     tokenizer = Tokenizer.from_str(Vocabulary.read("byte_bpe_50k.json", 1).definition)
-    packed = Counter(tokenizer.decode(ids[:-1].tolist()) for ids in np.split(stream, np.flatnonzero(stream == 1) + 1)[:-1])
+    restored = np.split(stream, np.flatnonzero(stream == 1) + 1)[:-1]
+    packed = Counter(tokenizer.decode(ids[:-1].tolist()) for ids in restored)
     assert set(packed) <= {texts[0], *clean[1:]}
     assert [packed[text] for text in clean[30:]] == [3] * 10 and packed.total() == 40

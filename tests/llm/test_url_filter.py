@@ -36,9 +36,11 @@ def parts_of(url: str | None) -> tuple[str, str]:
 
 
 def site_rule(host: str, path: str) -> str | None:
-    split = {rule: rule.split("/", 1) for rule in SITE_RULES}
-    fitting = [r for r, (site, start) in split.items() if f".{host}".endswith(f".{site}") and path.startswith(f"/{start}")]
-    return max(fitting, key=len, default=None)
+    def applies(rule: str) -> bool:
+        site, start = rule.split("/", 1)
+        return f".{host}".endswith(f".{site}") and path.startswith(f"/{start}")
+
+    return max(filter(applies, SITE_RULES), key=len, default=None)
 
 
 def fits(pattern: str, address: str) -> bool:
@@ -61,13 +63,14 @@ def test_the_index_finds_the_same_winner_as_trying_every_rule(spark, either_join
     draw = random.Random(1)
     addresses = [f"{draw.choice(['a', 'b.a', 'ab.b'])}/{''.join(draw.choices('ab1/.?+(', k=7))}" for _ in range(400)]
     patterns = {
-        draw.choice(["", "||"]) + "".join(draw.choices("aabb1/.?+(*^", k=draw.randint(3, 6))) + draw.choice(["", "", "|"])
-        for _ in range(900)
+        draw.choice(["{}", "{}", "||{}", "{}|", "||{}|"]).format("".join(draw.choices("aabb1/.?+(*^", k=3 + i % 4)))
+        for i in range(900)
     }
     patterns = {pattern for pattern in patterns if sum(fits(pattern, address) for address in addresses[:50]) < 4}
-    rules = [(pattern, pattern, draw.choice(["allow", "block"]), draw.choice([None, 0, 1])) for pattern in sorted(patterns)]
+    rules = [(each, each, draw.choice(["allow", "block"]), draw.choice([None, 0, 1])) for each in sorted(patterns)]
     ranked = sorted(rules, key=lambda rule: (-(rule[3] or 0), -len(rule[1]), rule[2], rule[0]))
-    winners = [next((rule for rule in ranked if fits(rule[1], address)), (None, None, "allow")) for address in addresses]
+    no_rule = (None, None, "allow")
+    winners = [next((rule for rule in ranked if fits(rule[1], address)), no_rule) for address in addresses]
     unusable = [("no pattern", None, "block", 9), ("empty", "", "block", 9), ("no verdict", "*", None, 9)]
     pages = small_table(spark, enumerate(f"http://{address}" for address in addresses), "page_id int, url string")
     judged = judge_urls(with_clashes(pages), small_table(spark, rules + rules[:9] + unusable, RULE_SCHEMA))
@@ -79,7 +82,8 @@ def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     tokens = small_table(spark, [("example",)] * 9 + [("com",)] * 9 + [("de",)] * 2, "token string")
     rules = [(pattern, pattern, "block", 0) for pattern in ("||example.com/de/", "||example.com/rare*", "ad*")]
     index = index_rules(small_table(spark, rules, RULE_SCHEMA), tokens)
-    assert dict(rows_of(index, "rule", "token")) == {"||example.com/de/": "de", "||example.com/rare*": "example", "ad*": ""}
+    expected = {"||example.com/de/": "de", "||example.com/rare*": "example", "ad*": ""}
+    assert dict(rows_of(index, "rule", "token")) == expected
 
 
 def test_no_pages_or_no_rules(spark):
@@ -92,7 +96,8 @@ def test_the_job_applies_the_longest_site_rule_before_any_pattern(spark, small_d
     rows = [row[:2] for row in stored_rows(small_dir, "pages")] + [(None, url) for url in ODD_URLS * 2]
     small_table(spark, rows, "page_id bigint, url string").write.parquet(str(tmp_path / "pages.parquet"))
     judged = rows_of(url_verdicts(spark, str(tmp_path)))
-    assert [row[:4] for row in judged] == in_order((key, *parts_of(url), site_rule(*parts_of(url))) for key, url in rows)
+    expected = in_order((key, *parts_of(url), site_rule(*parts_of(url))) for key, url in rows)
+    assert [row[:4] for row in judged] == expected
     for _, host, _, rule, verdict, pattern in judged:
         shady = re.search("casino|bets|pills|adult|spam|ads-", host) is not None
         assert verdict == SITE_RULES.get(rule, "block" if shady else "allow")

@@ -45,10 +45,12 @@ def test_clustered_rows_are_sent_to_few_groups(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    usable = [(1, [0, 0]), (2, []), (3, [-5]), (4, [2, 1, 7]), (4, [2, 1, 7]), (4, [1, 1]), (5, [2**30 + 1, 1]), (6, [2**30 + 3])]
+    usable = [(1, [0, 0]), (2, []), (3, [-5]), (4, [2, 1, 7]), (4, [2, 1, 7]), (4, [1, 1])]
+    usable += [(5, [2**30 + 1, 1]), (6, [2**30 + 3])]
     table = with_clashes(small_table(spark, [*usable, (None, [1, 1]), (8, None), (9, [1, None])], SCHEMA))
     for k in (2, 50):
-        assert rows_of(top_inner_products(table, table, k, skip_same_id=True)) == ranked_by_brute_force(usable, usable, k)
+        found = top_inner_products(table, table, k, skip_same_id=True)
+        assert rows_of(found) == ranked_by_brute_force(usable, usable, k)
     nothing = small_table(spark, [], SCHEMA)
     assert top_inner_products(table, nothing, 3).count() == top_inner_products(nothing, table, 3).count() == 0
 
