@@ -77,7 +77,7 @@ def _fit_shard(pages: pa.Table) -> np.ndarray:
         rows = [sum(np.bincount(column, error, len(used)) for column in places) for error in errors]
         return np.concatenate([pairs.ravel(), np.column_stack(rows).ravel()]) + _PENALTY * weights
 
-    fitted = minimize(gradient, _PAIR_WEIGHTS + len(used) * len(STATES), steps=60, rate=0.15)
+    fitted = minimize(gradient, _PAIR_WEIGHTS + len(used) * len(STATES), steps=70, rate=0.12)
     rows = np.zeros((BUCKETS, len(STATES)))
     rows[used] = fitted[_PAIR_WEIGHTS:].reshape(-1, len(STATES))
     return np.concatenate([fitted[:_PAIR_WEIGHTS], rows.ravel()])

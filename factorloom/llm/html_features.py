@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +18,8 @@ _SEMANTIC_TAGS = {"article", "main", "section", "nav", "aside", "header", "foote
 _LENGTHS = (1, 12, 30, 80, 200, 600)
 _SHARES = (0.001, 0.1, 0.3, 0.6, 0.9, 0.999)
 _COUNTS = (1, 2, 3, 5, 9)
+_AMPLE_CHARS = 350
+_LABEL_CHARS = 30
 
 
 def _best_in_page(forest: Forest, scores: np.ndarray) -> np.ndarray:
@@ -37,16 +40,32 @@ def _relation(forest: Forest, anchors: np.ndarray) -> np.ndarray:
     return np.select(cases, [0, 1, 2, 3], 4 + 2 * remove + (nodes > anchors))
 
 
-def _landmarks(forest: Forest, kinds: np.ndarray, hints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each container's own unlinked text, and for each node its page's fullest container and headline."""
-    holders = np.arange(len(kinds))
+class _Landmarks(NamedTuple):
+    """For each node, three places in its page that are likely to lie in the article."""
+
+    # The container with the most text of its own.
+    fullest: np.ndarray
+    # The last top heading ahead of the end of that container, or the root if there is none.
+    headline: np.ndarray
+    # The first container with a good deal of text, which an article precedes its comments by.
+    lead: np.ndarray
+
+
+def _own_text(forest: Forest, is_container: np.ndarray) -> np.ndarray:
+    """The unlinked characters in each container that lie in no container below it."""
+    holders = np.arange(len(is_container))
     for level in forest.levels[1:]:
-        holders[level] = np.where(kinds[level] == CONTAINER, level, holders[forest.parents[level]])
-    own_text = np.bincount(holders, forest.chars - forest.linked_chars, len(holders))
-    doubt = np.where(forest.within(hints < HEADER), 0.02, 1) * np.where(forest.within(hints == HEADER), 0.5, 1)
-    credit = doubt * np.where(forest.within((hints >= ARTICLE) & (hints != NO_HINT)), 3, 1)
-    titles = forest.has_tag({"h1"}) * (forest.below(forest.chars - forest.linked_chars) + 1)
-    return own_text, _best_in_page(forest, own_text * credit), _best_in_page(forest, titles * credit)
+        holders[level] = np.where(is_container[level], level, holders[forest.parents[level]])
+    return np.bincount(holders, forest.chars - forest.linked_chars, len(holders))
+
+
+def _landmarks(forest: Forest, credible_text: np.ndarray, doubted: np.ndarray) -> _Landmarks:
+    nodes = np.arange(len(doubted))
+    fullest = _best_in_page(forest, credible_text)
+    titles = forest.has_tag({"h1"}) & ~doubted & (forest.below(forest.linked_chars) < forest.below(forest.chars))
+    headline = _best_in_page(forest, nodes * (titles & (nodes < forest.ends[fullest])))
+    ample = (credible_text >= np.minimum(credible_text[fullest], _AMPLE_CHARS)) & (forest.ends > headline)
+    return _Landmarks(fullest, headline, _best_in_page(forest, ample.astype(int)))
 
 
 def _like_siblings(forest: Forest) -> np.ndarray:
@@ -74,11 +93,17 @@ def node_features(forest: Forest, blind: np.ndarray | bool = False) -> tuple[np.
     chars, linked, blocks = map(forest.below, (forest.chars, forest.linked_chars, forest.is_text))
     # An element that wraps one block and nothing else serves as a paragraph, whatever its tag.
     wraps_one = (forest.ends - np.arange(len(tags)) == 2) & (hints == NO_HINT) & (forest.depths > 0)
-    own_text, fullest, headline = _landmarks(forest, np.where(wraps_one, RUNNING_TEXT, kinds), hints)
+    own_text = _own_text(forest, (kinds == CONTAINER) & ~wraps_one)
+    # A name such as "has-sidebar" on an element around the headline says nothing against what it holds.
+    titled = forest.below(forest.has_tag({"h1", "main"})) > 0
+    doubted = forest.within((hints < HEADER) & ~titled)
+    favoured = forest.within((hints >= ARTICLE) & (hints != NO_HINT))
+    standing = np.select([doubted, forest.within(hints == HEADER)], [0, 1], 2) + 3 * favoured
+    landmarks = _landmarks(forest, own_text * np.select([doubted, favoured], [0.02, 3], 1), doubted)
     roots = forest.roots[forest.pages]
     parents = np.maximum(forest.parents, roots)
-    to_fullest = _relation(forest, fullest)
-    to_headline = np.where(headline == roots, -1, _relation(forest, headline))
+    to_fullest, to_headline, to_lead = (_relation(forest, landmark) for landmark in landmarks)
+    to_headline[landmarks.headline == roots] = -1
 
     length, count = np.digitize(chars, _LENGTHS), np.digitize(blocks, _COUNTS)
     links = np.digitize(linked / np.maximum(chars, 1), _SHARES)
@@ -90,7 +115,20 @@ def node_features(forest: Forest, blind: np.ndarray | bool = False) -> tuple[np.
     has_class = np.fromiter(map(bool, forest.texts), bool) & ~forest.is_text
     in_article = forest.within(hints == ARTICLE)[parents] + 2 * (forest.below(hints == ARTICLE)[roots] > 0)
     verdict = np.digitize(hints, (HEADER, ARTICLE, NO_HINT))
+    leaves = np.flatnonzero(forest.is_text)
+    opening = np.append(forest.chars[leaves], 0)[np.searchsorted(leaves, np.arange(len(tags)))]
+    # Comments and teasers come as a series of like elements that each open with a name or a label.
+    is_record = (kinds != LEAF) & (siblings > 0) & (blocks > 1) & (opening < _LABEL_CHARS) & ~titled
+    in_records = forest.within(is_record) + 2 * (forest.below(is_record) > 1)
     crosses = (
+        (standing,),
+        (standing, to_lead),
+        (standing, tags),
+        (standing, standing[landmarks.fullest]),
+        (to_lead, to_fullest),
+        (to_lead, to_headline),
+        (to_lead, in_records),
+        (to_lead, np.digitize(opening, _LENGTHS), headed),
         (tags,),
         (tags, tags[parents]),
         (tags, to_fullest),
