@@ -12,7 +12,7 @@ from factorloom.plans.ordering import number_rows
 from factorloom.plans.shards import Shards
 
 
-def _lose_executor(spark) -> None:
+def lose_executor(spark) -> None:
     """Drop the local executor's cached blocks and shuffle output, as its death would."""
     environment = spark._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
@@ -39,7 +39,7 @@ def test_a_fit_survives_a_loss_before_every_pass(spark, rows, monkeypatch, fit):
     undisturbed, add_up = fit(rows), Shards.add_up
 
     def after_a_loss(shards, partial):
-        _lose_executor(spark)
+        lose_executor(spark)
         return add_up(shards, partial)
 
     monkeypatch.setattr(Shards, "add_up", after_a_loss)
@@ -48,5 +48,5 @@ def test_a_fit_survives_a_loss_before_every_pass(spark, rows, monkeypatch, fit):
 
 def test_row_numbers_survive_a_loss(spark, rows):
     numbered = number_rows(rows, ["id"], "number").rows
-    _lose_executor(spark)
+    lose_executor(spark)
     assert numbered.where("number = id").count() == 2000
