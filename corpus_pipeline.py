@@ -24,6 +24,7 @@ from factorloom.llm.token_ids import Vocabulary
 from factorloom.llm.words import WORD
 from factorloom.plans.lineage import shared_folder
 from factorloom.session import get_session
+from factorloom.sources.folders import OwnVersions
 from factorloom.sources.tables import read_table
 
 
@@ -41,7 +42,8 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     and blank texts pass unchanged, and copies and repeated rows are all treated alike.
     """
     carried = Carried(docs)
-    cleaned = drop_template_lines(carried.rows, keep_first=True, key=carried.alias("doc_id"), text=carried.alias("text"))
+    columns = {"key": carried.alias("doc_id"), "text": carried.alias("text")}
+    cleaned = drop_template_lines(carried.rows, keep_first=True, **columns)
     kept = cleaned.where((F.col("n_removed_lines") == 0) | carried["text"].rlike(WORD))
     return carried.release(kept, n_chars=F.length(carried["text"]).cast("bigint"))
 
@@ -71,12 +73,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. What each returns stays in a new folder below the shared one."""
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to the table `documents`. What a stage wrote is discarded once the next one is complete."""
+    folder, written = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}", OwnVersions(spark)
     docs = read_table(spark, sf_dir, "documents", declared=False)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        with written.new(f"{folder}/{name}") as path:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        written.discard_except([path])
     return docs
 
 
