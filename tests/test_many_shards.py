@@ -105,18 +105,17 @@ def test_the_rank_weight_still_varies_in_a_huge_catalogue():
     assert rank_weights(300_000)[[0, -1]] == pytest.approx(np.log([299_999, 29_999]))
 
 
-def test_the_heavier_pair_ranks_higher(spark):
-    def preference(weights: tuple[int, int]) -> np.ndarray:
-        rows = [(user, item, weights[item]) for user in range(100) for item in (0, 1)]
-        rows += [(user, 2 + (7 * user + i) % 300, 5) for user in range(100) for i in range(8)]
-        pairs = small_table(spark, rows, "user int, item int, weight int")
-        model = Recommender.fit(pairs, "user", "item", [Variant(4, 0.05)], epochs=3, batch_size=64)
-        items = pairs.select("item").distinct().withColumn("feature_nos", item_feature_nos("item", {}))
-        first, second = (row.vals for row in model.items(items, "item").orderBy("item").head(2))
-        users = np.array([[*row.vals[:-1], 1] for row in model.users(pairs.where("item = 0"), "user").collect()])
-        return users @ np.subtract(first, second)
-
-    assert preference((20, 2)).mean() > 0 > preference((2, 20)).mean()
+@pytest.mark.parametrize("heavy", [0, 1])
+def test_the_heavier_pair_ranks_higher(spark, heavy):
+    """Two camps of users with books of their own have all rated items 0 and 1, but with opposite weights."""
+    rows = [(user, item, 20 if (user + item) % 2 == heavy else 2) for user in range(100) for item in (0, 1)]
+    rows += [(user, 2 + user % 2 + 2 * ((7 * user + i) % 50), 5) for user in range(100) for i in range(12)]
+    pairs = small_table(spark, rows, "user int, item int, weight int")
+    model = Recommender.fit(pairs, "user", "item", [Variant(4, 0.05)], epochs=4, batch_size=64)
+    items = pairs.where("user = 0 AND item < 2").withColumn("feature_nos", item_feature_nos("item", {}))
+    first, second = (row.vals for row in sorted(model.items(items, "item").collect()))
+    users = np.array([[*row.vals[:-1], 1] for row in sorted(model.users(pairs.where("item = 0"), "user").collect())])
+    assert ((users @ first > users @ second) == (np.arange(100) % 2 == heavy)).mean() > 0.9
 
 
 def test_training_ends_at_the_third_stall():

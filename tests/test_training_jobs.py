@@ -235,10 +235,7 @@ def _ratings(data_dir: str):
 
 @pytest.mark.parametrize(
     ("job", "options"),
-    [
-        (recommenders.book_recommender_report, {"trials": 2}),
-        (recommenders.matrix_files_similar_books, {"approximate": True}),
-    ],
+    [(recommenders.book_recommender_report, {"trials": 2}), (recommenders.matrix_files_similar_books, {})],
 )
 def test_similar_books_share_their_raters(run, small_dir, job, options):
     report, _ = run(job, **options)
@@ -254,7 +251,7 @@ def test_similar_books_share_their_raters(run, small_dir, job, options):
 
 def test_training_from_an_earlier_export_covers_its_books(spark, odd_dir, tmp_path):
     exported = {row.book_id for row in ratings_matrix_export(spark, odd_dir, str(tmp_path)).collect()}
-    report = recommenders.matrix_files_similar_books(spark, odd_dir, export_dir=str(tmp_path), epochs=1)
+    report = recommenders.matrix_files_similar_books(spark, odd_dir, None, str(tmp_path), epochs=1, approximate=True)
     assert {row[:3] for row in report.where("rank = 1").collect()} == {(book, 1, book) for book in exported}
 
 
