@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.draws import uniform
 from factorloom.llm.hilbert import hilbert_keys
 from factorloom.llm.token_ids import Encoder, Vocabulary
 from factorloom.llm.words import Words, cut_bytes, flat_bytes, offsets_of, spans, text_function, text_slices
 from factorloom.plans.batches import Layout, scalars
 from factorloom.plans.lineage import pin
-from factorloom.plans.ordering import RANGE, in_ranges
+from factorloom.plans.ordering import RANGE
 from factorloom.plans.sizing import collect_bounded, partition_count
 
 ID_TYPE = np.dtype("<u4")
@@ -27,6 +28,11 @@ _AXES = 4
 _AXIS_BITS = 15
 # The stream runs along the curve this many times. Repeats of a row take a lap each, which keeps them apart.
 _LAPS = 8
+_RANGE_BYTES = 32 * 2**20
+_ROW_BYTES = 64
+_MAX_RANGES = 200_000
+_SAMPLES_PER_RANGE = 100
+_MAX_SAMPLES = 4_000_000
 
 
 def curve_keys(texts: pa.Array) -> np.ndarray:
@@ -51,14 +57,47 @@ class _Laps:
         return self.lap, self.filled[self.lap] - tokens
 
 
+def _places(curve: np.ndarray, identity: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays([curve, identity], formats="i8, i8")
+
+
+def _range_bounds(texts: DataFrame) -> np.ndarray:
+    """Places that cut the curve into ranges of about equal bytes, from a sample that favours texts by their size."""
+    size = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    total = texts.agg(F.sum(size)).first()[0] or 1
+    count = min(_MAX_RANGES, max(texts.sparkSession.sparkContext.defaultParallelism, total // _RANGE_BYTES))
+    samples = min(_MAX_SAMPLES, count * _SAMPLES_PER_RANGE)
+    sample = texts.where(uniform("ranges", "identity") * total / samples < size)
+    weight = F.sum(F.greatest(size, F.lit(total / samples))).alias("weight")
+    sample = sample.groupBy(text_function(curve_keys, "bigint")("text").alias("curve"), "identity").agg(weight)
+    found = collect_bounded(sample, 2 * samples, "sampled texts")
+    places = _places(scalars(found, "curve"), scalars(found, "identity"))
+    order = places.argsort()
+    reached = np.cumsum(scalars(found, "weight")[order])
+    return places[order[np.searchsorted(reached, np.arange(1, count) * reached[-1] / count)]] if len(order) else places
+
+
+def _sorted_along_curve(texts: DataFrame) -> DataFrame:
+    """The texts in ascending ranges of their place. Repeats of one row that fill several ranges are dealt over them."""
+    texts = texts.withColumn("identity", F.xxhash64("key", "text"))
+    bounds = _range_bounds(texts)
+
+    def locate(some: pa.Array, identities: pa.Array, origins: pa.Array) -> pa.Array:
+        curve = np.concatenate([curve_keys(some[part]) for part in text_slices(some)])
+        places = _places(curve, identities.to_numpy())
+        first, last = (np.searchsorted(bounds, places, side) for side in ("left", "right"))
+        ranges = first + origins.to_numpy() % np.maximum(last - first, 1)
+        return pa.StructArray.from_arrays([curve, ranges.astype(np.int32)], ["curve", RANGE])
+
+    place = F.arrow_udf(locate, f"curve bigint, {RANGE} int")("text", "identity", "origin")
+    located = texts.withColumn("origin", F.spark_partition_id()).withColumn("place", place)
+    ranges = located.select(*texts.columns, "place.*").repartitionById(len(bounds) + 1, RANGE)
+    return ranges.sortWithinPartitions("curve", "identity")
+
+
 def _encode_along_curve(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's `ids`, its range and `lap`, and the ids `before` it there."""
-    order = {
-        "curve": text_function(curve_keys, "bigint")("text"),
-        "identity": F.xxhash64("key", "text"),
-        "origin": F.spark_partition_id(),
-    }
-    ranges = in_ranges(texts.withColumns(order), list(order)).sortWithinPartitions(*order)
+    ranges = _sorted_along_curve(texts).drop("curve")
     layout = Layout(ranges, ["key", RANGE], "lap int, before bigint, doc_tokens bigint, ids binary, id_bytes int")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +109,8 @@ def _encode_along_curve(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 tokens = np.diff(offsets)
                 lap, before = np.array(list(map(laps.place, scalars(batch[part], "identity"), tokens))).T
                 computed = {"lap": lap, "before": before, "doc_tokens": tokens, "ids": cut_bytes(ids, offsets)}
-                yield from layout.table(batch[part], computed | {"id_bytes": np.full(len(lap), ids.itemsize)}).to_batches()
+                computed["id_bytes"] = np.full(len(tokens), ids.itemsize)
+                yield from layout.table(batch[part], computed).to_batches()
 
     return pin(ranges.mapInArrow(encode, layout.schema))
 
