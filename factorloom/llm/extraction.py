@@ -91,8 +91,8 @@ def _marked_articles(pages: pa.Array) -> pa.Array:
 
 def label_by_markup(pages: DataFrame, html: str = "html") -> DataFrame:
     """Labelled pages for free: the `html` of those that mark their article with its element, and its `text`."""
-    marked = text_function(_marked_articles, "string")("html")
-    return computed_once(pages.select(pages[html].alias("html")), "text", marked).dropna()
+    marked = text_function(_marked_articles, "string")(F.make_valid_utf8("html"))
+    return computed_once(Carried(pages).select(html=html), "text", marked).dropna()
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,7 @@ class ContentExtractor:
 
         Rows with a null teach nothing, and repeated rows count once. With no page to learn from, nothing is extracted.
         """
-        examples = labelled.select("html", "text").dropna()
+        examples = labelled.select(*(F.make_valid_utf8(name).alias(name) for name in ("html", "text"))).dropna()
         weights = fit_on_sample(examples, examples.count(), _fit_shard, max_pages, _SHARD_PAGES)
         if weights is None:
             weights = np.concatenate([np.zeros(_PAIR_WEIGHTS), np.tile(np.eye(len(STATES))[CHROME], BUCKETS)])
@@ -122,10 +122,11 @@ class ContentExtractor:
         Character references are decoded, white space within a block becomes one space, and blocks are joined by
         line breaks in page order. Scripts, styles, controls and hidden elements never count as text.
 
-        A null or empty page, or one without an article, gives an empty text. Broken markup is mended, and pages of
-        any length or depth are read whole. A block at exactly one half is dropped. Only the markup counts, so
-        repeated rows give the same text and other columns may hold anything. An empty table stays empty.
+        A null or empty page, or one without an article, gives an empty text. Broken markup and UTF-8 are mended, and
+        pages of any length or depth are read whole. A block at exactly one half is dropped. Only the markup counts,
+        so repeated rows give the same text and other columns may hold anything. An empty table stays empty.
         """
         carried = Carried(pages)
-        extracted = computed_once(carried.rows, "text", text_function(self.main_texts, "string")(carried[html]))
+        main_text = text_function(self.main_texts, "string")(F.make_valid_utf8(carried[html]))
+        extracted = computed_once(carried.rows, "text", main_text)
         return carried.release(extracted, "text", n_chars=F.length("text").cast("bigint"))

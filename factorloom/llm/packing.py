@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.draws import uniform
 from factorloom.llm.hilbert import hilbert_keys
+from factorloom.llm.rows import Carried
 from factorloom.llm.token_ids import Encoder, Vocabulary
 from factorloom.llm.words import Words, cut_bytes, flat_bytes, offsets_of, spans, text_function, text_slices
 from factorloom.plans.batches import Layout, scalars
@@ -137,8 +138,7 @@ def pack_documents(
     at the same place on the curve are ordered by a hash of key and text. Null and repeated keys are returned as
     they are. Every repeat of a row is packed in full, and far from the others. An empty table gives no piece.
     """
-    carried = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    encoded = _encode_along_curve(carried, vocabulary)
+    encoded = _encode_along_curve(Carried(docs).select(key=key, text=text), vocabulary)
     stream_starts = _stream_starts(encoded)
     returns = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_ids binary"
     layout = Layout(encoded, ["key"], returns)

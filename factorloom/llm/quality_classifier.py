@@ -80,7 +80,7 @@ class QualityClassifier:
 
         Texts without words teach nothing, and copies are one example. With no example, every text scores one half.
         """
-        texts = docs.select(docs[text].alias("text")).where(F.col("text").rlike(WORD))
+        texts = Carried(docs).select(text=text).where(F.col("text").rlike(WORD))
         ballot = text_function(lambda some: Traits(some).votes() @ _VOTE_DIGITS, "bigint")
         tally = texts.groupBy(ballot("text").alias("ballot")).count()
         tally = collect_bounded(tally, 3 ** len(LABELLERS), "patterns of votes").sort_by("ballot")

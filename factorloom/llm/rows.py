@@ -22,12 +22,19 @@ class Carried:
     def __getitem__(self, name: str) -> Column:
         return F.col(self.alias(name))
 
+    def select(self, **roles: str) -> DataFrame:
+        """Only some of the columns, each under the name of its role."""
+        return self.rows.select(*(self[name].alias(role) for role, name in roles.items()))
+
     def release(self, frame: DataFrame, /, *kept: str, **computed: Column) -> DataFrame:
         """The carried columns under their own names, then the results. A result replaces a column of its name."""
         results = {name: F.col(name) for name in kept} | computed
         unplaced = {name.lower(): (name, value) for name, value in results.items()}
-        own = [unplaced.pop(name.lower(), (name, F.col(alias))) for name, alias in zip(self.names, self.aliases)]
-        names, values = zip(*own, *unplaced.values())
+        own = [
+            unplaced.pop(name.lower(), None) if name.lower() in map(str.lower, results) else (name, F.col(alias))
+            for name, alias in zip(self.names, self.aliases)
+        ]
+        names, values = zip(*filter(None, own), *unplaced.values())
         return frame.select(*(value.alias(f"_released_{place}") for place, value in enumerate(values))).toDF(*names)
 
 

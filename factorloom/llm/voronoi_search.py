@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from factorloom.functions.arrays import constant
 from factorloom.llm.fitting import distinct_sample
+from factorloom.llm.rows import Carried
 from factorloom.llm.words import offsets_of
 from factorloom.plans.batches import Batch, element_rows, elements, map_batches, scalars, scatter_rows
 from factorloom.plans.lineage import pin
@@ -231,10 +232,11 @@ def _in_columns(cells: _Cells, vectors: np.ndarray, asked: np.ndarray) -> Iterat
 
 def usable_vectors(frames: Iterable[DataFrame], key: str, vector: str) -> list[DataFrame]:
     """The (id, vector) rows of each frame that take part, as 64-bit integers if all frames hold integers."""
-    frames = [frame.select(frame[key].cast("bigint").alias("id"), frame[vector].alias("vector")) for frame in frames]
+    frames = [Carried(frame).select(id=key, vector=vector) for frame in frames]
     whole = all(isinstance(frame.schema["vector"].dataType.elementType, T.IntegralType) for frame in frames)
-    typed = F.col("vector").cast("array<bigint>" if whole else "array<double>")
-    return [frame.where(F.isnotnull("id") & is_finite(F.col("vector"))).withColumn("vector", typed) for frame in frames]
+    element = "bigint" if whole else "double"
+    typed = F.col("id").cast("bigint"), F.col("vector").cast(f"array<{element}>")
+    return [frame.where(F.isnotnull("id") & is_finite(F.col("vector"))).select(*typed) for frame in frames]
 
 
 def is_finite(vector: Column) -> Column:

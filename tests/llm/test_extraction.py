@@ -83,6 +83,8 @@ def test_odd_rows_and_clashing_columns(spark, extractor):
     texts = [(key, "\n".join(["Title", *lines]) if key == 3 else "") for key, _, _ in rows]
     assert rows_of(found, "page_id", "text", "n_chars") == in_order((key, text, len(text)) for key, text in texts)
     assert extractor.extract(small_table(spark, [(4, "u", "<div>" * 20_000 + "deep")], SCHEMA)).first().page_id == 4
+    damaged = spark.sql("SELECT concat('<article><h1>a', string(x'FF'), '</h1><p>b</article>') AS html")
+    assert extractor.extract(damaged).first().text == "a\ufffd\nb"
 
 
 def test_without_examples_nothing_is_extracted(spark):

@@ -37,4 +37,5 @@ def test_every_decision_reaches_the_packed_sequences(spark, tmp_path):
     restored = np.split(stream, np.flatnonzero(stream == 1) + 1)[:-1]
     packed = Counter(tokenizer.decode(ids[:-1].tolist()) for ids in restored)
     assert set(packed) <= {texts[0], *clean[1:]}
-    assert [packed[text] for text in clean[30:]] == [3] * 10 and packed.total() == 40
+    # At weights of 5 and 2, the ten documents of the first source fill 29 of the 40 places.
+    assert sorted(packed[text] for text in clean[30:]) == [2] + [3] * 9 and packed.total() == 40
