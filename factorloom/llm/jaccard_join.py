@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.llm.components import component_roots, local_roots
-from factorloom.llm.rows import Carried, text_id
+from factorloom.llm.rows import Carried, or_empty, text_id
 from factorloom.llm.shingles import Likeness, profile_texts
+from factorloom.llm.words import WORD
 from factorloom.plans.batches import element_rows, elements, scalars, whole_column
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import pin
@@ -205,6 +206,10 @@ def link_near_duplicates(
     return carried.release(joined, n_shingles=F.col("size"), component_id=component, n_links=F.col("links"))
 
 
+def _row_id(key: Column, text: Column) -> Column:
+    return F.struct(key.alias("id"), text.alias("text_id")).alias("row")
+
+
 def drop_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), blocks: Blocks = Blocks(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -216,8 +221,9 @@ def drop_near_duplicates(
     carried = Carried(docs)
     # Links need no counting here, so whatever links to a centre is connected and need not be compared further.
     classes = _classes(carried, key, text, likeness, blocks, core_percent=likeness.percent)
-    heads = pin(classes.where(F.col("node") == F.col("root")).select("text_id", "id", "size", "copies"))
-    rows = carried.rows.withColumns({"text_id": text_id(carried[text]), "absent": carried[text].isNull()})
-    kept = rows.join(heads, "text_id").where(F.col("id").eqNullSafe(carried[key]) | (F.col("size") == 0))
-    copied = kept.where(F.col("copies") > 1).dropDuplicates(["text_id", "absent", carried.alias(key)])
-    return carried.release(kept.where(F.col("copies") == 1).union(copied))
+    heads = classes.where((F.col("node") == F.col("root")) & (F.col("size") > 0))
+    heads = pin(heads.select(_row_id(F.col("id"), F.col("text_id")), F.lit(True).alias("is_head")))
+    own = _row_id(carried[key].cast("bigint"), F.when(carried[text].isNotNull(), text_id(carried[text])))
+    # Copies differ in their keys, so this one shuffle spreads even the largest group.
+    rows = carried.rows.select("*", own).dropDuplicates(["row"]).join(heads, "row", "left")
+    return carried.release(rows.where(F.col("is_head") | ~or_empty(carried[text]).rlike(WORD)))
