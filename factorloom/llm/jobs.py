@@ -20,6 +20,7 @@ from factorloom.llm.token_ids import Vocabulary
 from factorloom.llm.url_filter import RULE_SCHEMA, judge_urls
 from factorloom.llm.voronoi_search import is_finite, top_inner_products
 from factorloom.plans.lineage import pin
+from factorloom.plans.sizing import spread
 from factorloom.sources.tables import read_table, small_table
 
 __all__ = [
@@ -92,7 +93,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, width: int = 5, pe
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its own counts and by how much of it is boilerplate of its source."""
-    judged = apply_quality_rules(_read(spark, data_dir, "documents"))
+    judged = apply_quality_rules(spread(_read(spark, data_dir, "documents")))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "n_removed_lines")
 
@@ -152,5 +153,6 @@ def packed_pieces(
 
 def texts_without_templates(spark: SparkSession, data_dir: str, min_documents: int = 5) -> DataFrame:
     """Drop from every document the lines whose template recurs in at least `min_documents` different texts."""
-    cleaned = drop_template_lines(_read(spark, data_dir, "documents"), TemplateTree(min_documents=min_documents))
+    docs = spread(_read(spark, data_dir, "documents"))
+    cleaned = drop_template_lines(docs, TemplateTree(min_documents=min_documents))
     return cleaned.select("doc_id", "text", F.length("text").cast("bigint").alias("n_chars"), "n_removed_lines")
