@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorloom.functions.draws import integer_below
+from factorloom.plans.sizing import task_slots
 from factorloom.sources.folders import OwnVersions, find_version, list_names, read_text, write_text
 
 BUCKETS_SETTING = "spark.factorloom.streamTableBuckets"
-DEFAULT_BUCKETS = 16
 MOST_PARTS = 10
 _BATCH = "_batch"
 _BUCKET = "key_bucket"
@@ -52,7 +52,7 @@ class KeyedTable:
             match = _BATCH_FOLDER.fullmatch(name)
             if match and int(match[1]) < before and (path := find_version(self._spark, f"{self._folder}/{name}")):
                 return json.loads(read_text(self._spark, f"{path}/summary.json"))
-        return {"buckets": int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), "parts": {}}
+        return {"buckets": int(self._spark.conf.get(BUCKETS_SETTING, str(task_slots(self._spark)))), "parts": {}}
 
     def _bucket(self, summary: dict) -> Column:
         return integer_below(summary["buckets"], "bucket", *self._bucket_keys)
@@ -85,7 +85,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, summary: dict, path: str) -> dict[str, str]:
         """Write rows by bucket, and return the part of each bucket that got any."""
-        rows.withColumn(_BUCKET, self._bucket(summary)).write.partitionBy(_BUCKET).parquet(path)
+        bucketed = rows.withColumn(_BUCKET, self._bucket(summary)).hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(path)
         names = (name for name in list_names(self._spark, path) if name.startswith(_BUCKET))
         return {name.partition("=")[2]: f"{path}/{name}".removeprefix(f"{self._folder}/") for name in names}
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from factorloom.jobs import census, field_aware, fuel, heart, ratings
 from factorloom.jobs.saved_models import load_models, save_models
@@ -92,6 +93,13 @@ def test_a_matrix_with_an_unsound_part_is_refused(spark, tmp_path, second):
         read_matrix(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("entry", ["3 1 1", "1 1 x", "1 1"])
+def test_a_damaged_matrix_entry_is_an_error(spark, tmp_path, entry):
+    (tmp_path / "one.mtx").write_text(f"2 2 1\n{entry}\n")
+    with pytest.raises(PySparkException, match="Damaged entry"):
+        read_matrix(spark, str(tmp_path))[0].collect()
+
+
 def test_plain_csv_gets_inferred_types_and_row_numbers(spark, tmp_path):
     (tmp_path / "books.csv").write_text('book_id,title,rating\n7,"a ""b"", c",4.5\n3,,\n')
     rows = sorted(map(tuple, read_plain_csv(spark, str(tmp_path), "entry_id").collect()))
