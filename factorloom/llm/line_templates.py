@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.arrays import using
 from factorloom.llm.rows import Carried, text_id
-from factorloom.llm.words import WORD, split_lines, split_words, without_lines
+from factorloom.llm.shingles import Likeness
+from factorloom.llm.words import WORD, Words, scramble, split_lines, split_words, text_function, without_lines
 from factorloom.plans.joins import attach
 from factorloom.plans.lineage import computed_once, pin
 
@@ -24,6 +27,8 @@ WILDCARD = "<*>"
 _ALWAYS_VARIABLE = "[0-9@]|://"
 # Lines of a leaf share their leading tokens anyway, so it takes this many further constants to show a template.
 _MIN_FURTHER_CONSTANTS = 2
+# Enough to estimate a similarity with a standard error of about 0.03.
+_SKETCH_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -130,10 +135,41 @@ def recurring_templates(
     return templates.drop("form_id").distinct().join(recurring, "template_id").select("template", "documents")
 
 
+def _sketches(texts: pa.Array, width: int) -> pa.Array:
+    """For each text and bin, a byte of the smallest shingle hash that falls there, or 0 (Li, Owen and Zhang, 2012)."""
+    words, unfilled = Words(texts), np.iinfo(np.int64).max
+    shingles = scramble(words.windows(words.hashes(fold_case=True), width)).view(np.int64)
+    smallest = np.full(len(texts) * _SKETCH_BINS, unfilled)
+    np.minimum.at(smallest, words.rows() * _SKETCH_BINS + shingles % _SKETCH_BINS, shingles)
+    marks = np.where(smallest < unfilled, smallest % 255 + 1, 0).astype(np.int8)
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * _SKETCH_BINS, marks)
+
+
+def _percent_alike(left: Column, right: Column) -> Column:
+    """An estimate of the Jaccard similarity of two texts with words, from their sketches."""
+    agreed = F.array_compact(F.zip_with(left, right, lambda a, b: F.when((a != 0) | (b != 0), a == b)))
+    return using(agreed, lambda bins: F.try_divide(100 * F.size(F.array_remove(bins, False)), F.size(bins)))
+
+
+def _unless_near_copy_of_first(doomed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The doomed lines, less those of texts that resemble the `first` text with the line's template."""
+    sketch = text_function(lambda some: _sketches(some, likeness.width), "array<tinyint>")("text")
+    sketches = pin(texts.select(text_id(F.col("text")).alias("text_id"), sketch.alias("sketch")).distinct())
+    pairs = pin(doomed.groupBy("text_id", "first").agg(F.collect_set("number").alias("numbers")))
+    firsts = sketches.toDF("first", "first_sketch").join(pairs.select("first").distinct(), "first")
+    return (
+        attach(pairs, pin(firsts), ["first"])
+        .join(sketches, "text_id")
+        .where(_percent_alike(F.col("sketch"), F.col("first_sketch")) < likeness.percent)
+        .select("text_id", F.explode("numbers").alias("number"))
+    )
+
+
 def drop_template_lines(
     docs: DataFrame,
     tree: TemplateTree = TemplateTree(),
     keep_first: bool = False,
+    near_copies: Likeness | None = None,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -141,7 +177,9 @@ def drop_template_lines(
 
     Replaces the text and adds `n_removed_lines`, replacing a column of that name. With `keep_first`, the text with
     the smallest key among those with a template keeps its lines, so that nothing vanishes from the corpus entirely;
-    null keys come last, and a hash of the text breaks ties.
+    null keys come last, and a hash of the text breaks ties. With `near_copies`, that text keeps them and so do all
+    that are estimated to be that much like it. Use this ahead of near-duplicate removal, which would no longer
+    recognise a copy that is left with only its altered lines.
 
     Exact copies and repeated rows count as one document and get the same result, so a text is never emptied by its
     own copies or by repeating a line. Null and empty texts, and lines without words, stay as they are. A text that
@@ -150,7 +188,9 @@ def drop_template_lines(
     carried = Carried(docs)
     lines, _, recurring = _parse(carried, tree, key, text)
     doomed = attach(lines, recurring, ["template_id"], "inner")
-    if keep_first:
+    if near_copies:
+        doomed = _unless_near_copy_of_first(doomed, carried.select(text=text), near_copies)
+    elif keep_first:
         doomed = doomed.where(F.col("text_id") != F.col("first"))
     removals = pin(doomed.groupBy("text_id").agg(F.collect_set("number").alias("removed")))
     joined = carried.rows.withColumn("text_id", text_id(carried[text])).join(removals, "text_id", "left")

@@ -36,6 +36,16 @@ def prose(seed: int, count: int) -> str:
     return " ".join(word() for _ in range(count))
 
 
+def near_copies(seed: int, count: int) -> list[str]:
+    """A text of ten lines, followed by copies that each have one more word in three of those lines."""
+    lines = [prose(seed + number, 40) for number in range(10)]
+
+    def altered(copy: int) -> list[str]:
+        return [f"{line} {'o' * (copy + 2)}h" if (i + copy) % 10 < 3 else line for i, line in enumerate(lines)]
+
+    return ["\n".join(version) for version in [lines, *map(altered, range(count))]]
+
+
 def document_rows(texts: Iterable[str | None], source: str = "site") -> list[tuple]:
     return [(number, text, "en", source, None if text is None else len(text)) for number, text in enumerate(texts)]
 

@@ -2,7 +2,18 @@ from collections import Counter
 
 from factorloom.llm.jobs import texts_without_templates
 from factorloom.llm.line_templates import drop_template_lines, recurring_templates
-from tests.llm.corpus import document_rows, documents, in_order, odd_rows, prose, rows_of, stored_rows, with_clashes
+from factorloom.llm.shingles import Likeness
+from tests.llm.corpus import (
+    document_rows,
+    documents,
+    in_order,
+    near_copies,
+    odd_rows,
+    prose,
+    rows_of,
+    stored_rows,
+    with_clashes,
+)
 
 # Made-up names.
 NAMES = "Ann Bo Cy Dee Eli Fay Gus Hal".split()
@@ -44,6 +55,14 @@ def test_the_smallest_key_can_keep_its_lines(spark):
     assert rows_of(cleaned.where("n_removed_lines < 2"), "doc_id", "text") == [rows[2][:2], (11, "")]
 
 
+def test_near_copies_keep_their_article_but_no_boilerplate_and_quotations_go(spark, either_join):
+    notice, versions, own = "All rights are reserved", near_copies(200, 9), prose(1, 300)
+    quoting = f"{own}\n{versions[0].splitlines()[0]}"
+    texts = [f"{text}\n{notice}" for text in [prose(0, 300), *versions, quoting]]
+    cleaned = drop_template_lines(documents(spark, document_rows(texts)), near_copies=Likeness())
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate([texts[0], *versions, own]))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_line = prose(8, 20_000)
     rows = odd_rows() + [(100 + i, f"{long_line} {name}\n{name}", "en", None, 0) for i, name in enumerate(NAMES)]

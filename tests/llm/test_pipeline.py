@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from factorloom.llm.token_ids import Vocabulary
-from tests.llm.corpus import document_rows, documents, odd_rows, prose, rows_of, with_clashes
+from tests.llm.corpus import document_rows, documents, near_copies, odd_rows, prose, rows_of, with_clashes
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
@@ -22,6 +22,13 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, name, stage, row
         assert found <= {(key, text, source, *["mine"] * 4) for key, text, _, source, _ in rows}
 
 
+def test_no_remnant_of_a_much_copied_article_outlives_both_deduplications(spark):
+    versions = near_copies(200, 9)
+    cleaned = corpus_pipeline.drop_recurring_lines(spark, documents(spark, document_rows(versions)), "unused")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, cleaned, "unused")
+    assert rows_of(kept, "doc_id", "text") == [(0, versions[0])]
+
+
 def test_every_decision_reaches_the_packed_sequences(spark, tmp_path):
     clean = [prose(i, 200) for i in range(40)]
     # Junk made up for the test.
