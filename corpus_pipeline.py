@@ -20,6 +20,7 @@ from factorloom.llm.mixing import take_mix
 from factorloom.llm.packing import pack_documents
 from factorloom.llm.quality_classifier import QualityClassifier
 from factorloom.llm.rows import Carried
+from factorloom.llm.shingles import Likeness
 from factorloom.llm.token_ids import Vocabulary
 from factorloom.llm.words import WORD
 from factorloom.plans.lineage import shared_folder
@@ -38,12 +39,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines of recurring templates, and the documents that this leaves without a word; recount `n_chars`.
 
-    The first document with a template keeps it, so that a much-copied article reaches the next stage whole. Null
-    and blank texts pass unchanged, and copies and repeated rows are all treated alike.
+    The first document with a template keeps it, and so do its near copies: a much-copied article reaches the next
+    stage whole, and its copies can still be recognised there. Null and blank texts pass unchanged, and exact copies
+    and repeated rows are all treated alike.
     """
     carried = Carried(docs)
     columns = {"key": carried.alias("doc_id"), "text": carried.alias("text")}
-    cleaned = drop_template_lines(carried.rows, keep_first=True, **columns)
+    cleaned = drop_template_lines(carried.rows, near_copies=Likeness(), **columns)
     kept = cleaned.where((F.col("n_removed_lines") == 0) | carried["text"].rlike(WORD))
     return carried.release(kept, n_chars=F.length(carried["text"]).cast("bigint"))
 
