@@ -11,23 +11,43 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import margin_log_loss, sigmoid
 from factorloom.models.descent import Context, Loss, binary_loss
-from factorloom.plans.batches import Arrays, Batch, matrix
+from factorloom.plans.batches import Arrays, Batch, matrix, scatter_rows
 from factorloom.plans.lineage import cached
 
 
+class SparseRows:
+    """A matrix of `width` columns with equally many entries in each row, whose products cost as much as those."""
+
+    # Makes NumPy hand `array @ self` over to `__rmatmul__`.
+    __array_ufunc__ = None
+
+    def __init__(self, columns: np.ndarray, values: np.ndarray, width: int):
+        self.columns, self.values, self.width = columns, values, width
+
+    def __pow__(self, exponent: int) -> SparseRows:
+        return SparseRows(self.columns, self.values**exponent, self.width)
+
+    def __matmul__(self, right: np.ndarray) -> np.ndarray:
+        return np.einsum("re,re...->r...", self.values, right[self.columns])
+
+    def __rmatmul__(self, left: np.ndarray) -> np.ndarray:
+        terms = np.einsum("re,...r->re...", self.values, left).reshape(self.values.size, -1)
+        return scatter_rows(self.columns.ravel(), terms, self.width).T.reshape(*left.shape[:-1], self.width)
+
+
 def pair_term(
-    design: np.ndarray, vectors: np.ndarray, pooled: bool = False
+    design: np.ndarray | SparseRows, vectors: np.ndarray, pooled: bool = False
 ) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
     """Each row's sum over feature pairs, without forming them, and its gradient for `vectors`.
 
     The sum is half of the squared sum minus the sum of squares. `pooled` adds up all factors before
     squaring, so that different factors interact as well.
     """
-    sums, squares = design @ vectors, design * design
+    sums, squares = design @ vectors, design**2
     if pooled:
         sums = sums.sum(axis=1, keepdims=True)
     term = ((sums * sums).sum(axis=1) - squares @ (vectors * vectors).sum(axis=1)) / 2
-    return term, lambda slope: design.T @ (slope[:, None] * sums) - (slope @ squares)[:, None] * vectors
+    return term, lambda slope: ((slope * sums.T) @ design).T - (slope @ squares)[:, None] * vectors
 
 
 class FactorizationMachine:

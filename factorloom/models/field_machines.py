@@ -11,21 +11,28 @@ import numpy as np
 from factorloom.functions.numeric import TIE_DECIMALS
 from factorloom.models.descent import RowGradient, row_gradient
 from factorloom.models.embeddings import TABLE, TableLearner
-from factorloom.models.factorization import pair_term
+from factorloom.models.factorization import SparseRows, pair_term
 from factorloom.models.layers import Dense, Dropout, Relu, Stack, perceptron, sigmoid, softmax
 from factorloom.plans.batches import Arrays, Batch, matrix, scatter_rows
 
+# A matrix with at most this many cells per entry is multiplied faster in dense form.
+_DENSE_CELLS_PER_ENTRY = 64
+
 
 class _Design:
-    """A batch as a dense matrix over just the features that occur in it."""
+    """A batch as a matrix `x` over just the features that occur in it. Its size is linear in the batch's."""
 
     def __init__(self, table: np.ndarray, batch: Batch):
         slots = matrix(batch, "slots", np.intp)
         self.used, places = np.unique(slots, return_inverse=True)
         places = places.reshape(slots.shape)
         self.rows = table[self.used]
-        self.x = np.zeros((len(slots), len(self.used)), table.dtype)
-        np.put_along_axis(self.x, places, matrix(batch, "feature_values", table.dtype), axis=1)
+        values = matrix(batch, "feature_values", table.dtype)
+        if len(self.used) > _DENSE_CELLS_PER_ENTRY * slots.shape[1]:
+            self.x = SparseRows(places, values, len(self.used))
+        else:
+            self.x = np.zeros((len(slots), len(self.used)), table.dtype)
+            np.put_along_axis(self.x, places, values, axis=1)
         self.fields = np.zeros(len(self.used), np.intp)
         self.fields[places] = np.arange(slots.shape[1])
 
@@ -116,7 +123,7 @@ class DeepMachine(TableLearner):
             d_parts = head_backward(slope[:, None], gradients)
             d_first = tower_backward(d_parts[:, 2:], gradients)
             gradients["l1_b"] = d_first.sum(axis=0, keepdims=True)
-            per_feature = design.x.T @ d_first
+            per_feature = (d_first.T @ design.x).T
             d_vectors = pair_gradient(d_parts[:, 1]) + (blocks @ per_feature[:, :, None])[:, :, 0]
             d_rows = [d_parts[:, 0] @ design.x, (vectors[:, :, None] * per_feature[:, None]).reshape(len(vectors), -1)]
             if self.by_feature:

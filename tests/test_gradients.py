@@ -1,12 +1,13 @@
 """Every learner's gradients against finite differences of its own loss, and the convolutions against loops."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from factorloom.models import layers, networks
+from factorloom.models import field_machines, layers, networks
 from factorloom.models.descent import Context, RowGradient
 from factorloom.models.embeddings import TABLE, TableLearner, with_zero_row
 from factorloom.models.factorization import FactorizationMachine
@@ -89,6 +90,33 @@ def test_gradients_match_finite_differences(case):
         assert (values * direction[rows]).sum() == pytest.approx(measured, rel=1e-3, abs=1e-5), name
 
 
+def loss_and_gradients(learner, batch, table) -> np.ndarray:
+    weights = learner.initial(np.random.default_rng(1)) | {TABLE: table}
+    loss = learner.loss(weights, batch, Context(np.random.default_rng(2), frozen=weights, training=True))
+    gradients = [each.values if isinstance(each, RowGradient) else each for each in loss.gradients().values()]
+    return np.concatenate([np.ravel(values) for values in [loss.measures["loss"], *gradients]])
+
+
+@pytest.mark.parametrize("case", ["plain machine", "deep machine", "deep machine by feature"])
+def test_sparse_and_dense_batches_learn_alike(case, monkeypatch):
+    learner, batch = CASES[case]
+    table = with_zero_row(RNG.normal(0, 0.3, (6, learner.width)))
+    dense = loss_and_gradients(learner, batch, table)
+    monkeypatch.setattr(field_machines, "_DENSE_CELLS_PER_ENTRY", 0)
+    assert close(loss_and_gradients(learner, batch, table), dense)
+
+
+def test_a_batch_of_all_different_features_needs_memory_in_proportion_to_its_rows():
+    slots, learner = np.arange(12_000).reshape(-1, 3), PlainMachine()
+    batch = to_table({"label": slots[:, 0] % 2, "slots": slots, "feature_values": np.ones(slots.shape)})
+    table = RNG.normal(0, 0.3, (slots.size, learner.width))
+    tracemalloc.start()
+    loss_and_gradients(learner, batch, table)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * table.nbytes
+
+
 def test_a_strided_convolution_equals_its_definition():
     layer, x = layers.Convolution("c", 2, 3, stride=2), RNG.normal(size=(1, 8, 8, 2))
     weights = layer.initial(RNG)
