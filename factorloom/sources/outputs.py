@@ -59,10 +59,6 @@ class Delivery:
         log.info("%s %s: %s", self._job, name, text)
         write_text(self._spark, self.path(f"{name}.json"), text + "\n")
 
-    def costly_report(self, name: str, figures: Callable[[], object]) -> None:
-        """A `report` whose figures take Spark jobs of their own, which run in the background."""
-        self.write(name, lambda path: self.report(name, figures()))
-
     def wait(self) -> None:
         """Block until every write started so far is done, raising the first failure."""
         for write in self._writes:
