@@ -36,8 +36,8 @@ from factorloom.plans.batches import (
 from factorloom.plans.lineage import cached, pin
 from factorloom.plans.shards import SHARD, Shards, shard_count
 
-# Completed trees are added to the rows' stored margins once this many have gathered.
-_TREES_PER_CHECKPOINT = 20
+# The rows' cached margins are renewed once this many more trees are completed.
+_TREES_PER_RENEWAL = 20
 _ROWS_PER_CALL = 16_384
 _CARRIED = (SHARD, "label", "held_out", "bins")
 
@@ -118,7 +118,7 @@ class _Line:
         return len(self.losses) >= min(self.settings.max_rounds, self.best_round + self.settings.patience)
 
     def advance(self, shards: Shards, in_margins: int) -> None:
-        """Run one pass over shards whose stored margins include the first `in_margins` trees."""
+        """Run one pass over shards whose cached margins include the first `in_margins` trees."""
         if len(self.completed) + len(self.growing) < self.settings.max_rounds:
             self.growing.append(GrowingTree(self.settings))
         recent = self.completed[in_margins:]
@@ -169,20 +169,21 @@ def _with_trees_added(shards: Shards, completed: Sequence[Nodes]) -> Shards:
     def add(batch: Batch) -> Arrays:
         return {"margin": scalars(batch, "margin") + trees.margins(unpack_rows(batch, "bins", np.uint8))}
 
-    return replace(shards, rows=pin(map_batches(shards.rows, add, _CARRIED, "margin double")))
+    return replace(shards, rows=map_batches(shards.rows, add, _CARRIED, "margin double", _ROWS_PER_CALL))
 
 
-def _grow(line: _Line, shards: Shards) -> None:
-    """Advance until the line stops. Passes read a cache, behind which stands the latest checkpoint."""
+def _grow(line: _Line, binned: Shards) -> None:
+    """Advance until the line stops. Passes read a cache of bins and margins, and nothing more is written.
+
+    The margins follow from the checkpointed bins and the completed trees, so a lost block is rebuilt in one step.
+    """
     in_margins = 0
-    while True:
+    while not line.has_stopped:
+        shards = _with_trees_added(binned, line.completed[:in_margins]) if in_margins else binned
         with cached(shards.rows):
-            while not line.has_stopped and len(line.completed) <= in_margins + _TREES_PER_CHECKPOINT:
+            while not line.has_stopped and len(line.completed) <= in_margins + _TREES_PER_RENEWAL:
                 line.advance(shards, in_margins)
-            if line.has_stopped:
-                return
-            shards = _with_trees_added(shards, line.completed[in_margins : in_margins + _TREES_PER_CHECKPOINT])
-        in_margins += _TREES_PER_CHECKPOINT
+        in_margins += _TREES_PER_RENEWAL
 
 
 def fit_boosted(

@@ -1,13 +1,17 @@
 """Results stay the same when everything that an executor held is gone."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.models import boosting
 from factorloom.models.averaging import fit_averaged
 from factorloom.models.boosting import Boosting, fit_boosted
 from factorloom.models.descent import Schedule
 from factorloom.models.factorization import FactorizationMachine
+from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import number_rows
 from factorloom.plans.shards import Shards
 
@@ -31,21 +35,34 @@ def _averaged(rows):
 
 
 def _boosted(rows):
-    return fit_boosted(rows, "id", ["a", "b"], "label", F.lit(False), Boosting(max_rounds=2)).forest.nodes.value
+    return fit_boosted(rows, "id", ["a", "b"], "label", F.lit(False), Boosting(max_rounds=3)).forest.nodes.value
 
 
-@pytest.mark.parametrize("fit", [_averaged, _boosted])
-def test_a_fit_survives_a_loss_before_every_pass(spark, rows, monkeypatch, fit):
-    undisturbed, add_up = fit(rows), Shards.add_up
+def lose_executor_before_every_pass(spark, monkeypatch) -> None:
+    add_up = Shards.add_up
 
     def after_a_loss(shards, partial):
         lose_executor(spark)
         return add_up(shards, partial)
 
     monkeypatch.setattr(Shards, "add_up", after_a_loss)
+
+
+@pytest.mark.parametrize("fit", [_averaged, _boosted])
+def test_a_fit_survives_a_loss_before_every_pass(spark, rows, monkeypatch, fit):
+    undisturbed = fit(rows)
+    lose_executor_before_every_pass(spark, monkeypatch)
     assert np.array_equal(fit(rows), undisturbed)
 
 
+def test_boosting_writes_its_bins_once_and_rebuilds_lost_margins(spark, rows, monkeypatch):
+    never_renewed, writes = _boosted(rows), Mock(wraps=pin)
+    monkeypatch.setattr(boosting, "pin", writes)
+    monkeypatch.setattr(boosting, "_TREES_PER_RENEWAL", 1)
+    lose_executor_before_every_pass(spark, monkeypatch)
+    assert np.allclose(_boosted(rows), never_renewed) and writes.call_count == 1
+
+
 def test_row_numbers_survive_a_loss(spark, rows):
     numbered = number_rows(rows, ["id"], "number").rows
     lose_executor(spark)
