@@ -8,6 +8,8 @@ range is encoded alone and shifted by the ids of the ranges before it, so only t
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ _AXIS_BITS = 15
 # The stream runs along the curve this many times. Repeats of a row take a lap each, which keeps them apart.
 _LAPS = 8
 _RANGE_BYTES = 32 * 2**20
+# A task encodes about this much at a time, or one longer text, and each distinct word in it once.
+_ENCODE_BYTES = 12 * 2**20
 _ROW_BYTES = 64
 _MAX_RANGES = 200_000
 _SAMPLES_PER_RANGE = 100
@@ -96,22 +100,36 @@ def _sorted_along_curve(texts: DataFrame) -> DataFrame:
     return ranges.sortWithinPartitions("curve", "identity")
 
 
+def _regrouped(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """The same rows in the same order, as small slices in groups of about `limit` bytes."""
+    group, size = [], 0
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            group.append(batch[part])
+            size += group[-1].nbytes
+            if size >= limit:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
 def _encode_along_curve(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's `ids`, its range and `lap`, and the ids `before` it there."""
     ranges = _sorted_along_curve(texts).drop("curve")
     layout = Layout(ranges, ["key", RANGE], "lap int, before bigint, doc_tokens bigint, ids binary, id_bytes int")
 
+    def encode_group(encoder: Encoder, laps: _Laps, group: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, (ids, offsets) in zip(group, encoder.encode([batch["text"] for batch in group])):
+            tokens = np.diff(offsets)
+            lap, before = np.array(list(map(laps.place, scalars(batch, "identity"), tokens))).T
+            computed = {"lap": lap, "before": before, "doc_tokens": tokens, "ids": cut_bytes(ids, offsets)}
+            computed["id_bytes"] = np.full(len(tokens), ids.itemsize)
+            yield from layout.table(batch, computed).to_batches()
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, laps = None, _Laps()
-        for batch in batches:
-            encoder = encoder or Encoder(vocabulary)
-            for part in text_slices(batch["text"]):
-                ids, offsets = encoder.encode(batch["text"][part])
-                tokens = np.diff(offsets)
-                lap, before = np.array(list(map(laps.place, scalars(batch[part], "identity"), tokens))).T
-                computed = {"lap": lap, "before": before, "doc_tokens": tokens, "ids": cut_bytes(ids, offsets)}
-                computed["id_bytes"] = np.full(len(tokens), ids.itemsize)
-                yield from layout.table(batch[part], computed).to_batches()
+        encoder, laps = Encoder(vocabulary), _Laps()
+        return chain.from_iterable(map(partial(encode_group, encoder, laps), _regrouped(batches, _ENCODE_BYTES)))
 
     return pin(ranges.mapInArrow(encode, layout.schema))
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +16,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from factorloom.llm.words import cut_bytes, flat_bytes, is_space, offsets_of
 
-_REMEMBERED_UNITS = 500_000
 # A call for this many words still runs within the processor's cache.
 _WORDS_PER_CALL = 64
 # The first bytes of all UTF-8 characters beyond ASCII that may be white space, and their lengths.
@@ -76,8 +74,18 @@ def _unit_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _cut_into_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The units of all texts, which can be encoded apart, and their offsets by text. An empty unit comes last."""
+    data, text_offsets = flat_bytes(texts)
+    cuts = np.append(_unit_starts(data), True)
+    cuts[text_offsets] = True
+    unit_offsets = np.append(np.flatnonzero(cuts), len(data))
+    units = cut_bytes(data, unit_offsets, pa.large_string()).cast(pa.string())
+    return units, np.searchsorted(unit_offsets, text_offsets)
+
+
 class Encoder:
-    """Encodes slices of texts inside one task, remembering the ids of a bounded number of words.
+    """Encodes texts inside one task. The more of them come at once, the fewer words it meets for the first time.
 
     The ids are exactly those of encoding each whole text, which is also what happens for other kinds of tokenizer.
     """
@@ -90,53 +98,36 @@ class Encoder:
         self.tokenizer.no_padding()
         self.end_id, self.token_bytes = vocabulary.end_id, vocabulary.token_bytes
         self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), self.end_id + 1) <= 2**16 else "<u4")
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.known = pa.array([], pa.large_binary())
 
-    def _ids(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self.tokenizer.encode_batch_fast
-        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, self.id_type) for text in texts]
+        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, self.id_type) for text in texts.to_pylist()]
         return np.concatenate([np.zeros(0, self.id_type), *ids]), offsets_of(list(map(len, ids)))
 
-    def _word_ids(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words that bring their own leading space can be encoded as one text, and told apart by their bytes."""
-        ids, _ = self._ids("".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL))
-        return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets_of(sizes))
-
-    def _places(self, units: pa.Array) -> np.ndarray:
-        """Where in `known` the ids of some distinct units are, once the new ones have been added."""
-        if len(self.places) > _REMEMBERED_UNITS or self.known.nbytes > 64 * _REMEMBERED_UNITS:
-            self._forget()
-        texts = units.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self.places.get, texts, repeat(-1)), np.int64, len(texts))
-        new = np.flatnonzero(places < 0)
-        is_word = pc.match_substring_regex(units.take(new), r"^ .*[\pL!-~]$").to_numpy(zero_copy_only=False)
-        words, others = new[is_word], new[~is_word]
-        new, numbers = np.concatenate([words, others]), range(len(self.known), len(self.known) + len(new))
-        places[new] = numbers
-        self.places.update(zip(texts[new], numbers))
-        sizes = pc.binary_length(units).to_numpy()
-        found = self._word_ids(texts[words].tolist(), sizes[words]), self._ids(texts[others])
-        self.known = pa.concat_arrays([self.known, *(cut_bytes(*part) for part in found)])
-        return places
-
-    def _ids_by_units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_offsets = flat_bytes(texts)
-        cuts = np.append(_unit_starts(data), True)
-        cuts[text_offsets] = True
-        unit_offsets = np.flatnonzero(cuts)
-        units = cut_bytes(data, unit_offsets, pa.large_string()).dictionary_encode()
-        places = self._places(units.dictionary)
-        packed, offsets = flat_bytes(self.known.take(places[units.indices.to_numpy()]))
-        return packed.view(self.id_type), offsets[np.searchsorted(unit_offsets, text_offsets)] // self.id_type.itemsize
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and their offsets. Null is empty."""
-        if self.token_bytes is None:
-            ids, offsets = self._ids(texts.fill_null("").to_pylist())
-        else:
-            ids, offsets = self._ids_by_units(texts)
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        data, offsets = flat_bytes(words)
+        ids, _ = self._ids(cut_bytes(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data)), pa.large_string()))
+        return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+
+    def _unit_ids(self, units: pa.Array) -> pa.Array:
+        """The ids of each unit, as one binary value."""
+        is_word = pc.match_substring_regex(units, r"^ .*[\pL!-~]$").to_numpy(zero_copy_only=False)
+        found = self._word_ids(units.filter(is_word)), self._ids(units.filter(~is_word))
+        places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([cut_bytes(*part) for part in found]).take(places)
+
+    def _ids_by_units(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        units, firsts = zip(*map(_cut_into_units, slices))
+        # Chunks that are coded together share one dictionary. Arrow would leave out a chunk without units.
+        units = pa.chunked_array(units).dictionary_encode().chunks
+        known = self._unit_ids(units[-1].dictionary)
+        for coded, own_firsts in zip(units, firsts, strict=True):
+            packed, offsets = flat_bytes(known.take(coded.indices))
+            yield packed.view(self.id_type), offsets[own_firsts] // self.id_type.itemsize
+
+    def encode(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of texts, their ids, each text's followed by the end id, and the offsets. Null is empty."""
+        whole = (self._ids(texts.fill_null("")) for texts in slices)
+        for ids, offsets in whole if self.token_bytes is None else self._ids_by_units(slices):
+            yield np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))

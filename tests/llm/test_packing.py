@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 from factorloom.llm.hilbert import hilbert_keys
 from factorloom.llm.jobs import packed_pieces
-from factorloom.llm.packing import assemble_sequences, pack_documents
+from factorloom.llm.packing import _regrouped, assemble_sequences, pack_documents
 from factorloom.llm.token_ids import Encoder, Vocabulary
+from factorloom.llm.words import SLICE_BYTES
 from tests.llm.corpus import document_rows, documents, odd_rows, prose, rows_of, stored_rows, with_clashes
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'1é字🙂«", "the", "s", "ll", "...", "\n\n", "<|endoftext|>"]
@@ -37,7 +38,7 @@ def test_encoding_by_units_equals_encoding_whole_texts(name):
     @given(TEXTS)
     @settings(deadline=None, max_examples=600)
     def compare(texts):
-        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        [(ids, offsets)] = encoder.encode([pa.array(texts, pa.string())])
         whole = (encoder.tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
         expected = [[*encoding.ids, encoder.end_id] for encoding in whole]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
@@ -45,6 +46,20 @@ def test_encoding_by_units_equals_encoding_whole_texts(name):
     compare()
 
 
+def test_slices_that_are_encoded_together_keep_their_own_ids(vocabulary, ids_of):
+    slices = [[None], [prose(1, 900), ""], ["", None], [prose(2, 9), prose(1, 50)], [None]]
+    encoded = Encoder(vocabulary).encode([pa.array(texts, pa.string()) for texts in slices])
+    found = [[part.tolist() for part in np.split(ids, offsets[1:-1])] for ids, offsets in encoded]
+    assert found == [[ids_of(text).tolist() for text in texts] for texts in slices]
+
+
+def test_regrouping_keeps_the_rows_in_order_and_bounds_a_group():
+    rows = pa.record_batch({"key": range(100), "text": ["x" * 100_000, None] * 50})
+    groups = list(map(pa.concat_batches, _regrouped([rows[:3], rows[3:3], rows[3:90], rows[90:]], 2 * SLICE_BYTES)))
+    assert pa.concat_batches(groups).equals(rows)
+    assert len(groups) == 3 and all(group.nbytes < 3.2 * SLICE_BYTES for group in groups)
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3), (4, 3)])
 def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     cells = np.array(list(itertools.product(range(2**bits), repeat=axes)))
