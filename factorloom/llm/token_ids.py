@@ -18,6 +18,9 @@ from factorloom.llm.words import cut_bytes, flat_bytes, is_space, offsets_of
 
 # A call for this many words still runs within the processor's cache.
 _WORDS_PER_CALL = 64
+# Units that are a word after a space, and those among them that hold only letters of one or two bytes.
+_SPACED_WORD = r"^ .*[\pL!-~]$"
+_LETTER_WORD = r"^ [^\PL\x{800}-\x{10FFFF}]+$"
 # The first bytes of all UTF-8 characters beyond ASCII that may be white space, and their lengths.
 _MAYBE_SPACE = {0xC2: 2, 0xE1: 3, 0xE2: 3, 0xE3: 3}
 
@@ -49,6 +52,8 @@ def _is_plain_byte_level(settings: dict) -> bool:
     """Whether every byte has a token, and no token can span a cut of `_unit_starts`."""
     if settings["model"].get("type") != "BPE" or not set(ByteLevel.alphabet()) <= settings["model"]["vocab"].keys():
         return False
+    if any(map(settings["model"].get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))):
+        return False
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     spanning = (
@@ -96,6 +101,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.post_processor = None
         self.end_id, self.token_bytes = vocabulary.end_id, vocabulary.token_bytes
         self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), self.end_id + 1) <= 2**16 else "<u4")
 
@@ -110,12 +116,22 @@ class Encoder:
         ids, _ = self._ids(cut_bytes(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data)), pa.large_string()))
         return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
 
+    def _letter_word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters alone can skip the costly splitting pattern, unless a token then spans two of them."""
+        splitter = self.tokenizer.pre_tokenizer
+        self.tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        ids, offsets = self._word_ids(words)
+        self.tokenizer.pre_tokenizer = splitter
+        kept_apart = np.array_equal(offsets_of(self.token_bytes[ids])[offsets], flat_bytes(words)[1])
+        return (ids, offsets) if kept_apart else self._word_ids(words)
+
     def _unit_ids(self, units: pa.Array) -> pa.Array:
-        """The ids of each unit, as one binary value."""
-        is_word = pc.match_substring_regex(units, r"^ .*[\pL!-~]$").to_numpy(zero_copy_only=False)
-        found = self._word_ids(units.filter(is_word)), self._ids(units.filter(~is_word))
-        places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
-        return pa.concat_arrays([cut_bytes(*part) for part in found]).take(places)
+        """The ids of each unit as one binary value, found in the cheapest way that its kind allows."""
+        fits = (pc.match_substring_regex(units, pattern) for pattern in (_SPACED_WORD, _LETTER_WORD))
+        kinds = sum(fit.to_numpy(zero_copy_only=False) for fit in fits)
+        ways = self._ids, self._word_ids, self._letter_word_ids
+        found = [cut_bytes(*way(units.filter(kinds == kind))) for kind, way in enumerate(ways)]
+        return pa.concat_arrays(found).take(np.argsort(np.argsort(kinds, kind="stable")))
 
     def _ids_by_units(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         units, firsts = zip(*map(_cut_into_units, slices))

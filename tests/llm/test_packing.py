@@ -8,6 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from factorloom.llm.hilbert import hilbert_keys
 from factorloom.llm.jobs import packed_pieces
@@ -53,6 +55,22 @@ def test_slices_that_are_encoded_together_keep_their_own_ids(vocabulary, ids_of)
     assert found == [[ids_of(text).tolist() for text in texts] for texts in slices]
 
 
+def test_every_short_character_is_encoded_alike_inside_a_word(vocabulary, ids_of):
+    text = "".join(f" th{chr(point)}e {chr(point)}" for point in range(0x900))
+    [(ids, _)] = Encoder(vocabulary).encode([pa.array([text])])
+    assert ids.tolist() == ids_of(text).tolist()
+
+
+def test_no_merge_joins_two_words(tmp_path):
+    # A vocabulary made up for the test, whose only merge is that of a letter with the space after it.
+    tokens = [*sorted(ByteLevel.alphabet()), "aĠ"]
+    tokenizer = Tokenizer(BPE({token: number for number, token in enumerate(tokens)}, [("a", "Ġ")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "joining.json"))
+    [(ids, _)] = Encoder(Vocabulary.read("joining.json", 1, str(tmp_path))).encode([pa.array(["a ba ca da"])])
+    assert ids.tolist() == [*tokenizer.encode("a ba ca da").ids, 1]
+
+
 def test_regrouping_keeps_the_rows_in_order_and_bounds_a_group():
     rows = pa.record_batch({"key": range(100), "text": ["x" * 100_000, None] * 50})
     groups = list(map(pa.concat_batches, _regrouped([rows[:3], rows[3:3], rows[3:90], rows[90:]], 2 * SLICE_BYTES)))
