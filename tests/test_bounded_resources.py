@@ -3,8 +3,10 @@
 import time
 from pathlib import Path
 
+from factorloom.models import recommender
 from factorloom.models.recommender import Recommender, Variant
 from factorloom.plans.shards import Shards
+from tests.compare import close
 
 
 def _pairs(spark):
@@ -30,3 +32,18 @@ def test_a_table_fit_keeps_no_more_on_disk_in_later_epochs(spark, monkeypatch):
     assert len(_shuffles_on_disk(spark) - held[0][0]) <= 2
     assert len(set(shared.glob("*/rdd-*")) - held[0][1]) == 1
     assert model.parameters.table.count() == 897
+
+
+def test_variants_too_wide_for_a_task_take_turns_and_learn_the_same(spark, monkeypatch):
+    arguments = _pairs(spark), "user", "item", [Variant(2, 0.05), Variant(8, 0.02), Variant(3, 0.03)], 2
+    together = Recommender.fit(*arguments)
+    monkeypatch.setattr(recommender, "_SHARD_TABLE_BYTES", 897 * 4 * 11)
+    turns = list(Recommender.fit_in_turns(*arguments))
+    assert [numbers for numbers, _ in turns] == [[1], [0, 2]]
+
+    def learned(model, number):
+        return [[*row.factors, row.bias] for row in sorted(model.variant(model.parameters.table, number).collect())]
+
+    for numbers, model in turns:
+        for place, number in enumerate(numbers):
+            assert close(learned(model, place), learned(together, number), 1e-5)
