@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from factorloom.models import field_machines, layers, networks
+from factorloom.models import descent, field_machines, layers, networks
 from factorloom.models.descent import Context, RowGradient
 from factorloom.models.embeddings import TABLE, TableLearner, with_zero_row
 from factorloom.models.factorization import FactorizationMachine
@@ -131,3 +131,21 @@ def test_a_transposed_convolution_equals_its_definition(stride, cut):
     for i, j in product(range(4), repeat=2):
         canvas[i * stride : i * stride + 3, j * stride : j * stride + 3] += (x[0, i, j] @ weights["t"]).reshape(3, 3, 3)
     assert close(layer(weights, x)[0], [canvas[cut : cut + 4 * stride, cut : cut + 4 * stride]])
+
+
+def test_an_encoder_computes_no_gradient_for_its_pixels():
+    encoder, gradients = VariationalAutoencoder.given_digit().encoder, {}
+    weights = encoder.initial(np.random.default_rng(0))
+    output, backward = encoder(weights, np.ones((2, 785)))
+    assert backward(output, gradients) is None and gradients.keys() == weights.keys()
+
+
+def test_updating_weights_in_parts_changes_nothing(monkeypatch):
+    def learned(values_at_a_time):
+        monkeypatch.setattr(descent, "_UPDATED_VALUES", values_at_a_time)
+        model = VariationalAutoencoder.given_digit(hidden=[8])
+        weights = model.initial(np.random.default_rng(0))
+        descent.descend(model, weights, DENSE, descent.Schedule(1, 1, 0.01), epoch=0, shard=0)
+        return np.concatenate([values.ravel() for values in weights.values()])
+
+    assert np.array_equal(learned(50), learned(10**9))
