@@ -149,3 +149,13 @@ def test_updating_weights_in_parts_changes_nothing(monkeypatch):
         return np.concatenate([values.ravel() for values in weights.values()])
 
     assert np.array_equal(learned(50), learned(10**9))
+
+
+def test_a_transposed_convolution_never_holds_all_its_windows():
+    layer, x = layers.TransposedConvolution("t", 8, 8), np.ones((4, 28, 28, 8))
+    weights = layer.initial(np.random.default_rng(0))
+    tracemalloc.start()
+    images, _ = layer(weights, x)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 7 * images.nbytes
