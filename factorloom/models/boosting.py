@@ -4,6 +4,8 @@ Growing one tree at a time costs a pass over the table per level. Here trees gro
 instead: every pass starts a tree, deepens each unfinished one by a level and completes the oldest, so a
 boosting round costs one pass. A young tree chooses its splits against the provisional leaves of the
 trees ahead of it. Its own leaf values are set last, by an exact Newton step from completed trees only.
+
+Histograms stay on the executors: the task that finishes their sum chooses the splits and returns just those.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.models.layers import sigmoid, softplus
-from factorloom.models.tree_growth import Binning, BinNodes, Boosting, GrowingTree
+from factorloom.models.tree_growth import Binning, BinNodes, Boosting, GrowingTree, best_splits
 from factorloom.models.trees import Forest, Nodes, join_trees
 from factorloom.operators.statistics import as_vector, non_zero_cells
 from factorloom.plans.batches import (
@@ -128,14 +130,19 @@ class _Line:
         slots = np.zeros(len(trees.left), np.intp)
         slots[open_nodes] = np.arange(len(open_nodes)) + 1
         layout = self.binning.starts, self.binning.zero_bins, self.binning.n_cells
-        sums = shards.add_up(_Pass(trees, len(recent), slots, *layout).sums)
+        binning, settings = self.binning, self.settings
+
+        def choose_splits(sums: Arrays) -> Arrays:
+            splits = best_splits(sums["cells"], sums["leaves"][:, open_nodes], binning, settings)
+            return {"valid_loss": sums["valid_loss"], "leaves": sums["leaves"], "splits": splits}
 
+        sums = shards.concluding(choose_splits).add_up(_Pass(trees, len(recent), slots, *layout).sums)
         if len(self.losses) < len(self.completed):
             self.losses.append(float(sums["valid_loss"]) / max(self.n_held_out, 1))
         oldest_is_grown = bool(self.growing) and self.growing[0].is_grown
         for tree, root in placed:
-            histograms = {node: sums["cells"][:, slots[root + node] - 1] for node in tree.open}
-            tree.advance(sums["leaves"][:, root : root + tree.size], histograms, self.binning)
+            splits = {node: sums["splits"][slots[root + node] - 1] for node in tree.open}
+            tree.advance(sums["leaves"][:, root : root + tree.size], splits, binning)
         if oldest_is_grown:
             self.completed.append(self.growing.pop(0).nodes)
 

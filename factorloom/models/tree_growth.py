@@ -106,6 +106,15 @@ def _best_split(histogram: np.ndarray, sums: np.ndarray, binning: Binning, setti
     return _Split(gains[best], cells[place], missing_left, sides) if gains[best] > _LEAST_GAIN else None
 
 
+def best_splits(histograms: np.ndarray, sums: np.ndarray, binning: Binning, settings: Boosting) -> np.ndarray:
+    """A row for each leaf on the second axis: gain, cell, missing_left and both sides' sums, or zeros if no cut."""
+    rows = np.zeros((sums.shape[1], 3 + 2 * len(sums)))
+    for leaf, row in enumerate(rows):
+        if split := _best_split(histograms[:, leaf], sums[:, leaf], binning, settings):
+            row[:] = np.concatenate([split[:3], *split.sides])
+    return rows
+
+
 class GrowingTree:
     """A tree that gains some leaves per pass. `open` lists the new leaves whose best split has yet to be found."""
 
@@ -136,16 +145,18 @@ class GrowingTree:
     def is_grown(self) -> bool:
         return not self.open and not self._waiting
 
-    def advance(self, sums: np.ndarray, histograms: Mapping[int, np.ndarray], binning: Binning) -> None:
-        """Set values and covers from the leaves' latest sums, then split leaves, best gain first."""
+    def advance(self, sums: np.ndarray, splits: Mapping[int, np.ndarray], binning: Binning) -> None:
+        """Set values and covers from the leaves' latest sums, then split leaves by their `best_splits`, best first."""
         nodes, room, settings = self.nodes, self._room, self.settings
         nodes.value[:] = settings.rate * _newton_step(sums, settings)
         nodes.cover[:] = sums[2]
         for node in np.flatnonzero(nodes.is_split)[::-1]:
             nodes.cover[node] = nodes.cover[nodes.left[node]] + nodes.cover[nodes.right[node]]
 
-        found = {node: _best_split(histograms[node], sums[:, node], binning, settings) for node in self.open}
-        self._waiting |= {node: split for node, split in found.items() if split}
+        for node in self.open:
+            (gain, cell, missing_left), left, right = splits[node].reshape(3, -1)
+            if gain:
+                self._waiting[node] = _Split(gain, int(cell), bool(missing_left), (left, right))
         ranked = sorted(self._waiting, key=lambda node: -self._waiting[node].gain)
         if not settings.max_depth:
             # The weaker half must compete with the next pass's leaves for the room that is left.

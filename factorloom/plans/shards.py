@@ -6,7 +6,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -81,6 +81,7 @@ class Shards:
     rows: DataFrame
     count: int
     tasks: int
+    conclude: Callable[[Arrays], Arrays] | None = None
 
     @classmethod
     def deal(cls, frame: DataFrame, key: Sequence[str], count: int) -> Shards:
@@ -97,16 +98,24 @@ class Shards:
         together = self.rows.groupBy(SHARD).cogroup(visitors.groupBy("_address"))
         return together.applyInArrow(lambda rows, visiting: work(rows, visiting), returns)
 
+    def concluding(self, conclude: Callable[[Arrays], Arrays]) -> Shards:
+        """Shards whose `add_up` leaves the sums in a task, and returns only what `conclude` makes of them there."""
+        return replace(self, conclude=conclude)
+
     def add_up(self, partial: Callable[[int, pa.Table], Arrays]) -> Arrays:
         """Sum `partial(shard number, shard rows)` over all non-empty shards, in a tree of fixed order."""
-        tasks = self.tasks
+        tasks, conclude = self.tasks, self.conclude
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: Arrays = {}
             for shard, rows in _each_shard(batches):
                 add_into(sums, partial(shard, rows))
             if sums:
-                yield from _packed(shard % tasks, sums).to_batches()
+                yield from _packed(shard % tasks, conclude(sums) if conclude and tasks == 1 else sums).to_batches()
+
+        def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if last := list(batches):
+                yield from _packed(0, conclude(_added(pa.Table.from_batches(last)))).to_batches()
 
         partials = self.rows.mapInArrow(run, _PARTIAL_SCHEMA)
         left = tasks
@@ -114,6 +123,8 @@ class Shards:
             left = math.ceil(left / FAN_IN)
             parents = partials.withColumn("parent", F.col(SHARD) % left).repartitionById(left, "parent")
             partials = parents.groupBy("parent").applyInArrow(_merge, _PARTIAL_SCHEMA)
+        if conclude and tasks > 1:
+            partials = partials.repartition(1).mapInArrow(finish, _PARTIAL_SCHEMA)
         return _added(partials.toArrow())
 
 

@@ -3,7 +3,10 @@
 import time
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from factorloom.models import recommender
+from factorloom.models.boosting import Boosting, fit_boosted
 from factorloom.models.recommender import Recommender, Variant
 from factorloom.plans.shards import Shards
 from tests.compare import close
@@ -47,3 +50,25 @@ def test_variants_too_wide_for_a_task_take_turns_and_learn_the_same(spark, monke
     for numbers, model in turns:
         for place, number in enumerate(numbers):
             assert close(learned(model, place), learned(together, number), 1e-5)
+
+
+def _collected_bytes(spark, monkeypatch) -> list[int]:
+    """From now on, the size of every Arrow table that is collected."""
+    frames, sizes = type(spark.range(0)), []
+    to_arrow = frames.toArrow
+
+    def measured(frame):
+        table = to_arrow(frame)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frames, "toArrow", measured)
+    return sizes
+
+
+def test_boosting_collects_splits_and_no_histograms(spark, monkeypatch):
+    features = {f"x{number}": F.hash("id", F.lit(number)) % 1000 for number in range(20)}
+    rows = spark.range(600).withColumns(features).withColumn("label", F.expr("int(x3 > 0)"))
+    sizes = _collected_bytes(spark, monkeypatch)
+    boosted = fit_boosted(rows, "id", list(features), "label", F.lit(False), Boosting(max_rounds=2, max_depth=2))
+    assert boosted.forest.nodes.feature[0] == 3 and max(sizes) < 2000
