@@ -1,13 +1,18 @@
 """Disk, memory and the bytes that reach the application stay bounded as epochs, tables and catalogues grow."""
 
 import time
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from factorloom.models import recommender
 from factorloom.models.boosting import Boosting, fit_boosted
 from factorloom.models.recommender import Recommender, Variant
+from factorloom.operators.cones import Blocks
+from factorloom.plans.batches import to_table
 from factorloom.plans.shards import Shards
 from tests.compare import close
 
@@ -72,3 +77,30 @@ def test_boosting_collects_splits_and_no_histograms(spark, monkeypatch):
     sizes = _collected_bytes(spark, monkeypatch)
     boosted = fit_boosted(rows, "id", list(features), "label", F.lit(False), Boosting(max_rounds=2, max_depth=2))
     assert boosted.forest.nodes.feature[0] == 3 and max(sizes) < 2000
+
+
+@pytest.fixture(scope="module")
+def catalogue() -> tuple[np.ndarray, Blocks]:
+    """Coarse values and a run of copies make many scores tie."""
+    vectors = np.random.default_rng(0).normal(size=(60_000, 6)).round(1)
+    vectors[:500] = vectors[0]
+    return vectors, Blocks(to_table({"item_id": np.arange(len(vectors)), "vector": vectors}))
+
+
+def _with_peak_bytes(work):
+    tracemalloc.start()
+    result = work()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return result, peak
+
+
+def test_a_search_never_holds_the_bounds_of_all_blocks_and_queries(catalogue):
+    (vectors, blocks), asked = catalogue, np.random.default_rng(1).normal(size=(4096, 6)).round(1)
+    constants = {"offset": 0.0, "reach": 1.0, "floor": -np.inf, "floor_id": 0}
+    order = np.argsort(-(asked[:20] @ vectors.T).round(9), kind="stable")
+    columns = {"query_id": np.arange(4096), "vector": asked, "seen": np.resize(order[:, :1], (4096, 1))}
+    queries = to_table(columns | {name: np.full(4096, value) for name, value in constants.items()})
+    found, peak = _with_peak_bytes(lambda: blocks.best(queries, 5))
+    assert found["item_id"][:100].tolist() == order[:, 1:6].ravel().tolist()
+    assert peak < 20e6
