@@ -104,3 +104,18 @@ def test_a_search_never_holds_the_bounds_of_all_blocks_and_queries(catalogue):
     found, peak = _with_peak_bytes(lambda: blocks.best(queries, 5))
     assert found["item_id"][:100].tolist() == order[:, 1:6].ravel().tolist()
     assert peak < 20e6
+
+
+def test_ranks_in_a_large_catalogue_are_exact_without_a_matrix_of_all_scores(catalogue):
+    (vectors, blocks), rng = catalogue, np.random.default_rng(2)
+    asked, offsets = rng.normal(size=(100, 6)).round(1), rng.normal(size=100).round(3)
+    asked[0] = 0
+    rows = np.repeat(np.arange(100), np.resize([1, 2, 5, 20, 40], 100))
+    scores = asked @ vectors.T + offsets[:, None]
+    marks = scores[rows, rng.integers(2000, size=len(rows))]
+    marks[1:3] = scores[1].min(), scores[1].max()
+    counts, peak = _with_peak_bytes(lambda: blocks.beaten(to_table({"vector": asked, "offset": offsets}), rows, marks))
+    rounded = scores.round(9)
+    wins = [(rounded[row] < mark).sum() + (rounded[row] == mark).sum() / 2 for row, mark in zip(rows, marks.round(9))]
+    assert counts.tolist() == np.bincount(rows, wins).tolist()
+    assert peak < scores.nbytes / 2
