@@ -186,14 +186,16 @@ def loans_score_delivery(spark: SparkSession, data_dir: str, model_dir: str, del
     kept, stored = current_version(spark, model_dir), load_delivered(spark, model_dir)
     loans = _prepared(spark, data_dir).where(F.col("delivery_no") == delivery_no)
     loans = loans.withColumn(INCOME, Standardizer(stored.settings["moments"]).scaled(INCOME))
-    encoded = ALL_FIELDS.transform(loans, merge_delivery(loans, f"{kept}/dictionary", ALL_FIELDS))
+    dictionary = merge_delivery(loans, f"{kept}/dictionary", ALL_FIELDS)
+    encoded = ALL_FIELDS.transform(loans, pin(ALL_FIELDS.entries_for(dictionary, loans)))
     described = ["loan_id", "delivery_no", "label", "education_code", "credit_code", "employer_code"]
     encoded = pin(encoded.withColumnRenamed("credit_history_code", "credit_code").select(*described, "tokens"))
     # The format has no unknown label, so a loan without one is written as refused.
     line = format_field_aware(F.zeroifnull("label"), F.col("tokens"), len(ALL_FIELDS.numeric))
     with deliver(spark, "loans_score_delivery", f"{kept}/deliveries/{delivery_no}") as out:
         out.write("lines", partial(write_lines, encoded, line, "loan_id"))
-        scores = out.stored_table("scores", FieldAwareModel.from_stored(stored).score(encoded, described))
+        model = FieldAwareModel.from_stored(stored).restricted_to(encoded)
+        scores = out.stored_table("scores", model.score(encoded, described))
         out.write("predictions", partial(write_lines, scores, "probability", "loan_id"))
     return scores
 

@@ -17,6 +17,7 @@ from factorloom.models.descent import Schedule, row_gradient
 from factorloom.models.embeddings import TABLE, TableLearner, TableModel
 from factorloom.models.exchange import fit_table
 from factorloom.plans.batches import element_rows, elements, scalars, scatter_rows
+from factorloom.plans.lineage import pin
 from factorloom.plans.sizing import collect_bounded
 from factorloom.sources.model_store import StoredModel
 
@@ -107,6 +108,13 @@ class FieldAwareModel(NamedTuple):
         learner = FieldAwareMachine(len(fields), factors, members=members)
         return cls(fit_table(examples, [key, "member"], learner, schedule), fields, factors)
 
+    def restricted_to(self, lines: DataFrame) -> FieldAwareModel:
+        """The model with only the rows that score `lines`, picked out on the executors."""
+        used = lines.select(F.explode("tokens.feature_no").alias("used")).distinct().hint("merge")
+        is_used = F.expr(f"feature_no div {len(self.parameters.weights['w0'])} = used")
+        rows = pin(self.parameters.table.join(used, is_used, "left_semi"))
+        return self._replace(parameters=self.parameters._replace(table=rows))
+
     def score(self, lines: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each line's `probability`; after a fit with folds, from the model that never saw the line's `fold`."""
         members = len(self.parameters.weights["w0"])

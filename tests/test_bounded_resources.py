@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.jobs.loans import loans_first_fit, loans_score_delivery
 from factorloom.models import recommender
 from factorloom.models.boosting import Boosting, fit_boosted
 from factorloom.models.recommender import Recommender, Variant
@@ -119,3 +120,21 @@ def test_ranks_in_a_large_catalogue_are_exact_without_a_matrix_of_all_scores(cat
     wins = [(rounded[row] < mark).sum() + (rounded[row] == mark).sum() / 2 for row, mark in zip(rows, marks.round(9))]
     assert counts.tolist() == np.bincount(rows, wins).tolist()
     assert peak < scores.nbytes / 2
+
+
+def test_a_small_delivery_collects_only_its_own_rows_of_the_model(spark, tmp_path, monkeypatch):
+    # These loans are made up for the test.
+    loans = spark.range(2010).selectExpr(
+        "id AS loan_id",
+        "if(id < 2000, 1, 7) AS delivery_no",
+        "'Degree' AS education",
+        "double(id + 1) AS applicant_income",
+        "1D AS credit_history",
+        "string(id % 2005) AS employer",
+        "if(id % 2 = 0, 'Y', 'N') AS loan_status",
+    )
+    loans.write.parquet(f"{tmp_path}/loans.parquet")
+    loans_first_fit(spark, str(tmp_path), f"{tmp_path}/model", epochs=1)
+    sizes = _collected_bytes(spark, monkeypatch)
+    assert loans_score_delivery(spark, str(tmp_path), f"{tmp_path}/model", 7).dropna().count() == 10
+    assert sum(sizes) < 2000
