@@ -32,7 +32,8 @@ class ImageClassifier:
     @classmethod
     def convolutional(cls, filters: int = 16) -> ImageClassifier:
         convolutions = Convolution("c1", 1, filters), Relu(), Convolution("c2", filters, filters), Relu()
-        return cls(Stack(Reshape(SIDE, SIDE, 1), *convolutions, SpatialMean(), Dense("l1", filters, CLASSES)))
+        network = Stack(Reshape(SIDE, SIDE, 1), *convolutions, SpatialMean(), Dense("l1", filters, CLASSES))
+        return cls(network.reading_data())
 
     def initial(self, rng: np.random.Generator) -> Arrays:
         return self.network.initial(rng)

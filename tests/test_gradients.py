@@ -159,3 +159,10 @@ def test_a_transposed_convolution_never_holds_all_its_windows():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 7 * images.nbytes
+
+
+def test_the_convolutional_classifier_computes_no_gradient_for_its_pixels():
+    network, gradients = networks.ImageClassifier.convolutional().network, {}
+    weights = network.initial(np.random.default_rng(0))
+    output, backward = network(weights, np.ones((2, 784)))
+    assert backward(output, gradients) is None and gradients.keys() == weights.keys()
