@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorloom.jobs import agents, loans, ratings, satisfaction, trials
-from factorloom.operators.interactions import count_pairs, screen_pairs
+from factorloom.operators.interactions import count_pairs, count_totals, screen_pairs
 from factorloom.operators.transitions import EPISODE, TRANSITION, summarize_episodes
 from factorloom.plans.lineage import shared_folder
 from factorloom.sources.tables import SCHEMAS, table_path
@@ -85,8 +86,9 @@ def stream_interaction_counts(
 ) -> DataFrame:
     """Keep the user-by-book interaction table current while ratings arrive."""
     arriving, folder = _open(spark, data_dir, output_dir, arrivals_dir, "ratings", ["rating_id", *ratings.PAIR])
-    counts = count_pairs(screen_pairs(arriving, ratings.PAIR).kept, ratings.PAIR, "rating_id")
-    return state.keep_aggregate(counts, ratings.PAIR, folder)
+    complete = screen_pairs(arriving, ratings.PAIR).kept
+    count = partial(count_pairs, pair=ratings.PAIR, event_id="rating_id")
+    return state.keep_totals(complete, count, count_totals("rating_id"), ratings.PAIR, folder)
 
 
 def stream_dictionary(

@@ -44,6 +44,12 @@ def count_pairs(events: DataFrame, pair: Sequence[str], event_id: str) -> DataFr
     )
 
 
+def count_totals(event_id: str) -> list[Column]:
+    """The aggregates that add up a pair's rows from several `count_pairs`."""
+    first, last = f"first_{event_id}", f"last_{event_id}"
+    return [F.sum("weight").alias("weight"), F.min(first).alias(first), F.max(last).alias(last)]
+
+
 class ItemFeatures(NamedTuple):
     """`entries` are (item, order, kind, feature_no, weight); `dictionary` is (kind, token, feature_no)."""
 

@@ -8,9 +8,9 @@ on the heap. A batch reads and writes only the buckets of the stored table that
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +20,13 @@ from factorloom.operators.transitions import TRANSITION, replay_buffers
 from factorloom.plans.joins import join_null_safe
 from factorloom.plans.lineage import pin
 from factorloom.plans.ordering import number_rows
+from factorloom.sources.folders import exists
 from factorloom.streaming.arrivals import catch_up, catch_up_by_batch
 from factorloom.streaming.keyed_table import KeyedTable
 
+# Only a batch of at least this share of all earlier events rewrites a table, so rewrites stay in proportion to them.
+_REWRITING_SHARE = 0.25
+
 
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Upsert the groups of a streaming aggregate as they change."""
@@ -31,6 +35,36 @@ def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Da
     return table.read()
 
 
+def keep_totals(
+    events: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    totals: Sequence[Column],
+    keys: Sequence[str],
+    folder: str,
+) -> DataFrame:
+    """Like `keep_aggregate` of `summarize(events)`, for summaries that can be added up by the aggregates in `totals`.
+
+    The stored table is the only state, so executors hold nothing between batches.
+    """
+    spark = events.sparkSession
+    # Spark cannot resume a stream without the state store that it was begun with.
+    if exists(spark, f"{folder}/progress/state"):
+        return keep_aggregate(summarize(events), keys, folder)
+    table = KeyedTable(spark, f"{folder}/table", summarize(events).schema, keys)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        earlier, more = table.summary(batch_id).get("n_events", 0), batch.count()
+        if more >= _REWRITING_SHARE * earlier:
+            table.fold_in(summarize(batch), totals, batch_id, n_events=earlier + more)
+            return
+        arrived = summarize(batch)
+        held = join_null_safe(table.read(batch_id, near=batch), batch.select(*keys), keys, "left_semi")
+        table.upsert(arrived.unionByName(held).groupBy(*keys).agg(*totals), batch_id, n_events=earlier + more)
+
+    catch_up_by_batch(events, merge, folder)
+    return table.read()
+
+
 def append_rows(rows: DataFrame, folder: str) -> DataFrame:
     """Append every row exactly once."""
     catch_up(rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder)

@@ -3,13 +3,16 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from factorloom.jobs import agents, streams, streams_sql
+from factorloom.operators.interactions import count_pairs
 from factorloom.sources.tables import small_table
-from factorloom.streaming.arrivals import BATCH_BYTES_SETTING
+from factorloom.streaming.arrivals import BATCH_BYTES_SETTING, read_arrivals
 from factorloom.streaming.keyed_table import MOST_PARTS, KeyedTable
+from factorloom.streaming.state import keep_aggregate
 from tests.compare import assert_same_rows, by_key, connect, records
 
 
@@ -108,3 +111,41 @@ def test_a_keyed_table_merges_parts_and_discards_only_its_own(spark, tmp_path):
         table.upsert(changes(batch_id), batch_id)
     assert dict(table.read().drop("owner").collect()) == {0: 8, 1: 9, 2: 10, 3: 11, **dict.fromkeys(range(100, 112), 0)}
     assert sorted(int(part.parent.name[-2:]) for part in tmp_path.glob("*/v*")) == [0, 10, 11]
+
+
+def _ratings_arrive(folder: Path, ids: range) -> dict:
+    """Write a file of ratings, and return each pair's (weight, first, last) over all ids from 0 to its end."""
+    folder.mkdir(exist_ok=True)
+    columns = {"rating_id": ids, "user_id": [i % 7 for i in ids], "book_id": [i % 11 + i // 205 for i in ids]}
+    pq.write_table(pa.table(columns), folder / f"from-{ids.start}.parquet")
+    owners = {}
+    for i in range(ids.stop):
+        owners.setdefault((i % 7, i % 11 + i // 205), []).append(i)
+    return {pair: (len(own), own[0], own[-1]) for pair, own in owners.items()}
+
+
+def _stored_counts(spark, folder: Path) -> list:
+    counts = streams.stream_interaction_counts(spark, "", str(folder / "output"), str(folder / "arrivals"))
+    return sorted((row[:2], row[2:]) for row in counts.collect())
+
+
+def test_large_and_small_batches_add_to_the_stored_counts_without_a_state_store(spark, tmp_path):
+    for ids in (range(100), range(100, 200), range(200, 210), range(210, 400)):
+        expected = _ratings_arrive(tmp_path / "arrivals", ids)
+        assert _stored_counts(spark, tmp_path) == sorted(expected.items())
+        if len(ids) == 10:
+            # The small batch loses its commit, so the next run repeats it.
+            for commit in tmp_path.glob("output/progress/commits/*2*"):
+                commit.unlink()
+    assert not (tmp_path / "output" / "progress" / "state").exists()
+    small = tmp_path.glob("output/table/batch-*2/v*/changed")
+    assert [pq.read_table(attempt).num_rows for attempt in small] == [10, 10]
+
+
+def test_counts_that_were_begun_with_a_state_store_resume(spark, tmp_path):
+    arrivals, pair = tmp_path / "arrivals", ["user_id", "book_id"]
+    _ratings_arrive(arrivals, range(100))
+    stream = read_arrivals(spark, str(arrivals), spark.read.parquet(str(arrivals)).schema)
+    keep_aggregate(count_pairs(stream, pair, "rating_id"), pair, str(tmp_path / "output"))
+    expected = _ratings_arrive(arrivals, range(100, 300))
+    assert _stored_counts(spark, tmp_path) == sorted(expected.items())
