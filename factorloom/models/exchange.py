@@ -33,11 +33,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.models.descent import Schedule, summarize
-from factorloom.models.embeddings import PRESENCE, SQUARES, TABLE, TableLearner, TableModel, with_slots
+from factorloom.models.embeddings import PRESENCE, SQUARES, TABLE, TableLearner, TableModel
 from factorloom.plans.batches import (
     Arrays,
     Batch,
-    elements,
     matrix,
     pack_rows,
     pack_runs,
@@ -102,8 +101,20 @@ def _sent_width(learner: TableLearner) -> int:
 
 
 def _uses(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    mentioned = elements(examples, "feature_nos")
-    return np.unique(mentioned[mentioned >= 0], return_counts=True)
+    """The features that the examples mention, ascending, and how often. They are counted where they lie."""
+    counted = pa.Table.from_struct_array(pc.value_counts(pc.list_flatten(examples["feature_nos"])))
+    counted = counted.filter(pc.greater_equal(counted["values"], 0))
+    order = np.argsort(feature_nos := scalars(counted, "values"))
+    return feature_nos[order], scalars(counted, "counts")[order]
+
+
+def _in_slots(examples: pa.Table, feature_nos: np.ndarray) -> pa.Table:
+    """Like `with_slots` for a whole shard, without copies of its `feature_nos`, which the slots replace."""
+    slots = pc.index_in(pc.list_flatten(examples["feature_nos"]), pa.array(feature_nos))
+    slots = pa.chunked_array((chunk.fill_null(-1) for chunk in slots.chunks), slots.type).combine_chunks()
+    lengths = pc.list_value_length(examples["feature_nos"]).fill_null(0).to_numpy()
+    listed = pa.ListArray.from_arrays(np.r_[0, lengths.cumsum()].astype(np.int32), slots)
+    return examples.drop_columns("feature_nos").append_column("slots", listed)
 
 
 def _parcels(copies: Batch, addresses: np.ndarray) -> pa.Table:
@@ -255,7 +266,7 @@ class _Epoch(NamedTuple):
         """Train one shard. Yields, part by part, the rows that it used with its own uses of them."""
         learner, schedule, n_shared = self.learner, self.schedule, starts.n_shared
         feature_nos, uses = _uses(examples)
-        places, slotted = starts.places(feature_nos), with_slots(examples, feature_nos)
+        places, slotted = starts.places(feature_nos), _in_slots(examples, feature_nos)
         # Arrow would otherwise keep the memory of these lookups throughout the pass.
         pa.default_memory_pool().release_unused()
         dense = _rejoin(starts.vals[:n_shared], _shared_start(learner, schedule))

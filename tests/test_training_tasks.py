@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from factorloom.models import exchange, recommender
 from factorloom.models.descent import Schedule
+from factorloom.models.field_machines import PlainMachine
 from factorloom.models.recommender import Recommender, Variant
 from factorloom.plans.batches import to_table
 from factorloom.plans.shards import SHARD, Shards, sharded
@@ -58,3 +59,15 @@ def test_a_recommender_survives_a_loss_before_every_epoch(spark, monkeypatch):
 
     monkeypatch.setattr(Shards, "meet", after_a_loss)
     assert np.array_equal(_learned(spark), undisturbed)
+
+
+def test_a_pass_makes_no_working_copies_of_all_feature_numbers():
+    rng, n = np.random.default_rng(0), 60_000
+    feature_nos = rng.integers(-1, 50, size=(n, 14))
+    columns = {"label": rng.integers(2, size=n), "feature_nos": feature_nos, "feature_values": np.ones((n, 14))}
+    examples = to_table(columns | {SHARD: np.zeros(n, int)})
+    epoch = exchange._Epoch(PlainMachine(), Schedule(1, 256, 0.01), 0)
+    copies = exchange._Means(epoch.announce(examples)).for_every_sender()
+    sent, peak = _with_peak_bytes(lambda: epoch.train(examples, copies))
+    assert sent["uses"].to_pylist()[-50:] == np.bincount(feature_nos[feature_nos >= 0]).tolist()
+    assert peak < feature_nos.nbytes
