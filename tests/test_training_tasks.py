@@ -2,6 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from factorloom.models import exchange, recommender
 from factorloom.models.descent import Schedule
@@ -61,6 +63,37 @@ def test_a_recommender_survives_a_loss_before_every_epoch(spark, monkeypatch):
     assert np.array_equal(_learned(spark), undisturbed)
 
 
+def _fit_in_tasks(spark, monkeypatch, tasks: int) -> tuple[np.ndarray, int]:
+    """The learned rows, and the bytes of values that were sent to the shards for the last epoch."""
+    meet, sent = Shards.meet, []
+
+    def weighed(shards, parcels, *rest):
+        sent.append(parcels.agg(F.sum(F.octet_length("vals"))).first()[0])
+        return meet(shards, parcels, *rest)
+
+    spark.conf.set(recommender.TASKS_SETTING, str(tasks))
+    try:
+        with monkeypatch.context() as patch:
+            patch.setattr(Shards, "meet", weighed)
+            return _learned(spark), sent[-1]
+    finally:
+        spark.conf.unset(recommender.TASKS_SETTING)
+
+
+@pytest.mark.parametrize("most_copies", [2, 1024], ids=["in_a_tree", "at_once"])
+def test_shards_of_one_task_share_their_copies_and_learn_the_same(spark, monkeypatch, most_copies):
+    apart, sent_apart = _fit_in_tasks(spark, monkeypatch, 12)
+    monkeypatch.setattr("factorloom.models.exchange.MAX_COPIES", most_copies)
+    teamed, sent_teamed = _fit_in_tasks(spark, monkeypatch, 3)
+    assert np.allclose(teamed, apart, rtol=0, atol=1e-5) and sent_teamed < sent_apart / 3
+
+
+def test_shards_share_a_task_only_while_their_rows_fit(spark, monkeypatch):
+    users, items = spark.range(10_000), spark.range(1000).selectExpr("array(id) AS feature_nos")
+    monkeypatch.setattr(recommender, "_TEAM_TABLE_BYTES", 15_000)
+    assert [recommender._team_count(users, items, 100, row_bytes) for row_bytes in (1, 10, 20)] == [8, 24, 100]
+
+
 def test_a_pass_makes_no_working_copies_of_all_feature_numbers():
     rng, n = np.random.default_rng(0), 60_000
     feature_nos = rng.integers(-1, 50, size=(n, 14))
