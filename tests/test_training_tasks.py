@@ -88,6 +88,29 @@ def test_shards_of_one_task_share_their_copies_and_learn_the_same(spark, monkeyp
     assert np.allclose(teamed, apart, rtol=0, atol=1e-5) and sent_teamed < sent_apart / 3
 
 
+def test_rows_that_all_tasks_use_return_as_one_copy_and_change_nothing(spark, monkeypatch):
+    once, sent_once = _fit_in_tasks(spark, monkeypatch, 3)
+    n_users, n_items, row_bytes = 500, 397, 4 * 6
+    assert sent_once == n_users * row_bytes
+    monkeypatch.setattr(exchange, "_own_and_common", lambda merged, n_teams: (merged, None))
+    copied, sent_copied = _fit_in_tasks(spark, monkeypatch, 3)
+    assert np.array_equal(once, copied) and sent_copied >= (n_users + 3 * n_items) * row_bytes
+
+
+@pytest.mark.parametrize("n_common", [0, 2])
+def test_common_visitors_reach_every_task_ahead_of_its_ordered_rows(spark, n_common):
+    def work(shards, visitors):
+        gifts = sorted(gift for part in visitors for gift in part["gift"].to_pylist())
+        for rows in shards:
+            yield pa.table({"ids": [rows["id"].to_pylist()], "gifts": pa.array([gifts], pa.list_(pa.int64()))})
+
+    own, common = spark.range(1).selectExpr(f"0 AS {SHARD}", "9L AS gift"), spark.range(n_common).toDF("gift")
+    with sharded(spark.range(50).selectExpr("id", f"int(id % 5) AS {SHARD}"), ["id"], 5, teams=3) as shards:
+        met = shards.meet(own, work, "ids array<bigint>, gifts array<bigint>", common).collect()
+    expected = [([*range(shard, 50, 5)], [*range(n_common), *[9] * (shard % 3 == 0)]) for shard in range(5)]
+    assert sorted(map(tuple, met)) == expected
+
+
 def test_shards_share_a_task_only_while_their_rows_fit(spark, monkeypatch):
     users, items = spark.range(10_000), spark.range(1000).selectExpr("array(id) AS feature_nos")
     monkeypatch.setattr(recommender, "_TEAM_TABLE_BYTES", 15_000)
