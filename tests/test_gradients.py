@@ -166,3 +166,38 @@ def test_the_convolutional_classifier_computes_no_gradient_for_its_pixels():
     weights = network.initial(np.random.default_rng(0))
     output, backward = network(weights, np.ones((2, 784)))
     assert backward(output, gradients) is None and gradients.keys() == weights.keys()
+
+
+def test_the_gradient_of_a_transposed_convolution_never_holds_all_its_windows():
+    layer, x = layers.TransposedConvolution("t", 8, 32, stride=2), np.ones((32, 14, 14, 8))
+    images, backward = layer(layer.initial(np.random.default_rng(0)), x)
+    tracemalloc.start()
+    backward(images, {})
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < images.nbytes
+
+
+@pytest.mark.parametrize("batch", [1, 7, 16])
+@pytest.mark.parametrize(("stride", "filters"), [(1, 1), (1, 5), (2, 1), (2, 64), (3, 2)])
+def test_a_transposed_convolution_of_many_images_equals_its_definition(batch, stride, filters):
+    layer, rng = layers.TransposedConvolution("t", 48, filters, stride), np.random.default_rng(0)
+    weights, x = layer.initial(rng), rng.normal(size=(batch, 7, 28, 48))
+    (y, backward), gradients, cut = layer(weights, x), {}, (3 - stride) // 2
+    dy, shown = rng.normal(size=y.shape), np.s_[:, cut : cut + 7 * stride, cut : cut + 28 * stride]
+    canvas, d_canvas = np.zeros((2, batch, 7 * stride + 2, 28 * stride + 2, filters))
+    d_canvas[shown] = dy
+    dx, d_kernels = np.zeros(x.shape), 0
+    for i, j in product(range(7), range(28)):
+        window = np.s_[:, i * stride : i * stride + 3, j * stride : j * stride + 3]
+        canvas[window] += (x[:, i, j] @ weights["t"]).reshape(batch, 3, 3, filters)
+        dx[:, i, j] = d_canvas[window].reshape(batch, -1) @ weights["t"].T
+        d_kernels += x[:, i, j].T @ d_canvas[window].reshape(batch, -1)
+    assert close(y, canvas[shown]) and close(backward(dy, gradients), dx) and close(gradients["t"], d_kernels)
+
+
+def test_a_relu_for_images_equals_the_plain_one():
+    x, dy = np.random.default_rng(0).normal(size=(2, 3, 5, 5, 4))
+    expected, expected_backward = layers.Relu()({}, x)
+    y, backward = layers.ImageRelu()({}, x.copy())
+    assert np.array_equal(y, expected) and np.array_equal(backward(dy.copy(), {}), expected_backward(dy, {}))
