@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from factorloom.models.averaging import Fitted, fit_averaged
 from factorloom.models.descent import Context, Loss, Schedule, gradients_of
 from factorloom.models.layers import Tanh, perceptron
 from factorloom.models.networks import precision_of
+from factorloom.models.packed import PackedPasses, Packing
 from factorloom.operators.transitions import TERMINAL_REWARD
 from factorloom.plans.batches import Arrays, Batch, map_batches, matrix, scalars
 
@@ -20,6 +22,14 @@ from factorloom.plans.batches import Arrays, Batch, map_batches, matrix, scalars
 _SPREAD_QUANTILES = (0.16, 0.5, 0.84)
 # Far beyond any sound value in training units, and far below what overflows single precision.
 _LARGEST_INPUT = 1e6
+_PACKED = "packed"
+
+
+def _squared_gap(outputs: np.ndarray, taken: np.ndarray, targets: np.ndarray, gradients: Callable) -> Loss:
+    """`taken` is 1 for each row's logged action. `gradients` turns the outputs' gradient into that of the weights."""
+    gap = (outputs * taken).sum(axis=1) - targets
+    slope = (2 / len(gap) * gap[:, None] * taken).astype(outputs.dtype)
+    return Loss({"loss": gap @ gap}, lambda: gradients(slope))
 
 
 class ActionValueNetwork:
@@ -31,7 +41,8 @@ class ActionValueNetwork:
     """
 
     def __init__(self, readings: int, actions: int, hidden: Sequence[int] = (200, 200), discount: float = 0.99):
-        self.network = perceptron([readings, *hidden, actions], Tanh())
+        self.network = perceptron([readings, *hidden, actions], Tanh()).reading_data()
+        self.packing = Packing([readings, *hidden, actions])
         self.readings = readings
         self.actions = actions
         self.discount = discount
@@ -49,14 +60,16 @@ class ActionValueNetwork:
     def values(self, weights: Arrays, batch: Batch, column: str) -> np.ndarray:
         return self.network(weights, matrix(batch, column, precision_of(weights)))[0]
 
+    def targets(self, batch: Batch, next_values: np.ndarray) -> np.ndarray:
+        return scalars(batch, "reward") + np.where(scalars(batch, "done"), 0, self.discount * next_values.max(axis=1))
+
+    def taken(self, batch: Batch) -> np.ndarray:
+        return np.eye(self.actions)[scalars(batch, "action_no")]
+
     def loss(self, weights: Arrays, batch: Batch, context: Context) -> Loss:
-        future = self.values(context.frozen, batch, "next_obs").max(axis=1)
-        targets = scalars(batch, "reward") + np.where(scalars(batch, "done"), 0, self.discount * future)
+        targets = self.targets(batch, self.values(context.frozen, batch, "next_obs"))
         outputs, backward = self.network(weights, matrix(batch, "obs", precision_of(weights)))
-        taken = np.eye(self.actions)[scalars(batch, "action_no")]
-        gap = (outputs * taken).sum(axis=1) - targets
-        slope = (2 / len(gap) * gap[:, None] * taken).astype(outputs.dtype)
-        return Loss({"loss": gap @ gap}, lambda: gradients_of(backward, slope))
+        return _squared_gap(outputs, self.taken(batch), targets, lambda slope: gradients_of(backward, slope))
 
     def fit(self, transitions: DataFrame, schedule: Schedule, reward_unit: float = -TERMINAL_REWARD) -> Fitted:
         """Learn from transitions with a unique `step_id`.
@@ -77,7 +90,9 @@ class ActionValueNetwork:
 
         scaled = {name: standardized(name) for name in ("obs", "next_obs")}
         scaled["reward"] = in_units(F.col("reward"), 0.0, reward_unit)
-        weights, history = fit_averaged(transitions.withColumns(scaled), "step_id", self, schedule)
+        learner = PackedLearner(self)
+        packed, history = fit_averaged(transitions.withColumns(scaled), "step_id", learner, schedule)
+        weights = learner.unpack(packed)
         weights["l1"] /= spread[:, None]
         weights["l1_b"] -= centre @ weights["l1"]
         weights[self.last] *= reward_unit
@@ -93,3 +108,41 @@ class ActionValueNetwork:
         needed = dict.fromkeys([*keep, *(column for _, column in outputs.values())])
         returns = ", ".join(f"{name} array<double>" for name in outputs)
         return map_batches(steps.select(*needed), compute, keep, returns, rows=256)
+
+
+class PackedLearner:
+    """An `ActionValueNetwork` as training sees it: the same losses, over weights that lie in one array."""
+
+    def __init__(self, network: ActionValueNetwork):
+        self.network = network
+
+    def pack(self, weights: Arrays) -> Arrays:
+        return {_PACKED: self.network.packing.pack(weights)}
+
+    def unpack(self, packed: Arrays) -> Arrays:
+        return self.network.packing.unpack(packed[_PACKED])
+
+    def initial(self, rng: np.random.Generator) -> Arrays:
+        return self.pack(self.network.initial(rng))
+
+    def loss(self, weights: Arrays, batch: Batch, context: Context) -> Loss:
+        loss = self.network.loss(self.unpack(weights), batch, context._replace(frozen=self.unpack(context.frozen)))
+        return Loss(loss.measures, lambda: self.pack(loss.gradients()))
+
+    def losses(self, weights: Arrays, rows: pa.Table, size: int, context: Context) -> Iterator[Loss]:
+        """Full batches share their buffers, so take the gradients of each loss before drawing the next."""
+        if full := rows.num_rows - rows.num_rows % size:
+            yield from self._full_batches(weights[_PACKED], context.frozen[_PACKED], rows.slice(0, full), size)
+        if full < rows.num_rows:
+            yield self.loss(weights, rows.slice(full), context)
+
+    def _full_batches(self, packed: np.ndarray, frozen: np.ndarray, rows: pa.Table, size: int) -> Iterator[Loss]:
+        def in_batches(values: np.ndarray) -> np.ndarray:
+            return values.reshape(-1, size, *values.shape[1:])
+
+        learning, copy = (PackedPasses(self.network.packing, values, size) for values in (packed, frozen))
+        now, later = (in_batches(matrix(rows, column, packed.dtype)) for column in ("obs", "next_obs"))
+        # The frozen copy holds for the whole pass. Its targets come first, so the two networks never share the cache.
+        targets = self.network.targets(rows, np.concatenate([copy.forward(x) for x in later]))
+        for x, taken, own in zip(now, in_batches(self.network.taken(rows)), in_batches(targets)):
+            yield _squared_gap(learning.forward(x), taken, own, lambda slope: {_PACKED: learning.backward(slope)})
